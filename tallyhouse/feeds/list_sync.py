@@ -66,7 +66,7 @@ def existing_items(payloads: DataFrame) -> DataFrame:
 def classify_records(records: DataFrame, items: DataFrame) -> DataFrame:
     """Each distinct record with its ``action``, and the ``item_id`` if it updates one."""
     ids = items.select(*LIST, F.col("item_id").cast("string").alias("item_ref"), "item_id")
-    matched = HotKeys.find(records, *LIST, "item_ref").join(records.distinct(), ids, "left")
+    matched = HotKeys(records, *LIST, "item_ref").join(records.distinct(), ids, "left")
     action = F.when(F.col("item_id").isNull(), "created").otherwise("updated")
     return matched.withColumn("action", action)
 

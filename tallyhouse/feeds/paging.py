@@ -24,7 +24,7 @@ def extract_pages(responses: DataFrame, output_dir: str, max_pages: int | None =
     listed with that page under ``failed_fetches``.
     """
     responses = responses.where(F.col("paging") == "page")
-    hot = HotKeys.find(responses, "fetch_id")
+    hot = HotKeys(responses, "fetch_id")
     pages = materialize(answers(responses.where(F.col("page") >= 1), "page"))
 
     size = F.col("record_count")
@@ -67,7 +67,7 @@ def follow_cursors(responses: DataFrame, output_dir: str) -> DataFrame:
     unanswered link, or run into a ``loop``, are listed with that link under ``failed_fetches``.
     """
     responses = responses.where(F.col("paging") == "cursor")
-    hot = HotKeys.find(responses, "fetch_id")
+    hot = HotKeys(responses, "fetch_id")
     pages = materialize(answers(responses, "url"))
     links = materialize(_links(pages))
 
@@ -116,5 +116,5 @@ def _links(pages: DataFrame) -> DataFrame:
         .groupBy("fetch_id")
         .agg(F.min("response_id").alias("node"), F.lit(True).alias("is_start"))
     )
-    linked = HotKeys.find(nodes, "fetch_id", "next_url").join(nodes, targets, "left")
+    linked = HotKeys(nodes, "fetch_id", "next_url").join(nodes, targets, "left")
     return linked.join(starts, ["fetch_id", "node"], "left")

@@ -121,7 +121,7 @@ def error_summary(responses: DataFrame) -> DataFrame:
         .agg(F.max("response_id").alias("last_success"))
     )
     return (
-        HotKeys.find(responses, *request)
+        HotKeys(responses, *request)
         .join(failures, successes, "left")
         .groupBy("endpoint", "error_class", "message")
         .agg(

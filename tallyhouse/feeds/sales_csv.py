@@ -40,7 +40,7 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     """
     records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     split = (
-        HotKeys.find(lines, "file_name")
+        HotKeys(lines, "file_name")
         .join(records, _headers(lines))
         .withColumn("fields", split_fields(F.col("line_text")))
     )

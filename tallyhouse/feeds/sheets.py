@@ -110,7 +110,7 @@ class SheetCleaning:
 
     @cached_property
     def _hot(self) -> HotKeys:
-        return HotKeys.find(self.headers, *SHEET, weight="rows_in")
+        return HotKeys(self.headers, *SHEET, weight="rows_in")
 
     @cached_property
     def _distinct(self) -> DataFrame:

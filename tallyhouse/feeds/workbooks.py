@@ -14,7 +14,7 @@ from tallyhouse.sinks.records import write_json, write_partitioned
 from tallyhouse.sinks.runs import publishing
 from tallyhouse.sinks.tables import Table
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.workspace import run_concurrently, scratch_folder
+from tallyhouse.workspace import run_concurrently, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def load_workbooks(
 
     # Staged by table, so that each table's write reads only its own rows.
     cleaned = cleaning.cleaned().select("*", target).withColumn("folder", F.xxhash64("table_name"))
-    staged = write_partitioned(cleaned, scratch_folder(spark, "cleaned-sheets"), ["folder"])
+    staged = write_partitioned(cleaned, scratch_table(spark), ["folder"])
 
     def load(name: str) -> None:
         own = (F.col("folder") == F.xxhash64(F.lit(name))) & (F.col("table_name") == name)

@@ -39,7 +39,8 @@ def week_start(moment: Column) -> Column:
 
 def whole_seconds(moment: Column) -> Column:
     """A zoneless timestamp without its fraction of a second."""
-    return moment - F.make_dt_interval(secs=F.date_part(F.lit("second"), moment) % 1)
+    midnight = moment.cast("date").cast("timestamp_ntz")
+    return midnight + (moment - midnight).cast("bigint").cast("interval second")
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:

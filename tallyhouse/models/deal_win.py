@@ -22,6 +22,7 @@ TYPICAL_AMOUNT = 50_000
 SHRINKAGE = 8.0
 
 MAX_FEATURE_BITS = 20
+MAX_ITERATIONS = 15
 
 
 def predict_wins(deals: DataFrame, cutoff: date) -> DataFrame:
@@ -52,7 +53,9 @@ def predict_wins(deals: DataFrame, cutoff: date) -> DataFrame:
             outputCol="features",
             numFeatures=2 ** min(MAX_FEATURE_BITS, max(14, closed.bit_length())),
         )
-        regression = LogisticRegression(regParam=SHRINKAGE / closed, standardization=False, tol=1e-5)
+        regression = LogisticRegression(
+            regParam=SHRINKAGE / closed, standardization=False, maxIter=MAX_ITERATIONS
+        )
         model = regression.fit(hasher.transform(past).withColumn("label", F.col("won").cast("int")))
         scored = model.transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]

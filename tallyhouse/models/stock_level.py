@@ -25,7 +25,7 @@ def forecast_stock(versions: DataFrame) -> DataFrame:
         .agg(F.max_by("quantity", "row_id").alias("quantity"))
         .dropna(subset="last_updated")
     )
-    hot = HotKeys.find(versions, "item_id")
+    hot = HotKeys(versions, "item_id")
     neighbours = {"before": previous_row("last_updated", "quantity"), "after": next_row("quantity")}
     steps = scan_groups(counts, ["item_id"], ["last_updated"], neighbours, hot)
 

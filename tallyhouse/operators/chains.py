@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, scratch_table
 
 
 def walk_chains(links: DataFrame, hot: HotKeys) -> DataFrame:
@@ -67,7 +67,7 @@ def _walk_by_doubling(links: DataFrame, keys: list[str]) -> DataFrame:
         stride *= 2
         if visited.where(F.col("hop") == stride).isEmpty():
             return visited
-        jumps = materialize(_doubled(jumps, keys))
+        jumps = _doubled(jumps, keys)
 
 
 def _doubled(jumps: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,5 +75,9 @@ def _doubled(jumps: DataFrame, keys: list[str]) -> DataFrame:
     onward = jumps.select(
         *keys, F.col("node").alias("successor"), F.col("successor").alias("onward")
     )
-    joined = HotKeys.find(jumps, *keys, "successor").join(jumps, onward)
-    return joined.select(*keys, "node", F.col("onward").alias("successor"))
+    joined = HotKeys(jumps, *keys, "successor").join(jumps, onward)
+    doubled = joined.select(*keys, "node", F.col("onward").alias("successor"))
+    # A checkpoint would keep the planner's size estimate, which every self-join squares.
+    path = scratch_table(jumps.sparkSession)
+    doubled.write.parquet(path)
+    return jumps.sparkSession.read.schema(doubled.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, Transform
 from tallyhouse.workspace import materialize
 
 
@@ -34,6 +34,9 @@ class Scan:
     combine: Callable[[Column, Column], Column]
 
 
+Scanner = Callable[[DataFrame, Mapping[str, Scan]], DataFrame]
+
+
 def previous_row(*columns: str) -> Scan:
     """A struct of these columns from the row before; null for a group's first row."""
     return Scan(F.struct(*columns), lambda row, w: F.lag(row).over(w), F.max_by, F.coalesce)
@@ -64,15 +67,38 @@ def scan_groups(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add one column per scan. ``order`` is ascending and must be unique within a group."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    whole = {name: scan.over(scan.value, window) for name, scan in scans.items()}
-    return (hot or HotKeys.find(rows, *keys)).route(
+    return (hot or HotKeys(rows, *keys)).route(
         rows,
-        ordinary=lambda groups: groups.withColumns(whole),
+        ordinary=lambda groups: scan_whole(groups, keys, order, scans),
         oversized=lambda groups: scan_in_slices(groups, keys, order, scans),
     )
 
 
+def scan_repeatedly(
+    rows: DataFrame,
+    order: Sequence[str],
+    steps: Callable[[DataFrame, Scanner], DataFrame],
+    hot: HotKeys,
+) -> DataFrame:
+    """Run ``steps`` that scan the groups of ``hot`` several times, through the scanner they get.
+
+    Ordinary groups are then shuffled only once for all scans.
+    """
+
+    def using(scan: Callable[..., DataFrame]) -> Transform:
+        return lambda groups: steps(groups, lambda now, scans: scan(now, hot.columns, order, scans))
+
+    return hot.route(rows, using(scan_whole), using(scan_in_slices))
+
+
+def scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """Like ``scan_groups`` for groups known to fit one task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
+
+
 def scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
@@ -103,9 +129,9 @@ def scan_in_slices(
         .drop("_pieces")
     )
 
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
+    one_task_per_slice = sliced.repartitionById(slice_count, "_slice")
     return (
-        sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
+        scan_whole(one_task_per_slice, ["_slice", *keys], order, scans)
         .join(F.broadcast(edges), piece == F.col("_piece"), "left")
         .withColumns(
             {name: scan.combine(F.col(name), F.col(beyond[name])) for name, scan in scans.items()}

@@ -48,7 +48,7 @@ def exact_quantiles(
         others = groups.groupBy(*keys).agg(*also) if also else groups.select(*keys).distinct()
         return others.join(found, F.struct(*keys) == F.col("_group"), "left").drop("_group")
 
-    return (hot or HotKeys.find(rows, *keys)).route(rows, in_one_task, by_rank)
+    return (hot or HotKeys(rows, *keys)).route(rows, in_one_task, by_rank)
 
 
 def _interpolated(fraction: float) -> Column:

@@ -1,9 +1,9 @@
-"""Find the keys that hold too many rows for one task, and keep joins and windows off them."""
+"""Keep joins and per-group work parallel when a few keys hold most of the rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.workspace import materialize
@@ -11,62 +11,53 @@ from tallyhouse.workspace import materialize
 MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# Bounds every broadcast in this module. A key beyond the heaviest 10,000 holds under 0.01% of rows.
+MAX_BROADCAST_BYTES_SETTING = "spark.tallyhouse.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+
+# Any key beyond the heaviest 10,000 holds less than 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The largest group that a single task may be given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether materialized rows are small enough to send to every executor."""
+    limit = _setting(rows, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= limit
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan or checkpoint that came in fewer pieces than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The oversized groups of a table under some key columns.
+    """The groups of a table, under some key columns, that are too large for one task.
 
-    Measuring reads only those columns, and the answer holds for every frame derived from the table
-    whose groups are no larger. So a job measures its raw input once and passes the result around.
-    It decides how work is spread, never what the result is.
+    They are counted when first needed, from those columns alone. The answer holds for every frame
+    derived from the table whose groups are no larger, so a job measures its raw input once and
+    passes this object around. It decides how work is spread, never what the result is.
 
-    Attributes:
-        columns: The key columns.
-        heaviest: Up to ``MAX_HOT_KEYS`` oversized keys, or None if every group fits a task.
-        complete: Whether ``heaviest`` lists all of them.
+    Args:
+        weight: A column with the number of rows that each row stands for, if already counted.
     """
 
-    columns: tuple[str, ...]
-    heaviest: DataFrame | None
-    complete: bool = True
-
-    @classmethod
-    def find(cls, rows: DataFrame, *columns: str, weight: Column | str | None = None) -> "HotKeys":
-        """Measure the groups of ``rows``; ``weight`` says how many rows each one stands for."""
-        spark = rows.sparkSession
-        size = F.count("*") if weight is None else F.sum(weight)
-        oversized = (
-            rows.groupBy(*columns)
-            .agg(size.alias("_size"))
-            .where(F.col("_size") > max_group_rows(spark))
-            .orderBy(F.desc("_size"))
-            .limit(MAX_HOT_KEYS)
-            .select(F.struct(*columns).alias("_hot_key"))
-        )
-        found = oversized.collect()
-        if not found:
-            return cls(columns, None)
-        heaviest = materialize(spark.createDataFrame(found, oversized.schema).coalesce(1))
-        return cls(columns, heaviest, complete=len(found) < MAX_HOT_KEYS)
+    def __init__(self, rows: DataFrame, *columns: str, weight: str | None = None):
+        self.columns = columns
+        self._rows = rows
+        self._weight = weight
 
     def route(self, rows: DataFrame, ordinary: Transform, oversized: Transform) -> DataFrame:
         """Apply ``ordinary`` to groups that fit one task and ``oversized`` to all others.
 
         Both must give the same result for any group; they differ only in how they spread work.
         """
-        if self.heaviest is None:
+        if not self._heaviest:
             return ordinary(rows)
-        if not self.complete:
+        if len(self._heaviest) == MAX_HOT_KEYS:
+            # There may be more than are listed, so no group is known to fit.
             return oversized(rows)
         return ordinary(self._cold(rows)).unionByName(oversized(self._hot(rows)))
 
@@ -79,17 +70,37 @@ class HotKeys:
     ) -> DataFrame:
         """Join ``rows`` to a lookup that has one row per key, or one per key and profiled column.
 
-        Rows of hot keys stay where they are and meet a broadcast of just those keys' lookup rows;
-        the others are shuffled as usual. ``how`` is ``inner`` or one of the left joins, and ``on``
-        may add columns to the key.
+        A lookup that measures small is broadcast. Otherwise only its rows for the hot keys are, and
+        the other keys are shuffled as usual. ``how`` is ``inner`` or one of the left joins, and
+        ``on`` may add columns to the key.
         """
         on = list(on or self.columns)
-        if self.heaviest is None:
-            return rows.join(lookup, on, how)
         lookup = materialize(lookup)
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), on, how)
+        if not self._heaviest:
+            return rows.join(lookup, on, how)
         shuffled = self._cold(rows).join(lookup, on, how)
         return shuffled.unionByName(self._hot(rows).join(F.broadcast(self._hot(lookup)), on, how))
 
+    @cached_property
+    def _heaviest(self) -> list[Row]:
+        limit = _setting(self._rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
+        size = F.sum(self._weight) if self._weight else F.count("*")
+        sizes = self._rows.groupBy(*self.columns).agg(size.alias("_size"))
+        oversized = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size"))
+        return self._keys_of(oversized.limit(MAX_HOT_KEYS)).collect()
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        keys = self._rows.sparkSession.createDataFrame(
+            self._heaviest, self._keys_of(self._rows).schema
+        )
+        return F.broadcast(materialize(keys))
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(*self.columns).alias("_hot_key"))
+
     def _hot(self, rows: DataFrame) -> DataFrame:
         return self._filtered(rows, "left_semi")
 
@@ -98,5 +109,8 @@ class HotKeys:
 
     def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
         # Comparing structs makes a null key equal to itself, so null can be a hot key too.
-        is_listed = F.struct(*self.columns) == F.col("_hot_key")
-        return rows.join(F.broadcast(self.heaviest), is_listed, how)
+        return rows.join(self._listed, F.struct(*self.columns) == F.col("_hot_key"), how)
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))

@@ -6,6 +6,7 @@ from tallyhouse.feeds import list_sync, paging, responses, sheets, sites
 from tallyhouse.feeds.flat_files import convert_files
 from tallyhouse.feeds.sales_csv import analyze_sales
 from tallyhouse.feeds.workbooks import load_workbooks
+from tallyhouse.operators.skew import spread
 from tallyhouse.sources.landing import read_table
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import scratch_folder
@@ -67,7 +68,7 @@ def sales_csv_analysis(
 def flat_file_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise the dropped CSV and JSON files; writes CSV unless the folder ends in .json."""
     target = output_dir or f"{scratch_folder(spark, 'flat-files')}.json"
-    return convert_files(read_table(spark, data_dir, "drop_files"), target)
+    return convert_files(spread(read_table(spark, data_dir, "drop_files")), target)
 
 
 def api_paged_extract(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import DEALS, ENTITIES, FEEDBACK, STOCK, Entity
 from tallyhouse.feeds.workbooks import load_workbooks
 from tallyhouse.operators.cleaning import where_given
+from tallyhouse.operators.skew import spread
 from tallyhouse.plans.inputs import all_records, loadable
 from tallyhouse.sinks.records import write_partitioned
 from tallyhouse.sinks.runs import publishing
@@ -19,7 +20,7 @@ from tallyhouse.warehouse.incremental import load_new_days
 from tallyhouse.warehouse.load import history_with_survivors, load_processed
 from tallyhouse.warehouse.nightly import run_nightly
 from tallyhouse.warehouse.processed import ProcessedArea
-from tallyhouse.warehouse.records import BUSINESS_COLUMNS, processed_rows
+from tallyhouse.warehouse.records import BUSINESS_COLUMNS
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.transform import transform_exports
 from tallyhouse.warehouse.validated import load_validated
@@ -41,7 +42,7 @@ def export_manifest_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check each export file against its own header, and quarantine the unreadable ones."""
-    parsed = exports.parse_exports(read_table(spark, data_dir, "export_files"))
+    parsed = exports.parse_exports(_export_files(spark, data_dir))
     checked = materialize(exports.check_manifests(parsed))
     with publishing(spark, output_dir or scratch_folder(spark, "manifest-check")) as run:
         exports.unreadable_files(checked).write.parquet(f"{run}/unreadable_files")
@@ -52,7 +53,7 @@ def export_records_flatten(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every record of every export as raw JSON, by entity and export day."""
-    parsed = exports.parse_exports(read_table(spark, data_dir, "export_files"))
+    parsed = exports.parse_exports(_export_files(spark, data_dir))
     records = exports.raw_records(parsed).withColumn("export_day", F.col("export_date").cast("date"))
     with publishing(spark, output_dir or scratch_folder(spark, "raw-records")) as run:
         written = write_partitioned(records, f"{run}/records", ["entity", "export_day"])
@@ -63,7 +64,7 @@ def export_transform_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_name: str | None = None
 ) -> DataFrame:
     """Turn all export files, or the named one, into enriched Parquet, and score each batch."""
-    files = where_given(read_table(spark, data_dir, "export_files"), file_name=file_name)
+    files = where_given(_export_files(spark, data_dir), file_name=file_name)
     processed = ProcessedArea(spark, output_dir or scratch_folder(spark, "processed"))
     return transform_exports(files, processed).select(
         F.col("source_file").alias("file_name"),
@@ -79,7 +80,7 @@ def export_to_warehouse_run(
 ) -> DataFrame:
     """The nightly run over the landed export files; returns the warehouse's table counts."""
     root = output_dir or scratch_folder(spark, "nightly")
-    files = read_table(spark, data_dir, "export_files")
+    files = _export_files(spark, data_dir)
     return run_nightly(files, f"{root}/processed", f"{root}/warehouse")
 
 
@@ -160,6 +161,10 @@ def warehouse_adhoc_sql(
     return warehouse.sql(statement)
 
 
+def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "export_files"))
+
+
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
 
@@ -170,5 +175,5 @@ def _loads(data_dir: str, warehouse: Warehouse) -> list[partial]:
 
 def _upsert(data_dir: str, entity: Entity, warehouse: Warehouse) -> DataFrame:
     records = read_records(warehouse.spark, data_dir, entity)
-    warehouse.upsert(entity, processed_rows(entity, records))
+    warehouse.upsert(entity, records)
     return warehouse.read(entity).select("row_id", *BUSINESS_COLUMNS[entity])

@@ -37,7 +37,7 @@ def score_batches(
     ``missing`` lists the nulls per field, and ``numeric_summary`` describes each numeric field.
     """
     numbers = cells(rows, [batch], numeric_columns(rows, fields), "double")
-    summary = columns.numeric_summary(numbers, [batch], hot or HotKeys.find(rows, batch))
+    summary = columns.numeric_summary(numbers, [batch], hot or HotKeys(rows, batch))
     counted = _with_list(_count_rows(rows, batch, fields), summary, batch, "numeric_summary")
 
     total_rows = F.col("total_rows")

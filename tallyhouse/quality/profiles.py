@@ -116,7 +116,7 @@ def numeric(subjects: Sequence[Subject]) -> DataFrame:
     """Statistics, exact quartiles and outlier counts of every numeric column."""
     values = all_cells(subjects, Subject.numeric_fields, "double")
     table_rows = stack(one.rows.select(F.lit(one.entity).alias("entity")) for one in subjects)
-    profile = columns.numeric_summary(values, ["entity"], HotKeys.find(table_rows, "entity"))
+    profile = columns.numeric_summary(values, ["entity"], HotKeys(table_rows, "entity"))
     zeros = {"missing": 0, "std": 0.0, "outliers_iqr": 0, "outliers_zscore": 0}
     return for_every_column(subjects, Subject.numeric_fields, profile, **zeros)
 
@@ -134,7 +134,7 @@ def categorical(subjects: Sequence[Subject], position: str) -> DataFrame:
 def outlier_cells(subject: Subject, keep: Sequence[str]) -> DataFrame:
     """Each numeric cell that is an outlier within its column, with the ``keep`` columns of its row."""
     values = cells(subject.rows, keep, subject.numeric_fields(), "double")
-    statistics = columns.numeric_statistics(values, [], HotKeys.find(values, "column_name"))
+    statistics = columns.numeric_statistics(values, [], HotKeys(values, "column_name"))
     # One row of statistics per profiled column.
     flagged = values.join(F.broadcast(statistics), "column_name").select(
         *values.columns,

@@ -24,7 +24,7 @@ def route_batches(rows: DataFrame, batch: str, fields: Sequence[str], output_dir
     Alerted batches also get a JSON record under ``alerts``. The run is published only if the three
     routes add up to the input.
     """
-    hot = HotKeys.find(rows, batch)
+    hot = HotKeys(rows, batch)
     score = F.col("quality_score")
     route = F.when(score > GOOD_ABOVE, "good").when(score > CLEAN_ABOVE, "clean").otherwise("alert")
     routes = materialize(

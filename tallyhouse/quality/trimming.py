@@ -24,7 +24,7 @@ def trim_outliers(rows: DataFrame, group: str, value: str) -> DataFrame:
     that removed something. Rows with a null group or value are left out.
     """
     values = materialize(rows.select(group, F.col(value).cast("double").alias("value")).dropna())
-    hot = HotKeys.find(values, group)
+    hot = HotKeys(values, group)
     return hot.route(
         values,
         ordinary=lambda groups: _trim_in_one_task(groups, group),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.enrichment import is_closed
-from tallyhouse.operators.ordered import previous_row, scan_groups
+from tallyhouse.operators.ordered import Scanner, previous_row, scan_repeatedly
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.landing import VERSION_ORDER
@@ -20,14 +20,7 @@ def stage_transitions(versions: DataFrame) -> DataFrame:
     Consecutive versions at one stage are a single stay, which starts at its first export.
     """
     rows = versions.select(_DEAL, "stage", *VERSION_ORDER).dropna(subset=[_DEAL, "stage"])
-    hot = HotKeys.find(rows, _DEAL)
-
-    def with_previous(history: DataFrame) -> DataFrame:
-        previous = {"previous": previous_row("stage", "export_date")}
-        return scan_groups(history, [_DEAL], VERSION_ORDER, previous, hot)
-
-    stays = with_previous(rows).where(~F.col("stage").eqNullSafe(F.col("previous.stage")))
-    moves = with_previous(stays.drop("previous")).where(F.col("previous").isNotNull())
+    moves = scan_repeatedly(rows, VERSION_ORDER, _moves, HotKeys(rows, _DEAL))
     return moves.groupBy(
         F.col("previous.stage").alias("from_stage"), F.col("stage").alias("to_stage")
     ).agg(
@@ -67,3 +60,10 @@ def month_end_open_deals(versions: DataFrame) -> DataFrame:
         .groupBy(F.last_day("covered").alias("month_end"), "region")
         .agg(*[total(name).alias(name) for name in measures])
     )
+
+
+def _moves(versions: DataFrame, scan: Scanner) -> DataFrame:
+    """The first version of every stay but a deal's first, with that of the ``previous`` stay."""
+    previous = {"previous": previous_row("stage", "export_date")}
+    stays = scan(versions, previous).where(~F.col("stage").eqNullSafe(F.col("previous.stage")))
+    return scan(stays.drop("previous"), previous).where(F.col("previous").isNotNull())

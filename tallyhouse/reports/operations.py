@@ -63,7 +63,7 @@ def step_baselines(log: DataFrame) -> DataFrame:
         "earlier_starts": sum_before(is_start.cast("int")),
     }
     step = ["run_id", "step"]
-    entries = scan_groups(_entries(log), step, ["entry_no"], scans, HotKeys.find(log, *step))
+    entries = scan_groups(_entries(log), step, ["entry_no"], scans, HotKeys(log, *step))
 
     ending = F.when(F.col("next.status").isin(COMPLETED, FAILED), F.col("next.status"))
     seconds = elapsed_seconds(F.col("logged_at"), F.col("next.logged_at"))
@@ -89,7 +89,7 @@ def step_baselines(log: DataFrame) -> DataFrame:
         "completed_seconds",
         {"median_seconds": 0.5},
         also=counts,
-        hot=HotKeys.find(log.where(is_start).select("step", month), "step", "month"),
+        hot=HotKeys(log.where(is_start).select("step", month), "step", "month"),
     )
     return baselines.select(*baselines.drop("over_limit").columns, "over_limit")
 

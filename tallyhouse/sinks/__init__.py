@@ -1 +1 @@
-"""Writers whose output becomes visible all at once, and which never delete anything."""
+"""Writers whose output becomes visible all at once, and which never delete earlier output."""

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store, for metadata only: data goes through Spark."""
+    """A folder on a local disk, HDFS or an object store. For metadata: data goes through Spark."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -43,5 +43,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, for as long as the application runs."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._at(""))
+        self._files.deleteOnExit(self._at(""))
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

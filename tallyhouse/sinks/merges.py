@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, fits_broadcast
 from tallyhouse.operators.versions import Versioning
 from tallyhouse.sinks.tables import Partitions, Table, partition_of
 from tallyhouse.workspace import materialize
@@ -20,28 +20,35 @@ def upsert(table: Table, rows: DataFrame, versioning: Versioning, **notes) -> No
     A version that is older than the stored one changes nothing, so the order of loads does not
     matter. A record whose partition value changes leaves its old partition.
     """
-    incoming = versioning.newest(rows)
+    merge_newest(table, versioning.newest(rows), versioning, **notes)
+
+
+def merge_newest(table: Table, rows: DataFrame, versioning: Versioning, **notes) -> None:
+    """Like ``upsert``, for rows that hold one version of each record at most.
+
+    Versions are compared on the key columns alone. If the batch's keys are few enough to broadcast,
+    no stored row is shuffled to find or to remove the replaced ones.
+    """
     if not table.exists():
-        table.replace(incoming, **notes)
+        table.replace(rows, **notes)
         return
 
-    identity = F.struct(*versioning.identity())
+    rows = materialize(rows)
+    identity, version = F.struct(*versioning.identity()), versioning.version()
+    offered = rows.select(identity.alias("_identity"), version.alias("_version"))
+    as_lookup = F.broadcast if fits_broadcast(offered) else lambda keys: keys
     same_record = identity == F.col("_identity")
-    stored_versions = table.read().select(
-        identity.alias("_identity"),
-        versioning.version().alias("_version"),
-        _partition(table).alias("_partition"),
-    )
-    is_new = F.col("_version").isNull()
-    winners = materialize(
-        incoming.join(stored_versions, same_record, "left").where(
-            is_new | (versioning.version() >= F.col("_version"))
-        )
+    matches = materialize(
+        table.read()
+        .join(as_lookup(offered), same_record)
+        .select("_identity", (F.col("_version") >= version).alias("_wins"), _partition(table))
     )
-    replacing = winners.where(~is_new)
-    touched = _distinct(winners.select(_partition(table)), replacing.select("_partition"))
-    staying = table.read(touched).join(replacing.select("_identity"), same_record, "left_anti")
-    table.replace(staying.unionByName(winners.select(*rows.columns)), touched, **notes)
+    replaced, stale = matches.where("_wins"), matches.where(~F.col("_wins"))
+
+    arriving = rows.join(as_lookup(stale), same_record, "left_anti")
+    touched = _distinct(arriving.select(_partition(table)), replaced.select("_partition"))
+    staying = table.read(touched).join(as_lookup(replaced), same_record, "left_anti")
+    table.replace(staying.unionByName(arriving), touched, **notes)
 
 
 def replace_groups(
@@ -51,19 +58,20 @@ def replace_groups(
 
     ``groups`` lists the keys to replace when some of them may be left without any rows.
     """
-    if not table.exists():
+    if not table.folders():
         table.replace(rows)
         return
 
     rows = materialize(rows)
     group = F.struct(*keys).alias("_group")
     replaced = materialize((rows if groups is None else groups).select(group).distinct())
-    sizes = table.read().groupBy(group, _partition(table).alias("_partition")).count()
-    hot = HotKeys.find(sizes, "_group", weight="count")
-    leaving = sizes.join(replaced, "_group", "left_semi").select("_partition")
+    stored = table.read().select(group, _partition(table))
+    hot = HotKeys(stored, "_group")
+    leaving = hot.join(stored, replaced, "left_semi").select("_partition")
     touched = _distinct(rows.select(_partition(table)), leaving)
-    staying = hot.join(table.read(touched).select("*", group), replaced, "left_anti")
-    table.replace(rows.unionByName(staying.drop("_group")), touched)
+    if touched:
+        staying = hot.join(table.read(touched).select("*", group), replaced, "left_anti")
+        table.replace(rows.unionByName(staying.drop("_group")), touched)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -85,7 +93,8 @@ def refresh(table: Table, source: Table, transform: Callable[[DataFrame], DataFr
 
 
 def _partition(table: Table) -> Column:
-    return (F.col(table.partition_by) if table.partition_by else F.lit(None)).cast("string")
+    value = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    return value.cast("string").alias("_partition")
 
 
 def _distinct(arriving: DataFrame, leaving: DataFrame) -> Partitions:

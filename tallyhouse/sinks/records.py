@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import join_fields
 from tallyhouse.functions.text import snake_name
+from tallyhouse.operators.skew import spread
+from tallyhouse.sinks.layout import arranged_by
 
 _READABLE_NAME_LENGTH = 48
 
@@ -29,11 +31,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Write Parquet with one folder per value of ``by``, and return the rows as read back.
-
-    Rebalancing gives a small folder one file and splits a large one over many tasks.
-    """
-    rows.hint("rebalance", *by).write.parquet(path, partitionBy=list(by))
+    """Write Parquet with one folder per value of ``by``, and return the rows as read back."""
+    arranged_by(rows, by).write.parquet(path, partitionBy=list(by))
     return _read_back(rows, path)
 
 
@@ -59,17 +58,17 @@ def folder_name(label: Column, *identity: Column) -> Column:
 
 
 def write_csv_documents(documents: DataFrame, path: str) -> None:
-    """Write each row as a CSV file with its own header, under ``path/name=<name>``.
+    """Write each materialized row as a CSV file with its own header, under ``path/name=<name>``.
 
     A row has a ``name``, its ``fields`` in header order and ``records``, an array of maps. It stems
-    from a single source document, so one task can write it and nothing is shuffled.
+    from a single source document, so one task can write it.
     """
     fields = F.col("fields")
     lines = F.transform(
         "records", lambda record: join_fields(F.transform(fields, lambda name: record[name]))
     )
     text = F.concat_ws("\n", join_fields(fields), lines)
-    documents.select("name", text).write.partitionBy("name").text(path)
+    spread(documents).select("name", text).write.partitionBy("name").text(path)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.layout import arranged_by
 
 # Partition values as text, with None for null.
 Partitions = Collection[str | None]
@@ -109,8 +110,7 @@ class Table:
     def _write(self, rows: DataFrame, base: _Listing, kept: list[str], notes: dict) -> None:
         write = f"write=w{uuid.uuid4().hex[:12]}"
         partitioning = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", *partitioning)
+        arranged = arranged_by(rows, partitioning)
         if self._sort_by:
             arranged = arranged.sortWithinPartitions(*partitioning, *self._sort_by)
         arranged.write.parquet(

@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
     return (
-        HotKeys.find(lines, "file_name", "block")
+        HotKeys(lines, "file_name", "block")
         .join(lines, shifts)
         .select("file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text")
     )

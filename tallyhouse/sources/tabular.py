@@ -49,7 +49,7 @@ def sheet_rows_of(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = decoded.drop("error")
     if count := damaged.count():
         log.warning("Skipping %d workbooks that could not be decoded", count)
-        rows = HotKeys.find(rows, "workbook").join(rows, damaged.select("workbook"), "left_anti")
+        rows = HotKeys(rows, "workbook").join(rows, damaged.select("workbook"), "left_anti")
     return rows, damaged
 
 

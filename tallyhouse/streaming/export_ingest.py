@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import spread
 from tallyhouse.sources.exports import entity_records
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.load import load_batches
@@ -22,7 +23,7 @@ class ExportIngest(StreamJob):
         self.warehouse = warehouse
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_once(batch)
+        parsed = parse_once(spread(batch))
         quarantine_unreadable(parsed, self.warehouse.quarantine("unreadable_files"))
         records = {entity: entity_records(parsed, entity) for entity in ENTITIES}
         load_batches(

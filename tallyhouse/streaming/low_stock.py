@@ -1,57 +1,75 @@
 """Raise an alert each time an item falls to its reorder point, and clear it when it recovers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.ordered import next_row, previous_row, scan_groups
+from tallyhouse.operators.ordered import Scanner, next_row, previous_row, scan_repeatedly
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sinks.merges import append_once, replace_groups
 from tallyhouse.sources.landing import VERSION_ORDER
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.workspace import materialize
+
+_COUNT = ("item_id", *VERSION_ORDER, "quantity", "reorder_point")
 
 
 class LowStockAlerts(StreamJob):
     """Takes a stream of landed stock rows.
 
-    A late count can add, move or withdraw an alert anywhere in an item's past. So every count is
-    kept, and the alerts of just the items in a micro-batch are worked out afresh.
+    A late count can add, move or withdraw alerts from its own day on, so every count is kept. Each
+    micro-batch replays them from the month of its earliest count, starting with the alerts that
+    were open when that month began. Earlier counts are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.counts = self.table("counts", None, "item_id")
+        self.counts = self.table("counts", "export_month")
         self.alerts = self.table("alerts", "raised_month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("item_id", *VERSION_ORDER, "quantity", "reorder_point").dropna()
+        month = month_label(F.col("export_date")).alias("export_month")
+        return stream.select(*_COUNT, month).dropna()
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         append_once(self.counts, batch, batch_id)
-        items = batch.select("item_id").distinct()
-        counts = self.counts.read()
-        hot = HotKeys.find(counts, "item_id")
-        alerts = low_stock_alerts(hot.join(counts, items, "left_semi"), hot)
-        dated = alerts.withColumn("raised_month", month_label(F.col("raised_on")))
-        replace_groups(self.alerts, dated, ["item_id"], items)
+
+        (first_month,) = batch.agg(F.min("export_month")).first()
+        since = F.lit(first_month).cast("string")
+        counts = self.counts.read().where(F.col("export_month") >= since).select(*_COUNT)
+        if self.alerts.exists():
+            counts = counts.unionByName(self._open_alerts_as_counts(since))
+
+        alerts = scan_repeatedly(counts, VERSION_ORDER, _alerts, HotKeys(counts, "item_id"))
+        replace_groups(self.alerts, alerts, ["row_id"], groups=counts.where(_is_low()))
+
+    def _open_alerts_as_counts(self, month: Column) -> DataFrame:
+        """The counts that raised the alerts which were still open when ``month`` began."""
+        cleared_on = F.col("cleared_on")
+        lasted = cleared_on.isNull() | (month_label(cleared_on) >= month)
+        alerts = self.alerts.read().where((F.col("raised_month") < month) & lasted)
+        return alerts.withColumnRenamed("raised_on", "export_date").select(*_COUNT)
 
 
-def low_stock_alerts(counts: DataFrame, hot: HotKeys) -> DataFrame:
+def _is_low() -> Column:
+    return F.col("quantity") <= F.col("reorder_point")
+
+
+def _alerts(counts: DataFrame, scan: Scanner) -> DataFrame:
     """One alert per stretch of consecutive low counts of an item, raised by the first of them."""
-    is_low = F.col("is_low")
-    flagged = counts.withColumn("is_low", F.col("quantity") <= F.col("reorder_point"))
-    compared = scan_groups(
-        flagged, ["item_id"], VERSION_ORDER, {"previous": previous_row("is_low")}, hot
-    )
-    changes = compared.where(~is_low.eqNullSafe(F.col("previous.is_low")))
-    stretches = scan_groups(
-        changes, ["item_id"], VERSION_ORDER, {"next": next_row("export_date")}, hot
-    )
-    return stretches.where(is_low).select(
-        "row_id",
-        "item_id",
-        "quantity",
-        "reorder_point",
-        F.col("export_date").alias("raised_on"),
-        F.col("next.export_date").alias("cleared_on"),
+    compared = scan(counts.withColumn("is_low", _is_low()), {"previous": previous_row("is_low")})
+    changes = compared.where(~F.col("is_low").eqNullSafe(F.col("previous.is_low")))
+    return (
+        scan(changes, {"next": next_row("export_date")})
+        .where("is_low")
+        .select(
+            "row_id",
+            "item_id",
+            "quantity",
+            "reorder_point",
+            F.col("export_date").alias("raised_on"),
+            F.col("next.export_date").alias("cleared_on"),
+            month_label(F.col("export_date")).alias("raised_month"),
+        )
     )

@@ -9,6 +9,7 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.quality.limits import QualityLimits
 from tallyhouse.sinks.merges import append_once, replace_groups
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.workspace import materialize
 
 LATE_AFTER_DAYS = 1
 
@@ -37,12 +38,14 @@ class QualityMonitor(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.groupBy("export_month", "export_date", "digest", "nulls").agg(
-            F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies")
+        distinct = materialize(
+            batch.groupBy("export_month", "export_date", "digest", "nulls").agg(
+                F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies")
+            )
         )
         append_once(self.seen, distinct, batch_id)
 
-        months, days = batch.agg(F.collect_set("export_month"), F.collect_set("export_date")).first()
+        months, days = distinct.agg(*map(F.collect_set, ("export_month", "export_date"))).first()
         touched = self.seen.read(months).where(F.col("export_date").isin(days))
         replace_groups(self.daily, self._figures(touched), ["export_date"])
 

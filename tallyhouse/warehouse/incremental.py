@@ -9,7 +9,6 @@ from tallyhouse.entities import Entity
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.reshape import stack
 from tallyhouse.sinks.tables import Table
-from tallyhouse.warehouse.records import processed_rows
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize
 
@@ -39,8 +38,7 @@ def load_new_days(
     ledger.replace(stack([*earlier_days, new_days]))
     (last_day,) = new_days.agg(F.max("load_date")).first()
     if last_day:
-        rows = processed_rows(entity, arrivals)
-        warehouse.upsert(entity, rows, loaded_through=last_day.isoformat())
+        warehouse.upsert(entity, arrivals, loaded_through=last_day.isoformat())
     return ledger.read()
 
 

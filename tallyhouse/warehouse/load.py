@@ -39,9 +39,9 @@ def load_processed(processed: ProcessedArea, warehouse: Warehouse, strict: bool
     def rows_of(entity: Entity) -> DataFrame:
         batches = pending.where(F.col("entity") == entity.name)
         days = batches.select(F.explode(F.col("export_days").cast("array<string>"))).distinct()
-        rows = processed.table(entity).read({day for (day,) in days.collect()})
-        hot = HotKeys.find(batches, "source_file", weight="records")
-        return materialize(hot.join(rows, batches.select("source_file"), "left_semi"))
+        rows = processed.read(entity, {day for (day,) in days.collect()})
+        hot = HotKeys(batches, "source_file", weight="records")
+        return hot.join(rows, batches.select("source_file"), "left_semi")
 
     load_batches(warehouse, pending.where(is_known), rows_of, strict)
     warehouse.rebuild_sales_summary()
@@ -67,7 +67,7 @@ def load_batches(
         set_aside = warehouse.quarantine(f"failed_{entity.name}")
         own_batches = batches.where(F.col("entity") == entity.name)
         replace_groups(set_aside, rows.where(fails), ["source_file"], own_batches)
-        warehouse.upsert(entity, rows.where(~fails))
+        warehouse.upsert_processed(entity, rows.where(~fails))
         return set_aside.read().select(F.lit(entity.name).alias("entity"), "source_file")
 
     failed = stack(run_concurrently(warehouse.spark, [partial(load, one) for one in ENTITIES]))

@@ -10,7 +10,7 @@ from tallyhouse.entities import Entity
 from tallyhouse.operators.enrichment import is_loadable, with_all_fields
 from tallyhouse.operators.reshape import stack
 from tallyhouse.sinks.merges import replace_groups
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.tables import Partitions, Table
 from tallyhouse.warehouse.records import processed_rows
 from tallyhouse.workspace import run_concurrently
 
@@ -33,6 +33,11 @@ class ProcessedArea:
     def table(self, entity: Entity) -> Table:
         return Table(self.spark, f"{self.path}/{entity.name}", "export_day")
 
+    def read(self, entity: Entity, days: Partitions | None = None) -> DataFrame:
+        """An entity's processed rows of all or some export days; none if it was never staged."""
+        table = self.table(entity)
+        return table.read(days) if table.exists() else processed_rows(entity, self.spark.range(0))
+
     def write(self, entity: Entity, records: DataFrame, files: DataFrame) -> None:
         """Enrich raw records and put them in place of whatever ``files`` had contributed before."""
         replace_groups(self.table(entity), processed_rows(entity, records), ["source_file"], files)
@@ -56,10 +61,10 @@ def describe_batches(records: DataFrame, counted: Column) -> DataFrame:
 
     The fingerprint lets the loader tell a corrected file from one that it has already loaded.
     """
+    # Collected as structs, because a set of plain values would lose a missing day.
+    day = F.struct(F.col("export_date").cast("date").alias("day"))
     return records.groupBy("entity", "source_file").agg(
-        F.collect_set(F.struct(F.col("export_date").cast("date").alias("day")))["day"].alias(
-            "export_days"
-        ),
+        F.collect_set(day)["day"].alias("export_days"),
         F.count_if(counted).alias("records"),
         F.bit_xor(F.xxhash64(*records.columns)).alias("fingerprint"),
     )

@@ -54,32 +54,36 @@ def versioning(entity: Entity) -> Versioning:
     return Versioning(entity.key, tuple(LINEAGE))
 
 
+def with_lineage(entity: Entity, records: DataFrame) -> DataFrame:
+    """Raw records as exactly the lineage columns and the entity's fields."""
+    lineage = {
+        name: (F.col(name) if name in records.columns else F.lit(None)).cast(kind)
+        for name, kind in LINEAGE.items()
+    }
+    return with_all_fields(entity, records).withColumns(lineage).select(*LINEAGE, *entity.fields)
+
+
 def processed_rows(entity: Entity, records: DataFrame) -> DataFrame:
     """Enriched records with full lineage, their ``export_day`` and their first ``defect``, if any.
 
     The defect is ``no_version`` for a record that cannot be ranked against other versions, else the
     reason why the strict schema would refuse it. It is judged here, while the raw text is at hand.
     """
-    lineage = {
-        name: (F.col(name) if name in records.columns else F.lit(None)).cast(kind)
-        for name, kind in LINEAGE.items()
-    }
-    rows = with_all_fields(entity, records).withColumns(lineage).select(*LINEAGE, *entity.fields)
     unranked = F.col("export_date").isNull() | F.coalesce("row_id", "record_no").isNull()
     marks = {
         "export_day": F.col("export_date").cast("date"),
         "defect": F.when(unranked, NO_VERSION).otherwise(refusal_reason(entity)),
     }
-    return enrich(entity, rows.withColumns(marks))
+    return enrich(entity, with_lineage(entity, records).withColumns(marks))
 
 
-def stored_rows(entity: Entity, processed: DataFrame) -> DataFrame:
-    """Processed rows as the warehouse keeps them: times in whole seconds, stamped ``loaded_at``."""
+def stored_rows(entity: Entity, enriched: DataFrame) -> DataFrame:
+    """Enriched rows as the warehouse keeps them: times in whole seconds, stamped ``loaded_at``."""
     business = [
         whole_seconds(F.col(name)).alias(name) if name in DATE_FIELDS else name
         for name in BUSINESS_COLUMNS[entity]
     ]
-    return processed.select(
+    return enriched.select(
         *business,
         *LINEAGE,
         month_label(F.col("export_date")).alias("export_month"),

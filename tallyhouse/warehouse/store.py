@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import DEALS, ENTITIES, FEEDBACK, STOCK, Entity
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.enrichment import enrich
 from tallyhouse.operators.reshape import stack
 from tallyhouse.reports.deals import monthly_deals, sales_summary
 from tallyhouse.reports.feedback import customer_satisfaction
 from tallyhouse.sinks.folders import Folder
-from tallyhouse.sinks.merges import replace_groups, upsert
+from tallyhouse.sinks.merges import merge_newest, replace_groups
 from tallyhouse.sinks.tables import Table
-from tallyhouse.warehouse.records import stored_rows, versioning
+from tallyhouse.warehouse.records import stored_rows, versioning, with_lineage
 from tallyhouse.workspace import materialize
 
 # Partitions by month confine a nightly load to the months in which records still change. Files are
@@ -59,9 +60,16 @@ class Warehouse:
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read()
 
-    def upsert(self, entity: Entity, processed: DataFrame, **notes) -> None:
-        """Merge processed rows into an entity's table, keeping each record's newest version."""
-        upsert(self.table(entity), stored_rows(entity, processed), versioning(entity), **notes)
+    def upsert(self, entity: Entity, records: DataFrame, **notes) -> None:
+        """Merge raw records into an entity's table. Only each one's newest version is enriched."""
+        versions = versioning(entity)
+        newest = enrich(entity, versions.newest(with_lineage(entity, records)))
+        merge_newest(self.table(entity), stored_rows(entity, newest), versions, **notes)
+
+    def upsert_processed(self, entity: Entity, processed: DataFrame) -> None:
+        """Like ``upsert``, for rows that are already enriched."""
+        versions = versioning(entity)
+        merge_newest(self.table(entity), stored_rows(entity, versions.newest(processed)), versions)
 
     def record_loads(self, batches: DataFrame) -> None:
         """Add batches to the history; one that was loaded before keeps only its newest entry."""

@@ -34,20 +34,22 @@ def transform_exports(files: DataFrame, processed: ProcessedArea) -> DataFrame:
         publish_combined_report(reports, f"{processed.path}/quality_report")
         return reports
 
-    reports, *_ = run_concurrently(
+    def describe() -> DataFrame:
+        known = [entity_batches(*pair) for pair in records.items()]
+        return materialize(stack([*known, describe_batches(others, counted=F.lit(True))]))
+
+    reports, batches, *_ = run_concurrently(
         processed.spark,
         [
             report,
+            describe,
             *[partial(processed.write, entity, rows, usable) for entity, rows in records.items()],
             partial(replace_groups, processed.other_entities, others, ["source_file"], usable),
             partial(quarantine_unreadable, parsed, processed.unreadable_files),
             partial(_warn_of_empty_entities, parsed),
         ],
     )
-
-    batches = [entity_batches(*pair) for pair in records.items()]
-    batches.append(describe_batches(others, counted=F.lit(True)))
-    replace_groups(processed.catalogue, stack(batches), ["source_file"], usable)
+    replace_groups(processed.catalogue, batches, ["source_file"], usable)
     # Last, so that a run that stops anywhere above takes the same files again.
     replace_groups(processed.seen_files, parsed.select("file_name", "arrived_at"), ["file_name"])
     return reports
@@ -57,7 +59,10 @@ def unseen_files(files: DataFrame, processed: ProcessedArea) -> DataFrame:
     """The files that have not been processed yet, or have been delivered again since."""
     if not processed.seen_files.exists():
         return files
-    return files.join(processed.seen_files.read(), ["file_name", "arrived_at"], "left_anti")
+    unseen = files.join(processed.seen_files.read(), ["file_name", "arrived_at"], "left_anti")
+    # Found from names and times alone; as a filter it keeps older files' text from being read.
+    (earliest,) = unseen.agg(F.min("arrived_at").cast("string")).first()
+    return unseen.where(F.col("arrived_at") >= F.lit(earliest).cast("timestamp_ntz"))
 
 
 def parse_once(files: DataFrame) -> DataFrame:

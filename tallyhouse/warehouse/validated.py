@@ -9,7 +9,6 @@ from tallyhouse.entities import Entity
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.quality.transforms import transform_reports
 from tallyhouse.sinks.merges import replace_groups
-from tallyhouse.warehouse.records import processed_rows
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize, run_concurrently
 
@@ -33,7 +32,7 @@ def load_validated(
             F.coalesce(score >= pass_score, F.lit(False)).alias("loaded"),
         )
     )
-    hot = HotKeys.find(verdicts, "source_file", weight="records")
+    hot = HotKeys(verdicts, "source_file", weight="records")
     passed = hot.join(records, verdicts.where("loaded").select("source_file"), "left_semi")
     held = hot.join(records, verdicts.where(~F.col("loaded")).select("source_file", score))
 
@@ -42,7 +41,7 @@ def load_validated(
         warehouse.spark,
         [
             partial(replace_groups, quarantine, held, ["source_file"], verdicts),
-            partial(warehouse.upsert, entity, processed_rows(entity, passed)),
+            partial(warehouse.upsert, entity, passed),
         ],
     )
     current = warehouse.current_per_file(entity).drop("entity")

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sinks.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
@@ -42,6 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(spark: SparkSession) -> str:
+    """A new path for an intermediate table, which is removed again when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, "intermediate"))
+    folder.create_temporary()
+    return f"{folder.path}/rows"
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's tail does not idle the cluster.
 

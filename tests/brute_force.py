@@ -15,7 +15,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 from tallyhouse.entities import DEALS, ENTITIES, FEEDBACK
-from tests.support import read_landed
+from tests.support import read_landed, stated_rows
 
 INVALID = object()
 ISO = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?)?"
@@ -487,3 +487,8 @@ EXPECTED = {
         iterative_outlier_trim,
     )
 }
+
+
+def expected_rows(plan: str, data_dir: str) -> list[dict]:
+    """A plan's result by brute force if there is a version of it here, else by its SQL."""
+    return EXPECTED[plan](data_dir) if plan in EXPECTED else stated_rows(plan, data_dir)

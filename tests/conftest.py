@@ -3,10 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.skew import MAX_GROUP_ROWS_SETTING
+from tallyhouse.operators.skew import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sinks.folders import Folder
 from tests.odd_landing import write_odd_landing
 
+# Makes small data take the paths meant for large data.
+TINY_TASKS = {MAX_GROUP_ROWS_SETTING: "8", MAX_BROADCAST_BYTES_SETTING: "0"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,8 +40,40 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_tasks(spark):
-    """Treat any group of more than eight rows as too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_tasks(configure):
+    for name, value in TINY_TASKS.items():
+        configure(name, value)
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Make the next write to the table with this folder name stop just before it is listed."""
+    create_text = Folder.create_text
+
+    def arm(table: str) -> None:
+        def stop(folder, name, text):
+            if folder.path.endswith(f"{table}/_listings"):
+                monkeypatch.setattr(Folder, "create_text", create_text)
+                raise OSError("stopped for the test")
+            create_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create_text", stop)
+
+    return arm

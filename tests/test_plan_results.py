@@ -1,49 +1,89 @@
 """Every plan with an exact result, against its SQL statement or its brute-force version."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.plans.statements import stated_plans
-from tests.brute_force import EXPECTED
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.brute_force import EXPECTED, expected_rows
+from tests.conftest import TINY_TASKS
+from tests.odd_landing import write_empty_landing
+from tests.support import assert_same_rows, rows_of
 
 EXACT_PLANS = sorted([*stated_plans(), *EXPECTED])
 
-
-def expected_rows(plan: str, data_dir: str) -> list[dict]:
-    return EXPECTED[plan](data_dir) if plan in EXPECTED else stated_rows(plan, data_dir)
-
-
-def actual_rows(spark, plan: str, data_dir: str) -> list[dict]:
-    rows = rows_of(PLANS[plan](spark, data_dir))
-    for row in rows:
-        if "record" in row:
-            row["record"] = {"json": json.loads(row["record"])}
-    return rows
-
-
-@pytest.fixture
-def zone_with_summer_time(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-@pytest.mark.parametrize("plan", EXACT_PLANS)
-def test_on_sample_data(spark, sample_dir, plan):
-    expected = expected_rows(plan, sample_dir)
-    assert expected
-    assert_same_rows(actual_rows(spark, plan, sample_dir), expected)
-
-
-@pytest.mark.usefixtures("tiny_tasks", "zone_with_summer_time")
-@pytest.mark.parametrize("plan", EXACT_PLANS)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, plan):
-    expected = expected_rows(plan, odd_dir)
-    assert expected
-    assert_same_rows(actual_rows(spark, plan, odd_dir), expected)
+ROWS_WITHOUT_INPUT = {
+    "approx_distinct_profile": 26,
+    "approx_numeric_profile": 9,
+    "batch_quality_summary": 1,
+    "categorical_profile": 26,
+    "duplicate_profile": 3,
+    "executive_summary": 8,
+    "export_to_warehouse_run": 4,
+    "numeric_profile": 9,
+    "product_metric_correlation": 25,
+    "reorder_split": 2,
+    "response_overview": 1,
+    "win_loss_overview": 1,
+}
+
+
+def run_selected_plans(request, spark, data_dir: str, settings: dict):
+    """Run the plans of a test class side by side: on small data they mostly wait for planning."""
+
+    def run(plan: str) -> list[dict]:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        rows = rows_of(PLANS[plan](session, data_dir))
+        for row in rows:
+            if "record" in row:
+                row["record"] = {"json": json.loads(row["record"])}
+        return rows
+
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    plans = [item.callspec.params["plan"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(run, plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    def runs(self, request, spark, sample_dir):
+        yield from run_selected_plans(request, spark, sample_dir, {})
+
+    @pytest.mark.parametrize("plan", EXACT_PLANS)
+    def test_result(self, runs, sample_dir, plan):
+        expected = expected_rows(plan, sample_dir)
+        assert expected
+        assert_same_rows(runs[plan].result(), expected)
+
+
+class TestOnOddRowsWithHotKeysAndSummerTime:
+    @pytest.fixture(scope="class")
+    def runs(self, request, spark, odd_dir):
+        settings = {**TINY_TASKS, "spark.sql.session.timeZone": "America/New_York"}
+        yield from run_selected_plans(request, spark, odd_dir, settings)
+
+    @pytest.mark.parametrize("plan", EXACT_PLANS)
+    def test_result(self, runs, odd_dir, plan):
+        expected = expected_rows(plan, odd_dir)
+        assert expected
+        assert_same_rows(runs[plan].result(), expected)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    def runs(self, request, spark, tmp_path_factory):
+        empty_dir = write_empty_landing(tmp_path_factory.mktemp("empty-landing"))
+        yield from run_selected_plans(request, spark, empty_dir, {})
+
+    @pytest.mark.parametrize("plan", sorted(PLANS))
+    def test_row_count(self, runs, plan):
+        assert len(runs[plan].result()) == ROWS_WITHOUT_INPUT.get(plan, 0)
 
 
 def test_only_sketches_and_models_lack_an_exact_result():
