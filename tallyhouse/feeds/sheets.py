@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import plain_decimal, total
 from tallyhouse.functions.text import UNKNOWN, snake_name
-from tallyhouse.functions.value_types import inferred_type, value_type
+from tallyhouse.functions.value_types import inferred_type, is_mixed, value_type
 from tallyhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.workspace import materialize
@@ -175,6 +175,6 @@ def type_profile(sheet_rows: DataFrame) -> DataFrame:
             "header",
             "value_types",
             inferred_type(F.col("value_types")).alias("inferred_type"),
-            (F.size("value_types") > 2).alias("mixed"),
+            is_mixed(F.col("value_types")).alias("mixed"),
         )
     )

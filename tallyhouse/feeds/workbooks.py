@@ -53,11 +53,16 @@ def load_workbooks(
         own = (F.col("folder") == F.xxhash64(F.lit(name))) & (F.col("table_name") == name)
         table = warehouse.sheet_table(name)
         rows = _as_columns(staged.where(own), schemas[name])
+        expected = rows.count()
         if if_exists == "append" and table.exists():
+            expected += table.read().count()
             _append(table, rows)
         else:
             table.replace(rows)
-        log.info("Table %s now has %d rows", name, table.read().count())
+        found = table.read().count()
+        if found != expected:
+            raise RuntimeError(f"Table {name} has {found} rows instead of {expected}")
+        log.info("Table %s now has %d rows", name, found)
 
     jobs = [partial(load, name) for name in schemas]
     run_concurrently(spark, [partial(_report, cleaning, warehouse), *jobs])

@@ -27,6 +27,11 @@ def month_label(moment: Column) -> Column:
     return F.date_format(moment.cast("date"), "yyyy-MM")
 
 
+def this_month() -> Column:
+    """The current month as ``yyyy-MM``."""
+    return month_label(F.localtimestamp())
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the month."""
     return F.trunc(moment.cast("date"), "month")

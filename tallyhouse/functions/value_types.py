@@ -27,3 +27,8 @@ def inferred_type(value_types: Column) -> Column:
         .when(present == F.lit(["float", "integer"]), "float")
         .otherwise("string")
     )
+
+
+def is_mixed(value_types: Column) -> Column:
+    """Whether a column holds more than two kinds of values, counting null as a kind."""
+    return F.size(value_types) > 2

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.workspace import materialize, scratch_table
+from tallyhouse.workspace import materialize, spill
 
 
 def walk_chains(links: DataFrame, hot: HotKeys) -> DataFrame:
@@ -76,8 +76,5 @@ def _doubled(jumps: DataFrame, keys: list[str]) -> DataFrame:
         *keys, F.col("node").alias("successor"), F.col("successor").alias("onward")
     )
     joined = HotKeys(jumps, *keys, "successor").join(jumps, onward)
-    doubled = joined.select(*keys, "node", F.col("onward").alias("successor"))
     # A checkpoint would keep the planner's size estimate, which every self-join squares.
-    path = scratch_table(jumps.sparkSession)
-    doubled.write.parquet(path)
-    return jumps.sparkSession.read.schema(doubled.schema).parquet(path)
+    return spill(joined.select(*keys, "node", F.col("onward").alias("successor")))

@@ -1,4 +1,4 @@
-"""Generic cleaning of any table: names, empty and repeated rows, missing values, lineage."""
+"""Generic cleaning of any table: names, empty and repeated rows, missing values."""
 
 import logging
 import re
@@ -13,7 +13,6 @@ from tallyhouse.functions.numbers import nan_to_null, total
 from tallyhouse.functions.text import UNKNOWN, named, without_null_token
 from tallyhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tallyhouse.operators.reshape import cells
-from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,32 +64,31 @@ def drop_empty_and_repeated(rows: DataFrame, fields: Sequence[str], position: st
     Nulls are equal. Kept rows retain their other columns and gain ``copies``, the size of their
     set. Copies are merged before the shuffle, so a heavily repeated row costs nothing extra.
     """
-    others = [name for name in rows.columns if name not in (*fields, position, "copies")]
-    first_copy = F.min_by(F.struct(*map(named, others)), position).alias("_first")
+    rows = rows.drop("copies").where(~all_null(fields))
+    others = [name for name in rows.columns if name not in (*fields, position)]
     sets = rows.groupBy(*map(named, fields)).agg(
         F.min(position).alias(position),
+        *[F.min_by(named(name), position).alias(name) for name in others],
         F.count("*").alias("copies"),
-        *([first_copy] if others else []),
     )
-    sets = materialize(sets.withColumns({name: F.col("_first")[name] for name in others}))
+    return sets.select(*map(named, rows.columns), "copies")
 
-    is_empty = all_null(fields)
-    empty, repeated = sets.agg(
-        total(F.when(is_empty, F.col("copies"))), total(F.when(~is_empty, F.col("copies") - 1))
-    ).first()
-    log.info("Removed %d empty and %d repeated rows", empty, repeated)
-    kept_columns = [named(name) for name in rows.columns if name != "copies"]
-    return sets.where(~is_empty).select(*kept_columns, "copies")
+
+def log_dropped(rows: DataFrame, kept: DataFrame) -> None:
+    """Log what ``drop_empty_and_repeated`` removed, given its input and its stored result."""
+    sets, copies = kept.agg(F.count("*"), total("copies")).first()
+    log.info("Removed %d empty and %d repeated rows", rows.count() - copies, copies - sets)
 
 
 def fill_missing(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Fill numeric fields with their exact median, as doubles, and text fields with ``Unknown``.
 
-    A numeric field without any value stays null, as do fields of other types.
+    A numeric field without any value stays null, as do fields of other types. The rows are read
+    several times, so they should be stored.
     """
     numeric, text = numeric_columns(rows, fields), text_columns(rows, fields)
     values = cells(rows, [], numeric, "double")
-    # One number per field, so the medians can enter the plan as literals.
+    # One number per field, so the medians can enter the plan as constants.
     fillers = dict(exact_quantiles(values, ["column_name"], "value", MEDIAN).collect())
     fillers.update(dict.fromkeys(text, UNKNOWN))
 

@@ -34,19 +34,20 @@ def exact_quantiles(
         return groups.groupBy(*keys).agg(*also, found).withColumns(picked).drop("_found")
 
     def by_rank(groups: DataFrame) -> DataFrame:
-        counts = (
-            groups.where(F.col(value).isNotNull())
-            .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-            .agg(F.count("*").alias("_count"))
+        counts = groups.groupBy(*keys, F.col(value).cast("double").alias("_value")).agg(
+            F.count(value).alias("_count")
         )
         ranks = {"_below": sum_before(F.col("_count")), "_total": group_sum(F.col("_count"))}
         found = (
             scan_in_slices(counts, keys, ["_value"], ranks)
-            .groupBy(F.struct(*keys).alias("_group"))
+            .groupBy(*keys)
             .agg(*[_interpolated(fraction).alias(name) for name, fraction in fractions.items()])
         )
-        others = groups.groupBy(*keys).agg(*also) if also else groups.select(*keys).distinct()
-        return others.join(found, F.struct(*keys) == F.col("_group"), "left").drop("_group")
+        if not also:
+            return found
+        group = F.struct(*keys)
+        found = found.select(group.alias("_group"), *fractions)
+        return groups.groupBy(*keys).agg(*also).join(found, group == F.col("_group")).drop("_group")
 
     return (hot or HotKeys(rows, *keys)).route(rows, in_one_task, by_rank)
 

@@ -12,7 +12,7 @@ MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tallyhouse.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 
 # Any key beyond the heaviest 10,000 holds less than 0.01% of the rows.
 MAX_HOT_KEYS = 10_000

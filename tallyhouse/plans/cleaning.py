@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import DEALS, FEEDBACK, STOCK, Entity
-from tallyhouse.operators.cleaning import drop_empty_and_repeated, fill_missing
+from tallyhouse.operators.cleaning import drop_empty_and_repeated, fill_missing, log_dropped
 from tallyhouse.operators.enrichment import enrich
+from tallyhouse.sinks.records import write_parquet
 from tallyhouse.sinks.runs import publishing
 from tallyhouse.sources.landing import read_records
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import scratch_folder, spill
 
 
 def enrich_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +33,16 @@ def drop_duplicate_records(
     records = read_records(spark, data_dir, DEALS)
     kept = drop_empty_and_repeated(records, list(DEALS.fields), "row_id")
     with publishing(spark, output_dir or scratch_folder(spark, "distinct-deals")) as run:
-        kept.drop("copies").write.parquet(f"{run}/{DEALS.landing_table}.parquet")
-    return kept.select("row_id", "source_file", DEALS.key, "copies")
+        written = write_parquet(kept, f"{run}/{DEALS.landing_table}.parquet")
+    log_dropped(records, written)
+    return written.select("row_id", "source_file", DEALS.key, "copies")
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stock records, with gaps filled by the median or by ``Unknown``."""
-    fields = list(STOCK.fields)
-    kept = drop_empty_and_repeated(_fields(spark, data_dir, STOCK), fields, "row_id")
+    records, fields = _fields(spark, data_dir, STOCK), list(STOCK.fields)
+    kept = spill(drop_empty_and_repeated(records, fields, "row_id"))
+    log_dropped(records, kept)
     return fill_missing(kept.drop("copies"), fields)
 
 

@@ -10,6 +10,7 @@ from tallyhouse.quality import batches, profiles, rules, sketches, transforms
 from tallyhouse.quality.file_check import check_rows
 from tallyhouse.quality.limits import QualityLimits
 from tallyhouse.quality.routing import route_batches
+from tallyhouse.quality.subjects import Subject
 from tallyhouse.quality.trimming import trim_outliers
 from tallyhouse.sources.landing import read_records, read_table
 from tallyhouse.workspace import materialize, scratch_folder
@@ -147,10 +148,10 @@ def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return refused.select("entity", "row_id", "source_file", "record_key", "reason")
 
 
-def _subjects(spark: SparkSession, data_dir: str) -> list[profiles.Subject]:
+def _subjects(spark: SparkSession, data_dir: str) -> list[Subject]:
     return [_subject(spark, data_dir, entity) for entity in ENTITIES]
 
 
-def _subject(spark: SparkSession, data_dir: str, entity: Entity) -> profiles.Subject:
+def _subject(spark: SparkSession, data_dir: str, entity: Entity) -> Subject:
     records = read_records(spark, data_dir, entity)
-    return profiles.Subject(entity.name, records, list(entity.fields), entity.key)
+    return Subject(entity.name, records, list(entity.fields), entity.key)

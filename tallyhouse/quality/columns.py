@@ -1,7 +1,7 @@
-"""Column statistics over cells in long form: one row per ``column_name`` and ``value``.
+"""The rules and statistics by which a column is judged, and summaries of many groups' columns.
 
-``by`` names the columns that tell the profiled tables or files apart, so any number of tables and
-columns is profiled by the same few aggregations.
+The summaries take cells in long form, one row per ``column_name`` and ``value``, where ``by`` names
+the columns that tell the profiled files or tables apart.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.functions.value_types import is_mixed, value_type
 from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
 from tallyhouse.operators.ranking import top_lists
 from tallyhouse.operators.skew import HotKeys
@@ -22,17 +23,15 @@ ID_LIKE_PCT = 90
 TOP_VALUES = 3
 
 
-def beyond_fences() -> Column:
-    """Whether ``value`` is more than 1.5 interquartile ranges outside ``q1`` and ``q3``."""
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+def beyond_fences(value: Column, q1: Column, q3: Column) -> Column:
+    """Whether a value is more than 1.5 interquartile ranges outside the quartiles."""
     reach = IQR_FENCE * (q3 - q1)
     return (value < q1 - reach) | (value > q3 + reach)
 
 
-def beyond_deviations(value: str = "value") -> Column:
-    """Whether ``value`` is more than three ``std`` from ``mean``; never when ``std`` is 0."""
-    std = F.col("std")
-    return (std > 0) & (F.abs(F.col(value) - F.col("mean")) > ZSCORE_LIMIT * std)
+def beyond_deviations(value: Column, mean: Column, std: Column) -> Column:
+    """Whether a value is more than three deviations from the mean; never at a deviation of 0."""
+    return (std > 0) & (F.abs(value - mean) > ZSCORE_LIMIT * std)
 
 
 def is_high_missing(missing: Column, rows: Column) -> Column:
@@ -43,55 +42,67 @@ def is_id_like(distinct_values: Column, rows: Column) -> Column:
     return distinct_values * 100 > rows * ID_LIKE_PCT
 
 
-def moments() -> list[Column]:
-    """Aggregates: ``mean`` and the sample deviation ``std`` of ``value``, 0 under two values."""
-    std = F.coalesce(F.stddev_samp("value"), F.lit(0.0))
-    return [F.avg("value").alias("mean"), std.alias("std")]
+def moments(value: Column) -> list[Column]:
+    """Aggregates: ``mean`` and the sample deviation ``std``, which is 0 under two values."""
+    return [F.avg(value).alias("mean"), F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("std")]
 
 
-def numeric_statistics(cells: DataFrame, by: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Per column: missing cells, extremes, mean, deviation and exact quartiles."""
-    plain = [
-        F.count_if(F.col("value").isNull()).alias("missing"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        *moments(),
+def basic_statistics(value: Column) -> list[Column]:
+    """Aggregates: missing cells, extremes, mean and deviation."""
+    return [
+        F.count_if(value.isNull()).alias("missing"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        *moments(value),
+    ]
+
+
+def outlier_counts(
+    value: Column, q1: Column, q3: Column, mean: Column, std: Column
+) -> list[Column]:
+    """Aggregates: the number of outliers by each of the two rules."""
+    return [
+        F.count_if(beyond_fences(value, q1, q3)).alias("outliers_iqr"),
+        F.count_if(beyond_deviations(value, mean, std)).alias("outliers_zscore"),
     ]
-    return exact_quantiles(cells, [*by, "column_name"], "value", QUARTILES, also=plain, hot=hot)
 
 
 def numeric_summary(cells: DataFrame, by: Sequence[str], hot: HotKeys) -> DataFrame:
-    """``numeric_statistics`` plus the number of outliers by each of the two rules."""
-    statistics = numeric_statistics(cells, by, hot)
+    """Per column: basic statistics, exact quartiles and outlier counts."""
+    column, value = [*by, "column_name"], F.col("value")
+    statistics = exact_quantiles(
+        cells, column, "value", QUARTILES, also=basic_statistics(value), hot=hot
+    )
     return (
-        hot.join(cells, statistics, on=[*by, "column_name"])
+        hot.join(cells, statistics, on=column)
         .groupBy(*statistics.columns)
-        .agg(
-            F.count_if(beyond_fences()).alias("outliers_iqr"),
-            F.count_if(beyond_deviations()).alias("outliers_zscore"),
-        )
+        .agg(*outlier_counts(value, *map(F.col, ("q1", "q3", "mean", "std"))))
     )
 
 
 def text_summary(cells: DataFrame, by: Sequence[str], position: str | None = None) -> DataFrame:
-    """Per column: all and missing cells, distinct values, and the top values with their counts.
+    """Per column: all and missing cells, distinct values, their kinds, and the most frequent ones.
 
     Equally frequent values rank by their first ``position``, or by their text if there is none.
     """
-    column = [*by, "column_name"]
+    column, value = [*by, "column_name"], F.col("value")
     first_seen = [F.min(position).alias(position)] if position else []
-    counts = materialize(
-        cells.groupBy(*column, "value").agg(F.count("*").alias("rows"), *first_seen)
-    )
-    has_value = F.col("value").isNotNull()
+    counts = materialize(cells.groupBy(*column, value).agg(F.count("*").alias("rows"), *first_seen))
+    kinds = F.sort_array(F.collect_set(value_type(value)))
     sizes = counts.groupBy(*column).agg(
         F.sum("rows").alias("total_rows"),
-        total(F.when(~has_value, F.col("rows"))).alias("missing"),
-        F.count("value").alias("unique_values"),
+        total(F.when(value.isNull(), F.col("rows"))).alias("missing"),
+        F.count(value).alias("unique_values"),
+        kinds.alias("value_types"),
+        is_mixed(kinds).alias("mixed"),
     )
-    ranking = [F.desc("rows"), position or "value"]
     top = top_lists(
-        counts.where(has_value), column, ranking, TOP_VALUES, top_values="value", top_counts="rows"
+        counts.where(value.isNotNull()),
+        column,
+        [F.desc("rows"), position or value],
+        TOP_VALUES,
+        top_values="value",
+        top_counts="rows",
     )
     lists = {name: F.coalesce(name, F.array()) for name in ("top_values", "top_counts")}
     return sizes.join(top, column, "left").withColumns(lists)

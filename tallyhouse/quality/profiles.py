@@ -1,86 +1,35 @@
 """Exact profiles of whole tables, one result row per table or per table and column."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_percent, total
 from tallyhouse.functions.text import named
-from tallyhouse.operators.cleaning import numeric_columns, text_columns
-from tallyhouse.operators.reshape import cells, stack
+from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
+from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.quality import columns
-
-
-@dataclass(frozen=True)
-class Subject:
-    """A table to profile.
-
-    Attributes:
-        entity: Its name in the results.
-        rows: Its rows, with NaN already read as null.
-        fields: The columns to look at.
-        key: The field that should identify a record, if any.
-    """
-
-    entity: str
-    rows: DataFrame
-    fields: Sequence[str]
-    key: str | None = None
-
-    def numeric_fields(self) -> list[str]:
-        return numeric_columns(self.rows, self.fields)
-
-    def text_fields(self) -> list[str]:
-        return text_columns(self.rows, self.fields)
-
-
-FieldChoice = Callable[[Subject], list[str]]
-
-
-def all_cells(
-    subjects: Sequence[Subject], fields: FieldChoice, as_type: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The chosen fields of all subjects in long form, labelled with ``entity``."""
-    return stack(
-        cells(one.rows, [F.lit(one.entity).alias("entity"), *keep], fields(one), as_type)
-        for one in subjects
-    )
-
-
-def for_every_column(
-    subjects: Sequence[Subject], fields: FieldChoice, profile: DataFrame, **defaults: object
-) -> DataFrame:
-    """Complete a profile with rows of default values for the columns of empty tables."""
-    one_row = profile.sparkSession.range(1, numPartitions=1)
-    listed = stack(
-        one_row.select(
-            F.lit(one.entity).alias("entity"),
-            F.explode(F.lit(fields(one)).cast("array<string>")).alias("column_name"),
-        )
-        for one in subjects
-    )
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
-    return listed.join(profile, ["entity", "column_name"], "left").withColumns(filled)
+from tallyhouse.quality.subjects import (
+    COLUMN,
+    Subject,
+    all_cells,
+    figures_by_column,
+    per_column,
+    refined,
+)
 
 
 def missing_values(subjects: Sequence[Subject]) -> DataFrame:
     """The columns that have missing values, with their count, percent and a flag for high rates."""
 
-    def of(subject: Subject) -> DataFrame:
-        nulls = [F.count_if(named(name).isNull()) for name in subject.fields]
-        counted = subject.rows.agg(
-            F.count("*").alias("rows"),
-            F.map_from_arrays(F.lit(list(subject.fields)), F.array(*nulls)).alias("nulls"),
-        )
-        per_column = F.explode("nulls").alias("column_name", "missing")
-        return counted.select(F.lit(subject.entity).alias("entity"), per_column, "rows")
+    def counts(value: Column) -> list[Column]:
+        return [F.count_if(value.isNull()).alias("missing"), F.count("*").alias("rows")]
 
     missing, rows = F.col("missing"), F.col("rows")
     return (
-        stack(map(of, subjects))
+        per_column(subjects, counts)
         .where(missing > 0)
         .withColumn("missing_pct", rounded_percent(missing, rows).cast("double"))
         .withColumn("high_missing", columns.is_high_missing(missing, rows))
@@ -114,31 +63,48 @@ def duplicates(subjects: Sequence[Subject]) -> DataFrame:
 
 def numeric(subjects: Sequence[Subject]) -> DataFrame:
     """Statistics, exact quartiles and outlier counts of every numeric column."""
-    values = all_cells(subjects, Subject.numeric_fields, "double")
-    table_rows = stack(one.rows.select(F.lit(one.entity).alias("entity")) for one in subjects)
-    profile = columns.numeric_summary(values, ["entity"], HotKeys(table_rows, "entity"))
-    zeros = {"missing": 0, "std": 0.0, "outliers_iqr": 0, "outliers_zscore": 0}
-    return for_every_column(subjects, Subject.numeric_fields, profile, **zeros)
+
+    def outliers(value: Column, known: Mapping[str, Column]) -> list[Column]:
+        return columns.outlier_counts(value, known["q1"], known["q3"], known["mean"], known["std"])
+
+    numbers = [subject.numbers() for subject in subjects]
+    return refined(numbers, _statistics(numbers), outliers)
 
 
 def categorical(subjects: Sequence[Subject], position: str) -> DataFrame:
     """Distinct counts and top values of every text column; ``position`` breaks ties."""
-    values = all_cells(subjects, Subject.text_fields, "string", keep=[position])
-    summary = columns.text_summary(values, ["entity"], position)
-    id_like = columns.is_id_like(F.col("unique_values"), F.col("total_rows"))
-    profile = summary.withColumn("id_like", id_like).drop("total_rows")
-    nothing = {"missing": 0, "unique_values": 0, "top_values": [], "top_counts": []}
-    return for_every_column(subjects, Subject.text_fields, profile, **nothing, id_like=False)
+    texts = [subject.texts() for subject in subjects]
+    summary = columns.text_summary(all_cells(texts, "string", [position]), ["entity"], position)
+    # The columns of an empty table have no cells, and so no summary.
+    defaults = {"missing": 0, "unique_values": 0, "top_values": [], "top_counts": []}
+    return (
+        per_column(texts, lambda _: [F.count("*").alias("rows")])
+        .join(summary, COLUMN, "left")
+        .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
+        .withColumn("id_like", columns.is_id_like(F.col("unique_values"), F.col("rows")))
+        .select(*COLUMN, *defaults, "id_like")
+    )
 
 
 def outlier_cells(subject: Subject, keep: Sequence[str]) -> DataFrame:
-    """Each numeric cell that is an outlier within its column, with the ``keep`` columns of its row."""
-    values = cells(subject.rows, keep, subject.numeric_fields(), "double")
-    statistics = columns.numeric_statistics(values, [], HotKeys(values, "column_name"))
-    # One row of statistics per profiled column.
-    flagged = values.join(F.broadcast(statistics), "column_name").select(
-        *values.columns,
-        columns.beyond_fences().alias("by_iqr"),
-        columns.beyond_deviations().alias("by_zscore"),
-    )
+    """Each numeric cell that is an outlier in its column, with the ``keep`` columns of its row."""
+    numbers = subject.numbers()
+    judged = [
+        F.struct(
+            F.lit(field).alias("column_name"),
+            named(field).alias("value"),
+            columns.beyond_fences(named(field), known["q1"], known["q3"]).alias("by_iqr"),
+            columns.beyond_deviations(named(field), known["mean"], known["std"]).alias("by_zscore"),
+        )
+        for (_, field), known in figures_by_column(_statistics([numbers])).items()
+    ]
+    flagged = numbers.rows.select(*keep, F.inline(F.array(*judged)))
     return flagged.where(F.col("by_iqr") | F.col("by_zscore"))
+
+
+def _statistics(numbers: Sequence[Subject]) -> DataFrame:
+    tables = stack(one.rows.select(F.lit(one.entity).alias("entity")) for one in numbers)
+    quartiles = exact_quantiles(
+        all_cells(numbers, "double"), COLUMN, "value", QUARTILES, hot=HotKeys(tables, "entity")
+    )
+    return per_column(numbers, columns.basic_statistics).join(quartiles, COLUMN, "left")

@@ -1,13 +1,12 @@
 """Approximate profiles. Tasks exchange fixed-size sketches, so no row is ever shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reshape import cells
 from tallyhouse.quality.columns import beyond_fences, is_id_like
-from tallyhouse.quality.profiles import Subject, all_cells, for_every_column
+from tallyhouse.quality.subjects import Subject, per_column, refined
 
 # A quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -15,26 +14,20 @@ QUANTILE_ACCURACY = 10_000
 # 2^14 kept hashes: exact up to 16,384 distinct values, with a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
-_COLUMN = ["entity", "column_name"]
-
 
 def numeric(subjects: Sequence[Subject]) -> DataFrame:
     """Estimated quartiles of every numeric column, and the exact outlier count for them."""
-    values = all_cells(subjects, Subject.numeric_fields, "double").dropna(subset="value")
-    estimates = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    quartiles = values.groupBy(*_COLUMN).agg(
-        F.count("*").alias("value_count"),
-        *[estimates[index].alias(name) for index, name in enumerate(("q1", "median", "q3"))],
-    )
-    # One row of quartiles per profiled column.
-    profile = (
-        values.join(F.broadcast(quartiles), _COLUMN)
-        .groupBy(*quartiles.columns)
-        .agg(F.count_if(beyond_fences()).alias("outliers_iqr"))
-    )
-    return for_every_column(
-        subjects, Subject.numeric_fields, profile, value_count=0, outliers_iqr=0
-    )
+
+    def quartiles(value: Column) -> list[Column]:
+        estimates = F.percentile_approx(value, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+        picked = [estimates[index].alias(name) for index, name in enumerate(("q1", "median", "q3"))]
+        return [F.count(value).alias("value_count"), *picked]
+
+    def outliers(value: Column, known: Mapping[str, Column]) -> list[Column]:
+        return [F.count_if(beyond_fences(value, known["q1"], known["q3"])).alias("outliers_iqr")]
+
+    numbers = [subject.numbers() for subject in subjects]
+    return refined(numbers, per_column(numbers, quartiles), outliers)
 
 
 def distinct_counts(subjects: Sequence[Subject]) -> DataFrame:
@@ -42,21 +35,19 @@ def distinct_counts(subjects: Sequence[Subject]) -> DataFrame:
 
     The sketch keeps the smallest hashes, so neither repeats nor row order move the estimate.
     """
-    value = F.col("value")
-    # Hashed first, because the sketch would ignore the empty string.
-    sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-    profile = (
-        all_cells(subjects, Subject.text_fields, "string")
-        .groupBy(*_COLUMN)
-        .agg(
+
+    def counts(value: Column) -> list[Column]:
+        # Hashed first, because the sketch would ignore the empty string.
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
+        return [
             F.count("*").alias("total_rows"),
             F.count_if(value.isNull()).alias("missing"),
-            F.theta_sketch_estimate(sketch).alias("approx_unique"),
-        )
-    )
-    return for_every_column(
-        subjects, Subject.text_fields, profile, total_rows=0, missing=0, approx_unique=0
-    ).withColumn("id_like", is_id_like(F.col("approx_unique"), F.col("total_rows")))
+            estimate.alias("approx_unique"),
+        ]
+
+    profile = per_column([subject.texts() for subject in subjects], counts)
+    return profile.withColumn("id_like", is_id_like(F.col("approx_unique"), F.col("total_rows")))
 
 
 def frequent_values(subject: Subject, share: float = 0.01) -> DataFrame:
@@ -65,17 +56,15 @@ def frequent_values(subject: Subject, share: float = 0.01) -> DataFrame:
     Counts are off by less than a tenth of that share. Cutting at three quarters of it therefore
     returns every value above the share, and none below half of it.
     """
-    reported, tracked = round(2 / share), round(40 / share)
-    sketched = (
-        cells(subject.rows, [], subject.text_fields(), "string")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k(value, {reported}, {tracked})").alias("top"),
-        )
-    )
+    reported, tracked = F.lit(round(2 / share)), F.lit(round(40 / share))
+
+    def sketch(value: Column) -> list[Column]:
+        top = F.call_function("approx_top_k", value, reported, tracked)
+        return [F.count("*").alias("rows"), top.alias("top")]
+
     return (
-        sketched.select("column_name", "rows", F.inline("top").alias("value", "approx_count"))
+        per_column([subject.texts()], sketch)
+        .select("column_name", "rows", F.inline("top").alias("value", "approx_count"))
         .where(F.col("value").isNotNull() & (F.col("approx_count") > 0.75 * share * F.col("rows")))
         .drop("rows")
     )

@@ -3,7 +3,7 @@
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import stack
@@ -59,12 +59,16 @@ def _trim_in_passes(values: DataFrame, group: str, hot: HotKeys) -> DataFrame:
     """
     kept = [
         F.count("*").alias("values_kept"),
-        *moments(),
+        *moments(F.col("value")),
         F.min("value").alias("min_kept"),
         F.max("value").alias("max_kept"),
     ]
-    unfinished = beyond_deviations("min_kept") | beyond_deviations("max_kept")
-    survives = F.col("value").between(F.col("min_kept"), F.col("max_kept")) & ~beyond_deviations()
+
+    def is_outlying(name: str) -> Column:
+        return beyond_deviations(F.col(name), F.col("mean"), F.col("std"))
+
+    unfinished = is_outlying("min_kept") | is_outlying("max_kept")
+    survives = F.col("value").between(F.col("min_kept"), F.col("max_kept")) & ~is_outlying("value")
 
     state = values.groupBy(group).agg(F.count("*").alias("values_in"), *kept)
     finished = []

@@ -1,8 +1,9 @@
 """Ways to merge rows into a stored table. Repeating any of them leaves the same rows.
 
-Only the partitions that gain or lose rows are read in full and rewritten.
+Only partitions that lose rows are read in full and rewritten; the others at most gain a folder.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from tallyhouse.operators.versions import Versioning
 from tallyhouse.sinks.tables import Partitions, Table, partition_of
 from tallyhouse.workspace import materialize
 
+MAX_FOLDERS_PER_PARTITION = 16
+
 
 def upsert(table: Table, rows: DataFrame, versioning: Versioning, **notes) -> None:
     """Keep the newest version of each record, creating the table if it is missing.
@@ -46,7 +49,7 @@ def merge_newest(table: Table, rows: DataFrame, versioning: Versioning, **notes)
     replaced, stale = matches.where("_wins"), matches.where(~F.col("_wins"))
 
     arriving = rows.join(as_lookup(stale), same_record, "left_anti")
-    touched = _distinct(arriving.select(_partition(table)), replaced.select("_partition"))
+    touched = _to_rewrite(table, replaced)
     staying = table.read(touched).join(as_lookup(replaced), same_record, "left_anti")
     table.replace(staying.unionByName(arriving), touched, **notes)
 
@@ -62,16 +65,17 @@ def replace_groups(
         table.replace(rows)
         return
 
-    rows = materialize(rows)
+    if groups is None:
+        rows = groups = materialize(rows)
     group = F.struct(*keys).alias("_group")
-    replaced = materialize((rows if groups is None else groups).select(group).distinct())
+    replaced = materialize(groups.select(group).distinct())
     stored = table.read().select(group, _partition(table))
     hot = HotKeys(stored, "_group")
-    leaving = hot.join(stored, replaced, "left_semi").select("_partition")
-    touched = _distinct(rows.select(_partition(table)), leaving)
+    touched = _to_rewrite(table, hot.join(stored, replaced, "left_semi"))
     if touched:
         staying = hot.join(table.read(touched).select("*", group), replaced, "left_anti")
-        table.replace(rows.unionByName(staying.drop("_group")), touched)
+        rows = rows.unionByName(staying.drop("_group"))
+    table.replace(rows, touched)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -97,5 +101,8 @@ def _partition(table: Table) -> Column:
     return value.cast("string").alias("_partition")
 
 
-def _distinct(arriving: DataFrame, leaving: DataFrame) -> Partitions:
-    return {value for (value,) in arriving.union(leaving).distinct().collect()}
+def _to_rewrite(table: Table, leaving: DataFrame) -> Partitions:
+    """The partitions that rows leave, and those that have gathered enough folders to compact."""
+    folders = Counter(map(partition_of, table.folders()))
+    crowded = {name for name, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
+    return crowded | {name for (name,) in leaving.select("_partition").distinct().collect()}

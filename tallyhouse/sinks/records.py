@@ -30,10 +30,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def write_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as they lie in their tasks, and return them as read back."""
+    rows.write.parquet(path, partitionBy=list(folders))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Write Parquet with one folder per value of ``by``, and return the rows as read back."""
-    arranged_by(rows, by).write.parquet(path, partitionBy=list(by))
-    return _read_back(rows, path)
+    return write_parquet(arranged_by(rows, by), path, by)
 
 
 def write_split(
@@ -43,8 +48,7 @@ def write_split(
 
     Returns the rows as read back and the count per label, and raises unless these add up.
     """
-    rows.write.parquet(path, partitionBy=label)
-    written = _read_back(rows, path)
+    written = write_parquet(rows, path, [label])
     sizes = dict(written.groupBy(label).count().collect())
     if sum(sizes.values()) != expected_rows:
         raise RuntimeError(f"{path} holds {sizes} rows, but the input had {expected_rows}")
@@ -69,7 +73,3 @@ def write_csv_documents(documents: DataFrame, path: str) -> None:
     )
     text = F.concat_ws("\n", join_fields(fields), lines)
     spread(documents).select("name", text).write.partitionBy("name").text(path)
-
-
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -57,6 +57,7 @@ class Table:
         self._sort_by = sort_by
         self._root = Folder(spark, path)
         self._listings = Folder(spark, f"{path}/_listings")
+        self._known = _Listing()
         self.path = self._root.path
 
     def exists(self) -> bool:
@@ -97,7 +98,7 @@ class Table:
         return reader.parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, **notes) -> None:
-        """Put ``rows`` in place of the whole table, or of the given partitions."""
+        """Drop the given partitions, or all of them, and add ``rows`` in the same step."""
         base = self._listing()
         kept = [] if partitions is None else base.folders
         self._write(rows, base, [f for f in kept if partition_of(f) not in partitions], notes)
@@ -122,7 +123,8 @@ class Table:
             folders=kept + self._folders_of(write),
             notes={**base.notes, **notes},
         )
-        self._listings.create_text(f"{listing.number:010d}.json", json.dumps(asdict(listing)))
+        self._listings.create_text(_file_name(listing.number), json.dumps(asdict(listing)))
+        self._known = listing
 
     def _folders_of(self, write: str) -> list[str]:
         names = self._root.names(write)
@@ -130,8 +132,16 @@ class Table:
         return [write] if any(name.endswith(".parquet") for name in names) else partitions
 
     def _listing(self) -> _Listing:
-        names = [name for name in self._listings.names() if name.endswith(".json")]
-        return _Listing(**json.loads(self._listings.read_text(names[-1]))) if names else _Listing()
+        """The newest listing. They are numbered without gaps, so one look tells if ours still is."""
+        if self._known.number == 0 or self._listings.exists(_file_name(self._known.number + 1)):
+            names = [name for name in self._listings.names() if name.endswith(".json")]
+            if names:
+                self._known = _Listing(**json.loads(self._listings.read_text(names[-1])))
+        return self._known
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def partition_of(folder: str) -> str | None:

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import ENTITIES
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import spread
-from tallyhouse.sources.exports import entity_records
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.load import load_batches
 from tallyhouse.warehouse.processed import entity_batches
 from tallyhouse.warehouse.records import processed_rows
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.transform import parse_once, quarantine_unreadable
+from tallyhouse.warehouse.transform import parse_once, quarantine_unreadable, records_by_entity
 
 
 class ExportIngest(StreamJob):
@@ -25,7 +24,7 @@ class ExportIngest(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_once(spread(batch))
         quarantine_unreadable(parsed, self.warehouse.quarantine("unreadable_files"))
-        records = {entity: entity_records(parsed, entity) for entity in ENTITIES}
+        records = records_by_entity(parsed)
         load_batches(
             self.warehouse,
             stack(entity_batches(entity, rows) for entity, rows in records.items()),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import elapsed_seconds
+from tallyhouse.functions.dates import elapsed_seconds, month_label
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.versions import Versioning
 from tallyhouse.reports.operations import (
@@ -31,8 +31,8 @@ class RunAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.states = self.table("states")
-        self.notices = self.table("notices")
+        self.states = self.table("states", "month")
+        self.notices = self.table("notices", "month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failure_no = F.when(F.col("status") == FAILED, F.col("entry_no"))
@@ -43,10 +43,10 @@ class RunAlerts(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
+        changed = materialize(batch.withColumn("month", month_label(F.col("logged_at"))))
         replace_groups(self.states, changed, _STATE_KEY)
         notices = changed.where(_closes_run()).select(
-            "run_id", "entry_no", "logged_at", F.col("status").alias("outcome")
+            "run_id", "entry_no", "logged_at", F.col("status").alias("outcome"), "month"
         )
         upsert(self.notices, notices, Versioning("run_id", ("entry_no",)))
 

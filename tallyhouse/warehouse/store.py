@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import DEALS, ENTITIES, FEEDBACK, STOCK, Entity
+from tallyhouse.functions.dates import this_month
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.enrichment import enrich
 from tallyhouse.operators.reshape import stack
@@ -44,7 +45,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.history = Table(spark, f"{path}/load_history")
+        self.history = Table(spark, f"{path}/load_history", "load_month")
         self.sales_summary = Table(spark, f"{path}/sales_summary")
 
     def table(self, entity: Entity) -> Table:
@@ -73,8 +74,8 @@ class Warehouse:
 
     def record_loads(self, batches: DataFrame) -> None:
         """Add batches to the history; one that was loaded before keeps only its newest entry."""
-        entries = batches.withColumn("load_timestamp", F.localtimestamp())
-        replace_groups(self.history, entries, ["entity", "source_file"])
+        stamps = {"load_timestamp": F.localtimestamp(), "load_month": this_month()}
+        replace_groups(self.history, batches.withColumns(stamps), ["entity", "source_file"])
 
     def rebuild_sales_summary(self, deals: DataFrame | None = None) -> None:
         """Replace the summary with that of the deal table, or of other current deals."""

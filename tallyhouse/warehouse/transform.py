@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES, ENTITY_NAMES
+from tallyhouse.entities import ENTITIES, ENTITY_NAMES, Entity
 from tallyhouse.operators.reshape import stack
 from tallyhouse.quality.transforms import publish_combined_report, transform_reports
 from tallyhouse.sinks.merges import replace_groups
@@ -26,7 +26,7 @@ def transform_exports(files: DataFrame, processed: ProcessedArea) -> DataFrame:
     """
     parsed = parse_once(files)
     usable = parsed.where(F.col("data").isNotNull()).select(F.col("file_name").alias("source_file"))
-    records = {entity: exports.entity_records(parsed, entity) for entity in ENTITIES}
+    records = records_by_entity(parsed)
     others = _other_entities(parsed)
 
     def report() -> DataFrame:
@@ -72,6 +72,12 @@ def parse_once(files: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("body", F.when(needs_text, F.col("body"))))
 
 
+def records_by_entity(parsed: DataFrame) -> dict[Entity, DataFrame]:
+    """The raw records of each known entity, converted to their schema once for several readers."""
+    jobs = [partial(materialize, exports.entity_records(parsed, entity)) for entity in ENTITIES]
+    return dict(zip(ENTITIES, run_concurrently(parsed.sparkSession, jobs)))
+
+
 def quarantine_unreadable(parsed: DataFrame, quarantine: Table) -> None:
     """Store unreadable files with their reason; a readable redelivery releases a file."""
     replace_groups(quarantine, exports.unreadable_files(parsed), ["file_name"], parsed)

@@ -44,6 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: readers can skip columns, and its true size is known.
+
+    The files last until the application ends, so this does not suit a long-running stream.
+    """
+    path = scratch_table(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_table(spark: SparkSession) -> str:
     """A new path for an intermediate table, which is removed again when the application ends."""
     folder = Folder(spark, scratch_folder(spark, "intermediate"))

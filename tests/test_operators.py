@@ -108,7 +108,9 @@ def test_cleaning_a_table_of_any_layout(spark, caplog):
     rows = cleaning.without_null_tokens(cleaning.without_nan(cleaning.with_snake_names(rows)))
     fields = ["full_name", "salary"]
     with caplog.at_level(logging.INFO, "tallyhouse"):
-        filled = cleaning.fill_missing(cleaning.drop_empty_and_repeated(rows, fields, "no"), fields)
+        kept = cleaning.drop_empty_and_repeated(rows, fields, "no")
+        cleaning.log_dropped(rows, kept)
+        filled = cleaning.fill_missing(kept, fields)
     assert tuples_of(filled) == [
         (1, "Ann", 65_000.0, 2),
         (2, "Unknown", 71_000.0, 1),

@@ -52,7 +52,8 @@ def run_selected_plans(request, spark, data_dir: str, settings: dict):
 
 class TestOnSampleData:
     @pytest.fixture(scope="class")
-    def runs(self, request, spark, sample_dir):
+    @classmethod
+    def runs(cls, request, spark, sample_dir):
         yield from run_selected_plans(request, spark, sample_dir, {})
 
     @pytest.mark.parametrize("plan", EXACT_PLANS)
@@ -64,7 +65,8 @@ class TestOnSampleData:
 
 class TestOnOddRowsWithHotKeysAndSummerTime:
     @pytest.fixture(scope="class")
-    def runs(self, request, spark, odd_dir):
+    @classmethod
+    def runs(cls, request, spark, odd_dir):
         settings = {**TINY_TASKS, "spark.sql.session.timeZone": "America/New_York"}
         yield from run_selected_plans(request, spark, odd_dir, settings)
 
@@ -77,7 +79,8 @@ class TestOnOddRowsWithHotKeysAndSummerTime:
 
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
-    def runs(self, request, spark, tmp_path_factory):
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
         empty_dir = write_empty_landing(tmp_path_factory.mktemp("empty-landing"))
         yield from run_selected_plans(request, spark, empty_dir, {})
 

@@ -10,7 +10,7 @@ from tallyhouse.plans import cleaning, quality, warehouse
 from tallyhouse.quality import sketches
 from tallyhouse.quality.file_check import check_file
 from tallyhouse.quality.limits import QualityError
-from tallyhouse.quality.profiles import Subject
+from tallyhouse.quality.subjects import Subject
 from tallyhouse.quality.trimming import trim_outliers
 from tallyhouse.sinks.runs import latest_run
 from tallyhouse.sources.landing import read_records
@@ -109,7 +109,9 @@ def test_dropping_duplicates_again_removes_nothing(spark, odd_dir, tmp_path):
     output = latest_run(spark, str(tmp_path))
     twice = cleaning.drop_duplicate_records(spark, output)
     assert tuples_of(twice, "row_id", "copies") == [(n, 1) for (n,) in tuples_of(once, "row_id")]
-    assert read_records(spark, output, DEALS).dtypes == read_records(spark, odd_dir, DEALS).dtypes
+    written, records = (read_records(spark, folder, DEALS) for folder in (output, odd_dir))
+    assert written.dtypes == [*records.dtypes, ("copies", "bigint")]
+    assert set(tuples_of(written.drop("copies"))) < set(tuples_of(records))
 
 
 @pytest.mark.parametrize("max_group_rows", [0, 1000])

@@ -44,6 +44,16 @@ def test_an_upsert_rewrites_only_partitions_that_change(spark, table):
     assert "01" not in map(partition_of, table.folders())
 
 
+def test_inserts_add_folders_until_a_partition_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_FOLDERS_PER_PARTITION", 3)
+    folders = []
+    for key in "xyz":
+        merges.upsert(table, frame(spark, COLUMNS, [(key, 1, "01")]), VERSIONS)
+        folders.append(list(map(partition_of, table.folders())).count("01"))
+    assert folders == [2, 3, 1]
+    assert table.read(["01"]).count() == 4
+
+
 def test_a_failed_write_leaves_the_previous_rows(spark, table):
     before = tuples_of(table.read())
     failing = table.read().withColumn("version", F.raise_error("stopped").cast("int"))

@@ -198,7 +198,8 @@ def test_rebuilding_the_summary_replaces_it(spark, odd_dir, warehouse):
 
 class TestLoadedWarehouse:
     @pytest.fixture(scope="class")
-    def loaded(self, spark, odd_dir, tmp_path_factory):
+    @classmethod
+    def loaded(cls, spark, odd_dir, tmp_path_factory):
         path = str(tmp_path_factory.mktemp("warehouse"))
         plans.warehouse_adhoc_sql(spark, odd_dir, path)
         return Warehouse(spark, path)
