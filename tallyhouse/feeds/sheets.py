@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import plain_decimal, total
 from tallyhouse.functions.text import UNKNOWN, snake_name
-from tallyhouse.functions.value_types import inferred_type, is_mixed, value_type
+from tallyhouse.functions.value_types import inferred_type, is_mixed, types_present, value_type
 from tallyhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.workspace import materialize
@@ -64,7 +64,7 @@ class SheetCleaning:
         return materialize(statistics.join(self._accepted, SHEET).select(*statistics.columns, name))
 
     def cleaned(self) -> DataFrame:
-        """The kept rows, each cell a struct of ``column_name``, ``is_numeric``, ``raw`` and ``number``.
+        """The kept rows, each cell with ``column_name``, ``is_numeric``, ``raw`` and ``number``.
 
         ``number`` is the cell's plain decimal, or the median for a gap in a numeric column.
         """
@@ -157,8 +157,9 @@ def type_profile(sheet_rows: DataFrame) -> DataFrame:
     headers = cells.where(is_header).select(*SHEET, "position", F.col("text").alias("header"))
     values = (
         cells.where(~is_header)
+        .withColumn("kind", value_type(F.col("text")))
         .groupBy(*SHEET, "position")
-        .agg(F.collect_set(value_type(F.col("text"))).alias("found"), F.count("*").alias("cells"))
+        .agg(types_present(F.col("kind")).alias("found"), F.count("*").alias("cells"))
     )
     sizes = sheet_rows.groupBy(*SHEET).agg(F.count_if(~is_header).alias("rows"))
 

@@ -54,7 +54,7 @@ def is_nested(value: Column) -> Column:
 
 
 def with_numbers_quoted(json_text: Column) -> Column:
-    """Valid JSON with each number turned into a string, so that parsing keeps ``1.50`` as written."""
+    """Valid JSON with each number made a string, so that parsing keeps ``1.50`` as written."""
     return F.regexp_replace(json_text, _NEXT_NUMBER, '$1"$2"')
 
 

@@ -15,7 +15,8 @@ def last_wins(entries: Column) -> Column:
         from_end = F.array_position(F.reverse(entries["key"]), candidate["key"])
         return index == F.size(entries) - from_end
 
-    return F.map_from_entries(F.filter(entries, is_last))
+    has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+    return F.map_from_entries(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries))
 
 
 def all_keys(maps: Column) -> Column:

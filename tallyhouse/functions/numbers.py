@@ -36,6 +36,11 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return F.bround(exact_ratio(part * 100, whole), 2)
 
 
+def array_total(counts: Column) -> Column:
+    """The sum of an array's non-null counts."""
+    return F.aggregate(F.array_compact(counts), F.lit(0).cast("bigint"), F.try_add)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_timestamp
 from tallyhouse.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER
 
+VALUE_TYPES = ("boolean", "date", "float", "integer", "null", "string")
+
 
 def value_type(text: Column) -> Column:
-    """One of ``null``, ``integer``, ``float``, ``boolean``, ``date`` and ``string``."""
+    """Which of ``VALUE_TYPES`` a cell holds."""
     return (
         F.when(text.isNull(), "null")
         .when(text.rlike(PLAIN_INTEGER), "integer")
@@ -19,6 +21,12 @@ def value_type(text: Column) -> Column:
     )
 
 
+def types_present(value_types: Column) -> Column:
+    """Aggregate: the value types that occur, alphabetically. Cheaper than collecting a set."""
+    present = [F.when(F.bool_or(value_types == name), name) for name in VALUE_TYPES]
+    return F.array_compact(F.array(*present))
+
+
 def inferred_type(value_types: Column) -> Column:
     """The type that fits a set of value types. Nulls fit any type, and integers fit ``float``."""
     present = F.sort_array(F.array_remove(value_types, "null"))

@@ -33,6 +33,7 @@ def forecast_stock(versions: DataFrame) -> DataFrame:
     known = F.when(~is_held_out, F.col("quantity").cast("double"))
     before = F.col("before.quantity")
     seconds = elapsed_seconds(F.col("before.last_updated"), F.col("last_updated"))
+    use = F.when((before > 0) & (known <= before), (before - known) / seconds)
     is_delivery = known > F.greatest(before * 2.0, F.lit(0.0))
     held_out = F.struct(
         F.col("last_updated").alias("forecast_for"),
@@ -41,7 +42,7 @@ def forecast_stock(versions: DataFrame) -> DataFrame:
         seconds.alias("seconds_ahead"),
     )
     items = exact_quantiles(
-        steps.withColumn("use", F.when((before > 0) & (known <= before), (before - known) / seconds)),
+        steps.withColumn("use", use),
         ["item_id"],
         "use",
         {"use_per_second": 0.5},

@@ -19,6 +19,6 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant"))
-    return with_computed(rows, "_wrapped", wrapped).withColumn("document", document).drop("_wrapped")
+    is_whole = F.try_variant_get("_array", "$[1]", "string") == _END_MARK
+    document = F.when(is_whole, F.try_variant_get("_array", "$[0]", "variant"))
+    return with_computed(rows, "_array", wrapped).select(*rows.columns, document.alias("document"))

@@ -12,5 +12,7 @@ SELECT unnest(['avg_rating', 'response_rate_pct']),
 FROM current_forms
 UNION ALL
 SELECT unnest(['total_inventory_value', 'items_needing_reorder', 'avg_margin_pct']),
-    unnest([coalesce(sum(inventory_value), 0), count(*) FILTER (needs_reorder), avg(margin_percent)])
+    unnest([
+        coalesce(sum(inventory_value), 0), count(*) FILTER (needs_reorder), avg(margin_percent)
+    ])
 FROM current_items

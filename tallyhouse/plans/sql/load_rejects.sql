@@ -28,7 +28,8 @@ FROM (
             OR greatest(length(sku), length(category)) > 100
             OR greatest(length(item_id), length(status)) > 50 THEN 'too_long'
         WHEN greatest(abs(unit_cost), abs(unit_price)) >= 1e13
-            OR abs(100 * (unit_price - unit_cost) / nullif(unit_price, 0)) >= 999.995 THEN 'overflow'
+            OR abs(100 * (unit_price - unit_cost) / nullif(unit_price, 0)) >= 999.995
+            THEN 'overflow'
     END
     FROM raw_stock
 )

@@ -11,5 +11,6 @@ SELECT run_id,
     max(logged_at) AS last_seen,
     count(*) FILTER (step <> 'run' AND status = 'FAILED') AS failed_attempts,
     arg_min(step, entry_no)
-        FILTER (step <> 'run' AND is_last_of_step AND status IN ('STARTED', 'FAILED')) AS resume_step
+        FILTER (step <> 'run' AND is_last_of_step AND status IN ('STARTED', 'FAILED'))
+        AS resume_step
 FROM entries GROUP BY run_id

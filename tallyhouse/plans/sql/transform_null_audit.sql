@@ -17,5 +17,6 @@ WITH raw_counts AS (
 )
 SELECT source_file, column_name, filled_before IS NULL AS added,
     max(raw_columns.rows_before) OVER (PARTITION BY source_file) AS rows_before, rows_after,
-    raw_columns.rows_before - filled_before AS nulls_before, rows_after - filled_after AS nulls_after
+    raw_columns.rows_before - filled_before AS nulls_before,
+    rows_after - filled_after AS nulls_after
 FROM enriched_columns LEFT JOIN raw_columns USING (source_file, column_name)

@@ -54,7 +54,8 @@ def export_records_flatten(
 ) -> DataFrame:
     """Write every record of every export as raw JSON, by entity and export day."""
     parsed = exports.parse_exports(_export_files(spark, data_dir))
-    records = exports.raw_records(parsed).withColumn("export_day", F.col("export_date").cast("date"))
+    day = F.col("export_date").cast("date")
+    records = exports.raw_records(parsed).withColumn("export_day", day)
     with publishing(spark, output_dir or scratch_folder(spark, "raw-records")) as run:
         written = write_partitioned(records, f"{run}/records", ["entity", "export_day"])
     return written.drop("export_day")
@@ -126,7 +127,9 @@ def upsert_feedback(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _upsert(data_dir, FEEDBACK, _warehouse(spark, output_dir))
 
 
-def upsert_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_inventory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the landed stock counts into the warehouse, and read the table back."""
     return _upsert(data_dir, STOCK, _warehouse(spark, output_dir))
 

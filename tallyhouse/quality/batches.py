@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact_ratio, rounded_percent, total
+from tallyhouse.functions.numbers import array_total, exact_ratio, rounded_percent, total
 from tallyhouse.functions.text import named
 from tallyhouse.operators.cleaning import numeric_columns, text_columns
 from tallyhouse.operators.reshape import cells
@@ -43,9 +43,9 @@ def score_batches(
     total_rows = F.col("total_rows")
     measured = counted.withColumns(
         {
-            "missing_cells": _sum_of(F.col("missing.cells")),
+            "missing_cells": array_total(F.col("missing.cells")),
             "duplicate_pct": rounded_percent(F.col("duplicate_rows"), total_rows),
-            "outliers": _sum_of(F.col("numeric_summary.outliers_iqr")),
+            "outliers": array_total(F.col("numeric_summary.outliers_iqr")),
         }
     )
     flaws = {
@@ -122,10 +122,6 @@ def _with_list(batches: DataFrame, per_column: DataFrame, batch: str, name: str)
     return batches.join(lists, batch, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _sum_of(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-
-
 def _issues() -> Column:
     rows = F.col("total_rows")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.functions.value_types import is_mixed, value_type
+from tallyhouse.functions.value_types import is_mixed, types_present, value_type
 from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
 from tallyhouse.operators.ranking import top_lists
 from tallyhouse.operators.skew import HotKeys
@@ -88,8 +88,8 @@ def text_summary(cells: DataFrame, by: Sequence[str], position: str | None = Non
     column, value = [*by, "column_name"], F.col("value")
     first_seen = [F.min(position).alias(position)] if position else []
     counts = materialize(cells.groupBy(*column, value).agg(F.count("*").alias("rows"), *first_seen))
-    kinds = F.sort_array(F.collect_set(value_type(value)))
-    sizes = counts.groupBy(*column).agg(
+    classified, kinds = counts.withColumn("kind", value_type(value)), types_present(F.col("kind"))
+    sizes = classified.groupBy(*column).agg(
         F.sum("rows").alias("total_rows"),
         total(F.when(value.isNull(), F.col("rows"))).alias("missing"),
         F.count(value).alias("unique_values"),

@@ -19,7 +19,7 @@ CLEAN_ABOVE = 80
 
 
 def route_batches(rows: DataFrame, batch: str, fields: Sequence[str], output_dir: str) -> DataFrame:
-    """Write every row to ``rows/route=good``, ``clean`` or ``alert``, and return each batch's route.
+    """Write every row to ``rows/route=good``, ``clean`` or ``alert``; returns each batch's route.
 
     Alerted batches also get a JSON record under ``alerts``. The run is published only if the three
     routes add up to the input.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import Entity
-from tallyhouse.functions.numbers import exact_ratio, total
+from tallyhouse.functions.numbers import array_total, exact_ratio, total
 from tallyhouse.operators.enrichment import derive, is_loadable
 from tallyhouse.sinks.records import write_json
 from tallyhouse.sinks.runs import publishing
@@ -31,9 +31,7 @@ def transform_reports(entity: Entity, records: DataFrame) -> DataFrame:
         total(F.when(F.col("_kept"), copies - 1)).alias("duplicate_rows"),
     )
 
-    null_cells = F.aggregate(
-        F.map_values("nulls_after"), F.lit(0).cast("bigint"), lambda so_far, nulls: so_far + nulls
-    )
+    null_cells = array_total(F.map_values("nulls_after"))
     lost = NULL_PENALTY * null_cells + REPEAT_PENALTY * len(columns) * F.col("duplicate_rows")
     score = 100 - exact_ratio(lost, F.col("rows_after") * len(columns))
     return reports.select(

@@ -115,7 +115,10 @@ def deal_size_impact(deals: DataFrame) -> DataFrame:
 
 
 def _deal_values() -> list[Column]:
-    return [total("amount").alias("total_amount"), total("weighted_amount").alias("weighted_amount")]
+    return [
+        total("amount").alias("total_amount"),
+        total("weighted_amount").alias("weighted_amount"),
+    ]
 
 
 def _any_closed() -> Column:

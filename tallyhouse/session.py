@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Tables have a folder per day, and one task for each costs far more than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every expression slows down the building of wide plans.

@@ -132,7 +132,7 @@ class Table:
         return [write] if any(name.endswith(".parquet") for name in names) else partitions
 
     def _listing(self) -> _Listing:
-        """The newest listing. They are numbered without gaps, so one look tells if ours still is."""
+        """The newest listing. Numbers have no gaps, so one look tells if the known one still is."""
         if self._known.number == 0 or self._listings.exists(_file_name(self._known.number + 1)):
             names = [name for name in self._listings.names() if name.endswith(".json")]
             if names:

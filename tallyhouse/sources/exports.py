@@ -7,6 +7,7 @@ from tallyhouse.entities import ENTITIES, FEEDBACK, Entity
 from tallyhouse.functions import json_values as J
 from tallyhouse.functions.dates import iso_timestamp
 from tallyhouse.functions.maps import last_wins
+from tallyhouse.functions.numbers import array_total
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.documents import with_document
@@ -79,8 +80,8 @@ def check_manifests(exports: DataFrame) -> DataFrame:
         "file_name",
         status.alias("status"),
         F.when(usable, F.col("export_date").cast("date")).alias("export_day"),
-        F.when(usable, _sum_of_values(declared)).alias("declared_records"),
-        _sum_of_values(found).alias("found_records"),
+        F.when(usable, array_total(F.map_values(declared))).alias("declared_records"),
+        array_total(F.map_values(found)).alias("found_records"),
         "arrived_at",
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("body")).alias("body"),
@@ -145,8 +146,3 @@ def raw_records(exports: DataFrame) -> DataFrame:
 
 def _or_zero(count: Column) -> Column:
     return F.coalesce(count, F.lit(0))
-
-
-def _sum_of_values(counts: Column) -> Column:
-    start = F.lit(0).cast("bigint")
-    return F.aggregate(F.map_values(counts), start, lambda so_far, n: F.try_add(so_far, _or_zero(n)))

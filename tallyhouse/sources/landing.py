@@ -6,8 +6,6 @@ from tallyhouse.entities import Entity
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.versions import Versioning
 
-LANDING_COLUMNS = ("row_id", "source_file", "export_date", "arrived_at")
-
 # Files can arrive late, so the day exported decides between versions before the landing number.
 VERSION_ORDER = ("export_date", "row_id")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import named
-from tallyhouse.functions.value_types import inferred_type, value_type
+from tallyhouse.functions.value_types import inferred_type, types_present, value_type
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.reshape import cells
 from tallyhouse.operators.skew import HotKeys
@@ -69,12 +69,16 @@ def _first_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(text_rows: DataFrame) -> DataFrame:
-    """Read the missing-value markers as null, then give each column the type that its cells share."""
+    """Read missing-value markers as null, then give each column the type that its cells share."""
     rows = text_rows.withColumns(
         {n: F.when(~named(n).isin(*MISSING_MARKERS), named(n)) for n in text_rows.columns}
     )
-    classes = F.collect_set(value_type(F.trim("value")))
-    types = cells(rows, [], rows.columns, "string").groupBy("column_name").agg(inferred_type(classes))
+    types = (
+        cells(rows, [], rows.columns, "string")
+        .withColumn("kind", value_type(F.trim("value")))
+        .groupBy("column_name")
+        .agg(inferred_type(types_present(F.col("kind"))))
+    )
     return rows.withColumns(
         {
             name: F.trim(named(name)).try_cast(_SQL_TYPES[kind])

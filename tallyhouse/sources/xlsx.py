@@ -25,8 +25,20 @@ DECODED_COLUMNS = "workbook string, sheet string, sheet_no int, row_no bigint, c
 # The format's built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 
+# Dates are stored as day numbers; beyond this one they would pass the year 9999.
+_LAST_SERIAL_DAY = 2_957_000
+
 _ROWS_PER_BATCH = 5_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError)
+
+# What a broken archive, broken XML and missing or malformed parts raise.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    EOFError,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+)
 
 # Tasks receive this module with their work, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,11 +93,11 @@ class _Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in index.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-        parts = archive.namelist()
-        strings = "xl/sharedStrings.xml"
-        self._strings = [_text(s) for s in self._elements(strings, "si")] if strings in parts else []
-        styles = "xl/styles.xml"
-        self._date_styles = _date_styles(archive.read(styles)) if styles in parts else set()
+        self._strings, self._date_styles = [], set()
+        if "xl/sharedStrings.xml" in archive.namelist():
+            self._strings = list(map(_text, self._elements("xl/sharedStrings.xml", "si")))
+        if "xl/styles.xml" in archive.namelist():
+            self._date_styles = _date_styles(archive.read("xl/styles.xml"))
 
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         row_no = 0
@@ -109,7 +121,7 @@ class _Workbook:
             return "true" if stored == "1" else "false"
         if kind != "n":
             return stored
-        if cell.get("s") in self._date_styles and 0 <= float(stored) < 2_957_000:
+        if cell.get("s") in self._date_styles and 0 <= float(stored) < _LAST_SERIAL_DAY:
             moment = self._epoch + timedelta(seconds=round(float(stored) * 86_400))
             return moment.isoformat().removesuffix("T00:00:00")
         has_exponent = "e" in stored.lower()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import Entity
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sinks.tables import Table
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize
@@ -55,12 +56,15 @@ def daily_ledger(entity: Entity, arrivals: DataFrame, stored: DataFrame | None =
     )
     rows_before = 0
     if stored is not None:
+        versions = stored.select(key, version.alias("version"))
+        keys = arrivals.select(key).distinct()
         # Stored versions have no load_date, which sorts them before every day.
-        daily = stack([daily, stored.where(key.isNotNull()).select(key, version.alias("version"))])
+        daily = stack([daily, HotKeys(stored, entity.key).join(versions, keys, "left_semi")])
         rows_before = stored.count()
 
     # A key has one row per day at most, and the ledger one in all, which bounds both windows.
-    earlier = Window.partitionBy(key).orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(key).orderBy("load_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     compared = daily.withColumn("best_before", F.max("version").over(earlier))
     received, best_before = F.col("received"), F.col("best_before")
     is_newer = F.col("version") > best_before

@@ -12,7 +12,7 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.sinks.merges import replace_groups
 from tallyhouse.sinks.tables import Partitions, Table
 from tallyhouse.warehouse.records import processed_rows
-from tallyhouse.workspace import run_concurrently
+from tallyhouse.workspace import materialize, run_concurrently
 
 
 class ProcessedArea:
@@ -44,9 +44,9 @@ class ProcessedArea:
 
     def stage(self, records: Mapping[Entity, DataFrame]) -> None:
         """Write and catalogue the batches of landed rows."""
-        jobs = [partial(self.write, entity, rows, rows) for entity, rows in records.items()]
-        run_concurrently(self.spark, jobs)
-        batches = stack(entity_batches(entity, rows) for entity, rows in records.items())
+        described = stack(entity_batches(entity, rows) for entity, rows in records.items())
+        writes = [partial(self.write, entity, rows, rows) for entity, rows in records.items()]
+        batches, *_ = run_concurrently(self.spark, [partial(materialize, described), *writes])
         replace_groups(self.catalogue, batches, ["entity", "source_file"])
 
 
@@ -61,10 +61,14 @@ def describe_batches(records: DataFrame, counted: Column) -> DataFrame:
 
     The fingerprint lets the loader tell a corrected file from one that it has already loaded.
     """
-    # Collected as structs, because a set of plain values would lose a missing day.
-    day = F.struct(F.col("export_date").cast("date").alias("day"))
-    return records.groupBy("entity", "source_file").agg(
-        F.collect_set(day)["day"].alias("export_days"),
+    day = F.col("export_date").cast("date").alias("day")
+    days = records.groupBy("entity", "source_file", day).agg(
         F.count_if(counted).alias("records"),
         F.bit_xor(F.xxhash64(*records.columns)).alias("fingerprint"),
     )
+    return days.groupBy("entity", "source_file").agg(
+        # Collected as structs, because a list of plain values would lose a missing day.
+        F.collect_list(F.struct("day"))["day"].alias("export_days"),
+        F.sum("records").alias("records"),
+        F.bit_xor("fingerprint").alias("fingerprint"),
+    )

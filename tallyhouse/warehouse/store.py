@@ -83,7 +83,7 @@ class Warehouse:
         self.sales_summary.replace(summary.withColumn("generated_at", F.localtimestamp()))
 
     def table_counts(self) -> DataFrame:
-        """Per entity table, and as ``total``: records ever loaded, rows now, and a control total."""
+        """Per entity table and as ``total``: records ever loaded, rows now and a control total."""
         history = self.history.read()
 
         def counts(entity: Entity) -> DataFrame:

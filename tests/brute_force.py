@@ -318,7 +318,8 @@ def api_error_summary(data_dir):
     responses = {row["response_id"]: row for row in read_landed(data_dir, "api_responses")}
     groups, answered_later = defaultdict(list), set()
     for _, row in sorted(responses.items(), reverse=True):
-        status, request, body = row["status_code"], (row["fetch_id"], row["url"]), parse(row["body"])
+        status, body = row["status_code"], parse(row["body"])
+        request = row["fetch_id"], row["url"]
         if status in (200, 201, 202):
             answered_later.add(request)
             continue
@@ -356,7 +357,9 @@ def list_catalog(data_dir):
     rows = []
     for (site, _), payload in latest_payloads(data_dir, "lists").items():
         for number, one in enumerate(payload["results"], 1):
-            list_id, title, web = (scalar_text(dig(one, k)) for k in ("Id", "Title", "ParentWebUrl"))
+            list_id, title, web = (
+                scalar_text(dig(one, key)) for key in ("Id", "Title", "ParentWebUrl")
+            )
             url = None if None in (title, web) else f"{web}/Lists/{title.replace(' ', '')}"
             facts = count_of(dig(one, "ItemCount")), utc_moment(dig(one, "Created"))
             rows.append((payload["payload_id"], number, site, list_id, title, *facts, url))

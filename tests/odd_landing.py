@@ -24,6 +24,7 @@ DATES = [
     *("2024-01-15T10:00:00Z", "2024-01-15\n", " 2024-01-15", "0000-01-01", ""),
 ]
 NAMES = ["Acme", " Acme", f"Acme{WIDE_SPACE}", "acme", "Örn", f"\t{HARD_SPACE}", "", "x" * 201]
+LABELS = ["North", "north", "Île", ""]
 REMARKS = ["fine", " fine\n", "not fine", "  ", "", 'say "no",\r\nthen go', "long " * 500]
 MONEY = [0.0, -5.5, 49999.99, 50000.0, 100000.0, 100000.01, 250000.0, 7123.45, 1e13, NAN]
 IDS = [*"aaaaaabcdefghijklmnopqrstuvw", "A", "", "k" * 51]
@@ -35,7 +36,7 @@ FIELD_VALUES = {
     **dict.fromkeys(("submitted_date", "last_updated"), DATES),
     **dict.fromkeys(("amount", "actual_revenue"), MONEY),
     **dict.fromkeys(("notes", "comment"), REMARKS),
-    **dict.fromkeys(("region", "category", "feedback_type", "source"), ["North", "north", "Île", ""]),
+    **dict.fromkeys(("region", "category", "feedback_type", "source"), LABELS),
     **dict.fromkeys(("sales_rep", "sku"), ["one", "two", "\N{GRINNING FACE}" * 100]),
     "probability": [0, 100, 100, 35, -1, 150],
     "stage": ["Lead", "Quoted", "Closed Won", "Closed Won", "Closed Lost", "closed won", ""],
@@ -90,7 +91,8 @@ def _landed_rows(rng: random.Random, entity: Entity) -> list[dict]:
         days = [date(2024, 1, 31) + timedelta(rng.choice([0, 1, 2, 29, 120])) for _ in range(2)]
         for record in _records(rng, entity, size):
             day = rng.choice(days)
-            arrival = datetime(day.year, day.month, day.day) + timedelta(rng.choice([1, 1.9, 2, 40]))
+            delay = timedelta(rng.choice([1, 1.9, 2, 40]))
+            arrival = datetime(day.year, day.month, day.day) + delay
             origin = {"source_file": f"f{file_no}", "export_date": day, "arrived_at": arrival}
             rows.append({**origin, **record})
     rows.append({"source_file": "only empty", "export_date": ARRIVAL.date(), "arrived_at": ARRIVAL})
@@ -152,7 +154,8 @@ def transaction_csv(rng: random.Random):
 
 def drop_files(rng: random.Random):
     files = {
-        "a.csv": f' Name,PRICE{WIDE_SPACE},name \r\nA,1,B\r\n\r\n"x\r\ny",null\r\n,None,NULL,more\n',
+        "a.csv": f' Name,PRICE{WIDE_SPACE},name \r\nA,1,B\r\n\r\n'
+        '"x\r\ny",null\r\n,None,NULL,more\n',
         "b.csv": '\n\nk,"v,w",\n"say ""hi""", null ,\n""\n \nsame\nsame\n12" rack,"cut\noff',
         "header.csv": "a,b\n",
         "empty.csv": "",
@@ -203,10 +206,12 @@ def sheet_rows(rng: random.Random):
             yield f"b{book}", sheet, 1, header
             kinds = rng.choices(columns, k=len(header) + 1)
             for row_no in rng.sample([0, *range(2, 60)], rng.choice([0, 2, 6, 30])):
-                cells = [_maybe(rng, kind, 0.25) for kind in kinds][: rng.choice([0, 1, 9, 9, 9, 9])]
+                cells = [_maybe(rng, kind, 0.25) for kind in kinds]
+                cells = cells[: rng.choice([0, 1, 9, 9, 9, 9])]
                 yield f"b{book}", sheet, row_no, _maybe(rng, [cells], 0.05)
     for number, header in enumerate([None, [], ["a", None], ["a", "?"], ["a b", "A-B"]]):
-        yield from [(f"refused{number}", "Sales", 1, header), (f"refused{number}", "Sales", 2, ["1"])]
+        yield f"refused{number}", "Sales", 1, header
+        yield f"refused{number}", "Sales", 2, ["1"]
     yield "no header", "Employees", 2, ["1"]
 
 

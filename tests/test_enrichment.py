@@ -12,7 +12,8 @@ def enriched(spark, entity, *records):
 
 def test_a_deal_without_optional_fields(spark):
     columns = "amount double, probability int, created_date string, close_date string"
-    deal = enrich(DEALS, frame(spark, columns, [(50_000.0, 80, "2024-01-15", "2024-03-15")])).first()
+    records = frame(spark, columns, [(50_000.0, 80, "2024-01-15", "2024-03-15")])
+    deal = enrich(DEALS, records).first()
     assert (deal.weighted_amount, deal.deal_size, deal.days_to_close) == (40_000.0, "Medium", 60)
     assert (deal.created_month, deal.created_month_name) == ("2024-01", "January")
     assert (deal.last_modified, deal.notes) == (None, "")

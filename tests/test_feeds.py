@@ -63,7 +63,9 @@ class TestWorkbooks:
         assert "removed 1 empty and 1 repeated rows; filled 2 cells" in caplog.text
         assert "Table staff now has 3 rows" in caplog.text
         refused = json_lines(latest_run(spark, f"{warehouse.path}/refused_sheets") + "/sheets")
-        assert refused == [{"workbook": "a", "sheet": "Broken", "reason": "a column name is repeated"}]
+        assert refused == [
+            {"workbook": "a", "sheet": "Broken", "reason": "a column name is repeated"}
+        ]
 
         later = sheet("b", "STAFF", ["pay"], ["secret"]) + sheet("b", "q3 plan", ["Cost"], ["5"])
         load_workbooks(frame(spark, "sheet_rows", later), warehouse)
@@ -127,7 +129,8 @@ def test_failed_fetches_name_the_missing_page(spark, tmp_path, max_pages, sizes,
     records = paging.extract_pages(saved(spark, "page", fetches), str(tmp_path), max_pages)
     assert dict(records.groupBy("fetch_id").count().collect()) == sizes
     run = latest_run(spark, str(tmp_path))
-    assert {f["fetch_id"]: f["missing_page"] for f in json_lines(f"{run}/failed_fetches")} == missing
+    failed = json_lines(f"{run}/failed_fetches")
+    assert {fetch["fetch_id"]: fetch["missing_page"] for fetch in failed} == missing
     assert Path(run, "records", "endpoint=posts").is_dir()
 
 
@@ -189,4 +192,5 @@ def test_a_restarted_sync_creates_no_item_twice(spark, odd_dir, tmp_path):
     assert_same_rows(rows_of(stored), brute_force.list_merged_items(odd_dir))
     changes = spark.read.parquet(latest_run(spark, str(tmp_path)) + "/changes")
     created, updated = counts.groupBy().sum("created", "updated").first()
-    assert tuples_of(changes.groupBy("action").count()) == [("created", created), ("updated", updated)]
+    written = dict(changes.groupBy("action").count().collect())
+    assert written == {"created": created, "updated": updated}

@@ -54,7 +54,8 @@ def test_elapsed_days_round_down(spark):
 
 
 def test_only_plain_decimals_are_read(spark):
-    cases = {"-2.50": -2.5, "007": 7.0, **dict.fromkeys(["3d", "1e3", ".5", "5.", "+1", " 1", "NaN"])}
+    refused = ["3d", "1e3", ".5", "5.", "+1", " 1", "NaN"]
+    cases = {"-2.50": -2.5, "007": 7.0, **dict.fromkeys(refused)}
     assert applied(spark, numbers.plain_decimal, cases) == list(cases.values())
 
 

@@ -98,8 +98,8 @@ def test_stock_forecast_beats_the_previous_count(spark, sample_dir):
         if len(counts) >= 4
     )
     table = pd.DataFrame(rows_of(result))
-    error, naive = ((table[name] - table.actual).abs().median() for name in ("forecast", "previous"))
-    assert error < 0.3 * naive
+    errors = table[["forecast", "previous"]].sub(table.actual, axis=0).abs().median()
+    assert errors.forecast < 0.3 * errors.previous
 
     is_latest = F.col("last_updated") == F.max("last_updated").over(Window.partitionBy("item_id"))
     hidden = versions.withColumn("quantity", F.when(is_latest, 9999).otherwise(F.col("quantity")))

@@ -102,8 +102,8 @@ def test_chains_end_at_a_gap_or_before_a_repeat(spark, configure, max_group_rows
 
 
 def test_cleaning_a_table_of_any_layout(spark, caplog):
-    people = [(1, "Ann", 65_000.0), (2, None, 71_000.0), (3, "null", 75_000.0), (4, "Dee", 82_000.0)]
-    people += [(5, "Eve", float("nan")), (6, "Ann", 65_000.0), (7, "", None)]
+    people = [(1, "Ann", 65_000.0), (2, None, 71_000.0), (3, "null", 75_000.0)]
+    people += [(4, "Dee", 82_000.0), (5, "Eve", float("nan")), (6, "Ann", 65_000.0), (7, "", None)]
     rows = frame(spark, "no int, a string, b double", people).toDF("No.", "Full Name", "Salary ($)")
     rows = cleaning.without_null_tokens(cleaning.without_nan(cleaning.with_snake_names(rows)))
     fields = ["full_name", "salary"]

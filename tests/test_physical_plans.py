@@ -70,6 +70,7 @@ def test_filters_reach_the_scan(spark, sample_dir, explain):
 def test_warehouse_queries_skip_other_months(spark, odd_dir, tmp_path, explain):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.upsert(DEALS, read_records(spark, odd_dir, DEALS))
-    plan = explain(warehouse.sql("SELECT amount FROM opportunities WHERE created_month = '2024-01'"))
+    january = warehouse.sql("SELECT amount FROM opportunities WHERE created_month = '2024-01'")
+    plan = explain(january)
     assert re.search(r"PartitionFilters: \[[^]]*2024-01", plan)
     assert columns_read(plan) == {"amount"}

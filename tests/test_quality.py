@@ -35,7 +35,8 @@ def staff() -> pd.DataFrame:
 @pytest.mark.parametrize("suffix", ["csv", "json"])
 def test_a_file_report_agrees_with_pandas(spark, staff, tmp_path, suffix):
     path = tmp_path / f"staff.{suffix}"
-    path.write_text(staff.to_csv(index=False) if suffix == "csv" else staff.to_json(orient="records"))
+    texts = {"csv": staff.to_csv(index=False), "json": staff.to_json(orient="records")}
+    path.write_text(texts[suffix])
     check_file(spark, str(path), str(tmp_path / "out"))
     (report,) = json_lines(latest_run(spark, str(tmp_path / "out")) + "/reports")
 

@@ -75,7 +75,8 @@ def test_export_ingest_records_each_batch_once(spark, odd_dir, run_in_pieces):
 
 def test_each_finished_run_gets_one_notice(spark, run_in_pieces):
     job = RunAlerts(spark, run_in_pieces("stream_run_alerts", "run_log", "notices"))
-    finished = tuples_of(job.runs().where("outcome in ('COMPLETED', 'FAILED')"), "run_id", "outcome")
+    runs = tuples_of(job.runs(), "run_id", "outcome")
+    finished = [run for run in runs if run[1] in ("COMPLETED", "FAILED")]
     assert finished and tuples_of(job.notices.read(), "run_id", "outcome") == finished
 
 

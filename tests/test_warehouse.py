@@ -185,7 +185,10 @@ def test_a_held_batch_replaces_nothing(spark, warehouse):
     rows = [landed(1, 1, feedback_id="f", **whole), landed(2, 2, feedback_id="f", rating=1)]
     for _ in range(2):
         result = load_validated(FEEDBACK, frame(spark, FEEDBACK.landing_table, rows), warehouse)
-        assert tuples_of(result) == [("day1.json", 1, 100, True, 1), ("day2.json", 1, 73.08, False, 0)]
+        assert tuples_of(result) == [
+            ("day1.json", 1, 100, True, 1),
+            ("day2.json", 1, 73.08, False, 0),
+        ]
         held = warehouse.quarantine("held_feedback").read()
         assert tuples_of(held, "row_id", "quality_score") == [(2, 73.08)]
 
