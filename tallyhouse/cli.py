@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (FileNotFoundError, FileExistsError, QualityError) as error:
+    except (FileNotFoundError, FileExistsError, AnalysisException, QualityError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

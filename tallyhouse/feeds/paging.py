@@ -25,41 +25,24 @@ def extract_pages(responses: DataFrame, output_dir: str, max_pages: int | None =
     """
     responses = responses.where(F.col("paging") == "page")
     hot = HotKeys(responses, "fetch_id")
-    pages = materialize(answers(responses.where(F.col("page") >= 1), "page"))
+    pages = materialize(answers(responses, "page"))
+    walked = _walked_pages(pages, hot, max_pages)
 
-    size = F.col("record_count")
-    is_last = (size == 0) | ((size < F.col("page_size")) & F.col("next_url").isNull())
-    if max_pages:
-        is_last = is_last | (F.col("page") >= max_pages)
-    scans = {
-        "pages_before": sum_before(F.lit(1)),
-        "ends_before": sum_before(F.col("is_last").cast("int")),
-        "records_before": sum_before(size),
-    }
-    outlines = pages.select("fetch_id", "page", "response_id", size, is_last.alias("is_last"))
-    walked = materialize(
-        scan_groups(outlines, ["fetch_id"], ["page"], scans, hot).where(
-            (F.col("page") == F.col("pages_before") + 1) & (F.col("ends_before") == 0)
-        )
-    )
     complete = walked.where("is_last").select("fetch_id")
     offsets = hot.join(walked, complete, "left_semi").select("response_id", "records_before")
-
-    reached = walked.groupBy("fetch_id").agg(F.max("page").alias("last_page"))
-    failed = (
-        responses.groupBy("fetch_id")
-        .agg(F.min("endpoint").alias("endpoint"))
-        .join(complete, "fetch_id", "left_anti")
-        .join(reached, "fetch_id", "left")
-        .withColumn("missing_page", F.coalesce("last_page", F.lit(0)) + 1)
-        .drop("last_page")
-    )
     records = records_in_order(pages.join(offsets, "response_id"), "page")
     with publishing(responses.sparkSession, output_dir) as run:
-        write_json(failed, f"{run}/failed_fetches")
+        write_json(_unfinished(responses, walked), f"{run}/failed_fetches")
         return write_partitioned(records, f"{run}/records", ["endpoint"])
 
 
+def failed_fetches(responses: DataFrame) -> DataFrame:
+    """The fetches by page number that are incomplete, each with the page to ask for again."""
+    responses = responses.where(F.col("paging") == "page")
+    walked = _walked_pages(answers(responses, "page"), HotKeys(responses, "fetch_id"))
+    return _unfinished(responses, walked)
+
+
 def follow_cursors(responses: DataFrame, output_dir: str) -> DataFrame:
     """The answers of every fetch that pages by link, in link order and with the fetch's outcome.
 
@@ -100,6 +83,36 @@ def follow_cursors(responses: DataFrame, output_dir: str) -> DataFrame:
     return hops.select("fetch_id", "hop", "response_id", size, "records_before", "outcome")
 
 
+def _walked_pages(pages: DataFrame, hot: HotKeys, max_pages: int | None = None) -> DataFrame:
+    """Outlines of the pages from 1 up to a fetch's first gap or the page that ``is_last``."""
+    page, size = F.col("page"), F.col("record_count")
+    is_last = (size == 0) | ((size < F.col("page_size")) & F.col("next_url").isNull())
+    if max_pages:
+        is_last = is_last | (page >= max_pages)
+    scans = {
+        "pages_before": sum_before(F.lit(1)),
+        "ends_before": sum_before(F.col("is_last").cast("int")),
+        "records_before": sum_before(size),
+    }
+    outlines = pages.select("fetch_id", page, "response_id", size, is_last.alias("is_last"))
+    scanned = scan_groups(outlines.where(page >= 1), ["fetch_id"], ["page"], scans, hot)
+    is_reached = (page == F.col("pages_before") + 1) & (F.col("ends_before") == 0)
+    return materialize(scanned.where(is_reached))
+
+
+def _unfinished(responses: DataFrame, walked: DataFrame) -> DataFrame:
+    fetches = responses.groupBy("fetch_id").agg(F.min("endpoint").alias("endpoint"))
+    progress = walked.groupBy("fetch_id").agg(
+        F.max("page").alias("last_page"), F.bool_or("is_last").alias("is_complete")
+    )
+    missing_page = F.coalesce("last_page", F.lit(0)) + 1
+    return (
+        fetches.join(progress, "fetch_id", "left")
+        .where(~F.col("is_complete").eqNullSafe(True))
+        .select("fetch_id", "endpoint", missing_page.alias("missing_page"))
+    )
+
+
 def _links(pages: DataFrame) -> DataFrame:
     """Each answer as a node with the answer that it links to. An empty page links nowhere."""
     nodes = pages.select(

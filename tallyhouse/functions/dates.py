@@ -19,7 +19,7 @@ def iso_timestamp(text: Column) -> Column:
 
 def utc_wall_time(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` as the time on a UTC clock; null for anything else."""
-    return F.when(text.rlike(UTC_TEXT), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(UTC_TEXT), F.btrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
 
 
 def month_label(moment: Column) -> Column:

@@ -9,16 +9,26 @@ def entry(key: Column, value: Column) -> Column:
 
 
 def last_wins(entries: Column) -> Column:
-    """A map from one record's ``(key, value)`` entries; of equal keys the last counts."""
-
-    def is_last(candidate: Column, index: Column) -> Column:
-        from_end = F.array_position(F.reverse(entries["key"]), candidate["key"])
-        return index == F.size(entries) - from_end
+    """A map from one record's ``(key, value)`` entries; of equal keys the last counts.
 
+    ``entries`` is read many times, so it should be a column and not a costly expression.
+    """
     has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
-    return F.map_from_entries(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries))
+    return F.map_from_entries(F.when(has_repeats, _last_entries(entries)).otherwise(entries))
 
 
 def all_keys(maps: Column) -> Column:
     """The keys of any map in an array, in order of first appearance."""
     return F.array_distinct(F.flatten(F.transform(maps, F.map_keys)))
+
+
+def _last_entries(entries: Column) -> Column:
+    """The last entry of each key, in their original order; sorting avoids comparing all pairs."""
+
+    def ends_of_runs(by_key: Column) -> Column:
+        return F.filter(by_key, lambda one, i: ~one["key"].eqNullSafe(F.get(by_key, i + 1)["key"]))
+
+    by_key = F.sort_array(F.transform(entries["key"], entry))
+    # Passed in as a lambda argument, the sorted array is computed once rather than per element.
+    positions = F.transform(F.array(by_key), ends_of_runs)[0]["value"]
+    return F.transform(F.sort_array(positions), lambda position: F.get(entries, position))

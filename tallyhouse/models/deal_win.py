@@ -1,14 +1,20 @@
-"""How likely a deal is to be won, from what is known when it is created."""
+"""How likely a deal is to be won, from what is known when it is created.
+
+The model is a ridge logistic regression on the log amount and on hashed categories. Hashing needs
+no vocabulary, so unseen values are harmless and the model's size has a fixed bound.
+"""
 
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.enrichment import outcome
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.numbers import total
+from tallyhouse.operators.enrichment import is_closed, outcome
 from tallyhouse.operators.ordered import scan_in_slices, sum_before
 from tallyhouse.workspace import materialize
 
@@ -21,61 +27,77 @@ TYPICAL_AMOUNT = 50_000
 # own win rate outweighs the overall one.
 SHRINKAGE = 8.0
 
-MAX_FEATURE_BITS = 20
+MIN_FEATURE_BITS, MAX_FEATURE_BITS = 14, 20
 MAX_ITERATIONS = 15
 
 
 def predict_wins(deals: DataFrame, cutoff: date) -> DataFrame:
-    """Train on the closed deals created before ``cutoff``, and score all deals created since.
+    """Train on the closed deals created before ``cutoff``, and score all deals created since."""
+    is_later = F.col("created_date").cast("date") >= cutoff
+    return _score(deals, is_later, keep=["row_id", "opportunity_id"])
+
+
+def open_deal_outlook(deals: DataFrame) -> DataFrame:
+    """The revenue to expect from open deals per region and month of planned closing.
 
-    The model is a ridge logistic regression on the log amount and on hashed categories. Hashing
-    needs no vocabulary, so unseen values are harmless and the model's size has a fixed bound.
+    ``stated_amount`` weighs them by the probability that sales staff entered, and
+    ``modelled_amount`` by a model of all closed deals.
     """
+    month = month_label(F.col("close_date")).alias("close_month")
+    scored = _score(deals, ~is_closed(), keep=["region", "close_date", "amount", "weighted_amount"])
+    return scored.groupBy("region", month).agg(
+        F.count("*").alias("open_deals"),
+        total("amount").alias("open_amount"),
+        total("weighted_amount").alias("stated_amount"),
+        total(F.col("amount") * F.col("win_probability")).alias("modelled_amount"),
+    )
+
+
+def evaluate(predictions: DataFrame) -> dict:
+    """The exact area under the ROC curve of the scored deals that have closed."""
+    won, lost = F.col("won_deals"), F.col("lost_deals")
+    levels = (
+        predictions.dropna(subset="won")
+        .groupBy("win_probability")
+        .agg(F.count_if("won").alias("won_deals"), F.count_if(~F.col("won")).alias("lost_deals"))
+    )
+    ranked = scan_in_slices(levels, [], ["win_probability"], {"lost_below": sum_before(lost)})
+    pairs_in_order = F.sum(won * (F.col("lost_below") + lost / 2))
+    figures = ranked.agg(
+        F.sum(won + lost).alias("closed_deals"),
+        F.try_divide(pairs_in_order, F.sum(won) * F.sum(lost).cast("double")).alias("roc_auc"),
+    )
+    return figures.first().asDict()
+
+
+def _score(deals: DataFrame, is_scored: Column, keep: list[str]) -> DataFrame:
+    """``keep``, ``won`` and ``win_probability`` of the scored deals, learned from the others."""
     amount = F.col("amount")
     log_amount = F.when(amount.between(1, 1e15), F.log(amount / TYPICAL_AMOUNT)).otherwise(0.0)
     prepared = materialize(
         deals.select(
-            "row_id",
-            "opportunity_id",
-            *CATEGORIES,
+            *dict.fromkeys([*keep, *CATEGORIES]),
             log_amount.alias("log_amount"),
             outcome().alias("won"),
-            (F.col("created_date").cast("date") < cutoff).alias("is_past"),
+            is_scored.alias("is_scored"),
         )
     )
-    past = prepared.where("is_past").dropna(subset="won")
-    scored = prepared.where(~F.col("is_past"))
-    closed, wins = past.agg(F.count("*"), F.count_if("won")).first()
+    training = prepared.where(~F.col("is_scored") & F.col("won").isNotNull())
+    scored = prepared.where("is_scored")
+    closed, wins = training.agg(F.count("*"), F.count_if("won")).first()
 
     if 0 < wins < closed:
         hasher = FeatureHasher(
             inputCols=[*CATEGORIES, "log_amount"],
             outputCol="features",
-            numFeatures=2 ** min(MAX_FEATURE_BITS, max(14, closed.bit_length())),
+            numFeatures=2 ** min(MAX_FEATURE_BITS, max(MIN_FEATURE_BITS, closed.bit_length())),
         )
         regression = LogisticRegression(
             regParam=SHRINKAGE / closed, standardization=False, maxIter=MAX_ITERATIONS
         )
-        model = regression.fit(hasher.transform(past).withColumn("label", F.col("won").cast("int")))
-        scored = model.transform(hasher.transform(scored))
+        labelled = training.withColumn("label", F.col("won").cast("int"))
+        scored = regression.fit(hasher.transform(labelled)).transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((wins + 1) / (closed + 2))
-    return scored.select("row_id", "opportunity_id", "won", probability.alias("win_probability"))
-
-
-def evaluate(predictions: DataFrame) -> dict:
-    """The exact area under the ROC curve of the scored deals that have closed."""
-    won, lost = F.col("won_deals"), F.col("lost_deals")
-    levels = (
-        predictions.dropna(subset="won")
-        .groupBy("win_probability")
-        .agg(F.count_if("won").alias("won_deals"), F.count_if(~F.col("won")).alias("lost_deals"))
-    )
-    ranked = scan_in_slices(levels, [], ["win_probability"], {"lost_below": sum_before(lost)})
-    pairs_in_order = F.sum(won * (F.col("lost_below") + lost / 2))
-    figures = ranked.agg(
-        F.sum(won + lost).alias("closed_deals"),
-        F.try_divide(pairs_in_order, F.sum(won) * F.sum(lost).cast("double")).alias("roc_auc"),
-    )
-    return figures.first().asDict()
+    return scored.select(*keep, "won", probability.alias("win_probability"))

@@ -1,62 +1,48 @@
-"""Forecast each item's stock at its next count."""
+"""Forecast each item's stock from its counts. Both functions take every enriched stock version.
 
-from pyspark.sql import DataFrame
+Stock follows a sawtooth: it falls at the item's rate of use and jumps back up at a delivery. The
+rate is the median over the item's falls, which a miscount barely moves.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import elapsed_seconds
+from tallyhouse.operators.cleaning import all_present
 from tallyhouse.operators.ordered import next_row, previous_row, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.skew import HotKeys
 
 MIN_COUNTS = 4
+SECONDS_PER_DAY = 86_400
 
 
 def forecast_stock(versions: DataFrame) -> DataFrame:
     """Hold out every item's latest count, and forecast it from the item's earlier counts.
 
-    Stock follows a sawtooth. It falls at the item's median rate of use, which miscounts barely
-    move. Once it is as low as it usually was before a delivery, or gone, it returns to the level
-    that deliveries usually bring it to.
+    An item that was as low as before any earlier delivery, or gone, is expected to be full again.
     """
-    counts = (
-        versions.select("item_id", "last_updated", "quantity", "row_id")
-        .dropna(subset=["item_id", "quantity"])
-        .groupBy("item_id", "last_updated")
-        .agg(F.max_by("quantity", "row_id").alias("quantity"))
-        .dropna(subset="last_updated")
-    )
-    hot = HotKeys(versions, "item_id")
-    neighbours = {"before": previous_row("last_updated", "quantity"), "after": next_row("quantity")}
-    steps = scan_groups(counts, ["item_id"], ["last_updated"], neighbours, hot)
-
     is_held_out = F.col("after").isNull()
     known = F.when(~is_held_out, F.col("quantity").cast("double"))
     before = F.col("before.quantity")
-    seconds = elapsed_seconds(F.col("before.last_updated"), F.col("last_updated"))
-    use = F.when((before > 0) & (known <= before), (before - known) / seconds)
     is_delivery = known > F.greatest(before * 2.0, F.lit(0.0))
     held_out = F.struct(
         F.col("last_updated").alias("forecast_for"),
         F.col("quantity").alias("actual"),
         before.alias("previous"),
-        seconds.alias("seconds_ahead"),
+        _days_since_count().alias("days_ahead"),
     )
-    items = exact_quantiles(
-        steps.withColumn("use", use),
-        ["item_id"],
-        "use",
-        {"use_per_second": 0.5},
-        also=[
-            F.count("*").alias("counts"),
-            F.min(F.when(is_delivery, before)).alias("delivery_at"),
-            F.coalesce(F.min(F.when(is_delivery, known)), F.max(known)).alias("full_level"),
-            F.max(F.when(is_held_out, held_out)).alias("held_out"),
-        ],
-        hot=hot,
+    items = _rates_of_use(
+        versions,
+        known,
+        F.count("*").alias("counts"),
+        F.min(F.when(is_delivery, before)).alias("delivery_at"),
+        F.coalesce(F.min(F.when(is_delivery, known)), F.max(known)).alias("full_level"),
+        F.max(F.when(is_held_out, held_out)).alias("held_out"),
     )
 
     previous = F.col("previous")
-    used = F.coalesce("use_per_second", F.lit(0.0)) * F.col("seconds_ahead")
+    used = F.coalesce("use_per_day", F.lit(0.0)) * F.col("days_ahead")
     awaits_delivery = previous <= F.greatest("delivery_at", F.lit(0))
     forecast = F.when(awaits_delivery, F.col("full_level")).otherwise(previous - used)
     return (
@@ -67,12 +53,63 @@ def forecast_stock(versions: DataFrame) -> DataFrame:
     )
 
 
+def runout_outlook(versions: DataFrame) -> DataFrame:
+    """How long each item's latest counted stock lasts, and whether that is within its lead time.
+
+    The days are null for an item that is in stock and has never been seen to fall.
+    """
+    latest = F.struct("last_updated", "quantity", "reorder_point", "lead_time_days")
+    quantity = F.col("quantity").cast("double")
+    items = _rates_of_use(versions, quantity, F.max(latest).alias("latest"))
+
+    def days_until(level: Column) -> Column:
+        days = F.try_divide(quantity - level, F.col("use_per_day"))
+        return F.when(quantity <= level, 0.0).otherwise(days)
+
+    days_left = days_until(F.lit(0))
+    return items.select(
+        "item_id",
+        "latest.*",
+        "use_per_day",
+        days_until(F.col("reorder_point")).alias("days_to_reorder"),
+        days_left.alias("days_left"),
+        F.coalesce(days_left <= F.col("lead_time_days"), F.lit(False)).alias("order_now"),
+    )
+
+
 def evaluate(forecasts: DataFrame) -> dict:
     """The median absolute errors of the forecast and of assuming no change, from sketches."""
-    errors = [
-        F.percentile_approx(F.abs(F.col(name).cast("double") - F.col("actual")), 0.5).alias(
-            f"{name}_median_error"
-        )
-        for name in ("forecast", "previous")
-    ]
+
+    def median_error(name: str) -> Column:
+        error = F.abs(F.col(name).cast("double") - F.col("actual"))
+        return F.percentile_approx(error, 0.5).alias(f"{name}_median_error")
+
+    errors = map(median_error, ("forecast", "previous"))
     return forecasts.agg(F.count("*").alias("items"), *errors).first().asDict()
+
+
+def _rates_of_use(versions: DataFrame, quantity: Column, *also: Column) -> DataFrame:
+    """Per item, its ``use_per_day`` over the counts at which ``quantity`` is known.
+
+    ``quantity`` and the aggregates in ``also`` see each count with those ``before`` and ``after``.
+    """
+    values = ("quantity", "reorder_point", "lead_time_days")
+    counts = (
+        versions.where(all_present("item_id", "quantity"))
+        .groupBy("item_id", "last_updated")
+        .agg(*[F.max_by(name, "row_id").alias(name) for name in values])
+        .dropna(subset="last_updated")
+    )
+    hot = HotKeys(versions, "item_id")
+    neighbours = {"before": previous_row("last_updated", "quantity"), "after": next_row("quantity")}
+    steps = scan_groups(counts, ["item_id"], ["last_updated"], neighbours, hot)
+
+    before = F.col("before.quantity")
+    use = F.when((before > 0) & (quantity <= before), (before - quantity) / _days_since_count())
+    return exact_quantiles(
+        steps.withColumn("use", use), ["item_id"], "use", {"use_per_day": 0.5}, also=also, hot=hot
+    )
+
+
+def _days_since_count() -> Column:
+    return elapsed_seconds(F.col("before.last_updated"), F.col("last_updated")) / SECONDS_PER_DAY

@@ -1,9 +1,11 @@
 """Generic cleaning of any table: names, empty and repeated rows, missing values."""
 
 import logging
+import operator
 import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ def all_null(columns: Sequence[str]) -> Column:
     return ~F.greatest(F.lit(False), *[named(name).isNotNull() for name in columns])
 
 
+def all_present(*columns: str) -> Column:
+    """True for a row with a value in every column. Unlike ``dropna``, this reaches the scan."""
+    return reduce(operator.and_, [named(name).isNotNull() for name in columns])
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Treat NaN as missing in every floating-point column."""
     floating = _columns_of_type(rows, (DoubleType, FloatType))

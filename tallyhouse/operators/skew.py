@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.workspace import materialize
@@ -54,13 +55,17 @@ class HotKeys:
 
         Both must give the same result for any group; they differ only in how they spread work.
         """
-        if not self._heaviest:
+        if self._heaviest.num_rows == 0:
             return ordinary(rows)
-        if len(self._heaviest) == MAX_HOT_KEYS:
+        if self._heaviest.num_rows == MAX_HOT_KEYS:
             # There may be more than are listed, so no group is known to fit.
             return oversized(rows)
         return ordinary(self._cold(rows)).unionByName(oversized(self._hot(rows)))
 
+    def scatter(self, rows: DataFrame, position: str) -> DataFrame:
+        """Deal the rows of hot keys out to all tasks by ``position``; others stay in place."""
+        return self.route(rows, lambda cold: cold, lambda hot: hot.repartition(position))
+
     def join(
         self,
         rows: DataFrame,
@@ -78,28 +83,23 @@ class HotKeys:
         lookup = materialize(lookup)
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), on, how)
-        if not self._heaviest:
+        if self._heaviest.num_rows == 0:
             return rows.join(lookup, on, how)
         shuffled = self._cold(rows).join(lookup, on, how)
         return shuffled.unionByName(self._hot(rows).join(F.broadcast(self._hot(lookup)), on, how))
 
     @cached_property
-    def _heaviest(self) -> list[Row]:
+    def _heaviest(self) -> pa.Table:
         limit = _setting(self._rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
         size = F.sum(self._weight) if self._weight else F.count("*")
         sizes = self._rows.groupBy(*self.columns).agg(size.alias("_size"))
         oversized = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size"))
-        return self._keys_of(oversized.limit(MAX_HOT_KEYS)).collect()
-
-    @cached_property
-    def _listed(self) -> DataFrame:
-        keys = self._rows.sparkSession.createDataFrame(
-            self._heaviest, self._keys_of(self._rows).schema
-        )
-        return F.broadcast(materialize(keys))
+        return oversized.limit(MAX_HOT_KEYS).select(self._key.alias("_hot_key")).toArrow()
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct(*self.columns).alias("_hot_key"))
+    @property
+    def _key(self) -> Column:
+        # As a struct, a null key is equal to itself, so null can be a hot key too.
+        return F.struct(*self.columns)
 
     def _hot(self, rows: DataFrame) -> DataFrame:
         return self._filtered(rows, "left_semi")
@@ -108,8 +108,8 @@ class HotKeys:
         return self._filtered(rows, "left_anti")
 
     def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
-        # Comparing structs makes a null key equal to itself, so null can be a hot key too.
-        return rows.join(self._listed, F.struct(*self.columns) == F.col("_hot_key"), how)
+        listed = F.broadcast(rows.sparkSession.createDataFrame(self._heaviest))
+        return rows.join(listed, self._key == F.col("_hot_key"), how)
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

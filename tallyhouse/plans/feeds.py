@@ -79,6 +79,11 @@ def api_paged_extract(
     return paging.extract_pages(saved, output_dir or scratch_folder(spark, "pages"), max_pages)
 
 
+def api_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The REST fetches that lack a page, and which page to ask for again."""
+    return paging.failed_fetches(read_table(spark, data_dir, "api_responses"))
+
+
 def api_cursor_walk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The answers of each REST fetch that pages by link, in order, and how the fetch ended."""
     saved = read_table(spark, data_dir, "api_responses")

@@ -1,4 +1,4 @@
-"""Backtests of the models. Each publishes its held-out error and returns its predictions."""
+"""Backtests of the models, which publish their held-out error, and outlooks that apply them."""
 
 from collections.abc import Callable
 from datetime import date
@@ -51,6 +51,16 @@ def stock_level_forecast(
     return _evaluated(forecasts, stock_level.evaluate, output_dir)
 
 
+def open_deal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the open deals should bring per region and month, by sales staff and by the model."""
+    return deal_win.open_deal_outlook(current(spark, data_dir, DEALS))
+
+
+def stock_runout_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each item's stock will last, and whether it has to be ordered now."""
+    return stock_level.runout_outlook(all_versions(spark, data_dir, STOCK))
+
+
 def _evaluated(
     predictions: DataFrame, evaluate: Callable[[DataFrame], dict], output_dir: str | None
 ) -> DataFrame:

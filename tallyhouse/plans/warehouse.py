@@ -26,15 +26,19 @@ from tallyhouse.warehouse.transform import transform_exports
 from tallyhouse.warehouse.validated import load_validated
 from tallyhouse.workspace import materialize, run_concurrently, scratch_folder
 
-WON_DEALS_BESIDE_STOCK = """
+DEMAND_BESIDE_STOCK = """
     WITH won AS (
         SELECT product, count(*) AS won_deals, sum(amount) AS won_amount
         FROM opportunities WHERE stage = 'Closed Won' GROUP BY product
     ), stocked AS (
         SELECT product, sum(quantity) AS units_in_stock, count_if(needs_reorder) AS items_to_reorder
         FROM inventory GROUP BY product
+    ), ordered AS (
+        SELECT string(product) AS product,
+            double(sum(try_cast(quantity AS DECIMAL(28, 6)))) AS units_ordered
+        FROM sheet_sales GROUP BY ALL
     )
-    SELECT * FROM won JOIN stocked USING (product)
+    SELECT * FROM won JOIN stocked USING (product) LEFT JOIN ordered USING (product)
 """
 
 
@@ -155,12 +159,19 @@ def warehouse_adhoc_sql(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    statement: str = WON_DEALS_BESIDE_STOCK,
+    statement: str = DEMAND_BESIDE_STOCK,
 ) -> DataFrame:
-    """Load all records and sheets into the warehouse, and run a SQL statement over it."""
+    """Load all records and sheets into the warehouse, and run a SQL statement over it.
+
+    The default sets each product's won deals and its orders in sales sheets beside its stock.
+    """
     warehouse = _warehouse(spark, output_dir)
-    load_sheets = partial(load_workbooks, read_table(spark, data_dir, "sheet_rows"), warehouse)
+    sheets = read_table(spark, data_dir, "sheet_rows")
+    load_sheets = partial(load_workbooks, sheets, warehouse, if_exists="replace")
     run_concurrently(spark, [load_sheets, *_loads(data_dir, warehouse)])
+    if not warehouse.sheet_table("sales").exists():
+        no_sales = spark.sql("SELECT '' AS product, 0 AS quantity LIMIT 0")
+        no_sales.createOrReplaceTempView("sheet_sales")
     return warehouse.sql(statement)
 
 

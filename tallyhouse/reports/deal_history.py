@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.cleaning import all_present
 from tallyhouse.operators.enrichment import is_closed
 from tallyhouse.operators.ordered import Scanner, previous_row, scan_repeatedly
 from tallyhouse.operators.ranking import first_per_group
@@ -19,7 +20,7 @@ def stage_transitions(versions: DataFrame) -> DataFrame:
 
     Consecutive versions at one stage are a single stay, which starts at its first export.
     """
-    rows = versions.select(_DEAL, "stage", *VERSION_ORDER).dropna(subset=[_DEAL, "stage"])
+    rows = versions.select(_DEAL, "stage", *VERSION_ORDER).where(all_present(_DEAL, "stage"))
     moves = scan_repeatedly(rows, VERSION_ORDER, _moves, HotKeys(rows, _DEAL))
     return moves.groupBy(
         F.col("previous.stage").alias("from_stage"), F.col("stage").alias("to_stage")
@@ -36,7 +37,7 @@ def month_end_open_deals(versions: DataFrame) -> DataFrame:
     A state lasts from its month until the deal's next one. States with the same span are summed
     first, so it is spans and not deals that are repeated for every month they cover.
     """
-    rows = versions.dropna(subset=_DEAL).withColumn("month", month_start(F.col("export_date")))
+    rows = versions.where(all_present(_DEAL)).withColumn("month", month_start(F.col("export_date")))
     final_month = rows.agg(F.max("month")).scalar()
 
     # A deal now has one row per month at most, which bounds the window.

@@ -12,6 +12,7 @@ from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.documents import with_document
 from tallyhouse.operators.reshape import numbered_elements, with_computed
+from tallyhouse.operators.skew import HotKeys
 
 # Entities are map keys, so unknown ones survive. A part of another shape reads as null.
 EXPORT_TYPE = """struct<
@@ -91,26 +92,16 @@ def check_manifests(exports: DataFrame) -> DataFrame:
 def entity_sizes(exports: DataFrame) -> DataFrame:
     """Per usable file and entity that it names: how many records it holds, possibly 0."""
     sizes = F.transform_values("data", lambda _, records: _or_zero(F.array_size(records)))
-    return exports.select("file_name", F.explode(sizes).alias("entity", "records"))
+    return exports.select(_source_file(), F.explode(sizes).alias("entity", "records"))
 
 
-def entity_records(exports: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's records in its declared schema, with ``source_file``, date and position."""
-    records = numbered_elements(
-        exports,
-        [F.col("file_name").alias("source_file"), "export_date"],
-        F.col("data")[entity.name],
-        "record_no",
-        "record",
-    )
-    record = F.col("record")
-    typed = with_computed(records, "typed", record.try_cast(entity.record_type)).select(
-        "source_file", "export_date", "record_no", record, "typed.*"
-    )
-    if entity is FEEDBACK:
-        days = J.as_text_without_exponent(J.member(record, "response_days"))
-        typed = typed.withColumn("response_days", days)
-    return without_nan(typed.drop("record"))
+def entity_records(exports: DataFrame) -> dict[Entity, DataFrame]:
+    """Each known entity's records in its declared schema, with ``source_file``, date and position.
+
+    A document is parsed by one task, but the records of a very long one leave that task at once.
+    """
+    long_files = HotKeys(entity_sizes(exports), "source_file", weight="records")
+    return {entity: _typed_records(exports, entity, long_files) for entity in ENTITIES}
 
 
 def raw_records(exports: DataFrame) -> DataFrame:
@@ -144,5 +135,27 @@ def raw_records(exports: DataFrame) -> DataFrame:
     )
 
 
+def _typed_records(exports: DataFrame, entity: Entity, long_files: HotKeys) -> DataFrame:
+    records = numbered_elements(
+        exports,
+        [_source_file(), "export_date"],
+        F.col("data")[entity.name],
+        "record_no",
+        "record",
+    )
+    records, record = long_files.scatter(records, "record_no"), F.col("record")
+    typed = with_computed(records, "typed", record.try_cast(entity.record_type)).select(
+        "source_file", "export_date", "record_no", record, "typed.*"
+    )
+    if entity is FEEDBACK:
+        days = J.as_text_without_exponent(J.member(record, "response_days"))
+        typed = typed.withColumn("response_days", days)
+    return without_nan(typed.drop("record"))
+
+
+def _source_file() -> Column:
+    return F.col("file_name").alias("source_file")
+
+
 def _or_zero(count: Column) -> Column:
     return F.coalesce(count, F.lit(0))

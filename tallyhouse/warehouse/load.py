@@ -12,7 +12,6 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sinks.merges import replace_groups
 from tallyhouse.warehouse.processed import ProcessedArea
-from tallyhouse.warehouse.records import NO_VERSION
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize, run_concurrently
 
@@ -39,7 +38,7 @@ def load_processed(processed: ProcessedArea, warehouse: Warehouse, strict: bool
     def rows_of(entity: Entity) -> DataFrame:
         batches = pending.where(F.col("entity") == entity.name)
         days = batches.select(F.explode(F.col("export_days").cast("array<string>"))).distinct()
-        rows = processed.read(entity, {day for (day,) in days.collect()})
+        rows = processed.read(entity, {None, *(day for (day,) in days.collect())})
         hot = HotKeys(batches, "source_file", weight="records")
         return hot.join(rows, batches.select("source_file"), "left_semi")
 
@@ -59,8 +58,7 @@ def load_batches(
     the strict schema refuses. The history is written last. A load that stops earlier is repeated
     in full by the next run, and repeating an upsert changes nothing.
     """
-    defect = F.col("defect")
-    fails = defect.isNotNull() if strict else defect.eqNullSafe(NO_VERSION)
+    fails = F.col("defect").isNotNull() if strict else F.col("export_day").isNull()
 
     def load(entity: Entity) -> DataFrame:
         rows = rows_of(entity)

@@ -9,7 +9,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.reports.operations import COMPLETED, FAILED, STARTED, WHOLE_RUN, run_summaries
+from tallyhouse.reports.operations import (
+    COMPLETED,
+    FAILED,
+    SKIPPED,
+    STARTED,
+    WHOLE_RUN,
+    run_summaries,
+)
 from tallyhouse.sinks.folders import Folder
 from tallyhouse.warehouse.load import load_processed
 from tallyhouse.warehouse.processed import ProcessedArea
@@ -72,8 +79,13 @@ def run_nightly(
     processed, warehouse = ProcessedArea(spark, processed_dir), Warehouse(spark, warehouse_dir)
     steps, counts = StepLog(), None
     try:
-        with steps.step("transform"):
-            transform_exports(unseen_files(files, processed), processed)
+        with steps.step("collect"):
+            new_files = unseen_files(files, processed)
+        if new_files is None:
+            steps.add("transform", SKIPPED, "No new files")
+        else:
+            with steps.step("transform"):
+                transform_exports(new_files, processed)
         with steps.step("load"):
             load_processed(processed, warehouse, strict)
             counts = warehouse.table_counts()

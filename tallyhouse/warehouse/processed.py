@@ -67,8 +67,7 @@ def describe_batches(records: DataFrame, counted: Column) -> DataFrame:
         F.bit_xor(F.xxhash64(*records.columns)).alias("fingerprint"),
     )
     return days.groupBy("entity", "source_file").agg(
-        # Collected as structs, because a list of plain values would lose a missing day.
-        F.collect_list(F.struct("day"))["day"].alias("export_days"),
+        F.collect_list("day").alias("export_days"),
         F.sum("records").alias("records"),
         F.bit_xor("fingerprint").alias("fingerprint"),
     )

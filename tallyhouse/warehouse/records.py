@@ -18,8 +18,6 @@ LINEAGE = {
     "record_no": "bigint",
 }
 
-NO_VERSION = "no_version"
-
 BUSINESS_COLUMNS = {
     DEALS: (
         *[name for name in DEALS.fields if name != "last_modified"],
@@ -68,11 +66,12 @@ def processed_rows(entity: Entity, records: DataFrame) -> DataFrame:
 
     The defect is ``no_version`` for a record that cannot be ranked against other versions, else the
     reason why the strict schema would refuse it. It is judged here, while the raw text is at hand.
+    Records without a version have no export day, so they can be found without reading the others.
     """
     unranked = F.col("export_date").isNull() | F.coalesce("row_id", "record_no").isNull()
     marks = {
-        "export_day": F.col("export_date").cast("date"),
-        "defect": F.when(unranked, NO_VERSION).otherwise(refusal_reason(entity)),
+        "export_day": F.when(~unranked, F.col("export_date").cast("date")),
+        "defect": F.when(unranked, "no_version").otherwise(refusal_reason(entity)),
     }
     return enrich(entity, with_lineage(entity, records).withColumns(marks))
 

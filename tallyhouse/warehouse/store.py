@@ -119,6 +119,8 @@ class Warehouse:
         ``parameters`` are bound to ``:name`` markers, so values are never pasted into the text.
         """
         tables = self.tables()
+        if not tables:
+            raise FileNotFoundError(f"No warehouse at {self.path}")
         for name, table in tables.items():
             table.read().createOrReplaceTempView(name)
         for name, (entity, _) in VIEWS.items():

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES, ENTITY_NAMES, Entity
+from tallyhouse.entities import ENTITY_NAMES, Entity
 from tallyhouse.operators.reshape import stack
 from tallyhouse.quality.transforms import publish_combined_report, transform_reports
 from tallyhouse.sinks.merges import replace_groups
@@ -55,13 +55,15 @@ def transform_exports(files: DataFrame, processed: ProcessedArea) -> DataFrame:
     return reports
 
 
-def unseen_files(files: DataFrame, processed: ProcessedArea) -> DataFrame:
-    """The files that have not been processed yet, or have been delivered again since."""
+def unseen_files(files: DataFrame, processed: ProcessedArea) -> DataFrame | None:
+    """The files that are new or were delivered again; None if earlier runs have had them all."""
     if not processed.seen_files.exists():
         return files
     unseen = files.join(processed.seen_files.read(), ["file_name", "arrived_at"], "left_anti")
     # Found from names and times alone; as a filter it keeps older files' text from being read.
     (earliest,) = unseen.agg(F.min("arrived_at").cast("string")).first()
+    if earliest is None:
+        return None
     return unseen.where(F.col("arrived_at") >= F.lit(earliest).cast("timestamp_ntz"))
 
 
@@ -74,8 +76,9 @@ def parse_once(files: DataFrame) -> DataFrame:
 
 def records_by_entity(parsed: DataFrame) -> dict[Entity, DataFrame]:
     """The raw records of each known entity, converted to their schema once for several readers."""
-    jobs = [partial(materialize, exports.entity_records(parsed, entity)) for entity in ENTITIES]
-    return dict(zip(ENTITIES, run_concurrently(parsed.sparkSession, jobs)))
+    records = exports.entity_records(parsed)
+    jobs = [partial(materialize, rows) for rows in records.values()]
+    return dict(zip(records, run_concurrently(parsed.sparkSession, jobs)))
 
 
 def quarantine_unreadable(parsed: DataFrame, quarantine: Table) -> None:
@@ -101,6 +104,6 @@ def _other_entities(parsed: DataFrame) -> DataFrame:
 
 def _warn_of_empty_entities(parsed: DataFrame) -> None:
     empty = exports.entity_sizes(parsed).where(F.col("records") == 0)
-    count, example = empty.agg(F.count("*"), F.min(F.struct("entity", "file_name"))).first()
+    count, example = empty.agg(F.count("*"), F.min(F.struct("entity", "source_file"))).first()
     if count:
         log.warning("Not writing %d entities without records, such as %s of %s", count, *example)

@@ -277,6 +277,21 @@ def api_paged_extract(data_dir):
     return as_rows("fetch_id record_no endpoint page record_id record", rows)
 
 
+def api_failed_fetches(data_dir):
+    def goes_on(page):
+        return page["records"] and (page["next"] or len(page["records"]) >= page["page_size"])
+
+    rows, answered = [], answers(data_dir, "page", "page")
+    responses = read_landed(data_dir, "api_responses")
+    for fetch_id, endpoint, paging in grouped(responses, "fetch_id", "endpoint", "paging"):
+        pages, number = answered[fetch_id], 1
+        while number in pages and goes_on(pages[number]):
+            number += 1
+        if paging == "page" and number not in pages:
+            rows.append((fetch_id, endpoint, number))
+    return as_rows("fetch_id endpoint missing_page", rows)
+
+
 def api_cursor_walk(data_dir):
     rows = []
     for fetch_id, pages in answers(data_dir, "url", "cursor").items():
@@ -478,6 +493,7 @@ EXPECTED = {
         sales_csv_analysis,
         flat_file_etl,
         api_paged_extract,
+        api_failed_fetches,
         api_cursor_walk,
         api_filtered_records,
         api_error_summary,

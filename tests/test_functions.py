@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import csv_text, dates, numbers, text
+from tallyhouse.functions import csv_text, dates, maps, numbers, text
 from tallyhouse.functions.json_values import with_numbers_quoted
 from tallyhouse.operators.documents import with_document
 from tests.support import frame
@@ -88,6 +88,18 @@ def test_written_csv_reads_back(spark):
     assert applied(spark, there_and_back, records, "strings") == records
 
 
+def test_the_last_of_equal_keys_wins_even_in_a_huge_record(spark):
+    def last_positions(keys):
+        entries = F.array(F.transform(keys, maps.entry))
+        return F.map_entries(F.transform(entries, maps.last_wins)[0])
+
+    small, huge = applied(
+        spark, last_positions, [list("bacab"), [str(n % 30_000) for n in range(50_000)]], "strings"
+    )
+    assert small == [("c", 2), ("a", 3), ("b", 4)]
+    assert [position for _, position in huge] == list(range(20_000, 50_000))
+
+
 def test_quoting_numbers_leaves_strings_alone(spark):
     document = '{"a1": [1.50, -2E+3, "3 \\" 4", "\\\\", 5], "long": "%s"}' % ("\\n1" * 50_000)
     (quoted,) = applied(spark, with_numbers_quoted, [document])

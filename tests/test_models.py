@@ -42,6 +42,19 @@ def test_win_probabilities_rank_held_out_deals(spark, sample_dir, tmp_path):
     assert dict(again.collect()) == pytest.approx(before)
 
 
+def test_the_outlook_comes_close_to_what_reopened_deals_really_brought(spark, sample_dir):
+    closed = current(spark, sample_dir, DEALS).where("stage in ('Closed Won', 'Closed Lost')")
+    is_hidden = F.col("created_date").cast("date") >= CUTOFF
+    reopened = closed.withColumn("stage", F.when(is_hidden, "Quoted").otherwise(F.col("stage")))
+    outlook = pd.DataFrame(rows_of(deal_win.open_deal_outlook(reopened)))
+
+    hidden = pd.DataFrame(rows_of(closed.where(is_hidden)))
+    assert outlook.open_deals.sum() == len(hidden)
+    assert outlook.open_amount.sum() == pytest.approx(hidden.amount.sum())
+    won = hidden.amount[hidden.stage == "Closed Won"].sum()
+    assert outlook.modelled_amount.sum() == pytest.approx(won, rel=0.1)
+
+
 def test_sentiment_is_learned_from_the_comment_alone(spark, sample_dir, tmp_path):
     predictions = models.comment_sentiment_model(spark, sample_dir, str(tmp_path))
     rated = pd.DataFrame(rows_of(predictions)).dropna(subset="rated_sentiment")
@@ -113,6 +126,7 @@ def test_stock_forecast_beats_the_previous_count(spark, sample_dir):
     [
         (models.deal_win_model, "win_probability between 0 and 1"),
         (models.comment_sentiment_model, "predicted_sentiment rlike 'Negative|Neutral|Positive'"),
+        (models.open_deal_forecast, "not isnan(modelled_amount)"),
         (models.revenue_forecast, "forecast between 0 and 1e300"),
         (models.stock_level_forecast, "forecast between 0 and 1e300"),
     ],

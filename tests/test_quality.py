@@ -160,7 +160,7 @@ class TestSketches:
             profile = sketches.distinct_counts([Subject("table", rows, subject.fields)])
             return dict(profile.select("column_name", "approx_unique").collect())
 
-        exact = subject.rows.agg(*[F.count_distinct(n).alias(n) for n in subject.text_fields()])
+        exact = subject.rows.agg(*[F.count_distinct(n).alias(n) for n in subject.texts().fields])
         once = estimates(subject.rows)
         assert once == pytest.approx(exact.first().asDict(), rel=0.05)
         assert estimates(subject.rows.union(subject.rows).repartition(3)) == once

@@ -118,6 +118,9 @@ def test_nightly_runs_take_only_new_and_redelivered_files(nightly, processed, wa
     assert report["summary"]["steps_failed"] == 0
     assert [table["row_count"] for table in report["tables"]] == [3, 1, 1, 5]
 
+    assert ("opportunities", 6, 3, 122.0) in nightly([late, repaired])
+    assert "SKIPPED" in [entry["status"] for entry in run_reports(warehouse)[-1]["steps"]]
+
 
 @pytest.mark.parametrize(
     ("table", "step"), [("catalogue", "transform"), ("warehouse/inventory", "load")]
