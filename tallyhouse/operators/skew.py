@@ -7,14 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tallyhouse.workspace import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
-MAX_BROADCAST_BYTES_SETTING = "spark.tallyhouse.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
-
 # Any key beyond the heaviest 10,000 holds less than 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -23,9 +18,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether materialized rows are small enough to send to every executor."""
-    limit = _setting(rows, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return (size or 0) <= limit
+    return (size or 0) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -90,7 +84,7 @@ class HotKeys:
 
     @cached_property
     def _heaviest(self) -> pa.Table:
-        limit = _setting(self._rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
+        limit = MAX_GROUP_ROWS.of(self._rows.sparkSession)
         size = F.sum(self._weight) if self._weight else F.count("*")
         sizes = self._rows.groupBy(*self.columns).agg(size.alias("_size"))
         oversized = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size"))
@@ -110,7 +104,3 @@ class HotKeys:
     def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
         listed = F.broadcast(rows.sparkSession.createDataFrame(self._heaviest))
         return rows.join(listed, self._key == F.col("_hot_key"), how)
-
-
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.settings import MAX_FILES_PER_BATCH
 from tallyhouse.sinks.folders import Folder
 from tallyhouse.workspace import materialize
 
@@ -15,15 +16,12 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return _decoded(read_binary_files(spark, path))
 
 
-def stream_text_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_text_files``, as a stream of the files that appear in a folder."""
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH.of(spark))
     return _decoded(_named(reader.load(_existing(spark, folder))))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.entities import Entity
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.versions import Versioning
+from tallyhouse.settings import MAX_FILES_PER_BATCH
 
 # Files can arrive late, so the day exported decides between versions before the landing number.
 VERSION_ORDER = ("export_date", "row_id")
@@ -15,13 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return without_nan(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH.of(spark))
     # A plain path must be a folder to be streamed; a glob may also match a single file.
     return without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.text import named
 from tallyhouse.functions.value_types import inferred_type, types_present, value_type
 from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.reshape import cells
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, spread
 from tallyhouse.sources.files import read_binary_files
 from tallyhouse.sources.xlsx import decode_workbooks
 from tallyhouse.workspace import materialize
@@ -29,9 +29,11 @@ def read_tabular(spark: SparkSession, path: str) -> DataFrame:
     """
     suffix = path.rstrip("/").rpartition(".")[2]
     if suffix == "csv":
-        return _typed(spark.read.csv(path, header=True, escape='"', multiLine=True))
+        multi_line = _may_break_lines_in_quotes(spark, path)
+        return _typed(spread(spark.read.csv(path, header=True, escape='"', multiLine=multi_line)))
     if suffix in ("json", "jsonl"):
-        return without_nan(spark.read.json(path, multiLine=suffix == "json", mode="FAILFAST"))
+        records = spark.read.json(path, multiLine=suffix == "json", mode="FAILFAST")
+        return without_nan(spread(records))
     if suffix == "parquet":
         return without_nan(spark.read.parquet(path))
     if suffix == "xlsx":
@@ -53,6 +55,12 @@ def sheet_rows_of(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, damaged
 
 
+def _may_break_lines_in_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether some line has an unpaired quote. Only then must one task read the whole file."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _first_sheet(spark: SparkSession, path: str) -> DataFrame:
     rows, damaged = sheet_rows_of(read_binary_files(spark, path))
     rows = rows.where(F.col("sheet_no") == 1)

@@ -11,24 +11,21 @@ from tallyhouse.entities import ENTITIES, ENTITY_NAMES, Entity
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sinks.merges import replace_groups
-from tallyhouse.warehouse.processed import ProcessedArea
+from tallyhouse.warehouse.processed import BATCH, ProcessedArea, absent_from
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
-_BATCH = ["entity", "source_file"]
-
 
 def load_processed(processed: ProcessedArea, warehouse: Warehouse, strict: bool = False) -> None:
     """Load the catalogued batches that the history lacks, then rebuild the sales summary.
 
     Only the export days of those batches are read. Batches of unknown entities are skipped.
     """
-    pending = processed.catalogue.read()
-    if warehouse.history.exists():
-        pending = pending.join(warehouse.history.read(), [*_BATCH, "fingerprint"], "left_anti")
-    pending = materialize(pending)
+    is_first_load = not warehouse.history.exists()
+    staged = processed.catalogue.read()
+    pending = staged if is_first_load else materialize(absent_from(warehouse.history, staged))
 
     is_known = F.col("entity").isin(ENTITY_NAMES)
     skipped, example = pending.where(~is_known).agg(F.count("*"), F.min("entity")).first()
@@ -36,6 +33,8 @@ def load_processed(processed: ProcessedArea, warehouse: Warehouse, strict: bool
         log.warning("Skipping %d batches of unknown entities, such as %s", skipped, example)
 
     def rows_of(entity: Entity) -> DataFrame:
+        if is_first_load:
+            return processed.read(entity)
         batches = pending.where(F.col("entity") == entity.name)
         days = batches.select(F.explode(F.col("export_days").cast("array<string>"))).distinct()
         rows = processed.read(entity, {None, *(day for (day,) in days.collect())})
@@ -71,8 +70,8 @@ def load_batches(
     failed = stack(run_concurrently(warehouse.spark, [partial(load, one) for one in ENTITIES]))
     failures = F.coalesce("count", F.lit(0))
     warehouse.record_loads(
-        batches.join(failed.groupBy(*_BATCH).count(), _BATCH, "left").select(
-            *_BATCH,
+        batches.join(failed.groupBy(*BATCH).count(), BATCH, "left").select(
+            *BATCH,
             (F.col("records") - failures).alias("records_loaded"),
             failures.alias("records_failed"),
             F.when(failures == 0, "success").otherwise("partial").alias("status"),
@@ -84,4 +83,4 @@ def load_batches(
 def history_with_survivors(warehouse: Warehouse) -> DataFrame:
     """The load history, with how many records of each batch are still in the warehouse."""
     current = stack(warehouse.current_per_file(entity) for entity in ENTITIES)
-    return warehouse.history.read().join(current, _BATCH, "left").fillna({"records_current": 0})
+    return warehouse.history.read().join(current, BATCH, "left").fillna({"records_current": 0})

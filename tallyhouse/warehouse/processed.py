@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import Entity
 from tallyhouse.operators.enrichment import is_loadable, with_all_fields
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sinks.merges import replace_groups
 from tallyhouse.sinks.tables import Partitions, Table
 from tallyhouse.warehouse.records import processed_rows
 from tallyhouse.workspace import materialize, run_concurrently
 
+BATCH = ["entity", "source_file"]
+
 
 class ProcessedArea:
     """Processed records and the catalogue through which the loader finds them.
@@ -43,11 +46,23 @@ class ProcessedArea:
         replace_groups(self.table(entity), processed_rows(entity, records), ["source_file"], files)
 
     def stage(self, records: Mapping[Entity, DataFrame]) -> None:
-        """Write and catalogue the batches of landed rows."""
+        """Write and catalogue those batches of landed rows that are new or have changed."""
+        if self.catalogue.exists():
+            records = {entity: self._unstaged(entity, rows) for entity, rows in records.items()}
         described = stack(entity_batches(entity, rows) for entity, rows in records.items())
         writes = [partial(self.write, entity, rows, rows) for entity, rows in records.items()]
         batches, *_ = run_concurrently(self.spark, [partial(materialize, described), *writes])
-        replace_groups(self.catalogue, batches, ["entity", "source_file"])
+        replace_groups(self.catalogue, batches, BATCH)
+
+    def _unstaged(self, entity: Entity, records: DataFrame) -> DataFrame:
+        files = absent_from(self.catalogue, entity_batches(entity, records)).select("source_file")
+        unstaged = HotKeys(records, "source_file").join(records, files, "left_semi")
+        return unstaged.select(*records.columns)
+
+
+def absent_from(table: Table, batches: DataFrame) -> DataFrame:
+    """The batches that a catalogue or history does not list with the same content."""
+    return batches.join(table.read(), [*BATCH, "fingerprint"], "left_anti")
 
 
 def entity_batches(entity: Entity, records: DataFrame) -> DataFrame:
@@ -62,11 +77,11 @@ def describe_batches(records: DataFrame, counted: Column) -> DataFrame:
     The fingerprint lets the loader tell a corrected file from one that it has already loaded.
     """
     day = F.col("export_date").cast("date").alias("day")
-    days = records.groupBy("entity", "source_file", day).agg(
+    days = records.groupBy(*BATCH, day).agg(
         F.count_if(counted).alias("records"),
         F.bit_xor(F.xxhash64(*records.columns)).alias("fingerprint"),
     )
-    return days.groupBy("entity", "source_file").agg(
+    return days.groupBy(*BATCH).agg(
         F.collect_list("day").alias("export_days"),
         F.sum("records").alias("records"),
         F.bit_xor("fingerprint").alias("fingerprint"),

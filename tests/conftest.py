@@ -3,13 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.skew import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sinks.folders import Folder
 from tests.odd_landing import write_odd_landing
-
-# Makes small data take the paths meant for large data.
-TINY_TASKS = {MAX_GROUP_ROWS_SETTING: "8", MAX_BROADCAST_BYTES_SETTING: "0"}
+from tests.support import TINY_TASKS
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,10 @@ import pyarrow.parquet as pq
 
 from tallyhouse.entities import ENTITIES
 from tallyhouse.plans.statements import statement
+from tallyhouse.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+
+# Makes small data take the paths meant for large data.
+TINY_TASKS = {MAX_GROUP_ROWS.name: "8", MAX_BROADCAST_BYTES.name: "0"}
 
 _TYPES = {
     "string": pa.string(),

@@ -9,6 +9,7 @@ from tallyhouse.operators import cleaning, ordered, skew
 from tallyhouse.operators.chains import walk_chains
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.support import frame, tuples_of
 
 
@@ -48,7 +49,7 @@ class TestHotKeys:
 
 
 def test_broadcasts_are_limited_by_measured_size(spark, configure):
-    configure(skew.MAX_BROADCAST_BYTES_SETTING, 1000)
+    configure(MAX_BROADCAST_BYTES.name, 1000)
     assert skew.fits_broadcast(frame(spark, "text string", [("x",)] * 10))
     assert not skew.fits_broadcast(frame(spark, "text string", [("x" * 1000,)]))
 
@@ -87,7 +88,7 @@ def test_quantiles_match_numpy(skewed):
 
 @pytest.mark.parametrize("max_group_rows", [0, 1000])
 def test_chains_end_at_a_gap_or_before_a_repeat(spark, configure, max_group_rows):
-    configure(skew.MAX_GROUP_ROWS_SETTING, max_group_rows)
+    configure(MAX_GROUP_ROWS.name, max_group_rows)
     paths = {"line": [9, 3, 5, 1, 8, 2, 7, 4, None], "lasso": [1, 2, 3, 4, 5, 3], "knot": [6, 6]}
     links = [
         (name, node, successor, index == 0)

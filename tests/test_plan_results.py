@@ -8,9 +8,8 @@ import pytest
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.plans.statements import stated_plans
 from tests.brute_force import EXPECTED, expected_rows
-from tests.conftest import TINY_TASKS
 from tests.odd_landing import write_empty_landing
-from tests.support import assert_same_rows, rows_of
+from tests.support import TINY_TASKS, assert_same_rows, rows_of
 
 EXACT_PLANS = sorted([*stated_plans(), *EXPECTED])
 

@@ -54,7 +54,7 @@ def test_a_file_report_agrees_with_pandas(spark, staff, tmp_path, suffix):
     assert report["quality_score"] == round(100 - sum(lost.values()), 1)
 
 
-@pytest.mark.parametrize("body", ["a\nx\ny\n", "a\n1\nN/A\n", "a\ntrue\nfalse\n"])
+@pytest.mark.parametrize("body", ['a\nx\n"y\nz"\n', "a\n1\nN/A\n", "a\ntrue\nfalse\n"])
 def test_a_file_with_one_kind_of_column(spark, tmp_path, body):
     (tmp_path / "one.csv").write_text(body)
     assert check_file(spark, str(tmp_path / "one.csv"), str(tmp_path)).first().total_rows == 2

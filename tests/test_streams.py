@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.entities import STOCK
 from tallyhouse.plans.catalog import PLANS
+from tallyhouse.settings import MAX_FILES_PER_BATCH
 from tallyhouse.sources.landing import stream_table
 from tallyhouse.streaming.low_stock import LowStockAlerts
 from tallyhouse.streaming.run_alerts import RunAlerts
@@ -62,6 +63,19 @@ def test_split_order_and_restart(run_in_pieces, plan, table, interrupted_at):
     run_in_pieces(plan, table, interrupted_at)
 
 
+def test_a_backlog_is_taken_in_several_micro_batches(spark, odd_dir, tmp_path, land, configure):
+    configure(MAX_FILES_PER_BATCH.name, 1)
+    rows = sorted(read_landed(odd_dir, STOCK.landing_table), key=lambda row: row["arrived_at"])
+    for start in range(0, len(rows), 60):
+        land(STOCK.landing_table, rows[start : start + 60])
+    job = LowStockAlerts(spark, tmp_path / "output")
+    job.catch_up(stream_table(spark, str(tmp_path), STOCK.landing_table))
+
+    assert job.counts.notes()["last_batch_id"] == 2
+    expected = brute_force.expected_rows("stream_low_stock_alerts", odd_dir)
+    assert_same_rows(rows_of(job.alerts.read().drop("raised_month")), expected)
+
+
 def test_export_ingest_records_each_batch_once(spark, odd_dir, run_in_pieces):
     output = run_in_pieces("stream_export_ingest", "export_files", "load_history")
     warehouse = Warehouse(spark, output)
@@ -87,7 +101,7 @@ def test_late_counts_move_and_split_an_alert_that_spans_months(spark, tmp_path,
         count = landed(row_id, item_id="i", quantity=quantity, reorder_point=10)
         count["export_date"] = count["export_date"].replace(month=month)
         land(STOCK.landing_table, [count])
-        job.catch_up(stream_table(spark, str(tmp_path), STOCK.landing_table, files_per_batch=1))
+        job.catch_up(stream_table(spark, str(tmp_path), STOCK.landing_table))
         return tuples_of(job.alerts.read().selectExpr("month(raised_on)", "month(cleared_on)"))
 
     assert alerts_after(1, month=2, quantity=5) == [(2, None)]

@@ -156,6 +156,22 @@ def test_failing_rows_are_set_aside_and_the_rest_load(spark, processed, warehous
     assert warehouse.read(DEALS).count() == 0
 
 
+def test_only_batches_that_changed_are_staged_and_loaded_again(spark, processed, warehouse):
+    def run(rows) -> tuple[set, dict]:
+        processed.stage({STOCK: frame(spark, STOCK.landing_table, rows)})
+        load_processed(processed, warehouse)
+        history = {row.source_file: row for row in warehouse.history.read().collect()}
+        return set(processed.table(STOCK).folders()), history
+
+    rows = [landed(1, day=1, item_id="a"), landed(2, day=2, item_id="b")]
+    folders, history = run(rows)
+    later_folders, later_history = run([*rows, landed(3, day=2, item_id="a")])
+    assert list(map(partition_of, folders & later_folders)) == ["2024-01-01"]
+    assert later_history["day1.json"] == history["day1.json"]
+    assert later_history["day2.json"].records_loaded == 2
+    assert tuples_of(warehouse.read(STOCK), "item_id", "row_id") == [("a", 3), ("b", 2)]
+
+
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
 def test_batching_order_and_reloading_do_not_matter(spark, odd_dir, warehouse, entity):
     records = read_records(spark, odd_dir, entity)
