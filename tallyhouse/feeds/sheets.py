@@ -29,11 +29,12 @@ class SheetCleaning:
     @cached_property
     def headers(self) -> DataFrame:
         """Per sheet: its standardised ``column_names``, its size, and any reason to refuse it."""
-        header = F.first(F.when(F.col("row_no") == 1, F.col("cells")), ignorenulls=True)
-        sheets = self._rows.groupBy(*SHEET).agg(
-            F.transform(header, lambda cell: snake_name(cell)).alias("column_names"),
-            F.count_if(F.col("row_no") != 1).alias("rows_in"),
+        is_header = F.col("row_no") == 1
+        sizes = self._rows.groupBy(*SHEET).agg(F.count_if(~is_header).alias("rows_in"))
+        header_rows = self._rows.where(is_header).select(
+            *SHEET, F.transform("cells", snake_name).alias("column_names")
         )
+        sheets = sizes.join(header_rows, SHEET, "left")
         names = F.col("column_names")
         refusal = (
             F.when(names.isNull() | (F.size(names) == 0), "no column names")

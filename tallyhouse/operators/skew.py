@@ -23,9 +23,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that came in fewer pieces than that."""
+    """Give every core a share of a scan or checkpoint whose few pieces would leave most idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 3 * rows.rdd.getNumPartitions() < cores else rows
 
 
 class HotKeys:

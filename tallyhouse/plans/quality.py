@@ -87,8 +87,7 @@ def file_quality_check(
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sender of each staff file should look into, column by column."""
     staff = read_table(spark, data_dir, "staff_rows")
-    reports = batches.check_batches(staff, "file_name", STAFF_FIELDS)
-    return reports.select("file_name", F.inline("issues"))
+    return batches.list_issues(staff, "file_name", STAFF_FIELDS)
 
 
 def quality_gate(

@@ -1,7 +1,7 @@
 """The quality check of many files or batches at once, each judged on its own rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,15 @@ def check_batches(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFra
     )
 
 
+def list_issues(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame:
+    """The ``issues`` of ``check_batches``, one per row, without the cost of its text summaries."""
+    texts = cells(rows, [batch], text_columns(rows, fields), "string")
+    distinct_values = F.count_distinct("value").alias("unique_values")
+    sizes = texts.groupBy(batch, "column_name").agg(distinct_values)
+    report = _with_list(score_batches(rows, batch, fields), sizes, batch, "categorical_summary")
+    return report.select(batch, F.inline(_issues()))
+
+
 def apply_gate(scores: DataFrame, batch: str, limits: QualityLimits) -> DataFrame:
     """Hold ``score_batches`` against the limits. A breach warns, or raises if the limits say so."""
     worst_column = F.array_max("missing.cells")
@@ -133,7 +142,7 @@ def _issues() -> Column:
             F.format_string(_MESSAGES[kind], column_name, affected, rows).alias("message"),
         )
 
-    def per_column(kind: str, summary: str, count: str, applies) -> Column:
+    def per_column(kind: str, summary: str, count: str, applies: Callable) -> Column:
         found = F.filter(summary, lambda column: applies(column[count], rows))
         return F.transform(found, lambda column: issue(kind, column["column_name"], column[count]))
 

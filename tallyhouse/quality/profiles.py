@@ -78,7 +78,7 @@ def categorical(subjects: Sequence[Subject], position: str) -> DataFrame:
     # The columns of an empty table have no cells, and so no summary.
     defaults = {"missing": 0, "unique_values": 0, "top_values": [], "top_counts": []}
     return (
-        per_column(texts, lambda _: [F.count("*").alias("rows")])
+        _row_counts(texts)
         .join(summary, COLUMN, "left")
         .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
         .withColumn("id_like", columns.is_id_like(F.col("unique_values"), F.col("rows")))
@@ -102,9 +102,11 @@ def outlier_cells(subject: Subject, keep: Sequence[str]) -> DataFrame:
     return flagged.where(F.col("by_iqr") | F.col("by_zscore"))
 
 
+def _row_counts(subjects: Sequence[Subject]) -> DataFrame:
+    return per_column(subjects, lambda _: [F.count("*").alias("rows")])
+
+
 def _statistics(numbers: Sequence[Subject]) -> DataFrame:
-    tables = stack(one.rows.select(F.lit(one.entity).alias("entity")) for one in numbers)
-    quartiles = exact_quantiles(
-        all_cells(numbers, "double"), COLUMN, "value", QUARTILES, hot=HotKeys(tables, "entity")
-    )
+    hot = HotKeys(_row_counts(numbers), *COLUMN, weight="rows")
+    quartiles = exact_quantiles(all_cells(numbers, "double"), COLUMN, "value", QUARTILES, hot=hot)
     return per_column(numbers, columns.basic_statistics).join(quartiles, COLUMN, "left")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import pearson, percent_true, total
@@ -39,7 +39,7 @@ def executive_summary(deals: DataFrame, forms: DataFrame, items: DataFrame) -> D
 def customer_overview(deals: DataFrame, forms: DataFrame) -> DataFrame:
     """Each customer's won and open business beside their feedback."""
 
-    def by_customer(rows: DataFrame):
+    def by_customer(rows: DataFrame) -> GroupedData:
         named = rows.withColumn("customer", trimmed("customer"))
         return named.where(F.col("customer") != "").groupBy("customer")
 
