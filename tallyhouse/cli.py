@@ -19,6 +19,7 @@ from tallyhouse.quality.limits import QualityError, QualityLimits
 from tallyhouse.reports.operations import load_summary
 from tallyhouse.session import build_session
 from tallyhouse.sinks.runs import publishing
+from tallyhouse.sinks.tables import tables_under
 from tallyhouse.sources import files
 from tallyhouse.sources.tabular import sheet_rows_of
 from tallyhouse.streaming.export_ingest import ExportIngest
@@ -71,8 +72,8 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
-    """Print the warehouse folders that no table needs any more."""
-    for table in Warehouse(spark, args.warehouse).tables().values():
+    """Print the folders that the tables under a folder no longer need."""
+    for table in tables_under(spark, args.folder):
         for folder in table.unused_folders():
             print(folder)
 
@@ -123,6 +124,7 @@ ARGUMENTS = {
     "output": {"help": "the folder under which each run publishes its results"},
     "processed": {"help": "the folder for processed Parquet"},
     "warehouse": {"help": "the warehouse folder"},
+    "folder": {"help": "a warehouse, a processed area or a stream's folder"},
     "landing": {"help": "the folder of landed Parquet tables"},
     "statement": {"help": "Spark SQL"},
     "plan": {"choices": PLANS, "metavar": "plan", "help": "one of " + ", ".join(PLANS)},
@@ -140,7 +142,7 @@ COMMANDS = {
     ingest: ("input", "warehouse", "--every"),
     analyze: ("warehouse", "output"),
     sql: ("warehouse", "statement"),
-    unused: ("warehouse",),
+    unused: ("folder",),
     check: ("input", "output"),
     workbooks: ("input", "warehouse", "--table", "--if-exists"),
     sales_csv: ("input", "output"),

@@ -26,6 +26,7 @@ from tallyhouse.sinks.layout import arranged_by
 # Partition values as text, with None for null.
 Partitions = Collection[str | None]
 
+_LISTINGS = "_listings"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -56,7 +57,7 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._root = Folder(spark, path)
-        self._listings = Folder(spark, f"{path}/_listings")
+        self._listings = Folder(spark, f"{path}/{_LISTINGS}")
         self._known = _Listing()
         self.path = self._root.path
 
@@ -72,7 +73,7 @@ class Table:
         return self._listing().folders
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, for a retention job to remove."""
+        """Folders of superseded or unfinished writes; removable while no job uses the table."""
         current = set(self.folders())
         writes = [name for name in self._root.names() if name.startswith("write=")]
         stored = [folder for write in writes for folder in self._folders_of(write)]
@@ -140,8 +141,13 @@ class Table:
         return self._known
 
 
-def _file_name(number: int) -> str:
-    return f"{number:010d}.json"
+def tables_under(spark: SparkSession, path: str, depth: int = 2) -> list[Table]:
+    """The tables at a path or up to ``depth`` folders below it."""
+    folder = Folder(spark, path)
+    if folder.exists(_LISTINGS):
+        return [Table(spark, path)]
+    below = [f"{folder.path}/{name}" for name in folder.names()] if depth else []
+    return [table for child in below for table in tables_under(spark, child, depth - 1)]
 
 
 def partition_of(folder: str) -> str | None:
@@ -149,3 +155,7 @@ def partition_of(folder: str) -> str | None:
     _, _, partition = folder.partition("/")
     _, _, value = partition.partition("=")
     return None if value in ("", _NULL_PARTITION) else unquote(value)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
