@@ -13,6 +13,7 @@ from tests.support import TINY_TASKS
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
