@@ -6,7 +6,17 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from tallyhouse.functions.text import named
 from tallyhouse.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tallyhouse.workspace import materialize
 
@@ -18,10 +28,25 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether materialized rows are small enough to send to every executor."""
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    (size,) = rows.agg(F.sum(sum(map(_cell_bytes, rows.schema)))).first()
     return (size or 0) <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialized rows for a join: broadcast if they measure small, and shuffled otherwise."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def _cell_bytes(column: StructField) -> Column:
+    """Eight bytes for a cell's place in its row, plus its content if that varies in length."""
+    content = named(column.name)
+    if isinstance(column.dataType, (ArrayType, MapType, StructType, VariantType)):
+        content = F.to_json(content)
+    elif not isinstance(column.dataType, (StringType, BinaryType)):
+        return F.lit(8)
+    return 8 + F.zeroifnull(F.octet_length(content).cast("bigint"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan or checkpoint whose few pieces would leave most idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -37,12 +62,16 @@ class HotKeys:
 
     Args:
         weight: A column with the number of rows that each row stands for, if already counted.
+        at_most: A known bound on the size of any group. If it fits one task, nothing is counted.
     """
 
-    def __init__(self, rows: DataFrame, *columns: str, weight: str | None = None):
+    def __init__(
+        self, rows: DataFrame, *columns: str, weight: str | None = None, at_most: int | None = None
+    ):
         self.columns = columns
         self._rows = rows
         self._weight = weight
+        self._at_most = at_most
 
     def route(self, rows: DataFrame, ordinary: Transform, oversized: Transform) -> DataFrame:
         """Apply ``ordinary`` to groups that fit one task and ``oversized`` to all others.
@@ -69,26 +98,51 @@ class HotKeys:
     ) -> DataFrame:
         """Join ``rows`` to a lookup that has one row per key, or one per key and profiled column.
 
-        A lookup that measures small is broadcast. Otherwise only its rows for the hot keys are, and
-        the other keys are shuffled as usual. ``how`` is ``inner`` or one of the left joins, and
-        ``on`` may add columns to the key.
+        A lookup that measures small is broadcast; a larger one goes through ``salted_join``.
+        ``how`` is ``inner`` or one of the left joins, and ``on`` may add columns to the key.
         """
-        on = list(on or self.columns)
         lookup = materialize(lookup)
         if fits_broadcast(lookup):
-            return rows.join(F.broadcast(lookup), on, how)
+            return rows.join(F.broadcast(lookup), list(on or self.columns), how)
+        return self.salted_join(rows, lookup, how, on)
+
+    def salted_join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        how: str = "inner",
+        on: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Like ``join``, by a shuffle in which each hot key is dealt out to several tasks.
+
+        The lookup's rows for a hot key are copied once for each of those tasks.
+        """
+        on = list(on or self.columns)
         if self._heaviest.num_rows == 0:
             return rows.join(lookup, on, how)
-        shuffled = self._cold(rows).join(lookup, on, how)
-        return shuffled.unionByName(self._hot(rows).join(F.broadcast(self._hot(lookup)), on, how))
+        salts = F.col("_salts")
+        dealt = self._salted(rows, F.spark_partition_id() % salts)
+        copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
     @cached_property
     def _heaviest(self) -> pa.Table:
+        """The hot keys, heaviest first, with the number of tasks that each needs."""
         limit = MAX_GROUP_ROWS.of(self._rows.sparkSession)
+        if self._at_most is not None and self._at_most <= limit:
+            return pa.table({})
         size = F.sum(self._weight) if self._weight else F.count("*")
         sizes = self._rows.groupBy(*self.columns).agg(size.alias("_size"))
         oversized = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size"))
-        return oversized.limit(MAX_HOT_KEYS).select(self._key.alias("_hot_key")).toArrow()
+        salts = F.ceil(F.col("_size") / max(limit, 1)).cast("int").alias("_salts")
+        return oversized.limit(MAX_HOT_KEYS).select(self._key.alias("_hot_key"), salts).toArrow()
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        # When the list is full, any other key may be as heavy as the last one on it.
+        is_full = self._heaviest.num_rows == MAX_HOT_KEYS
+        unlisted = min(self._heaviest["_salts"].to_pylist()) if is_full else 1
+        counted = self._matched(rows, "left").fillna(unlisted, ["_salts"])
+        return counted.select("*", salt.alias("_salt")).drop("_hot_key", "_salts")
 
     @property
     def _key(self) -> Column:
@@ -96,11 +150,11 @@ class HotKeys:
         return F.struct(*self.columns)
 
     def _hot(self, rows: DataFrame) -> DataFrame:
-        return self._filtered(rows, "left_semi")
+        return self._matched(rows, "left_semi")
 
     def _cold(self, rows: DataFrame) -> DataFrame:
-        return self._filtered(rows, "left_anti")
+        return self._matched(rows, "left_anti")
 
-    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
         listed = F.broadcast(rows.sparkSession.createDataFrame(self._heaviest))
         return rows.join(listed, self._key == F.col("_hot_key"), how)

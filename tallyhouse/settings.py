@@ -1,5 +1,7 @@
 """Session settings that size the work. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,8 +19,24 @@ class Limit:
 # The largest group that one task may be given.
 MAX_GROUP_ROWS = Limit("spark.tallyhouse.maxGroupRows", 100_000)
 
-# The largest lookup that is broadcast whole, measured as JSON text.
+# The largest lookup that is broadcast whole.
 MAX_BROADCAST_BYTES = Limit("spark.tallyhouse.maxBroadcastBytes", 16 * 2**20)
 
 # How many files a stream takes into one micro-batch.
 MAX_FILES_PER_BATCH = Limit("spark.tallyhouse.maxFilesPerBatch", 10_000)
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions in a block, and put the old values back after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,6 +17,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def uri(self, name: str) -> str:
+        """The address of an entry, complete with its file system."""
+        return self._files.makeQualified(self._at(name)).toUri().toString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
@@ -32,11 +36,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears complete or not at all; an existing one is never replaced."""
         draft = self._at(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._at(name)

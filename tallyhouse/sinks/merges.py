@@ -80,7 +80,7 @@ def replace_groups(
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a stream's micro-batch, unless it is a replay of one that is already stored."""
-    if table.notes().get("last_batch_id", -1) < batch_id:
+    if not table.exists() or table.notes().get("last_batch_id", -1) < batch_id:
         table.append(rows, last_batch_id=batch_id)
 
 

@@ -3,10 +3,14 @@
 Intermediate results live under ``spark.checkpoint.dir``, so losing an executor never loses them.
 """
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +23,9 @@ MAX_CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
+_LIBRARY_ARCHIVE = "tallyhouse-library.zip"
+_shipping = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may do without one."""
@@ -61,6 +68,23 @@ def scratch_table(spark: SparkSession) -> str:
     return f"{folder.path}/rows"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it is not installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        # A package that is no folder came in an archive, which Spark has already handed out.
+        if not package.is_dir() or any(f.endswith(_LIBRARY_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.create_temporary()
+        folder.create_file(_LIBRARY_ARCHIVE, content.getvalue())
+        context.addPyFile(folder.uri(_LIBRARY_ARCHIVE))
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's tail does not idle the cluster.
 
