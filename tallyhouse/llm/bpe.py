@@ -1,9 +1,9 @@
 """Encode and decode documents with the BPE automaton, without a shuffle.
 
 The automaton is compiled once and broadcast; its size depends on the vocabulary alone. Ids are held
-as little-endian unsigned 32-bit integers in a binary column. No special token is added, but one that
-a text spells out becomes its id. A null or empty text has no ids, and null ids decode to an empty
-text. The package's rules for other odd input apply.
+as little-endian unsigned 32-bit integers in a binary column. No special token is added, but one
+that a text spells out becomes its id. A null or empty text has no ids, and null ids decode to an
+empty text. The package's rules for other odd input apply.
 """
 
 import numpy as np

@@ -1,8 +1,8 @@
 """Byte-level BPE as a deterministic automaton whose arcs are labelled with tokens.
 
-After Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024). The automaton
-accepts exactly the token sequences that BPE can produce, so encoding a word means finding the one
-path that spells it, and decoding means emitting the labels along a path.
+After Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024). The
+automaton accepts exactly the token sequences that BPE can produce, so encoding a word means finding
+the one path that spells it, and decoding means emitting the labels along a path.
 
 It starts as a single state with a loop for every byte. Each merge of ``u`` and ``v`` then adds a
 gadget: an arc ``uv`` beside every path ``u, v``, and a copy of the state after ``u`` from which
@@ -36,7 +36,7 @@ class TokenAutomaton:
         symbols = [token for label, token in self._ids.items() if len(label) == 1]
         self._columns, first_columns = _column_order(symbols, gadgets)
 
-        # The state that each label leads to, and each state's missing columns as sorted range bounds.
+        # The state that each label leads to, and each state's missing columns as range bounds.
         self._targets = dict.fromkeys(symbols, START)
         self._gaps = {START: array("I")}
         for gadget in gadgets:
@@ -86,10 +86,12 @@ class TokenAutomaton:
     def _reach(self, word: str, at: int) -> int:
         return min(self._longest.get(word[at : at + 3], 2), len(word) - at)
 
-    def _add_gadget(self, left: int, right: int, joined: int, first_columns: dict[int, int]) -> None:
+    def _add_gadget(
+        self, left: int, right: int, joined: int, first_columns: dict[int, int]
+    ) -> None:
         middle = self._targets.get(left)
         if middle is not None and (end := self.step(middle, right)) is not None:
-            # The range is ``right`` and all that will yet be built on it, ``joined`` if left is right.
+            # ``right`` and all that is yet to be built on it; ``joined`` too if left is right.
             gap = first_columns[right], self._columns[right] + 1
             copy = len(self._gaps)
             self._gaps[copy] = _with_range(self._gaps[middle], *gap)
@@ -107,7 +109,9 @@ class ByteLevelCodec:
         tokenizer = load_tokenizer(tokenizer_path)
         model = json.loads(tokenizer.to_str())["model"]
         options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-        if model["type"] != "BPE" or any(map(model.get, options)) or not splits_into_words(tokenizer):
+        if model["type"] != "BPE" or any(
+            map(model.get, options)
+        ) or not splits_into_words(tokenizer):
             raise ValueError("Only plain byte-level BPE can be compiled into an automaton")
         self.automaton = TokenAutomaton(model["vocab"], model["merges"])
         self._splitter = tokenizer.pre_tokenizer
@@ -151,11 +155,13 @@ class ByteLevelCodec:
 def _column_order(
     symbols: Sequence[int], gadgets: Sequence[tuple[int, int, int]]
 ) -> tuple[dict[int, int], dict[int, int]]:
-    """Each token's column, which follows those of all tokens built on it, and the first of those."""
+    """Each token's column, after those of all tokens built on it, and the first of those."""
     known, built_on = set(symbols), defaultdict(list)
     for left, right, joined in gadgets:
         if left not in known or right not in known or joined in known:
-            raise ValueError(f"The merge for token {joined} does not make a new token of older ones")
+            raise ValueError(
+                f"The merge for token {joined} does not make a new token of older ones"
+            )
         known.add(joined)
         built_on[left].append(joined)
 
@@ -181,4 +187,6 @@ def _byte_alphabet() -> dict[str, int]:
     """In vocabulary files printable bytes stand for themselves, and the others follow U+00FF."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(0x100) if byte not in printable]
-    return {chr(code): byte for code, byte in (*zip(printable, printable), *enumerate(others, 0x100))}
+    return {
+        chr(code): byte for code, byte in (*zip(printable, printable), *enumerate(others, 0x100))
+    }

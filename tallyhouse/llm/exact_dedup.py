@@ -7,8 +7,8 @@ is met again, both texts are read back by their locators and compared byte for b
 differ, that digest's rows are grouped by their full texts instead.
 
 Texts are compared unchanged, and null is the same as empty. Of equal texts the row with the largest
-``doc_id`` stays, a null id counting as the smallest; among rows that tie, the last one stored stays.
-The package's rules for other odd input apply.
+``doc_id`` stays, a null id counting as the smallest; among rows that tie, the last one stored
+stays. The package's rules for other odd input apply.
 """
 
 from collections.abc import Callable
@@ -101,7 +101,10 @@ class ExactDedup(StreamJob):
         append_once(self._ledger, batch, batch_id)
 
     def verdicts(self) -> DataFrame:
-        """A row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
+        """A row per document: ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
+
+        Its ``digest`` and ``locator`` follow.
+        """
         ledger = self._ledger.read()
         arrivals = ledger.where(F.isnotnull("arrival")).select("digest", "arrival")
         groups = stored(

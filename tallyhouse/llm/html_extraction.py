@@ -9,8 +9,8 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 
 Occurrence vectors are compared by an order-free digest, so no host's pages ever meet in one task.
 Markup that names itself a menu, advert or comment is never extracted, and a declared ``article`` or
-``main`` is kept whole but for fixed boxes in it. A page whose host has too few pages for a template,
-or that does not follow it, is judged on its own by step 4.
+``main`` is kept whole but for fixed boxes in it. A page whose host has too few pages for a
+template, or that does not follow it, is judged on its own by step 4.
 
 A null or empty ``html`` gives an empty text. A page without a host in its ``url`` has no template.
 Pages with the same text count once in the deduction, and each get their own row. A null ``page_id``
@@ -116,7 +116,9 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     is_main = F.col("holds_most") & (F.col("kind") >= CONTAINER)
     classes = tokens.groupBy("host", "class_id").agg(
         F.every("is_valid").alias("is_valid"),
-        (F.size(F.collect_set(F.struct("token", "rank"))) == F.max("rank") + 1).alias("has_one_order"),
+        (
+            F.size(F.collect_set(F.struct("token", "rank"))) == F.max("rank") + 1
+        ).alias("has_one_order"),
         F.sort_array(F.collect_set("parent")).alias("parents"),
         F.collect_set(F.when(is_main, F.col("token"))).alias("main"),
         F.collect_set(F.struct("token", "kind", "rank")).alias("tokens"),
@@ -163,7 +165,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _outline(host: str, html: str) -> Iterator[tuple]:
-    """A page without its text. A token's count stands at its first position, and 0 at the others."""
+    """A page without its text. A token's count stands at its first position, 0 at the others."""
     page = read_page(html)
     if page.blocks:
         identity = xxh64_intdigest("\n".join(page.blocks.values()).encode()) >> 1
@@ -192,14 +194,16 @@ def _equivalence_classes(outlines: DataFrame, hosts: HotKeys, deduction: Deducti
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"), F.max("kind").alias("kind"))
         .where(F.col("kind") != TEXT)
     )
-    ranked = F.sort_array(F.collect_list(F.struct("support", F.size("tokens"), "tokens")), asc=False)
+    ranked = F.sort_array(
+        F.collect_list(F.struct("support", F.size("tokens"), "tokens")), asc=False
+    )
     return classes.groupBy("host").agg(ranked["tokens"].alias("classes"))
 
 
 def _placements(
     host: str, keys: list[int], kinds: list[int], weights: list[int], classes: list[list[int]]
 ) -> Iterator[tuple]:
-    """Where each class's tokens stand on one page, and whether they are ordered and nested there."""
+    """Where each class's tokens stand on one page, and whether they are ordered and nested."""
     class_of = {token: number for number, tokens in enumerate(classes) for token in tokens}
     sequence = [(class_of[key], key) for key in keys if key in class_of]
 
@@ -213,7 +217,9 @@ def _placements(
     unfinished: dict[int, int] = {}
     parents: dict[int, int | None] = {}
     for number, key in sequence:
-        while ranks[key] and number not in invalid and (inner := next(reversed(unfinished))) != number:
+        while ranks[key] and number not in invalid and (
+            inner := next(reversed(unfinished))
+        ) != number:
             # Two classes cross, so the less supported one is no part of the template.
             invalid.add(max(inner, number))
             del unfinished[max(inner, number)]
@@ -236,7 +242,7 @@ def _placements(
 def _spans(
     keys: Sequence[int], kinds: Sequence[int], weights: Sequence[int], fixed: Collection[int]
 ) -> tuple[list[_Span], dict[int, int]]:
-    """A page's elements with the slot text in each, and where the element around each text starts."""
+    """A page's elements with the slot text in each, and the start of each text's element."""
     spans, unfinished, holders = [], [], {}
     for at, kind in enumerate(kinds):
         if kind == TEXT:

@@ -11,7 +11,9 @@ from typing import NamedTuple
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
 # DER tags: INTEGER, BIT STRING, OCTET STRING, OBJECT IDENTIFIER, SEQUENCE, and optional fields.
-_TAG_LETTERS = {0x02: "i", 0x03: "b", 0x04: "o", 0x06: "d", 0x30: "s", 0xA0: "x", 0xA1: "x", 0x81: "x"}
+_TAG_LETTERS = {
+    0x02: "i", 0x03: "b", 0x04: "o", 0x06: "d", 0x30: "s", 0xA0: "x", 0xA1: "x", 0x81: "x"
+}
 _CONSTRUCTED = 0x20
 _MAX_NESTING = 16
 
@@ -111,7 +113,9 @@ def _der_kind(reader: _Reader) -> str | None:
         return None
     first, second, *rest = key.parts
     if key.shape == "so":
-        is_encrypted = first.shape[:1] == "d" and first.parts[0].content.startswith(_PASSWORD_SCHEMES)
+        is_encrypted = first.shape[:1] == "d" and first.parts[0].content.startswith(
+            _PASSWORD_SCHEMES
+        )
         return "encrypted_key" if is_encrypted else None
     if first.content not in (b"\0", b"\1"):
         return None

@@ -23,7 +23,9 @@ from tallyhouse.operators.skew import HotKeys, as_lookup
 _PASSAGE_ENDS = (r"\n[ \t\r#*/;%-]*+\n", r"\n", r"\n|[.!?]\s")
 
 # What varies between copies of one licence: web addresses, and the holder after a copyright year.
-_VARIABLE_PARTS = r"https?://\S++|(?:copyright|©)[ ©]*+(?:\(c\) *+)?\d{4}[^\n.]*?(?=all rights|[\n.]|$)"
+_VARIABLE_PARTS = (
+    r"https?://\S++|(?:copyright|©)[ ©]*+(?:\(c\) *+)?\d{4}[^\n.]*?(?=all rights|[\n.]|$)"
+)
 
 # Variant spellings, as patterns, and what they are read as.
 _SPELLINGS = {"licenc": "licens", r"\bv\.? ?(?=\d)": "version "}
@@ -73,17 +75,23 @@ def normalised_words(text: Column) -> Column:
 
 def _bigrams(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1])))
+    return F.array_distinct(
+        F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1]))
+    )
 
 
 def _passages(rows: DataFrame) -> DataFrame:
     cuts = [F.split("text", end) for end in _PASSAGE_ENDS]
     passage = F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))).alias("passage")
-    return with_computed(rows.select("doc_key", passage), "words", normalised_words(F.col("passage")))
+    return with_computed(
+        rows.select("doc_key", passage), "words", normalised_words(F.col("passage"))
+    )
 
 
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    columns = [F.lit([getattr(t, name) for t in templates]).alias(name) for name in Template._fields]
+    columns = [
+        F.lit([getattr(t, name) for t in templates]).alias(name) for name in Template._fields
+    ]
     listed = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns)))
     worded = listed.withColumn("words", normalised_words(F.col("text")))
     return stored(
@@ -111,7 +119,9 @@ def _matches(passages: DataFrame, templates: DataFrame, threshold: float) -> Dat
 
     words, size, template_size = F.col("words"), F.size("bigrams"), F.col("template_size")
     is_known = F.transform(words, lambda word: word.isin(known_words))
-    has_known_pair = let(is_known, lambda known: F.filter(known, lambda it, at: it & F.get(known, at + 1)))
+    has_known_pair = let(
+        is_known, lambda known: F.filter(known, lambda it, at: it & F.get(known, at + 1))
+    )
     likely = with_computed(passages.where(F.size(has_known_pair) > 0), "bigrams", _bigrams(words))
     n_known = F.size(F.filter("bigrams", lambda bigram: bigram.isin(known_bigrams)))
     likely = likely.where(n_known >= size * least_share).drop("words")
@@ -119,13 +129,19 @@ def _matches(passages: DataFrame, templates: DataFrame, threshold: float) -> Dat
     def size_class(n_bigrams: Column) -> Column:
         return F.floor(F.log2(n_bigrams))
 
-    classes = F.sequence(size_class(template_size * least_share), size_class(template_size / least_share))
+    classes = F.sequence(
+        size_class(template_size * least_share), size_class(template_size / least_share)
+    )
     by_size = (
         templates.drop("words")
         .withColumn("template_size", F.size("template_bigrams"))
         .withColumn("size_class", F.explode(classes))
     )
-    candidates = likely.withColumn("size_class", size_class(size)).join(as_lookup(by_size), "size_class")
+    candidates = likely.withColumn("size_class", size_class(size)).join(
+        as_lookup(by_size), "size_class"
+    )
     within_bounds = size.between(template_size * least_share, template_size / least_share)
     dice = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")) / (size + template_size)
-    return candidates.where(within_bounds).withColumn("dice", dice).where(F.col("dice") >= threshold)
+    return candidates.where(within_bounds).withColumn("dice", dice).where(
+        F.col("dice") >= threshold
+    )

@@ -55,7 +55,9 @@ class MinHash:
             ),
         )
         bands = [
-            F.xxhash64(F.lit(band), *(_min_hash(band * self.rows + row) for row in range(self.rows)))
+            F.xxhash64(
+                F.lit(band), *(_min_hash(band * self.rows + row) for row in range(self.rows))
+            )
             for band in range(self.bands)
         ]
         return hashed.groupBy("node").agg(F.array(*bands).alias("buckets"))
@@ -86,7 +88,9 @@ class MinHash:
 
         Each bit in which parity bitmaps differ stands for at least one unshared shingle.
         """
-        counts = (f"bit_count({left}.bitmap[{w}] ^ {right}.bitmap[{w}])" for w in range(_BITMAP_WORDS))
+        counts = (
+            f"bit_count({left}.bitmap[{w}] ^ {right}.bitmap[{w}])" for w in range(_BITMAP_WORDS)
+        )
         allowed_share = (1 - self.threshold) / (1 + self.threshold)
         allowed = F.ceil((F.col(left)["size"] + F.col(right)["size"]) * allowed_share)
         return F.expr(" + ".join(counts)) <= allowed
@@ -147,7 +151,9 @@ def similar_components(strings: DataFrame, minhash: MinHash) -> DataFrame:
         if bitmaps is None:
             bitmaps = stored(minhash.bitmaps(strings.join(members, "node", "left_semi")))
         pairs = _pivot_pairs(members.join(bitmaps, "node"), hot, minhash)
-        forest = merged(forest, _verified(pairs, strings, minhash).select("left_root", "right_root"))
+        forest = merged(
+            forest, _verified(pairs, strings, minhash).select("left_root", "right_root")
+        )
         members, n_pivots = members.where(~F.col("is_pivot")), n_pivots * _PIVOT_GROWTH
 
 

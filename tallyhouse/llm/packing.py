@@ -122,7 +122,7 @@ class OpenWindows:
             yield window
 
     def drain(self) -> Iterator[Window]:
-        """Close all windows, filling the fuller ones from the emptier. Only the last stays short."""
+        """Close all windows, filling the fuller from the emptier. Only the last stays short."""
         while self._windows:
             fullest = self._windows.pop(0)
             while self._windows and fullest.free > self._packing.max_padding:
@@ -174,7 +174,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame, pad_id: int, packing: Packing = Packing()) -> DataFrame:
-    """Join pieces up: each ``sequence_id`` with ``n_tokens``, ``piece_offsets`` and padded ``ids``."""
+    """Each ``sequence_id`` with ``n_tokens``, ``piece_offsets`` and its ``ids``, padded."""
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),

@@ -47,17 +47,23 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ledger entry, with the verdicts of the minimal and the standard policy."""
     ledger = stored(quality_rules.build_ledger(_documents(spark, data_dir)))
-    judged = quality_rules.verdicts(ledger).withColumn("base_failed", ~quality_rules.MINIMAL.keeps())
+    judged = quality_rules.verdicts(ledger).withColumn(
+        "base_failed", ~quality_rules.MINIMAL.keeps()
+    )
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     leading += ["base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
-def token_shard_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_shard_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token shards, and list each document as it is read back from them."""
     path = output_dir or scratch_table(spark)
     shards = write_token_shards(_documents(spark, data_dir), path, SHARD_END_ID)
-    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return shards.documents().select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        )
 
     plain = of_kind(*PATTERN_KINDS)
     return scan_secrets(_documents(spark, data_dir)).select(
@@ -104,8 +112,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each document with the one that stays for its text. Given ``output_dir`` again, it resumes."""
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each document with the one that stays for its text. An ``output_dir`` is resumed."""
     job = ExactDedup(spark, output_dir or scratch_table(spark), f"{data_dir}/documents.parquet")
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return job.run().select("doc_id", "keep_id", "group_size", "kept", digest)

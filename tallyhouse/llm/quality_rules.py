@@ -197,7 +197,9 @@ def _repeat_words(words: Column) -> Column:
     """The number of words inside windows that occur more than once in the text."""
 
     def of_windows(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+        numbered = F.transform(
+            windows, lambda text, at: F.struct(text.alias("text"), at.alias("at"))
+        )
         covered = let(let(F.sort_array(numbered), repeated_starts), covered_words)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 

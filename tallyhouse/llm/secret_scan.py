@@ -1,13 +1,13 @@
 """Find and redact secrets in documents, without a shuffle.
 
-Three kinds are known by their look alone: the value in an ``assign``-ment to a password or the like,
-an ``access`` key id, and a long run of ``hex`` digits. Other base64 and hex runs are only candidates.
-They are decoded, and reported if their structure confirms a private key or a signed token, or a text
-that itself holds one.
+Three kinds are known by their look alone: the value in an ``assign``-ment to a password or the
+like, an ``access`` key id, and a long run of ``hex`` digits. Other base64 and hex runs are only
+candidates. They are decoded, and reported if their structure confirms a private key or a signed
+token, or a text that itself holds one.
 
 Spans count code points and exclude their end. They are ordered by start, and then by kind in the
-order above; spans of different kinds may overlap. A null or empty text has none. The package's rules
-for other odd input apply.
+order above; spans of different kinds may overlap. A null or empty text has none. The package's
+rules for other odd input apply.
 """
 
 import re
@@ -41,7 +41,7 @@ class _Pattern(NamedTuple):
 
 
 class _Encoding(NamedTuple):
-    """A way to write bytes: how a long run of digits starts, and how it goes on in the next line."""
+    """A way to write bytes: how a long run of digits starts, and goes on in the next line."""
 
     first_line: re.Pattern
     next_line: re.Pattern
@@ -82,7 +82,7 @@ _MAX_DECODINGS = 3
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and its ``spans``, each a ``kind``, ``start`` and ``end``."""
+    """Each document's ``doc_id`` and its ``spans``, each a ``kind``, ``start`` and ``end``."""
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
     return map_rows(texts(docs), lambda doc_id, text: [(doc_id, find_secrets(text))], schema)
 

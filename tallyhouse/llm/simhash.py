@@ -53,7 +53,7 @@ class SimHash:
     shard_size: int = 4096
 
     def fingerprint(self, text: bytes) -> int:
-        """The bits set in over half of the shingle hashes, with A-Z lower-cased, as a signed long."""
+        """The bits set in over half of the shingle hashes, with A-Z lower-cased, as a long."""
         words = text.lower().split()
         windows = zip(*(words[at:] for at in range(min(self.shingle_words, len(words)))))
         hashes = map(xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED))
@@ -75,12 +75,14 @@ class SimHash:
 
 
 def near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """A row per document: ``doc_id``, ``fingerprint`` (long), ``component_id``, ``component_size``."""
+    """Each document's ``doc_id``, ``fingerprint``, ``component_id`` and ``component_size``."""
     fingerprints = _fingerprints(docs, simhash)
     groups = _groups(fingerprints, simhash)
     grouped = HotKeys(groups, "fingerprint", weight="copies").salted_join(fingerprints, groups)
     return grouped.select(
-        "doc_key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "component_size"
+        "doc_key.doc_id", "fingerprint", F.col(
+            "keeper.doc_id"
+        ).alias("component_id"), "component_size"
     )
 
 
@@ -119,8 +121,9 @@ def linked_fingerprints(distinct: DataFrame, simhash: SimHash) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("bigint"), "shard")).alias("shard"),
         F.col("fingerprints").alias("probes"),
     )
-    threshold = distinct.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sent = F.broadcast(trees) if n_nodes * _NODE_BYTES <= threshold else trees.hint("merge")
+    settings = distinct.sparkSession._jsparkSession.sessionState().conf()
+    all_fit = n_nodes * _NODE_BYTES <= settings.autoBroadcastJoinThreshold()
+    sent = F.broadcast(trees) if all_fit else trees.hint("merge")
     met = probes.join(sent, ["group", "shard"]).select("probes", "fingerprints", "parents")
     radius = simhash.max_distance
     return map_rows(met, lambda *arrays: _probe(*arrays, radius), "left bigint, right bigint")

@@ -53,13 +53,15 @@ def write_token_shards(
     written = spark.read.schema(_SHARD).parquet(f"{path}/shards")
     totals = dict(sorted(written.groupBy("run").sum("n_tokens").collect()))
     starts = [*accumulate(totals.values(), initial=0)][:-1]
-    runs = pa.table([pa.array(list(totals), pa.int32()), pa.array(starts, pa.int64())], ["run", "run_start"])
+    runs = pa.table(
+        [pa.array(list(totals), pa.int32()), pa.array(starts, pa.int64())], ["run", "run_start"]
+    )
     spark.createDataFrame(runs).coalesce(1).write.parquet(f"{path}/runs")
     return TokenShards(spark, path)
 
 
 class TokenShards:
-    """A written corpus. Every query works shard by shard, in parallel and without a shuffle of ids."""
+    """A written corpus. Every query works shard by shard, in parallel and shuffling no ids."""
 
     def __init__(self, spark: SparkSession, path: str):
         runs = spark.read.schema(_RUN).parquet(f"{path}/runs")
@@ -67,7 +69,7 @@ class TokenShards:
         self._shards = shards.withColumn("start", F.col("run_start") + F.col("offset"))
 
     def documents(self) -> DataFrame:
-        """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian uint32)."""
+        """Each ``doc_id`` with its ``start``, ``n_tokens`` and ``ids`` (little-endian uint32)."""
 
         def decode(shard: _Shard) -> Iterator[Columns]:
             ids = id_bytes(shard.matrix.decode(), shard.offsets)
@@ -82,7 +84,9 @@ class TokenShards:
         def access(shard: _Shard) -> Iterator[Columns]:
             first, last = max(start - shard.start, 0), min(end - shard.start, shard.matrix.length)
             for at in _steps(first, last):
-                yield shard.start + at, shard.matrix.access(at), shard.doc_ids.take(shard.row_at(at))
+                yield shard.start + at, shard.matrix.access(at), shard.doc_ids.take(
+                    shard.row_at(at)
+                )
 
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
         schema = "position bigint, token bigint, doc_id bigint"
@@ -99,7 +103,7 @@ class TokenShards:
         return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` and the ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and ``offset`` in that document."""
 
         def select(shard: _Shard) -> Iterator[Columns]:
             for ranks in _steps(0, shard.matrix.count(token)):

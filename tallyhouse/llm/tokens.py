@@ -85,7 +85,8 @@ class WordCache:
 class DocumentEncoder:
     """Gives the tokenizers library's ids for each text, followed by an end id.
 
-    Broadcast it, so that its cache lasts from task to task. It starts out the size of its vocabulary.
+    Broadcast it, so that its cache lasts from task to task. It starts out the size of its
+    vocabulary.
     """
 
     def __init__(self, tokenizer_path: str | None, end_id: int):
@@ -95,7 +96,7 @@ class DocumentEncoder:
         self.max_id = max(end_id, *self._tokenizer.get_vocab().values())
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        """The ``doc_id`` and the ids, as little-endian uint32, for each ``text`` of some batches."""
+        """The ``doc_id`` and the ids, as little-endian uint32, of each ``text`` in turn."""
         for batch in batches:
             texts = batch["text"]
             lists = self._cache.encode(texts) if self._cache else self._encode_whole(texts)

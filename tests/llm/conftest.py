@@ -30,7 +30,7 @@ def sample_texts(small_dir) -> list[str]:
 
 @pytest.fixture
 def assert_native(monkeypatch):
-    """Check that neither a result nor any table stored on the way to it needs Python or all pairs."""
+    """Check that no step on the way to a result needs Python or a cross join."""
     frames, spill = [], corpus.spill
     monkeypatch.setattr(corpus, "spill", lambda rows: frames.append(rows) or spill(rows))
 

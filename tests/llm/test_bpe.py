@@ -92,7 +92,9 @@ def test_other_tokenizers_encode_whole_texts_but_make_no_automaton():
 
 
 def test_documents_make_an_exact_round_trip(spark, sample_texts, library_ids):
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS + sample_texts + ["=" * 200_001]), *[(999, "x")] * 2]
+    rows = [
+        (None, "no id"), *enumerate(ODD_TEXTS + sample_texts + ["=" * 200_001]), *[(999, "x")] * 2
+    ]
     result = encode_documents(documents(spark, rows), with_decoded=True)
     assert [(row[0], row[1], ids_of(row[2]), row[3]) for row in tuples_of(result)] == [
         (doc_id, len(library_ids(text)), library_ids(text), text or "") for doc_id, text in rows
@@ -103,6 +105,8 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer):
     draw = random.Random(1)
     lists = [draw.choices([*range(94, 256), 50256, 60000, 995], k=n % 9) for n in range(300)]
     packed = [b"".join(token.to_bytes(4, "little") for token in ids) for ids in lists]
-    decoded = decode_documents(frame(spark, "doc_id bigint, ids binary", [*enumerate([*packed, None])]))
+    decoded = decode_documents(
+        frame(spark, "doc_id bigint, ids binary", [*enumerate([*packed, None])])
+    )
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     assert tuples_of(decoded) == [*enumerate([*expected, ""])]

@@ -36,7 +36,9 @@ def unlabelled_page(seed: int) -> str:
 
 
 def site(spark, pages: list[str]):
-    return frame(spark, PAGES, [(n, f"https://Site.test:80/{n}", x) for n, x in enumerate(pages, 1)])
+    return frame(
+        spark, PAGES, [(n, f"https://Site.test:80/{n}", x) for n, x in enumerate(pages, 1)]
+    )
 
 
 @pytest.mark.parametrize("hot_keys", [False, True])
@@ -89,7 +91,7 @@ def test_text_that_all_articles_of_a_host_share_is_kept(spark):
         ("<div class=has-sidebar><p>x</p><div class=sidebar>long sidebar</div></div>", "x"),
         (
             "<article><header><h1>T</h1></header><div><p>long text<ul><li><a href=x>l</a><li>m</ul>"
-            "</div><section id=comments><article>a much longer comment</article></section></article>z",
+            "</div><section id=comments><article>a longer comment</article></section></article>z",
             "T\nlong text\nl\nm",
         ),
         ("<form><div>menu</div><main><p>x</p></main></form>", "x"),

@@ -36,11 +36,17 @@ def test_pruning_loses_no_match_that_comparing_with_every_template_finds(spark,
     templates = [Template(f"own-{n:03}", "permissive", prose(n, n)) for n in (2, 3, 7, 16, 33, 120)]
     draw, texts = random.Random(1), []
     for seed in range(300):
-        kept = [w for w in draw.choice(templates).text[:-1].split() if draw.random() > seed % 4 / 12]
+        kept = [
+            w for w in draw.choice(templates).text[:-1].split() if draw.random() > seed % 4 / 12
+        ]
         texts.append(" ".join(kept * draw.randint(1, 2) + prose(-seed, seed % 9)[:-1].split()))
 
-    scores = [max((dice(bigrams(x), bigrams(t.text)), t.license_id) for t in templates) for x in texts]
-    expected = [(at, *(best if best[0] >= threshold else (None, None))) for at, best in enumerate(scores)]
+    scores = [
+        max((dice(bigrams(x), bigrams(t.text)), t.license_id) for t in templates) for x in texts
+    ]
+    expected = [
+        (at, *(best if best[0] >= threshold else (None, None))) for at, best in enumerate(scores)
+    ]
     found = scan_licenses(documents(spark, texts), templates, threshold)
     assert tuples_of(found, "doc_id", "dice", "license_id") == expected
     assert 50 < sum(row[1] is not None for row in expected) < 280

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import minhash
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.minhash import MinHash
-from tests.llm.support import ODD_TEXTS, components, documents, prose, words
+from tests.llm.support import ODD_TEXTS, components, documents, prose
 from tests.support import frame, tuples_of
 
 
@@ -42,7 +42,9 @@ def test_the_result_is_that_of_verifying_every_pair_of_every_bucket(spark, monke
     groups = components(buckets, (pair for pair in candidates if jaccard(*pair) >= 0.8))
     first = {line: min(map(lines.index, group)) for line, group in groups.items()}
     expected = [
-        (at // 3, at % 3, *divmod(first[line], 3)) for at, line in enumerate(lines) if first[line] != at
+        (
+            at // 3, at % 3, *divmod(first[line], 3)
+        ) for at, line in enumerate(lines) if first[line] != at
     ]
 
     result = dedup_lines(documents(spark, texts))
@@ -75,7 +77,10 @@ def test_odd_rows_keep_the_first_line_of_each_component(spark, assert_native):
 
 
 def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
-    pairs = [(line := prose(seed, 15 + seed % 60), edited(line, seed, 1 + seed % 4)) for seed in range(1500)]
+    pairs = [
+        (line := prose(seed, 15 + seed % 60), edited(line, seed, 1 + seed % 4))
+        for seed in range(1500)
+    ]
     pairs = [pair for pair in pairs if 0.8 <= jaccard(*pair) < 0.86]
     buckets = buckets_of(spark, [line for pair in pairs for line in pair])
     assert len(pairs) > 200
@@ -83,7 +88,9 @@ def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
 
 
 def test_similarity_counts_characters_and_the_bitmap_test_never_denies_it(spark):
-    lines = [text for text in ODD_TEXTS if text] + [edited(prose(1, 60), n, n % 9) for n in range(25)]
+    lines = [text for text in ODD_TEXTS if text] + [
+        edited(prose(1, 60), n, n % 9) for n in range(25)
+    ]
     strings = frame(spark, "node bigint, string string", list(enumerate(lines)))
     sets = MinHash().bitmaps(strings).join(strings, "node").select(F.struct("*").alias("a"))
     compared = sets.crossJoin(sets.toDF("b")).select(

@@ -46,7 +46,9 @@ def test_space_and_padding_stay_bounded_for_any_lengths(lengths, max_padding, n_
 
 
 @pytest.mark.parametrize("packing", [Packing(), Packing(300, 4, 3, merge_partitions=2)])
-def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, sample_texts, library_ids, packing):
+def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(
+    spark, sample_texts, library_ids, packing
+):
     texts = ODD_TEXTS + sample_texts
     pieces = pack_documents(documents(spark, texts).repartition(6, "doc_id"), END, packing=packing)
 

@@ -31,7 +31,9 @@ PLANS = [
 def land(folder, rows: list[tuple]) -> str:
     extra = "".join(f", {name} int" for name in ("fingerprint", "start", "ids", "spans"))
     pq.write_table(arrow_table(DOCUMENTS + extra, rows), folder / "documents.parquet")
-    pq.write_table(arrow_table("page_id bigint, url string, html string", []), folder / "pages.parquet")
+    pq.write_table(
+        arrow_table("page_id bigint, url string, html string", []), folder / "pages.parquet"
+    )
     return str(folder)
 
 
@@ -99,8 +101,12 @@ def test_plans_report_checksums_of_their_operators_output(spark, tmp_path, libra
         return hashlib.sha256(data).hexdigest()
 
     n = len(ids)
-    assert tuples_of(plans.token_shard_index(spark, folder))[1] == (9, 1, n + 1, zlib.crc32(packed(2)))
-    assert tuples_of(plans.packed_pieces(spark, folder))[1][:4] == (9, 0, n + 1, zlib.crc32(packed(1)))
+    assert tuples_of(plans.token_shard_index(spark, folder))[1] == (
+        9, 1, n + 1, zlib.crc32(packed(2))
+    )
+    assert tuples_of(plans.packed_pieces(spark, folder))[1][:4] == (
+        9, 0, n + 1, zlib.crc32(packed(1))
+    )
     digests = sha256(packed()), sha256(text.encode())
     assert tuples_of(plans.bpe_round_trip(spark, folder))[1] == (9, n, *digests)
     spans = sha256(b"assign:9:15"), "assign:9:15"

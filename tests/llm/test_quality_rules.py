@@ -53,11 +53,16 @@ def base_measurements(text: str | None) -> tuple:
 
 def test_measurements_equal_a_plain_count(spark, sample_texts, assert_native):
     draw = random.Random(1)
-    noise = ["".join(draw.choices(["a ", "b ", "c\n", "<", "\r"], [9, 9, 2, 1, 1], k=n)) for n in range(80)]
+    noise = [
+        "".join(draw.choices(["a ", "b ", "c\n", "<", "\r"], [9, 9, 2, 1, 1], k=n))
+        for n in range(80)
+    ]
     texts = ODD_TEXTS + noise + sample_texts
     ledger = build_ledger(documents(spark, texts).withColumn("n_words", F.lit(None)))
     columns = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    assert tuples_of(ledger, *columns) == [(at, *base_measurements(x)) for at, x in enumerate(texts)]
+    assert tuples_of(ledger, *columns) == [
+        (at, *base_measurements(x)) for at, x in enumerate(texts)
+    ]
     assert_native(ledger)
 
 
@@ -74,7 +79,9 @@ def test_limits_pass_and_empty_texts_fail_once(spark):
     at_limit = f"{prose(1, 40)} {prose(2, 5)} {prose(2, 5)}"
     rows = [(None, None), (1, ""), (1, ""), (2, prose(1, 10)), (3, at_limit)]
     ledger = build_ledger(documents(spark, rows))
-    assert tuples_of(ledger, "doc_id", "failure_bits") == [(None, 1), (1, 1), (1, 1), (2, 0), (3, 0)]
+    assert tuples_of(ledger, "doc_id", "failure_bits") == [
+        (None, 1), (1, 1), (1, 1), (2, 0), (3, 0)
+    ]
 
 
 @pytest.mark.parametrize("policy", [MINIMAL, STANDARD])

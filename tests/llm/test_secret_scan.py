@@ -18,7 +18,9 @@ from tests.support import tuples_of
 
 def der(tag: int, *parts: bytes) -> bytes:
     content = b"".join(parts)
-    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
+    length = bytes(
+        [len(content)]
+    ) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
     return bytes([tag]) + length + content
 
 
@@ -109,7 +111,8 @@ PARTS = ["token", "PassWd", "api_Key", "ſecret", "AKIA", "A1B2C3D4", "0a1b2c3d4
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*PARTS, *"=: \"'.-"]), max_size=14).map("".join))
 def test_plain_kinds_are_the_long_enough_leftmost_matches(text):
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = (assignment, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)
     found = sorted(
         (match.start(group), order, match.end(group))
@@ -134,6 +137,8 @@ def test_every_row_is_scanned_to_its_end(spark):
 def test_redaction_leaves_nothing_to_find_and_other_texts_alone(spark):
     texts = [f"a password=x{'0' * 30}y b\n{pem(RSA)}", "password=short", None]
     docs = documents(spark, texts).withColumn("n_chars", F.lit(-1))
-    clean = "a password=[SECRET] b\n-----BEGIN PRIVATE KEY-----\n[SECRET]\n-----END PRIVATE KEY-----\n"
-    assert tuples_of(redact_secrets(docs)) == [(0, clean, len(clean)), (1, texts[1], -1), (2, None, -1)]
+    clean = "a password=[SECRET] b\n" + pem(RSA).replace(wrapped(RSA), "[SECRET]")
+    assert tuples_of(redact_secrets(docs)) == [
+        (0, clean, len(clean)), (1, texts[1], -1), (2, None, -1)
+    ]
     assert find_secrets(clean) == []

@@ -37,7 +37,9 @@ def test_a_tree_finds_exactly_the_fingerprints_within_the_radius(radius):
     values = clustered_fingerprints()
     tree = BKTree.of(np.array(values[::2]))
     found = [pair for hits in tree.search(np.array(values), radius) for pair in zip(*hits)]
-    assert sorted(found) == [(a, b) for a in values for b in values[::2] if distance(a, b) <= radius]
+    assert sorted(found) == [
+        (a, b) for a in values for b in values[::2] if distance(a, b) <= radius
+    ]
 
 
 @pytest.mark.parametrize(

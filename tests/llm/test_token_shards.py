@@ -31,7 +31,9 @@ def test_a_matrix_answers_like_the_plain_sequence(length, width):
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory, sample_texts, library_ids):
     """A written corpus, and its documents' ids in the order in which they should be stored."""
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS + sample_texts[:40], -5), *[(10**12, "twice")] * 2]
+    rows = [
+        (None, "no id"), *enumerate(ODD_TEXTS + sample_texts[:40], -5), *[(10**12, "twice")] * 2
+    ]
     path = tmp_path_factory.mktemp("corpus") / "tokens"
     write_token_shards(documents(spark, rows[::-1]), str(path), END, shard_tokens=1500)
     return path, [(doc_id, [*library_ids(text), END]) for doc_id, text in rows]
