@@ -27,8 +27,11 @@ TYPICAL_AMOUNT = 50_000
 # own win rate outweighs the overall one.
 SHRINKAGE = 8.0
 
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 14, 20
-MAX_ITERATIONS = 15
+# The hash width, which is the same for any amount of data.
+FEATURES = 2**18
+
+# The fit runs until it converges, which takes far fewer steps; reaching this many is an error.
+MAX_ITERATIONS = 2_000
 
 
 def predict_wins(deals: DataFrame, cutoff: date) -> DataFrame:
@@ -88,15 +91,16 @@ def _score(deals: DataFrame, is_scored: Column, keep: list[str]) -> DataFrame:
 
     if 0 < wins < closed:
         hasher = FeatureHasher(
-            inputCols=[*CATEGORIES, "log_amount"],
-            outputCol="features",
-            numFeatures=2 ** min(MAX_FEATURE_BITS, max(MIN_FEATURE_BITS, closed.bit_length())),
+            inputCols=[*CATEGORIES, "log_amount"], outputCol="features", numFeatures=FEATURES
         )
         regression = LogisticRegression(
             regParam=SHRINKAGE / closed, standardization=False, maxIter=MAX_ITERATIONS
         )
         labelled = training.withColumn("label", F.col("won").cast("int"))
-        scored = regression.fit(hasher.transform(labelled)).transform(hasher.transform(scored))
+        model = regression.fit(hasher.transform(labelled))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"The win model has not converged in {MAX_ITERATIONS} steps")
+        scored = model.transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((wins + 1) / (closed + 2))

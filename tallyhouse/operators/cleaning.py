@@ -1,9 +1,7 @@
-"""Generic cleaning of any table: names, empty and repeated rows, missing values."""
+"""Generic cleaning of any table: empty and repeated rows, and missing values."""
 
 import logging
 import operator
-import re
-from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tallyhouse.functions.numbers import nan_to_null, total
-from tallyhouse.functions.text import UNKNOWN, named, without_null_token
+from tallyhouse.functions.text import UNKNOWN, named
 from tallyhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tallyhouse.operators.reshape import cells
 
@@ -43,20 +41,6 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(named(name)) for name in floating})
 
 
-def without_null_tokens(rows: DataFrame) -> DataFrame:
-    """Treat ``''``, ``null`` and ``None`` as missing in every text column."""
-    return rows.withColumns({name: without_null_token(named(name)) for name in text_columns(rows)})
-
-
-def with_snake_names(rows: DataFrame) -> DataFrame:
-    """Rename ``Salary ($)`` to ``salary``; refuses names that end up empty or equal."""
-    names = [re.sub("[^a-z0-9]", "_", name.lower()).strip("_") for name in rows.columns]
-    unusable = sorted(name for name, uses in Counter(names).items() if uses > 1 or not name)
-    if unusable:
-        raise ValueError(f"Column names are empty or repeated once standardised: {unusable}")
-    return rows.toDF(*names)
-
-
 def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
     """Keep rows equal to each wanted value; a value of None does not filter."""
     for name, value in wanted.items():

@@ -53,6 +53,7 @@ def value_concentration(items: DataFrame) -> DataFrame:
     """Every item of positive value, ranked by value, with the running share of the total.
 
     The running sum is in decimal, so it cannot fall through rounding and ends at exactly 100.
+    Values too large for that are summed beside it in floating point.
     """
     value = F.col("inventory_value")
     valued = (
@@ -60,19 +61,23 @@ def value_concentration(items: DataFrame) -> DataFrame:
         .where(value > 0)
         .withColumn("descending", -value)
     )
-    exact = value.try_cast("decimal(38,2)")
+    fitting = value.try_cast("decimal(26,2)")
+    exact, huge = F.zeroifnull(fitting), F.when(fitting.isNull(), value).otherwise(0.0)
     scans = {
         "items_before": sum_before(F.lit(1)),
         "value_before": sum_before(exact),
         "total_value": group_sum(exact),
+        "huge_before": sum_before(huge),
+        "total_huge": group_sum(huge),
     }
     ranked = scan_in_slices(valued, [], ["descending", "row_id", "item_id"], scans)
-    running = (F.col("value_before") + exact).cast("double")
+    running = (F.col("value_before") + exact).cast("double") + (F.col("huge_before") + huge)
+    whole = F.col("total_value").cast("double") + F.col("total_huge")
     return ranked.select(
         "row_id",
         "item_id",
         "product",
         value,
         (F.col("items_before") + 1).alias("place"),
-        (F.try_divide(running, F.col("total_value").cast("double")) * 100).alias("cumulative_pct"),
+        (F.try_divide(running, whole) * 100).alias("cumulative_pct"),
     )

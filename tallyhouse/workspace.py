@@ -34,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = f"{tempfile.gettempdir()}/tallyhouse-{uuid.uuid4().hex[:12]}"
+        Folder(spark, folder).create_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

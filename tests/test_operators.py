@@ -48,6 +48,20 @@ class TestHotKeys:
         assert tuples_of(joined) == tuples_of(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("listed_keys", [1, 10])
+def test_hot_keys_are_spread_without_broadcasting_the_lookup(
+    spark, tiny_tasks, configure, monkeypatch, listed_keys
+):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", listed_keys)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id % 3 AS key")
+    joined = HotKeys(rows, "key").join(rows, spark.range(3).toDF("key"))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert [count > 2 for _, count in tasks.collect()] == [True] * 3
+
+
 def test_broadcasts_are_limited_by_measured_size(spark, configure):
     configure(MAX_BROADCAST_BYTES.name, 1000)
     assert skew.fits_broadcast(frame(spark, "text string", [("x",)] * 10))
@@ -103,10 +117,11 @@ def test_chains_end_at_a_gap_or_before_a_repeat(spark, configure, max_group_rows
 
 
 def test_cleaning_a_table_of_any_layout(spark, caplog):
-    people = [(1, "Ann", 65_000.0), (2, None, 71_000.0), (3, "null", 75_000.0)]
-    people += [(4, "Dee", 82_000.0), (5, "Eve", float("nan")), (6, "Ann", 65_000.0), (7, "", None)]
-    rows = frame(spark, "no int, a string, b double", people).toDF("No.", "Full Name", "Salary ($)")
-    rows = cleaning.without_null_tokens(cleaning.without_nan(cleaning.with_snake_names(rows)))
+    people = [(1, "Ann", 65_000.0), (2, None, 71_000.0), (3, None, 75_000.0)]
+    people += [
+        (4, "Dee", 82_000.0), (5, "Eve", float("nan")), (6, "Ann", 65_000.0), (7, None, None)
+    ]
+    rows = cleaning.without_nan(frame(spark, "no int, full_name string, salary double", people))
     fields = ["full_name", "salary"]
     with caplog.at_level(logging.INFO, "tallyhouse"):
         kept = cleaning.drop_empty_and_repeated(rows, fields, "no")
@@ -121,8 +136,3 @@ def test_cleaning_a_table_of_any_layout(spark, caplog):
     ]
     assert "Removed 1 empty and 1 repeated rows" in caplog.text
     assert "Filling 2 missing cells of full_name" in caplog.text
-
-
-def test_colliding_names_are_refused(spark):
-    with pytest.raises(ValueError, match="a_b"):
-        cleaning.with_snake_names(spark.range(1).select("id", "id").toDF("a b", "A-B"))
