@@ -18,8 +18,8 @@ class LowStockAlerts(StreamJob):
     """Takes a stream of landed stock rows.
 
     A late count can add, move or withdraw alerts from its own day on, so every count is kept. Each
-    micro-batch replays them from the month of its earliest count, starting with the alerts that
-    were open when that month began. Earlier counts are not read.
+    micro-batch replays those of its own items from the month of its earliest count, starting with
+    the alerts that were open when that month began. Earlier counts are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,10 +38,12 @@ class LowStockAlerts(StreamJob):
         (first_month,) = batch.agg(F.min("export_month")).first()
         since = F.lit(first_month).cast("string")
         counts = self.counts.read().where(F.col("export_month") >= since).select(*_COUNT)
+        hot = HotKeys(counts, "item_id")
         if self.alerts.exists():
             counts = counts.unionByName(self._open_alerts_as_counts(since))
+            counts = materialize(hot.join(counts, batch.select("item_id").distinct(), "left_semi"))
 
-        alerts = scan_repeatedly(counts, VERSION_ORDER, _alerts, HotKeys(counts, "item_id"))
+        alerts = scan_repeatedly(counts, VERSION_ORDER, _alerts, hot)
         replace_groups(self.alerts, alerts, ["row_id"], groups=counts.where(_is_low()))
 
     def _open_alerts_as_counts(self, month: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import elapsed_seconds, month_label
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.operators.versions import Versioning
 from tallyhouse.reports.operations import (
     COMPLETED,
@@ -18,17 +19,17 @@ from tallyhouse.streaming.job import StreamJob
 from tallyhouse.workspace import materialize
 
 _STATE_KEY = ["run_id", "step", "status", "failure_no"]
+_MAXIMA = ["entry_no", "logged_at"]
 
 
 class RunAlerts(StreamJob):
     """Takes a stream of step log entries.
 
-    A streaming aggregation keeps the last entry per run, step and status, and every failure apart.
-    It uses only maxima, so entries that are repeated or out of order need no handling of their own.
+    A table keeps the last entry per run, step and status, and every failure apart; the stream
+    itself has no state. It holds only maxima, so repeated, late and replayed entries need no
+    handling.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.states = self.table("states", "month")
@@ -36,14 +37,15 @@ class RunAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failure_no = F.when(F.col("status") == FAILED, F.col("entry_no"))
-        return (
-            stream.withColumn("failure_no", failure_no)
-            .groupBy(*_STATE_KEY)
-            .agg(F.max("entry_no").alias("entry_no"), F.max("logged_at").alias("logged_at"))
-        )
+        return stream.withColumn("failure_no", failure_no).select(*_STATE_KEY, *_MAXIMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.withColumn("month", month_label(F.col("logged_at"))))
+        changed = materialize(_latest_entries(batch))
+        if self.states.exists():
+            key = F.struct(*_STATE_KEY)
+            keys = as_lookup(changed.select(key.alias("_key")))
+            known = self.states.read().join(keys, key == F.col("_key"), "left_semi")
+            changed = materialize(_latest_entries(changed.unionByName(known)))
         replace_groups(self.states, changed, _STATE_KEY)
         notices = changed.where(_closes_run()).select(
             "run_id", "entry_no", "logged_at", F.col("status").alias("outcome"), "month"
@@ -76,5 +78,10 @@ class RunAlerts(StreamJob):
         return runs.withColumn("outcome", F.coalesce("outcome", undecided))
 
 
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    latest = entries.groupBy(*_STATE_KEY).agg(*[F.max(name).alias(name) for name in _MAXIMA])
+    return latest.withColumn("month", month_label(F.col("logged_at")))
+
+
 def _closes_run() -> Column:
     return (F.col("step") == WHOLE_RUN) & F.col("status").isin(COMPLETED, FAILED)
