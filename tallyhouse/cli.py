@@ -11,29 +11,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds.flat_files import convert_files
 from tallyhouse.feeds.sales_csv import analyze_sales
-from tallyhouse.feeds.workbooks import IF_EXISTS, load_workbooks
+from tallyhouse.feeds.workbooks import IF_EXISTS, load_workbook_files
 from tallyhouse.plans.catalog import PLANS
-from tallyhouse.quality.batches import apply_gate
 from tallyhouse.quality.file_check import check_file
+from tallyhouse.quality.gate import apply_gate
+from tallyhouse.quality.inbox import inspect_inbox
 from tallyhouse.quality.limits import QualityError, QualityLimits
 from tallyhouse.reports.operations import load_summary
 from tallyhouse.session import build_session
+from tallyhouse.sinks.records import write_csv, write_json, write_parquet
+from tallyhouse.sinks.retention import tables_under, unused_folders
 from tallyhouse.sinks.runs import publishing
-from tallyhouse.sinks.tables import tables_under
 from tallyhouse.sources import files
-from tallyhouse.sources.tabular import sheet_rows_of
 from tallyhouse.streaming.export_ingest import ExportIngest
 from tallyhouse.warehouse.analysis import publish_analysis
-from tallyhouse.warehouse.load import load_processed
+from tallyhouse.warehouse.load import check_pending, load_processed
 from tallyhouse.warehouse.nightly import run_nightly
 from tallyhouse.warehouse.processed import ProcessedArea
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.transform import transform_exports
+from tallyhouse.workspace import materialize
 
 log = logging.getLogger("tallyhouse")
 
 Arguments = argparse.Namespace
 
+WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
+
 
 def nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Transform and load new export files, and write a run report."""
@@ -50,8 +54,9 @@ def transform(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load processed batches into the warehouse, and show the load summary."""
-    warehouse = Warehouse(spark, args.warehouse)
-    load_processed(ProcessedArea(spark, args.processed), warehouse, args.strict)
+    processed, warehouse = ProcessedArea(spark, args.processed), Warehouse(spark, args.warehouse)
+    check_pending(processed, warehouse, QualityLimits.from_session(spark))
+    load_processed(processed, warehouse, args.strict)
     return load_summary(warehouse.history.read())
 
 
@@ -68,13 +73,13 @@ def analyze(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement over the warehouse's tables and views."""
-    return Warehouse(spark, args.warehouse).sql(args.statement)
+    return _saved(Warehouse(spark, args.warehouse).sql(args.statement), args)
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that the tables under a folder no longer need."""
     for table in tables_under(spark, args.folder):
-        for folder in table.unused_folders():
+        for folder in unused_folders(table):
             print(folder)
 
 
@@ -89,10 +94,19 @@ def check(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def inbox(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a quality report on each CSV, JSON and workbook file of a folder."""
+    is_workbook = F.col("file_name").endswith(".xlsx")
+    texts = files.read_text_files(spark, args.input).where(~is_workbook)
+    books = files.read_binary_files(spark, args.input).where(is_workbook)
+    reports = inspect_inbox(texts, args.output, books)
+    return reports.select("file_name", "total_rows", "quality_score", "issues.issue", "load_error")
+
+
 def workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean the sheets of .xlsx workbooks and add them to warehouse tables."""
-    rows, _ = sheet_rows_of(files.read_binary_files(spark, args.input))
-    loaded = load_workbooks(rows, Warehouse(spark, args.warehouse), args.table, args.if_exists)
+    books, warehouse = files.read_binary_files(spark, args.input), Warehouse(spark, args.warehouse)
+    loaded = load_workbook_files(books, warehouse, args.table, args.if_exists)
     return loaded.groupBy("table_name").agg(F.count("*").alias("cells_loaded"))
 
 
@@ -111,12 +125,17 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     plan = PLANS[args.plan]
     if "output_dir" in inspect.signature(plan).parameters:
         return plan(spark, args.landing, output_dir=args.output_dir)
-    result = plan(spark, args.landing)
+    return _saved(plan(spark, args.landing), args)
+
+
+def _saved(result: DataFrame, args: Arguments) -> DataFrame:
+    """Publish a whole result under ``--output-dir``, if that is given."""
     if args.output_dir is None:
         return result
-    with publishing(spark, args.output_dir) as folder:
-        result.write.parquet(f"{folder}/result")
-    return spark.read.parquet(f"{folder}/result")
+    result = materialize(result)
+    with publishing(result.sparkSession, args.output_dir) as folder:
+        WRITERS[args.format](result, f"{folder}/result")
+    return result
 
 
 ARGUMENTS = {
@@ -128,7 +147,8 @@ ARGUMENTS = {
     "landing": {"help": "the folder of landed Parquet tables"},
     "statement": {"help": "Spark SQL"},
     "plan": {"choices": PLANS, "metavar": "plan", "help": "one of " + ", ".join(PLANS)},
-    "--output-dir": {"help": "where the plan keeps its tables and results"},
+    "--output-dir": {"help": "where the whole result and any tables are kept"},
+    "--format": {"choices": WRITERS, "default": "parquet", "help": "of a saved result"},
     "--strict": {"action": "store_true", "help": "set aside rows that a strict schema refuses"},
     "--every": {"help": "keep polling at this interval, such as '5 minutes'"},
     "--table": {"help": "load all sheets into this one table"},
@@ -141,13 +161,14 @@ COMMANDS = {
     load: ("processed", "warehouse", "--strict"),
     ingest: ("input", "warehouse", "--every"),
     analyze: ("warehouse", "output"),
-    sql: ("warehouse", "statement"),
+    sql: ("warehouse", "statement", "--output-dir", "--format"),
     unused: ("folder",),
     check: ("input", "output"),
+    inbox: ("input", "output"),
     workbooks: ("input", "warehouse", "--table", "--if-exists"),
     sales_csv: ("input", "output"),
     flat_files: ("input", "output"),
-    run: ("plan", "landing", "--output-dir"),
+    run: ("plan", "landing", "--output-dir", "--format"),
 }
 
 

@@ -27,10 +27,6 @@ class Entity:
     measure: str
     fields: Mapping[str, str]
 
-    @property
-    def record_type(self) -> str:
-        return "struct<" + ", ".join(f"{name}: {kind}" for name, kind in self.fields.items()) + ">"
-
 
 DEALS = Entity(
     name="opportunities",

@@ -4,6 +4,7 @@ Each file has its own fields, so a record is a map. Files are independent: nothi
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +54,18 @@ def convert_files(files: DataFrame, target: str) -> DataFrame:
 
 
 def standardized_records(files: DataFrame) -> DataFrame:
-    """Per file: its ``records`` as an array of maps, or the ``problem`` that it has.
+    """``file_records`` with names lower-cased and trimmed, and spelled-out missing values null."""
+    return file_records(files, _standardized)
 
-    Field names are lower-cased and trimmed, the last of equal names winning, and the usual
-    spellings of a missing value become null.
+
+def file_records(files: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
+    """Per file: its ``records`` as an array of maps of text, or the ``problem`` that it has.
+
+    Each field passes through ``clean`` as a ``key`` and a ``value``; the last of equal keys wins.
     """
     body = F.col("body")
     is_csv, is_json = (F.col("file_name").endswith(suffix) for suffix in (".csv", ".json"))
-    parsed = with_document(files, F.when(is_json, body))
+    parsed = with_document(files, F.when(is_json, body), "file_name")
     parsed = with_computed(parsed, "lines", F.when(is_csv, split_records(body)))
     parsed = with_computed(parsed, "header", split_fields(F.get("lines", 0)))
 
@@ -79,8 +84,8 @@ def standardized_records(files: DataFrame) -> DataFrame:
     entries = F.when(is_csv, csv_entries).otherwise(F.transform(objects, F.map_entries))
 
     judged = with_computed(parsed, "problem", problem)
-    standardized = F.transform(entries, lambda record: F.transform(record, _standardized))
-    judged = with_computed(judged, "entries", F.when(F.col("problem").isNull(), standardized))
+    cleaned = F.transform(entries, lambda record: F.transform(record, clean))
+    judged = with_computed(judged, "entries", F.when(F.col("problem").isNull(), cleaned))
     return judged.select("file_name", "problem", F.transform("entries", last_wins).alias("records"))
 
 

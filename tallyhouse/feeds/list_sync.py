@@ -7,7 +7,7 @@ other record creates an item of its own, which is known by the record's id.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds.sites import latest_elements
+from tallyhouse.feeds.sites import latest_results
 from tallyhouse.functions import json_values as J
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.reshape import stack
@@ -32,14 +32,16 @@ def sync_lists(records: DataFrame, payloads: DataFrame, output_dir: str) -> Data
     """Sync all records sent so far; returns per list how many created and updated an item.
 
     The create and update sets are published under ``changes``. The merged lists take the place of
-    their stored copies, so running the sync again creates no item twice.
+    their stored copies, so a second sync creates no item twice and an emptied list loses its items.
     """
-    items = materialize(existing_items(payloads))
+    listed = materialize(_listed_items(payloads))
+    items = listed.where(F.col("item_id").isNotNull())
     changes = materialize(classify_records(records, items))
     with publishing(records.sparkSession, output_dir) as run:
         changes.write.parquet(f"{run}/changes", partitionBy="action")
         stored = stored_lists(records.sparkSession, output_dir)
-        replace_groups(stored, merge_items(items, changes), LIST)
+        synced = stack([listed.select(*LIST), changes.select(*LIST)])
+        replace_groups(stored, merge_items(items, changes), LIST, synced)
 
     known = items.groupBy(*LIST).agg(F.count("*").alias("known"))
     counts = changes.groupBy(*LIST).agg(
@@ -49,20 +51,6 @@ def sync_lists(records: DataFrame, payloads: DataFrame, output_dir: str) -> Data
     return counts.join(known, LIST, "left").withColumn("items_after", items_after).drop("known")
 
 
-def existing_items(payloads: DataFrame) -> DataFrame:
-    """The items with a usable id in each list's latest payload; of repeated ids the last counts."""
-    element = F.col("element")
-    items = latest_elements(payloads, "items", "item_no").select(
-        "site_url",
-        F.col("target").alias("list_title"),
-        J.as_integer(J.member(element, "Id")).alias("item_id"),
-        *[J.as_text(J.member(element, key)).alias(name) for name, key in SYNCED_FIELDS.items()],
-        "item_no",
-    )
-    usable = items.where(F.col("item_id") != 0)
-    return first_per_group(usable, [*LIST, "item_id"], [F.desc("item_no")]).drop("item_no")
-
-
 def classify_records(records: DataFrame, items: DataFrame) -> DataFrame:
     """Each distinct record with its ``action``, and the ``item_id`` if it updates one."""
     ids = items.select(*LIST, F.col("item_id").cast("string").alias("item_ref"), "item_id")
@@ -90,3 +78,22 @@ def merge_items(items: DataFrame, changes: DataFrame) -> DataFrame:
         )
     )
     return existing.unionByName(changes.where(~is_update).select(*existing.columns))
+
+
+def _listed_items(payloads: DataFrame) -> DataFrame:
+    """The items in each list's latest payload; of repeated ids the last counts.
+
+    Items without a usable id, and an empty list, leave one row whose ``item_id`` is null.
+    """
+    element = F.col("element")
+    elements = latest_results(payloads, "items").select(
+        "site_url", "target", F.posexplode_outer("results").alias("item_no", "element")
+    )
+    items = elements.select(
+        "site_url",
+        F.col("target").alias("list_title"),
+        F.nullifzero(J.as_integer(J.member(element, "Id"))).alias("item_id"),
+        *[J.as_text(J.member(element, key)).alias(name) for name, key in SYNCED_FIELDS.items()],
+        "item_no",
+    )
+    return first_per_group(items, [*LIST, "item_id"], [F.desc("item_no")]).drop("item_no")

@@ -11,7 +11,7 @@ from tallyhouse.feeds.responses import answers, records_in_order
 from tallyhouse.operators.chains import walk_chains
 from tallyhouse.operators.ordered import group_sum, scan_groups, sum_before
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.sinks.records import write_json, write_partitioned
+from tallyhouse.sinks.records import write_json, write_labelled
 from tallyhouse.sinks.runs import publishing
 from tallyhouse.workspace import materialize
 
@@ -33,7 +33,7 @@ def extract_pages(responses: DataFrame, output_dir: str, max_pages: int | None =
     records = records_in_order(pages.join(offsets, "response_id"), "page")
     with publishing(responses.sparkSession, output_dir) as run:
         write_json(_unfinished(responses, walked), f"{run}/failed_fetches")
-        return write_partitioned(records, f"{run}/records", ["endpoint"])
+        return write_labelled(records, f"{run}/records", "endpoint")
 
 
 def failed_fetches(responses: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def follow_cursors(responses: DataFrame, output_dir: str) -> DataFrame:
     last_hops = hops.where(~is_complete & (F.col("hop") == F.col("hops")))
     failed = last_hops.select("fetch_id", "outcome", "hops", "next_url")
     with publishing(responses.sparkSession, output_dir) as run:
-        write_partitioned(records, f"{run}/records", ["endpoint"])
+        write_labelled(records, f"{run}/records", "endpoint")
         write_json(failed, f"{run}/failed_fetches")
     size = F.col("record_count").alias("records")
     return hops.select("fetch_id", "hop", "response_id", size, "records_before", "outcome")

@@ -14,6 +14,9 @@ SUCCESS_CODES = (200, 201, 202)
 # The keys that may hold a page's records. The first that a body has decides.
 ENVELOPE_KEYS = ("results", "data", "items")
 
+# What services send as ``next`` on a last page, as JSON.
+NO_LINK = ("null", "false", "0", '""', "{}", "[]")
+
 ERROR_CLASSES = {401: "authentication", 403: "forbidden", 404: "not_found", 429: "rate_limit"}
 
 
@@ -26,12 +29,13 @@ def answers(responses: DataFrame, request: str) -> DataFrame:
     firsts = first_per_group(responses.where(_succeeded()), ["fetch_id", request], ["response_id"])
     document = F.col("document")
     envelope = F.coalesce(*[J.member(document, key) for key in ENVELOPE_KEYS], document)
+    link = J.member(document, "next")
     parts = {
         "records": J.as_array(envelope),
-        "next_url": F.nullif(J.as_text(J.member(document, "next")), F.lit("")),
+        "next_url": F.when(~F.to_json(link).isin(*NO_LINK), J.as_text(link)),
     }
     return (
-        with_document(firsts, F.col("body"))
+        with_document(firsts, F.col("body"), "response_id")
         .withColumns(parts)
         .withColumn("record_count", F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint"))
         .drop("document")
@@ -104,8 +108,9 @@ def error_summary(responses: DataFrame) -> DataFrame:
         F.when(document.isNull() & (F.col("body") != ""), F.col("body")),
         F.concat(F.lit("API Error "), status.cast("string")),
     )
+    failures = responses.where(~_succeeded() | status.isNull())
     failures = (
-        with_document(responses.where(~_succeeded() | status.isNull()), F.col("body"))
+        with_document(failures, F.col("body"), "response_id")
         .select(
             "response_id",
             *request,

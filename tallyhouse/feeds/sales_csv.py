@@ -1,5 +1,7 @@
 """Summarise sales CSV files, given as lines: ``file_name``, ``line_no`` and ``line_text``."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallyhouse.sinks.records import write_json
 from tallyhouse.sinks.runs import publishing
 from tallyhouse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Amounts are summed in decimal, so that a total does not depend on the order of its lines.
 AMOUNT_TYPE = "decimal(38,18)"
 TOP_CATEGORIES = 3
@@ -21,7 +25,9 @@ SAMPLE_RECORDS = 3
 def analyze_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     """Per file: count, revenue, average sale, top categories and first records.
 
-    Writes this as JSON under ``analysis``, and the rejected lines under ``rejected``.
+    Writes this as JSON under ``analysis``, and the rejected lines under ``rejected``. A file whose
+    total is too large for ``total_revenue`` has null there; it is warned of, and its approximate
+    total is reported as ``overflowing_revenue``.
     """
     sales = materialize(parse_sales(lines))
     analysis = materialize(_summarize(_headers(lines).select("file_name"), sales))
@@ -29,6 +35,8 @@ def analyze_sales(lines: DataFrame, output_dir: str) -> DataFrame:
     with publishing(lines.sparkSession, output_dir) as run:
         rejected.write.parquet(f"{run}/rejected")
         write_json(analysis, f"{run}/analysis")
+    if overflowing := analysis.dropna(subset="overflowing_revenue").first():
+        log.warning("Some revenue totals overflow, such as that of %s", overflowing.file_name)
     return analysis
 
 
@@ -44,18 +52,21 @@ def parse_sales(lines: DataFrame) -> DataFrame:
         .join(records, _headers(lines))
         .withColumn("fields", split_fields(F.col("line_text")))
     )
-    amount = plain_decimal(trimmed(_field("amount", absent="0")), AMOUNT_TYPE)
+    written = trimmed(_field("amount", absent="0"))
+    amounts = {
+        "amount": plain_decimal(written), "exact_amount": plain_decimal(written, AMOUNT_TYPE)
+    }
     reason = (
         F.when(F.size("fields") < F.size("header"), "too few fields")
         .when(F.size("fields") > F.size("header"), "too many fields")
         .when(F.col("amount").isNull(), "amount is not a number")
     )
-    return split.withColumn("amount", amount).select(
+    return split.withColumns(amounts).select(
         "file_name",
         "line_no",
         _field("date").alias("date"),
         _field("category", absent=UNKNOWN).alias("category"),
-        "amount",
+        *amounts,
         _field("product").alias("product"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
@@ -75,10 +86,12 @@ def _field(name: str, absent: str | None = None) -> Column:
 
 def _summarize(files: DataFrame, sales: DataFrame) -> DataFrame:
     is_accepted = F.col("reason").isNull()
+    exact = F.when(is_accepted, F.col("exact_amount"))
     totals = sales.groupBy("file_name").agg(
         F.count_if(is_accepted).alias("total_transactions"),
         F.count("reason").alias("rejected"),
-        F.sum(F.when(is_accepted, F.col("amount"))).alias("revenue"),
+        F.when(F.count(exact) == F.count_if(is_accepted), F.try_sum(exact)).alias("revenue"),
+        F.sum(F.when(is_accepted, F.col("amount"))).alias("rough_revenue"),
     )
     accepted = sales.where(is_accepted)
     categories = top_lists(
@@ -91,7 +104,7 @@ def _summarize(files: DataFrame, sales: DataFrame) -> DataFrame:
         top_categories="category",
         top_counts="sales",
     )
-    record = F.struct("date", "category", F.col("amount").cast("double").alias("amount"), "product")
+    record = F.struct("date", "category", "amount", "product")
     samples = top_lists(
         accepted.withColumn("record", record),
         ["file_name"],
@@ -104,14 +117,17 @@ def _summarize(files: DataFrame, sales: DataFrame) -> DataFrame:
     joined = files
     for part in (totals, categories, samples):
         joined = joined.join(part, "file_name", "left")
-    revenue = F.coalesce("revenue", F.lit(0))
-    average = F.try_divide(revenue, F.col("total_transactions"))
+    rough, count = F.col("rough_revenue"), F.col("total_transactions")
+    revenue = F.when(rough.isNull(), 0).otherwise(F.col("revenue"))
+    total_revenue = F.bround(revenue, 2).try_cast("decimal(18,2)")
+    average = F.bround(F.try_divide(revenue, count), 2).cast("double")
     lists = ("top_categories", "top_counts", "sample_lines", "sample_records")
     return joined.select(
         "file_name",
         "total_transactions",
         "rejected",
-        F.bround(revenue, 2).try_cast("decimal(18,2)").alias("total_revenue"),
-        F.bround(average, 2).cast("double").alias("average_sale"),
+        total_revenue.alias("total_revenue"),
+        F.coalesce(average, F.try_divide(rough, count)).alias("average_sale"),
         *[F.coalesce(name, F.array()).alias(name) for name in lists],
+        F.when(total_revenue.isNull(), rough).alias("overflowing_revenue"),
     ).fillna(0, ["total_transactions", "rejected", "average_sale"])

@@ -22,11 +22,15 @@ SEARCH_ROWS_PATH = "d.query.PrimaryQueryResult.RelevantResults.Table.Rows"
 METADATA_PREFIX = "__"
 
 
+def latest_results(payloads: DataFrame, kind: str) -> DataFrame:
+    """The newest readable payload per site and target, with its array of ``results``."""
+    return _latest(_parsed(payloads, kind)).withColumn("results", _results())
+
+
 def latest_elements(payloads: DataFrame, kind: str, number: str) -> DataFrame:
-    """Each ``element`` of the newest readable payload per site and target, with its position."""
-    latest = _latest(_parsed(payloads, kind)).withColumn("results", _results())
+    """Each ``element`` of the ``latest_results``, with its position."""
     keep = ["payload_id", "site_url", "target"]
-    return numbered_elements(latest, keep, "results", number, "element")
+    return numbered_elements(latest_results(payloads, kind), keep, "results", number, "element")
 
 
 def list_catalog(payloads: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ def _list_contents(latest: DataFrame) -> DataFrame:
 
 
 def _parsed(payloads: DataFrame, kind: str) -> DataFrame:
-    return with_document(payloads.where(F.col("kind") == kind), F.col("body"))
+    return with_document(payloads.where(F.col("kind") == kind), F.col("body"), "payload_id")
 
 
 def _latest(parsed: DataFrame) -> DataFrame:

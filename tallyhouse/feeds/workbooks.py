@@ -1,26 +1,53 @@
 """Load cleaned sheets into warehouse tables that are named after them."""
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.feeds.sheets import SHEET, SheetCleaning, cell_named
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import UNKNOWN, underscored
-from tallyhouse.sinks.records import write_json, write_partitioned
+from tallyhouse.operators.reshape import stack
+from tallyhouse.quality.gate import apply_gate
+from tallyhouse.quality.inbox import inspect_records, sheet_records
+from tallyhouse.quality.limits import QualityLimits
+from tallyhouse.settings import MAX_SHEET_COLUMNS
+from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.layout import arranged_by
+from tallyhouse.sinks.records import write_json
 from tallyhouse.sinks.runs import publishing
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.tables import Table, new_write
+from tallyhouse.sources.tabular import sheet_rows_of
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.workspace import run_concurrently, scratch_table
+from tallyhouse.workspace import run_concurrently, spill
 
 log = logging.getLogger(__name__)
 
 IF_EXISTS = ("append", "replace", "fail")
 
 
+def read_workbooks(files: DataFrame, report_dir: str) -> DataFrame:
+    """The sheet rows of binary workbook files. Whatever is damaged is listed with its error."""
+    rows, damaged = sheet_rows_of(files)
+    with publishing(files.sparkSession, report_dir) as run:
+        write_json(damaged, f"{run}/damaged")
+    return rows
+
+
+def load_workbook_files(
+    files: DataFrame, warehouse: Warehouse, table_name: str | None = None, if_exists: str = "append"
+) -> DataFrame:
+    """Decode binary workbooks, hold their sheets against the quality gate, and load them."""
+    rows = read_workbooks(files, f"{warehouse.path}/damaged_workbooks")
+    limits = QualityLimits.from_session(warehouse.spark)
+    apply_gate(inspect_records(sheet_records(rows)), "file_name", limits)
+    return load_workbooks(rows, warehouse, table_name, if_exists)
+
+
 def load_workbooks(
     sheet_rows: DataFrame,
     warehouse: Warehouse,
@@ -45,30 +72,12 @@ def load_workbooks(
             if warehouse.sheet_table(name).exists():
                 raise FileExistsError(f"The sheet table {name!r} already exists")
 
-    # Staged by table, so that each table's write reads only its own rows.
-    cleaned = cleaning.cleaned().select("*", target).withColumn("folder", F.xxhash64("table_name"))
-    staged = write_partitioned(cleaned, scratch_table(spark), ["folder"])
-
-    def load(name: str) -> None:
-        own = (F.col("folder") == F.xxhash64(F.lit(name))) & (F.col("table_name") == name)
-        table = warehouse.sheet_table(name)
-        rows = _as_columns(staged.where(own), schemas[name])
-        expected = rows.count()
-        if if_exists == "append" and table.exists():
-            expected += table.read().count()
-            _append(table, rows)
-        else:
-            table.replace(rows)
-        found = table.read().count()
-        if found != expected:
-            raise RuntimeError(f"Table {name} has {found} rows instead of {expected}")
-        log.info("Table %s now has %d rows", name, found)
-
-    jobs = [partial(load, name) for name in schemas]
-    run_concurrently(spark, [partial(_report, cleaning, warehouse), *jobs])
+    cleaned = spill(cleaning.cleaned().select("*", target).sortWithinPartitions("table_name"))
+    load = partial(_load_tables, cleaned, schemas, warehouse, keep_stored=if_exists == "append")
+    run_concurrently(spark, [partial(_report, cleaning, warehouse), load])
 
     is_numeric = F.col("is_numeric")
-    return staged.select(*SHEET, "row_no", "table_name", F.inline("cells")).select(
+    return cleaned.select(*SHEET, "row_no", "table_name", F.inline("cells")).select(
         *SHEET,
         "row_no",
         "column_name",
@@ -89,13 +98,62 @@ def _table_schemas(cleaning: SheetCleaning, target: Column) -> dict[str, dict[st
         .groupBy("table_name", "column_name")
         .agg(F.min("position").alias("position"), F.bool_and("is_numeric").alias("is_numeric"))
     )
+    limit = MAX_SHEET_COLUMNS.of(columns.sparkSession)
+    found = columns.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(
+            f"The sheets have over {limit} table columns; see {MAX_SHEET_COLUMNS.name}"
+        )
     schemas = defaultdict(dict)
-    for column in sorted(columns.collect(), key=lambda c: (c.position, c.column_name)):
+    for column in sorted(found, key=lambda c: (c.position, c.column_name)):
         schemas[column.table_name][column.column_name] = column.is_numeric is not False
     return schemas
 
 
-def _as_columns(cleaned: DataFrame, schema: dict[str, bool]) -> DataFrame:
+def _load_tables(
+    cleaned: DataFrame, schemas: dict[str, dict[str, bool]], warehouse: Warehouse, keep_stored: bool
+) -> None:
+    """Write all tables of one layout in a single job, then hand each table its own folder."""
+    spark = warehouse.spark
+    tables = {name: warehouse.sheet_table(name) for name in schemas}
+    expected = Counter(dict(cleaned.groupBy("table_name").count().collect()))
+    if keep_stored:
+        expected.update(_row_counts(spark, tables))
+
+    def load(layout: tuple, names: list[str]) -> None:
+        number = F.array_position(F.lit(names), F.col("table_name")).alias("_table_no")
+        rows = _as_columns(cleaned.where(F.col("table_name").isin(names)), dict(layout), number)
+        staging = Folder(spark, f"{warehouse.path}/_staging/{new_write()}")
+        staging.create_temporary()
+        arranged_by(rows, ["_table_no"]).write.parquet(
+            f"{staging.path}/rows", partitionBy="_table_no"
+        )
+        for table_no, name in enumerate(names, start=1):
+            written = Folder(spark, f"{staging.path}/rows/_table_no={table_no}")
+            _take_over(tables[name], written, rows.drop("_table_no").schema, keep_stored)
+
+    layouts = defaultdict(list)
+    for name, schema in schemas.items():
+        layouts[tuple(schema.items())].append(name)
+    run_concurrently(spark, [partial(load, *each) for each in layouts.items()])
+
+    found = _row_counts(spark, tables)
+    for name in tables:
+        if found[name] != expected[name]:
+            raise RuntimeError(f"Table {name} has {found[name]} rows instead of {expected[name]}")
+        log.info("Table %s now has %d rows", name, found[name])
+
+
+def _row_counts(spark: SparkSession, tables: dict[str, Table]) -> Counter[str]:
+    """The rows of many sheet tables, counted in one job."""
+    names = {table.path.rpartition("/")[2]: name for name, table in tables.items()}
+    paths = [f"{table.path}/{folder}" for table in tables.values() for folder in table.folders()]
+    rows = spark.read.schema("_source_file string").parquet(*paths)
+    table_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+    return Counter({names[folder]: n for folder, n in rows.groupBy(table_folder).count().collect()})
+
+
+def _as_columns(cleaned: DataFrame, schema: dict[str, bool], *keep: Column) -> DataFrame:
     def value(name: str) -> Column:
         cell = cell_named(name)
         if schema[name]:
@@ -108,20 +166,31 @@ def _as_columns(cleaned: DataFrame, schema: dict[str, bool]) -> DataFrame:
         F.col("workbook").alias("_source_file"),
         F.col("sheet").alias("_source_sheet"),
         F.localtimestamp().alias("_loaded_at"),
+        *keep,
     )
 
 
-def _append(table: Table, rows: DataFrame) -> None:
-    """Append rows that may bring new columns. A column that is text on either side becomes text."""
-    stored = table.read()
-    stored_types, new_types = dict(stored.dtypes), dict(rows.dtypes)
-    clashes = [name for name, kind in new_types.items() if stored_types.get(name, kind) != kind]
+def _take_over(table: Table, written: Folder, schema: StructType, keep_stored: bool) -> None:
+    """Add written rows that may bring new columns. A column with text on either side is text."""
+    keep_stored = keep_stored and table.exists()
+    stored = table.read().schema if keep_stored else StructType()
+    types = {column.name: column.dataType for column in stored}
+    clashes = [c.name for c in schema if types.get(c.name, c.dataType) != c.dataType]
+    if not clashes:
+        write = new_write()
+        if written.exists():
+            Folder(table.spark, table.path).move_in(written.path, write)
+        merged = StructType([*stored, *(column for column in schema if column.name not in types)])
+        table.commit(table.folders_of(write), merged, () if keep_stored else None)
+        return
+
     as_text = {name: F.col(name).cast("string") for name in clashes}
-    rows = rows.withColumns(as_text)
-    if all(stored_types[name] == "string" for name in clashes):
-        table.append(stored.limit(0).unionByName(rows, allowMissingColumns=True))
+    paths = [written.path] if written.exists() else []
+    rows = table.spark.read.schema(schema).parquet(*paths).withColumns(as_text)
+    if all(types[name] == StringType() for name in clashes):
+        table.append(stack([table.read().limit(0), rows]))
     else:
-        table.replace(stored.withColumns(as_text).unionByName(rows, allowMissingColumns=True))
+        table.replace(stack([table.read().withColumns(as_text), rows]))
 
 
 def _report(cleaning: SheetCleaning, warehouse: Warehouse) -> None:

@@ -49,6 +49,10 @@ def as_text_without_exponent(value: Column) -> Column:
     return F.coalesce(digits, as_text(value))
 
 
+def is_number(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike(r"\A(BIGINT|DOUBLE|DECIMAL)")
+
+
 def is_nested(value: Column) -> Column:
     return as_object(value).isNotNull() | as_array(value).isNotNull()
 

@@ -6,19 +6,34 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.reshape import with_computed
 
 _END_MARK = "end of the parsed text"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
+def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add ``document``: the text as a variant, or null unless it is exactly one JSON value.
 
     Spark stops reading after the first value, which would take ``404 Not Found`` for a number. So
     the text is parsed inside an array, where it must be followed directly by an end mark.
 
-    JSON lets an object repeat a key. Spark only accepts that under a session setting, which is
-    therefore switched on here; the last value wins.
+    Valid JSON beyond the parser's size limits must not pass for invalid, so it fails the job with
+    the value of column ``name``.
+
+    JSON lets an object repeat a key; the last value wins. Spark accepts that only under a session
+    setting that it reads whenever the plan runs, so the setting is switched on here and left on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    too_large = F.format_string(f"The JSON of {name} %s is valid, but too large to parse", name)
+    parsed = F.coalesce(
+        F.try_parse_json(wrapped), F.when(_is_well_formed_pair(wrapped), F.raise_error(too_large))
+    )
     is_whole = F.try_variant_get("_array", "$[1]", "string") == _END_MARK
     document = F.when(is_whole, F.try_variant_get("_array", "$[0]", "variant"))
-    return with_computed(rows, "_array", wrapped).select(*rows.columns, document.alias("document"))
+    return with_computed(rows, "_array", parsed).select(*rows.columns, document.alias("document"))
+
+
+def _is_well_formed_pair(json: Column) -> Column:
+    """Whether a text of any size is an array of two values. Its strings are checked and emptied."""
+    skeleton = F.regexp_replace(json, _STRING, '""')
+    has_broken_string = F.replace(skeleton, F.lit('""')).rlike("[\"']")
+    return (F.json_array_length(skeleton) == 2) & ~has_broken_string

@@ -23,7 +23,7 @@ HIGH_TURNOVER_FACTOR = 3
 def enrich(entity: Entity, records: DataFrame) -> DataFrame:
     """The loadable records, cleaned and with derived columns. Other columns pass through."""
     complete = with_all_fields(entity, records)
-    return derive(entity, complete.where(is_loadable(entity)))
+    return derive(entity, complete.where(is_loadable(entity, complete)))
 
 
 def derive(entity: Entity, records: DataFrame) -> DataFrame:
@@ -31,9 +31,13 @@ def derive(entity: Entity, records: DataFrame) -> DataFrame:
     return {DEALS: _derive_deals, FEEDBACK: _derive_feedback, STOCK: _derive_stock}[entity](records)
 
 
-def is_loadable(entity: Entity) -> Column:
-    """False for a raw deal without any value. Empty feedback and stock records are kept."""
-    return ~all_null(list(entity.fields)) if entity is DEALS else F.lit(True)
+def is_loadable(entity: Entity, records: DataFrame | None = None) -> Column:
+    """False for a raw deal without any value. Empty feedback and stock records are kept.
+
+    If the ``records`` come from export documents, a value that did not fit its field counts too.
+    """
+    misfits = ["misfits"] if records is not None and "misfits" in records.columns else []
+    return ~all_null([*entity.fields, *misfits]) if entity is DEALS else F.lit(True)
 
 
 def with_all_fields(entity: Entity, records: DataFrame) -> DataFrame:

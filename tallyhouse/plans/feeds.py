@@ -5,13 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import list_sync, paging, responses, sheets, sites
 from tallyhouse.feeds.flat_files import convert_files
 from tallyhouse.feeds.sales_csv import analyze_sales
-from tallyhouse.feeds.workbooks import load_workbooks
+from tallyhouse.feeds.workbooks import load_workbooks, read_workbooks
 from tallyhouse.operators.skew import spread
 from tallyhouse.sources.landing import read_table
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import scratch_folder
 
 
+def workbook_binary_read(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode the uploaded workbooks into rows per sheet, and list those that are damaged."""
+    files = spread(read_table(spark, data_dir, "workbook_files"))
+    report_dir = output_dir or scratch_folder(spark, "damaged-workbooks")
+    return read_workbooks(files, report_dir).drop("sheet_no")
+
+
 def workbook_to_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table_name: str | None = None
 ) -> DataFrame:
@@ -62,7 +71,7 @@ def sales_csv_analysis(
     """Each sales CSV file's count, revenue, average sale, top categories and first lines."""
     lines = read_table(spark, data_dir, "transaction_csv")
     analysis = analyze_sales(lines, output_dir or scratch_folder(spark, "sales-analysis"))
-    return analysis.drop("sample_records")
+    return analysis.drop("sample_records", "overflowing_revenue")
 
 
 def flat_file_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

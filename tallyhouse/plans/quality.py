@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import DEALS, ENTITIES, STOCK, Entity
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import spread
 from tallyhouse.plans.inputs import all_records, all_versions, current
 from tallyhouse.quality import batches, profiles, rules, sketches, transforms
 from tallyhouse.quality.file_check import check_rows
+from tallyhouse.quality.gate import apply_gate
+from tallyhouse.quality.inbox import inspect_inbox
 from tallyhouse.quality.limits import QualityLimits
 from tallyhouse.quality.routing import route_batches
 from tallyhouse.quality.subjects import Subject
@@ -84,6 +87,24 @@ def file_quality_check(
     )
 
 
+def inbox_inspection_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Inspect each dropped file without knowing its layout, and write a JSON report on it."""
+    files = spread(read_table(spark, data_dir, "drop_files"))
+    return inspect_inbox(files, output_dir or scratch_folder(spark, "inbox-reports")).select(
+        "file_name",
+        "loaded",
+        "total_rows",
+        "numeric_columns",
+        "mixed_columns",
+        "missing_cells",
+        "duplicate_rows",
+        "outliers",
+        "quality_score",
+    )
+
+
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sender of each staff file should look into, column by column."""
     staff = read_table(spark, data_dir, "staff_rows")
@@ -96,7 +117,7 @@ def quality_gate(
     """Whether each staff file keeps to the limits, by default those in the session's settings."""
     staff = read_table(spark, data_dir, "staff_rows")
     scores = batches.score_batches(staff, "file_name", STAFF_FIELDS)
-    return batches.apply_gate(scores, "file_name", limits or QualityLimits.from_session(spark))
+    return apply_gate(scores, "file_name", limits or QualityLimits.from_session(spark))
 
 
 def quality_routing_run(

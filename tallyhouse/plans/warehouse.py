@@ -1,5 +1,6 @@
 """From export files and landed records to the warehouse, and what is read from it."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,18 +12,20 @@ from tallyhouse.feeds.workbooks import load_workbooks
 from tallyhouse.operators.cleaning import where_given
 from tallyhouse.operators.skew import spread
 from tallyhouse.plans.inputs import all_records, loadable
-from tallyhouse.sinks.records import write_partitioned
+from tallyhouse.quality.limits import QualityLimits
+from tallyhouse.sinks.records import write_labelled
 from tallyhouse.sinks.runs import publishing
 from tallyhouse.sources import exports
 from tallyhouse.sources.landing import read_records, read_table
 from tallyhouse.warehouse.analysis import publish_analysis
+from tallyhouse.warehouse.gated import load_gated
 from tallyhouse.warehouse.incremental import load_new_days
 from tallyhouse.warehouse.load import history_with_survivors, load_processed
 from tallyhouse.warehouse.nightly import run_nightly
 from tallyhouse.warehouse.processed import ProcessedArea
 from tallyhouse.warehouse.records import BUSINESS_COLUMNS
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.transform import transform_exports
+from tallyhouse.warehouse.transform import transform_exports, transform_with_drift
 from tallyhouse.warehouse.validated import load_validated
 from tallyhouse.workspace import materialize, run_concurrently, scratch_folder
 
@@ -61,7 +64,7 @@ def export_records_flatten(
     day = F.col("export_date").cast("date")
     records = exports.raw_records(parsed).withColumn("export_day", day)
     with publishing(spark, output_dir or scratch_folder(spark, "raw-records")) as run:
-        written = write_partitioned(records, f"{run}/records", ["entity", "export_day"])
+        written = write_labelled(records, f"{run}/records", "entity", "export_day")
     return written.drop("export_day")
 
 
@@ -80,6 +83,15 @@ def export_transform_run(
     )
 
 
+def export_schema_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Transform all export files, and list their extra, absent and ill-typed fields."""
+    processed = ProcessedArea(spark, output_dir or scratch_folder(spark, "processed"))
+    drift = transform_with_drift(_export_files(spark, data_dir), processed)
+    return drift.withColumnRenamed("source_file", "file_name")
+
+
 def export_to_warehouse_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -103,6 +115,22 @@ def warehouse_load_run(
     )
 
 
+def gated_warehouse_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: QualityLimits | None = None,
+) -> DataFrame:
+    """Load the landed files that pass the gate: by default the session's limits, in fail mode."""
+    root = output_dir or scratch_folder(spark, "gated-load")
+    return load_gated(
+        all_records(spark, data_dir),
+        ProcessedArea(spark, f"{root}/processed"),
+        Warehouse(spark, f"{root}/warehouse"),
+        limits or replace(QualityLimits.from_session(spark), fail_on_breach=True),
+    )
+
+
 def validated_load_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -114,7 +142,7 @@ def validated_load_run(
 def incremental_daily_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Load the stock rows of the days not loaded yet, and account for each day."""
+    """Load the stock rows that are not loaded yet, and account for each day."""
     records = read_records(spark, data_dir, STOCK)
     return load_new_days(STOCK, records, _warehouse(spark, output_dir), through)
 

@@ -1,6 +1,5 @@
 """The quality check of many files or batches at once, each judged on its own rows."""
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +11,8 @@ from tallyhouse.operators.cleaning import numeric_columns, text_columns
 from tallyhouse.operators.reshape import cells
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.quality import columns
-from tallyhouse.quality.limits import QualityError, QualityLimits
 from tallyhouse.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The most points that each kind of flaw can take from a score of 100.
 MAX_DEDUCTIONS = {"missing": 20, "duplicates": 15, "outliers": 10}
 OUTLIERS_PER_POINT = 10
@@ -26,6 +22,7 @@ _MESSAGES = {
     "duplicates": "%2$d of %3$d rows repeat another row.",
     "outliers": "Column '%1$s' has an outlying value in %2$d of %3$d rows.",
     "id_like": "Column '%1$s' has %2$d distinct values in %3$d rows and may be an id.",
+    "mixed_types": "Column '%1$s' mixes %2$d kinds of values in %3$d rows.",
 }
 
 
@@ -36,10 +33,17 @@ def score_batches(
 
     ``missing`` lists the nulls per field, and ``numeric_summary`` describes each numeric field.
     """
+    counted = _count_rows(rows, batch, fields)
+    if hot is None:
+        counted = materialize(counted)
+        hot = HotKeys(counted, batch, weight="total_rows")
     numbers = cells(rows, [batch], numeric_columns(rows, fields), "double")
-    summary = columns.numeric_summary(numbers, [batch], hot or HotKeys(rows, batch))
-    counted = _with_list(_count_rows(rows, batch, fields), summary, batch, "numeric_summary")
+    summary = columns.numeric_summary(numbers, [batch], hot)
+    return with_score(with_list(counted, summary, batch, "numeric_summary"))
+
 
+def with_score(counted: DataFrame) -> DataFrame:
+    """Add the score by ``total_rows``, ``duplicate_rows``, ``missing`` and ``numeric_summary``."""
     total_rows = F.col("total_rows")
     measured = counted.withColumns(
         {
@@ -48,8 +52,9 @@ def score_batches(
             "outliers": array_total(F.col("numeric_summary.outliers_iqr")),
         }
     )
+    all_cells = total_rows * F.size("missing")
     flaws = {
-        "missing": exact_ratio(F.col("missing_cells") * 100, total_rows * len(fields)),
+        "missing": F.zeroifnull(exact_ratio(F.col("missing_cells") * 100, all_cells)),
         "duplicates": F.col("duplicate_pct"),
         "outliers": exact_ratio(F.col("outliers"), F.lit(OUTLIERS_PER_POINT)),
     }
@@ -62,17 +67,19 @@ def score_batches(
     )
 
 
-def check_batches(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame:
+def check_batches(
+    rows: DataFrame, batch: str, fields: Sequence[str], mixed_types: bool = False
+) -> DataFrame:
     """The full report per batch: ``score_batches`` plus types, text summaries and ``issues``."""
     texts = cells(rows, [batch], text_columns(rows, fields), "string")
     summary = columns.text_summary(texts, [batch]).drop("total_rows")
-    report = _with_list(score_batches(rows, batch, fields), summary, batch, "categorical_summary")
+    report = with_list(score_batches(rows, batch, fields), summary, batch, "categorical_summary")
     types = dict(rows.dtypes)
     return report.withColumns(
         {
             "column_names": F.lit(list(fields)),
             "column_types": F.lit([types[name] for name in fields]),
-            "issues": _issues(),
+            "issues": issues(mixed_types),
         }
     )
 
@@ -82,56 +89,19 @@ def list_issues(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame
     texts = cells(rows, [batch], text_columns(rows, fields), "string")
     distinct_values = F.count_distinct("value").alias("unique_values")
     sizes = texts.groupBy(batch, "column_name").agg(distinct_values)
-    report = _with_list(score_batches(rows, batch, fields), sizes, batch, "categorical_summary")
-    return report.select(batch, F.inline(_issues()))
-
-
-def apply_gate(scores: DataFrame, batch: str, limits: QualityLimits) -> DataFrame:
-    """Hold ``score_batches`` against the limits. A breach warns, or raises if the limits say so."""
-    worst_column = F.array_max("missing.cells")
-    checks = {
-        "missing_ok": worst_column * 100 <= F.col("total_rows") * limits.max_missing_pct,
-        "duplicates_ok": F.col("duplicate_pct") <= limits.max_duplicate_pct,
-        "outliers_ok": F.col("outliers") <= limits.max_outliers,
-        "score_ok": F.col("quality_score") >= limits.min_score,
-    }
-    verdict = F.when(F.least(*checks), "pass").otherwise("warn")
-    verdicts = materialize(
-        scores.withColumns(checks).select(batch, *checks, verdict.alias("verdict"))
-    )
-    breaches = verdicts.where(F.col("verdict") != "pass").count()
-    if breaches and limits.fail_on_breach:
-        raise QualityError(f"{breaches} files breach {limits}")
-    if breaches:
-        log.warning("%d files breach %s", breaches, limits)
-    return verdicts
-
-
-def _count_rows(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame:
-    distinct = rows.groupBy(batch, *map(named, fields)).agg(F.count("*").alias("_copies"))
-    copies = F.col("_copies")
-    missing = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            total(F.when(named(name).isNull(), copies)).alias("cells"),
-        )
-        for name in fields
-    ]
-    return distinct.groupBy(batch).agg(
-        F.sum(copies).alias("total_rows"),
-        F.sum(copies - 1).alias("duplicate_rows"),
-        F.array(*missing).alias("missing"),
-    )
+    report = with_list(score_batches(rows, batch, fields), sizes, batch, "categorical_summary")
+    return report.select(batch, F.inline(issues()))
 
 
-def _with_list(batches: DataFrame, per_column: DataFrame, batch: str, name: str) -> DataFrame:
+def with_list(batches: DataFrame, per_column: DataFrame, batch: str, name: str) -> DataFrame:
     """Attach rows about a batch's columns as one list, which has one element per column."""
     details = F.struct(*[column for column in per_column.columns if column != batch])
     lists = per_column.groupBy(batch).agg(F.sort_array(F.collect_list(details)).alias(name))
     return batches.join(lists, batch, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _issues() -> Column:
+def issues(mixed_types: bool = False) -> Column:
+    """A report's issues. ``mixed_types`` suits raw files, whose text columns have no set type."""
     rows = F.col("total_rows")
 
     def issue(kind: str, column_name: Column, affected: Column) -> Column:
@@ -148,9 +118,35 @@ def _issues() -> Column:
 
     repeats = F.col("duplicate_rows")
     duplicates = F.when(repeats > 0, issue("duplicates", F.lit(None).cast("string"), repeats))
+    mixed = F.array()
+    if mixed_types:
+        mixed = F.transform(
+            F.filter("categorical_summary", lambda column: column["mixed"]),
+            lambda it: issue(
+                "mixed_types", it["column_name"], F.size(it["value_types"]).cast("long")
+            ),
+        )
     return F.concat(
         per_column("high_missing", "missing", "cells", columns.is_high_missing),
         F.array_compact(F.array(duplicates)),
         per_column("outliers", "numeric_summary", "outliers_iqr", lambda found, _: found > 0),
         per_column("id_like", "categorical_summary", "unique_values", columns.is_id_like),
+        mixed,
+    )
+
+
+def _count_rows(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame:
+    distinct = rows.groupBy(batch, *map(named, fields)).agg(F.count("*").alias("_copies"))
+    copies = F.col("_copies")
+    missing = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            total(F.when(named(name).isNull(), copies)).alias("cells"),
+        )
+        for name in fields
+    ]
+    return distinct.groupBy(batch).agg(
+        F.sum(copies).alias("total_rows"),
+        F.sum(copies - 1).alias("duplicate_rows"),
+        F.array(*missing).alias("missing"),
     )

@@ -70,14 +70,28 @@ def outlier_counts(
 def numeric_summary(cells: DataFrame, by: Sequence[str], hot: HotKeys) -> DataFrame:
     """Per column: basic statistics, exact quartiles and outlier counts."""
     column, value = [*by, "column_name"], F.col("value")
-    statistics = exact_quantiles(
-        cells, column, "value", QUARTILES, also=basic_statistics(value), hot=hot
-    )
-    return (
-        hot.join(cells, statistics, on=column)
-        .groupBy(*statistics.columns)
-        .agg(*outlier_counts(value, *map(F.col, ("q1", "q3", "mean", "std"))))
-    )
+    statistics = basic_statistics(value)
+    q1, q3, mean, std = map(F.col, ("q1", "q3", "mean", "std"))
+
+    def in_one_pass(groups: DataFrame) -> DataFrame:
+        also = [*statistics, F.collect_list(value).alias("values")]
+        all_fit = HotKeys(groups, *by, at_most=0)
+        found = exact_quantiles(groups, column, "value", QUARTILES, also=also, hot=all_fit)
+        outliers = {
+            "outliers_iqr": F.size(F.filter("values", lambda x: beyond_fences(x, q1, q3))),
+            "outliers_zscore": F.size(
+                F.filter("values", lambda x: beyond_deviations(x, mean, std))
+            ),
+        }
+        counts = {name: count.cast("bigint") for name, count in outliers.items()}
+        return found.withColumns(counts).drop("values")
+
+    def in_two_passes(groups: DataFrame) -> DataFrame:
+        found = exact_quantiles(groups, column, "value", QUARTILES, also=statistics, hot=hot)
+        compared = hot.join(groups, found, on=column)
+        return compared.groupBy(*found.columns).agg(*outlier_counts(value, q1, q3, mean, std))
+
+    return hot.route(cells, in_one_pass, in_two_passes)
 
 
 def text_summary(cells: DataFrame, by: Sequence[str], position: str | None = None) -> DataFrame:

@@ -16,11 +16,13 @@ from tallyhouse.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def check_rows(rows: DataFrame, file_column: str, output_dir: str) -> DataFrame:
+def check_rows(
+    rows: DataFrame, file_column: str, output_dir: str, mixed_types: bool = False
+) -> DataFrame:
     """Check the rows of many files with one layout; writes one JSON line per file."""
     fields = [name for name in rows.columns if name != file_column]
-    reports = check_batches(rows, file_column, fields)
-    return _publish(reports.withColumnRenamed(file_column, "file_name"), output_dir)
+    reports = check_batches(rows, file_column, fields, mixed_types)
+    return publish_reports(reports.withColumnRenamed(file_column, "file_name"), output_dir)
 
 
 def check_file(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
@@ -38,11 +40,13 @@ def check_file(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
         failure = spark.range(1).select(
             file_name.alias("file_name"), F.lit(str(error)).alias("load_error")
         )
-        return _publish(failure, output_dir)
-    return check_rows(rows.withColumn("_checked_file", file_name), "_checked_file", output_dir)
+        return publish_reports(failure, output_dir)
+    named = rows.withColumn("_checked_file", file_name)
+    return check_rows(named, "_checked_file", output_dir, mixed_types=True)
 
 
-def _publish(reports: DataFrame, output_dir: str) -> DataFrame:
+def publish_reports(reports: DataFrame, output_dir: str) -> DataFrame:
+    """Write one JSON line per file, stamped ``checked_at``."""
     reports = materialize(reports.withColumn("checked_at", F.localtimestamp()))
     with publishing(reports.sparkSession, output_dir) as run:
         write_json(reports, f"{run}/reports")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.quality.batches import score_batches
 from tallyhouse.sinks.records import write_json, write_split
@@ -24,17 +25,17 @@ def route_batches(rows: DataFrame, batch: str, fields: Sequence[str], output_dir
     Alerted batches also get a JSON record under ``alerts``. The run is published only if the three
     routes add up to the input.
     """
-    hot = HotKeys(rows, batch)
     score = F.col("quality_score")
     route = F.when(score > GOOD_ABOVE, "good").when(score > CLEAN_ABOVE, "clean").otherwise("alert")
     routes = materialize(
-        score_batches(rows, batch, fields, hot).select(
+        score_batches(rows, batch, fields).select(
             batch, F.col("total_rows").alias("records"), score, route.alias("route"), "deductions"
         )
     )
+    (expected_rows,) = routes.agg(total("records")).first()
     with publishing(rows.sparkSession, output_dir) as run:
-        routed = hot.join(rows, routes.select(batch, "route"))
-        _, sizes = write_split(routed, f"{run}/rows", "route", expected_rows=rows.count())
+        routed = HotKeys(routes, batch, weight="records").join(rows, routes.select(batch, "route"))
+        _, sizes = write_split(routed, f"{run}/rows", "route", expected_rows)
         log.info("Rows per route: %s", sizes)
         write_json(routes.where(F.col("route") == "alert"), f"{run}/alerts")
     return routes.drop("deductions")

@@ -22,11 +22,13 @@ def transform_reports(entity: Entity, records: DataFrame) -> DataFrame:
     """
     rows, columns = _before_and_after(entity, records)
     distinct = rows.groupBy("source_file", "_kept", *columns).agg(
+        F.max("export_date").alias("export_date"),
         F.count("*").alias("_copies"),
         *[F.sum(_was_null(name)).alias(_was_null(name)) for name in entity.fields],
     )
     copies = F.col("_copies")
     reports = distinct.groupBy("source_file").agg(
+        F.max("export_date").alias("export_date"),
         *_tallies(entity, columns, copies),
         total(F.when(F.col("_kept"), copies - 1)).alias("duplicate_rows"),
     )
@@ -76,9 +78,10 @@ def publish_combined_report(reports: DataFrame, output_dir: str) -> DataFrame:
 def _before_and_after(entity: Entity, records: DataFrame) -> tuple[DataFrame, list[str]]:
     """Enriched rows that remember their raw nulls, and the names of the enriched columns."""
     marks = {_was_null(name): F.col(name).isNull().cast("int") for name in entity.fields}
-    marks["_kept"] = is_loadable(entity)
-    rows = derive(entity, records.select("source_file", *entity.fields).withColumns(marks))
-    return rows, [name for name in rows.columns if name not in ("source_file", *marks)]
+    marks["_kept"] = is_loadable(entity, records)
+    passing = ["source_file", "export_date", *marks]
+    rows = derive(entity, records.withColumns(marks).select(*passing, *entity.fields))
+    return rows, [name for name in rows.columns if name not in passing]
 
 
 def _tallies(entity: Entity, columns: list[str], copies: Column) -> list[Column]:

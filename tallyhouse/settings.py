@@ -25,6 +25,9 @@ MAX_BROADCAST_BYTES = Limit("spark.tallyhouse.maxBroadcastBytes", 16 * 2**20)
 # How many files a stream takes into one micro-batch.
 MAX_FILES_PER_BATCH = Limit("spark.tallyhouse.maxFilesPerBatch", 10_000)
 
+# The most columns, over all tables, that one workbook load may create or add to; more is an error.
+MAX_SHEET_COLUMNS = Limit("spark.tallyhouse.maxSheetColumns", 100_000)
+
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

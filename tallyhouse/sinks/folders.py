@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. For metadata: data goes through Spark."""
@@ -28,6 +30,15 @@ class Folder:
         entries = self._files.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files_passed_over(self) -> dict[str, int]:
+        """The empty and hidden files, which Spark's readers skip, with their epoch milliseconds."""
+        return {
+            name: entry.getModificationTime()
+            for entry in self._files.listStatus(self._at(""))
+            if (name := entry.getPath().getName()).startswith(HIDDEN_PREFIXES) or not entry.getLen()
+            if entry.isFile() and name != "_SUCCESS"
+        }
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -50,6 +61,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def move_in(self, source: str, name: str) -> None:
+        """Move a folder that this job has just written to a new name in this one."""
+        self._files.mkdirs(self._at(""))
+        if self.exists(name) or not self._files.rename(self._hadoop_path(source), self._at(name)):
+            raise OSError(f"Could not move {source} to {self.path}/{name}")
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, for as long as the application runs."""
         if self.exists():

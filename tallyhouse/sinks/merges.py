@@ -1,20 +1,21 @@
 """Ways to merge rows into a stored table. Repeating any of them leaves the same rows.
 
-Only partitions that lose rows are read in full and rewritten; the others at most gain a folder.
+A merge writes its own rows and the places of those that they replace. A partition is rewritten only
+when it loses half of its rows at once, or has gathered enough folders to be worth compacting.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, fits_broadcast
+from tallyhouse.operators.skew import HotKeys, as_lookup, fits_broadcast
 from tallyhouse.operators.versions import Versioning
-from tallyhouse.sinks.tables import Partitions, Table, partition_of
+from tallyhouse.sinks.tables import PLACE, Table, partition_of
 from tallyhouse.workspace import materialize
 
-MAX_FOLDERS_PER_PARTITION = 16
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 def upsert(table: Table, rows: DataFrame, versioning: Versioning, **notes) -> None:
@@ -26,32 +27,42 @@ def upsert(table: Table, rows: DataFrame, versioning: Versioning, **notes) -> No
     merge_newest(table, versioning.newest(rows), versioning, **notes)
 
 
-def merge_newest(table: Table, rows: DataFrame, versioning: Versioning, **notes) -> None:
+def merge_newest(
+    table: Table,
+    rows: DataFrame,
+    versioning: Versioning,
+    withdrawn: DataFrame | None = None,
+    **notes,
+) -> None:
     """Like ``upsert``, for rows that hold one version of each record at most.
 
     Versions are compared on the key columns alone. If the batch's keys are few enough to broadcast,
-    no stored row is shuffled to find or to remove the replaced ones.
+    no stored row is shuffled to find the replaced ones. ``withdrawn`` are materialized stored rows,
+    with their places, that leave in the same step and outrank nothing.
     """
     if not table.exists():
         table.replace(rows, **notes)
         return
 
-    rows = materialize(rows)
+    rows, stored = materialize(rows), table.read(places=True)
+    if withdrawn is not None:
+        stored = stored.join(as_lookup(withdrawn.select(*PLACE)), PLACE, "left_anti")
     identity, version = F.struct(*versioning.identity()), versioning.version()
     offered = rows.select(identity.alias("_identity"), version.alias("_version"))
-    as_lookup = F.broadcast if fits_broadcast(offered) else lambda keys: keys
-    same_record = identity == F.col("_identity")
+    sent = F.broadcast if fits_broadcast(offered) else lambda keys: keys
+    same_record, places = identity == F.col("_identity"), [*PLACE, *table.partitioning]
+    wins = (F.col("_version") >= version).alias("_wins")
     matches = materialize(
-        table.read()
-        .join(as_lookup(offered), same_record)
-        .select("_identity", (F.col("_version") >= version).alias("_wins"), _partition(table))
+        stored.join(sent(offered), same_record).select("_identity", wins, *places)
     )
-    replaced, stale = matches.where("_wins"), matches.where(~F.col("_wins"))
 
-    arriving = rows.join(as_lookup(stale), same_record, "left_anti")
-    touched = _to_rewrite(table, replaced)
-    staying = table.read(touched).join(as_lookup(replaced), same_record, "left_anti")
-    table.replace(staying.unionByName(arriving), touched, **notes)
+    arriving = rows.join(
+        sent(matches.where("NOT _wins").select("_identity")), same_record, "left_anti"
+    )
+    leaving = matches.where("_wins").select(*places)
+    if withdrawn is not None:
+        leaving = leaving.unionByName(withdrawn.select(*places))
+    _exchange(table, leaving, arriving, notes)
 
 
 def replace_groups(
@@ -68,14 +79,9 @@ def replace_groups(
     if groups is None:
         rows = groups = materialize(rows)
     group = F.struct(*keys).alias("_group")
-    replaced = materialize(groups.select(group).distinct())
-    stored = table.read().select(group, _partition(table))
-    hot = HotKeys(stored, "_group")
-    touched = _to_rewrite(table, hot.join(stored, replaced, "left_semi"))
-    if touched:
-        staying = hot.join(table.read(touched).select("*", group), replaced, "left_anti")
-        rows = rows.unionByName(staying.drop("_group"))
-    table.replace(rows, touched)
+    stored = table.read(places=True).select(group, *PLACE, *table.partitioning)
+    leaving = HotKeys(stored, "_group").join(stored, groups.select(group).distinct(), "left_semi")
+    _exchange(table, materialize(leaving.drop("_group")), rows, {})
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -96,13 +102,24 @@ def refresh(table: Table, source: Table, transform: Callable[[DataFrame], DataFr
         table.replace(transform(source.read(changed)), changed, source_folders=folders)
 
 
-def _partition(table: Table) -> Column:
-    value = F.col(table.partition_by) if table.partition_by else F.lit(None)
-    return value.cast("string").alias("_partition")
+def _exchange(table: Table, leaving: DataFrame, arriving: DataFrame, notes: dict) -> None:
+    """Take out the rows at some materialized places and add others, in one step."""
+    losses = _rows_per_partition(table, leaving)
+    sizes = _rows_per_partition(table, table.read(losses)) if losses else {}
+    folders = Counter(map(partition_of, table.folders()))
+    rewritten = {name for name, lost in losses.items() if 2 * lost >= sizes[name]}
+    rewritten |= {name for name, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
 
+    if rewritten:
+        staying = table.read(rewritten, places=True)
+        staying = staying.join(as_lookup(leaving.select(*PLACE)), PLACE, "left_anti")
+        arriving = arriving.unionByName(staying.drop(*PLACE), allowMissingColumns=True)
+    added = table.write(arriving)
+    if losses.keys() - rewritten:
+        added += [f for f in table.write(leaving, "removed") if partition_of(f) not in rewritten]
+    table.commit(added, arriving.schema, rewritten, **notes)
 
-def _to_rewrite(table: Table, leaving: DataFrame) -> Partitions:
-    """The partitions that rows leave, and those that have gathered enough folders to compact."""
-    folders = Counter(map(partition_of, table.folders()))
-    crowded = {name for name, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
-    return crowded | {name for (name,) in leaving.select("_partition").distinct().collect()}
+
+def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str | None, int]:
+    value = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    return dict(rows.groupBy(value.cast("string")).count().collect())

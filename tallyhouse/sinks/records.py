@@ -41,6 +41,12 @@ def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> DataFram
     return write_parquet(arranged_by(rows, by), path, by)
 
 
+def write_labelled(rows: DataFrame, path: str, label: str, *by: str) -> DataFrame:
+    """Like ``write_partitioned``, first by a ``label`` that may be any text and stays a column."""
+    named = rows.withColumn("folder", folder_name(F.col(label)))
+    return write_partitioned(named, path, ["folder", *by]).drop("folder")
+
+
 def write_split(
     rows: DataFrame, path: str, label: str, expected_rows: int
 ) -> tuple[DataFrame, dict[str, int]]:

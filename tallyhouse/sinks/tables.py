@@ -5,8 +5,10 @@ from the folder that it replaces. Here each write goes to a new folder, and a sm
 then names the folders that make up the table::
 
     opportunities/write=w3f9a.../created_month=2024-01/part-...parquet
+    opportunities/removed=w71c0.../created_month=2024-01/part-...parquet
     opportunities/_listings/0000000007.json
 
+A ``removed`` folder holds the places of rows that reads skip until their partition is rewritten.
 A load that stops before its listing exists has changed nothing. One job writes a table at a time.
 """
 
@@ -26,7 +28,10 @@ from tallyhouse.sinks.layout import arranged_by
 # Partition values as text, with None for null.
 Partitions = Collection[str | None]
 
-_LISTINGS = "_listings"
+# Where a stored row lies: a hash of its file, and its number there.
+PLACE = ["_file", "_row"]
+
+LISTINGS = "_listings"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -55,9 +60,10 @@ class Table:
     ):
         self.spark = spark
         self.partition_by = partition_by
+        self.partitioning = [partition_by] if partition_by else []
         self._sort_by = sort_by
         self._root = Folder(spark, path)
-        self._listings = Folder(spark, f"{path}/{_LISTINGS}")
+        self._listings = Folder(spark, f"{path}/{LISTINGS}")
         self._known = _Listing()
         self.path = self._root.path
 
@@ -72,66 +78,58 @@ class Table:
         """The folders that hold the current rows, relative to the table."""
         return self._listing().folders
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes; removable while no job uses the table."""
-        current = set(self.folders())
-        writes = [name for name in self._root.names() if name.startswith("write=")]
-        stored = [folder for write in writes for folder in self._folders_of(write)]
-        return [f"{self.path}/{folder}" for folder in stored if folder not in current]
-
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None, places: bool = False) -> DataFrame:
         """The rows as of now, of all or some partitions. Later writes do not affect the frame."""
         listing = self._listing()
         if listing.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        schema = StructType.fromJson(listing.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in listing.folders
-            if partitions is None or partition_of(folder) in partitions
-        ]
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        schema, folders = StructType.fromJson(listing.schema), listing.folders
+        folders = [f for f in folders if partitions is None or partition_of(f) in partitions]
+        rows = self._scan(folders, "write", schema)
+        has_removals = any(folder.startswith("removed=") for folder in folders)
+        if places or has_removals:
+            file = F.xxhash64("_metadata.file_name", *self.partitioning)
+            rows = rows.withColumns({"_file": file, "_row": F.col("_metadata.row_index")})
+        if has_removals:
+            rows = rows.join(self._scan(folders, "removed", rows[PLACE].schema), PLACE, "left_anti")
+        return rows.select(*schema.names, *(PLACE if places else ()))
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, **notes) -> None:
         """Drop the given partitions, or all of them, and add ``rows`` in the same step."""
-        base = self._listing()
-        kept = [] if partitions is None else base.folders
-        self._write(rows, base, [f for f in kept if partition_of(f) not in partitions], notes)
+        self.commit(self.write(rows), rows.schema, partitions, **notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows that have all stored columns. Columns that they add are null in older rows."""
+        self.replace(rows, (), **notes)
+
+    def write(self, rows: DataFrame, kind: str = "write") -> list[str]:
+        """Write rows to new folders, which are no part of the table until they are committed."""
+        name = new_write(kind)
+        arranged = arranged_by(rows, self.partitioning)
+        if self._sort_by and kind == "write":
+            arranged = arranged.sortWithinPartitions(*self.partitioning, *self._sort_by)
+        writer = arranged.write.partitionBy(self.partitioning)
+        writer.parquet(f"{self.path}/{name}", compression="snappy")
+        return self.folders_of(name)
+
+    def commit(self, added: list[str], schema: StructType, dropped: Partitions | None, **notes):
+        """Add written folders, and drop the given partitions, or all of them, in one step."""
         base = self._listing()
-        self._write(rows, base, base.folders, notes)
-
-    def _write(self, rows: DataFrame, base: _Listing, kept: list[str], notes: dict) -> None:
-        write = f"write=w{uuid.uuid4().hex[:12]}"
-        partitioning = [self.partition_by] if self.partition_by else []
-        arranged = arranged_by(rows, partitioning)
-        if self._sort_by:
-            arranged = arranged.sortWithinPartitions(*partitioning, *self._sort_by)
-        arranged.write.parquet(
-            f"{self.path}/{write}", partitionBy=partitioning, compression="snappy"
-        )
-        listing = _Listing(
-            number=base.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept + self._folders_of(write),
-            notes={**base.notes, **notes},
-        )
+        kept = [f for f in base.folders if dropped is not None and partition_of(f) not in dropped]
+        listing = _Listing(base.number + 1, schema.jsonValue(), kept + added, base.notes | notes)
         self._listings.create_text(_file_name(listing.number), json.dumps(asdict(listing)))
         self._known = listing
 
-    def _folders_of(self, write: str) -> list[str]:
+    def folders_of(self, write: str) -> list[str]:
         names = self._root.names(write)
         partitions = [f"{write}/{name}" for name in names if "=" in name]
         return [write] if any(name.endswith(".parquet") for name in names) else partitions
 
+    def _scan(self, folders: list[str], kind: str, schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders if folder.startswith(f"{kind}=")]
+        base = {"basePath": self.path} if self.partition_by else {}
+        return self.spark.read.schema(schema).options(**base).parquet(*paths)
+
     def _listing(self) -> _Listing:
         """The newest listing. Numbers have no gaps, so one look tells if the known one still is."""
         if self._known.number == 0 or self._listings.exists(_file_name(self._known.number + 1)):
@@ -141,13 +139,8 @@ class Table:
         return self._known
 
 
-def tables_under(spark: SparkSession, path: str, depth: int = 2) -> list[Table]:
-    """The tables at a path or up to ``depth`` folders below it."""
-    folder = Folder(spark, path)
-    if folder.exists(_LISTINGS):
-        return [Table(spark, path)]
-    below = [f"{folder.path}/{name}" for name in folder.names()] if depth else []
-    return [table for child in below for table in tables_under(spark, child, depth - 1)]
+def new_write(kind: str = "write") -> str:
+    return f"{kind}=w{uuid.uuid4().hex[:12]}"
 
 
 def partition_of(folder: str) -> str | None:

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES, FEEDBACK, Entity
+from tallyhouse.entities import ENTITIES, ENTITY_NAMES, Entity
 from tallyhouse.functions import json_values as J
 from tallyhouse.functions.dates import iso_timestamp
 from tallyhouse.functions.maps import last_wins
 from tallyhouse.functions.numbers import array_total
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.cleaning import without_nan
 from tallyhouse.operators.documents import with_document
-from tallyhouse.operators.reshape import numbered_elements, with_computed
+from tallyhouse.operators.reshape import numbered_elements, stack, with_computed
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.sources.export_records import typed_record
+from tallyhouse.sources.files import why_no_content
 
 # Entities are map keys, so unknown ones survive. A part of another shape reads as null.
 EXPORT_TYPE = """struct<
@@ -31,13 +32,13 @@ def parse_exports(files: DataFrame) -> DataFrame:
     ``problem``, the reason why a file is unreadable. ``data`` is null unless the file is usable.
     """
     is_export = F.col("file_name").endswith(".json")
-    documents = with_document(files, F.when(is_export, F.col("body")))
+    documents = with_document(files, F.when(is_export, F.col("body")), "file_name")
     parsed = with_computed(documents, "export", F.col("document").try_cast(EXPORT_TYPE))
 
     export_date = iso_timestamp(F.col("export.export_date"))
     problem = (
         F.when(~is_export, None)
-        .when(F.coalesce(trimmed("body"), F.lit("")) == "", "empty file")
+        .when(F.coalesce(trimmed("body"), F.lit("")) == "", why_no_content(F.col("file_name")))
         .when(F.col("document").isNull(), "not valid JSON")
         .when(F.col("export").isNull(), "not a JSON object")
         .when(export_date.isNull(), "no valid export_date")
@@ -89,32 +90,100 @@ def check_manifests(exports: DataFrame) -> DataFrame:
     )
 
 
-def entity_sizes(exports: DataFrame) -> DataFrame:
+def convert_exports(exports: DataFrame) -> DataFrame:
+    """Parsed files with their parts in columns of their own, so that readers can skip the rest.
+
+    Each known entity gets an array of ``typed_record``. ``others`` holds the records of any other
+    entity as JSON, and ``sizes`` the number of records per entity that a file names.
+    """
+
+    def typed(entity: Entity) -> Column:
+        objects = F.transform(F.col("data")[entity.name], J.as_object)
+        return F.transform(objects, lambda fields: typed_record(entity, fields)).alias(entity.name)
+
+    def untyped(record: Column) -> Column:
+        names = F.map_keys(J.as_object(record["value"]))
+        return F.struct(record["json"].alias("record"), names.alias("field_names"))
+
+    has_others = F.size(F.array_except(F.map_keys("data"), F.lit(ENTITY_NAMES))) > 0
+    others = F.map_filter("written", lambda entity, _: ~entity.isin(ENTITY_NAMES))
+    return _with_json(exports, has_others).select(
+        "file_name",
+        "arrived_at",
+        "export_date",
+        "problem",
+        F.when(F.col("problem").isNotNull(), F.col("body")).alias("body"),
+        F.transform_values("data", lambda _, rows: _or_zero(F.array_size(rows))).alias("sizes"),
+        *map(typed, ENTITIES),
+        F.transform_values(others, lambda _, rows: F.transform(rows, untyped)).alias("others"),
+    )
+
+
+def entity_sizes(converted: DataFrame) -> DataFrame:
     """Per usable file and entity that it names: how many records it holds, possibly 0."""
-    sizes = F.transform_values("data", lambda _, records: _or_zero(F.array_size(records)))
-    return exports.select(_source_file(), F.explode(sizes).alias("entity", "records"))
+    return converted.select(_source_file(), F.explode("sizes").alias("entity", "records"))
 
 
-def entity_records(exports: DataFrame) -> dict[Entity, DataFrame]:
+def entity_records(converted: DataFrame, longest: int | None = None) -> dict[Entity, DataFrame]:
     """Each known entity's records in its declared schema, with ``source_file``, date and position.
 
-    A document is parsed by one task, but the records of a very long one leave that task at once.
+    A document is read by one task, but the records of a very long one leave that task at once.
+    ``longest`` is the most records in any one array, if that is known.
     """
-    long_files = HotKeys(entity_sizes(exports), "source_file", weight="records")
-    return {entity: _typed_records(exports, entity, long_files) for entity in ENTITIES}
+    long_files = HotKeys(entity_sizes(converted), "source_file", weight="records", at_most=longest)
+    return {
+        entity: long_files.scatter(
+            _records(converted, entity.name).drop("field_names"), "record_no"
+        )
+        for entity in ENTITIES
+    }
+
+
+def other_records(converted: DataFrame) -> DataFrame:
+    """The records of unknown entities, each with its ``entity``, JSON ``record`` and key names."""
+    arrays = converted.select("*", F.explode("others").alias("entity", "records"))
+    return _records(arrays, "records", "entity")
+
+
+def schema_drift(converted: DataFrame) -> DataFrame:
+    """Per file, entity and field: how often it is ``extra``, ``absent`` or a ``misfit``."""
+
+    def known(entity: Entity) -> DataFrame:
+        labels = {"entity": F.lit(entity.name), "declared": F.lit(list(entity.fields))}
+        return _records(converted, entity.name).withColumns(labels)
+
+    declared = F.coalesce("declared", F.array())
+    drifts = F.create_map(
+        *(F.lit("extra"), F.array_except("field_names", declared)),
+        *(F.lit("absent"), F.array_except(declared, "field_names")),
+        *(F.lit("misfit"), F.json_object_keys("misfits")),
+    )
+    lineage = ["source_file", "entity", "export_date"]
+    return (
+        stack([*map(known, ENTITIES), other_records(converted)])
+        .select(*lineage, F.explode(drifts).alias("drift", "fields"))
+        .select(*lineage, "drift", F.explode("fields").alias("field"))
+        .groupBy("source_file", "entity", "field", "drift", "export_date")
+        .agg(F.count("*").alias("affected"))
+    )
+
+
+def misfit_values(converted: DataFrame) -> DataFrame:
+    """Each value that does not fit its ``field``, as JSON, with its file, entity and position."""
+    values = F.explode(J.as_object(F.parse_json("misfits"))).alias("field", "value")
+    return stack(
+        _records(converted, name)
+        .select("source_file", F.lit(name).alias("entity"), "record_no", values)
+        .withColumn("value", F.to_json("value"))
+        for name in ENTITY_NAMES
+    )
 
 
 def raw_records(exports: DataFrame) -> DataFrame:
     """One row per record of every entity, known or not, as JSON with its lineage."""
     lineage = ["file_name", "export_date", "environment"]
-    as_written = F.map_entries(F.from_json("body", "data map<string, string>")["data"])
-    texts = with_computed(exports.where(F.col("data").isNotNull()), "texts", as_written)
-    paired = F.map_zip_with(
-        "data",
-        last_wins(F.col("texts")),
-        lambda _, records, text: J.elements_with_json(records, text),
-    )
-    arrays = texts.select(*lineage, F.explode(paired).alias("entity", "records"))
+    written = _with_json(exports, F.col("data").isNotNull())
+    arrays = written.select(*lineage, F.explode("written").alias("entity", "records"))
     records = numbered_elements(arrays, [*lineage, "entity"], "records", "record_no", "record")
 
     value = F.col("record.value")
@@ -135,22 +204,22 @@ def raw_records(exports: DataFrame) -> DataFrame:
     )
 
 
-def _typed_records(exports: DataFrame, entity: Entity, long_files: HotKeys) -> DataFrame:
-    records = numbered_elements(
-        exports,
-        [_source_file(), "export_date"],
-        F.col("data")[entity.name],
-        "record_no",
-        "record",
-    )
-    records, record = long_files.scatter(records, "record_no"), F.col("record")
-    typed = with_computed(records, "typed", record.try_cast(entity.record_type)).select(
-        "source_file", "export_date", "record_no", record, "typed.*"
+def _with_json(exports: DataFrame, is_wanted: Column) -> DataFrame:
+    """Add ``written``: per entity of the wanted files, each record's ``value`` and ``json``."""
+    as_written = F.map_entries(F.from_json("body", "data map<string, string>")["data"])
+    paired = F.map_zip_with(
+        "data",
+        last_wins(F.col("texts")),
+        lambda _, records, text: J.elements_with_json(records, text),
     )
-    if entity is FEEDBACK:
-        days = J.as_text_without_exponent(J.member(record, "response_days"))
-        typed = typed.withColumn("response_days", days)
-    return without_nan(typed.drop("record"))
+    texts = with_computed(exports, "texts", F.when(is_wanted, as_written))
+    return texts.withColumn("written", paired)
+
+
+def _records(converted: DataFrame, array: str, *keep: str) -> DataFrame:
+    lineage = [*keep, _source_file(), "export_date"]
+    records = numbered_elements(converted, lineage, array, "record_no", "element")
+    return records.select(*records.columns[:-1], "element.*")
 
 
 def _source_file() -> Column:

@@ -1,11 +1,12 @@
 """Files on disk or in an object store, in the shapes that the jobs take."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.settings import MAX_FILES_PER_BATCH
-from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.folders import HIDDEN_PREFIXES, Folder
 from tallyhouse.workspace import materialize
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -26,8 +27,24 @@ def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_name``, ``arrived_at`` and its bytes as ``content``."""
-    return _named(spark.read.format("binaryFile").load(_existing(spark, path)))
+    """One row per file: ``file_name``, ``arrived_at`` and its bytes as ``content``.
+
+    Spark reads neither empty files nor those with a hidden name, such as ``_a.json``. They get a
+    row without content, so that jobs report them.
+    """
+    readable = _named(spark.read.format("binaryFile").load(_existing(spark, path)))
+    passed_over = Folder(spark, path).files_passed_over()
+    if not passed_over:
+        return readable
+    listed = pa.table({"path": list(passed_over), "millis": list(passed_over.values())})
+    blanks = {"modificationTime": F.timestamp_millis("millis"), "content": F.lit(None)}
+    return readable.unionByName(_named(spark.createDataFrame(listed).withColumns(blanks)))
+
+
+def why_no_content(name: Column) -> Column:
+    """The reason to report for a file without content."""
+    is_hidden = F.substring(name, 1, 1).isin(*HIDDEN_PREFIXES)
+    return F.when(is_hidden, "hidden file name").otherwise("empty file")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import PLAIN_INTEGER
 from tallyhouse.functions.text import named
 from tallyhouse.functions.value_types import inferred_type, types_present, value_type
 from tallyhouse.operators.cleaning import without_nan
@@ -42,16 +43,16 @@ def read_tabular(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sheet_rows_of(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sheet rows of all intact workbook files, and the damaged workbooks with their error.
+    """The rows of all intact sheets, and each damaged ``workbook`` or ``sheet`` with its ``error``.
 
-    A workbook that turns out to be damaged halfway through contributes no rows at all.
+    A sheet that turns out to be damaged halfway through contributes no rows at all.
     """
     decoded = materialize(decode_workbooks(files))
-    damaged = decoded.where(F.col("error").isNotNull()).select("workbook", "error")
-    rows = decoded.drop("error")
+    damaged = decoded.where(F.col("error").isNotNull()).select("workbook", "sheet", "error")
+    rows = decoded.where(F.col("error").isNull()).drop("error")
     if count := damaged.count():
-        log.warning("Skipping %d workbooks that could not be decoded", count)
-        rows = HotKeys(rows, "workbook").join(rows, damaged.select("workbook"), "left_anti")
+        log.warning("Skipping %d workbooks or sheets that could not be decoded", count)
+        rows = HotKeys(rows, "workbook", "sheet").join(rows, damaged.drop("error"), "left_anti")
     return rows, damaged
 
 
@@ -81,9 +82,11 @@ def _typed(text_rows: DataFrame) -> DataFrame:
     rows = text_rows.withColumns(
         {n: F.when(~named(n).isin(*MISSING_MARKERS), named(n)) for n in text_rows.columns}
     )
+    value = F.trim("value")
+    overflows = value.rlike(PLAIN_INTEGER) & value.try_cast(_SQL_TYPES["integer"]).isNull()
     types = (
         cells(rows, [], rows.columns, "string")
-        .withColumn("kind", value_type(F.trim("value")))
+        .withColumn("kind", F.when(overflows, "float").otherwise(value_type(value)))
         .groupBy("column_name")
         .agg(inferred_type(types_present(F.col("kind"))))
     )

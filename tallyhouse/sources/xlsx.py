@@ -7,7 +7,6 @@ sheet is streamed row by row. The format allows about a million rows per sheet.
 import io
 import posixpath
 import re
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -17,9 +16,10 @@ from xml.etree import ElementTree
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tallyhouse.workspace import ship_library
+
 DECODED_COLUMNS = "workbook string, sheet string, sheet_no int, row_no bigint, cells array<string>"
 
 # The format's built-in number formats that show a date or a time.
@@ -40,16 +40,14 @@ _DAMAGE = (
     ValueError,
 )
 
-# Tasks receive this module with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Rows of ``DECODED_COLUMNS`` plus ``error``, from files with ``file_name`` and ``content``.
 
-    Dates become ISO text and empty cells null. A damaged workbook does not fail the job: it ends
-    with one row that has only its name and the ``error``.
+    Dates become ISO text and empty cells null; those that end a row are left out. A damaged
+    workbook or sheet does not fail the job: it ends with a row of its name and the ``error``.
     """
+    ship_library(files.sparkSession)
     return files.select("file_name", "content").mapInPandas(
         _decode_batches, f"{DECODED_COLUMNS}, error string"
     )
@@ -69,11 +67,14 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _decode(name: str, content: bytes | None) -> Iterator[tuple]:
     try:
         book = _Workbook(zipfile.ZipFile(io.BytesIO(content or b"")))
-        for sheet_no, (sheet, part) in enumerate(book.sheets, start=1):
-            for row_no, cells in book.rows(part):
-                yield name, sheet, sheet_no, row_no, cells, None
     except _DAMAGE as error:
-        yield name, None, None, None, None, f"{type(error).__name__}: {error}"
+        yield name, None, None, None, None, repr(error)
+        return
+    for sheet_no, (sheet, part) in enumerate(book.sheets, start=1):
+        try:
+            yield from ((name, sheet, sheet_no, *row, None) for row in book.rows(part))
+        except _DAMAGE as error:
+            yield name, sheet, sheet_no, None, None, repr(error)
 
 
 class _Workbook:
@@ -107,6 +108,8 @@ class _Workbook:
             for cell in row.iterfind("{*}c"):
                 cells += [None] * (_column_no(cell.get("r", "")) - len(cells) - 1)
                 cells.append(self._value(cell))
+            while cells and cells[-1] is None:
+                cells.pop()
             yield row_no, cells
 
     def _value(self, cell: ElementTree.Element) -> str | None:

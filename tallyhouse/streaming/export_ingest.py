@@ -1,35 +1,46 @@
 """Load export files into the warehouse as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES
+from tallyhouse.entities import ENTITIES, Entity
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import spread
+from tallyhouse.quality.gate import files_to_hold, has_breach, measure_batches, with_breaches
+from tallyhouse.quality.limits import QualityLimits
+from tallyhouse.sinks.merges import replace_groups
+from tallyhouse.sources.exports import convert_exports, entity_records, parse_exports
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.warehouse.load import load_batches
-from tallyhouse.warehouse.processed import entity_batches
-from tallyhouse.warehouse.records import processed_rows
+from tallyhouse.warehouse.load import record_batches
+from tallyhouse.warehouse.processed import describe_batches
+from tallyhouse.warehouse.records import measure
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.transform import parse_once, quarantine_unreadable, records_by_entity
+from tallyhouse.warehouse.transform import quarantine_unreadable
+from tallyhouse.workspace import materialize, run_concurrently
 
 
 class ExportIngest(StreamJob):
-    """Takes a stream of files: ``file_name``, ``arrived_at`` and ``body``."""
+    """Takes a stream of files: ``file_name``, ``arrived_at`` and ``body``.
+
+    If the quality gate is set to fail on a breach, a breaching file goes to the ``held_files``
+    quarantine whole, and the stream carries on with the others.
+    """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.path)
         self.warehouse = warehouse
+        self._limits = QualityLimits.from_session(self.spark)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_once(spread(batch))
-        quarantine_unreadable(parsed, self.warehouse.quarantine("unreadable_files"))
-        records = records_by_entity(parsed)
-        load_batches(
-            self.warehouse,
-            stack(entity_batches(entity, rows) for entity, rows in records.items()),
-            lambda entity: processed_rows(entity, records[entity]),
+        converted = materialize(convert_exports(parse_exports(spread(batch))))
+        quarantine_unreadable(converted, self.warehouse.quarantine("unreadable_files"))
+        records = self._admitted_records(batch, converted)
+        run_concurrently(
+            self.spark, [partial(self.warehouse.upsert, *of) for of in records.items()]
         )
+        record_batches(self.warehouse, describe_batches(records))
 
     def loaded_records(self) -> DataFrame:
         """Where each row of the warehouse came from, with its key and its entity's measure."""
@@ -40,7 +51,21 @@ class ExportIngest(StreamJob):
                 "record_no",
                 F.col(entity.key).alias("record_key"),
                 "export_date",
-                F.col(entity.measure).cast("double").alias("measure"),
+                measure(entity).alias("measure"),
             )
             for entity in ENTITIES
         )
+
+    def _admitted_records(self, files: DataFrame, converted: DataFrame) -> dict[Entity, DataFrame]:
+        records = entity_records(converted)
+        judged = materialize(with_breaches(measure_batches(records), self._limits))
+        if files_to_hold(judged, self._limits) is None:
+            return records
+        held = (
+            judged.where(has_breach())
+            .groupBy(F.col("source_file").alias("file_name"))
+            .agg(F.sort_array(F.collect_list(F.struct("entity", "breaches"))).alias("reasons"))
+        )
+        quarantine = self.warehouse.quarantine("held_files")
+        replace_groups(quarantine, files.join(held, "file_name"), ["file_name"], files)
+        return entity_records(materialize(converted.join(held, "file_name", "left_anti")))

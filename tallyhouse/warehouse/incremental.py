@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import Entity
+from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
@@ -17,58 +18,67 @@ from tallyhouse.workspace import materialize
 def load_new_days(
     entity: Entity, records: DataFrame, warehouse: Warehouse, through: date | None = None
 ) -> DataFrame:
-    """Merge the rows that arrived after the last loaded day, and return the ledger of all days.
+    """Merge the arrivals not loaded yet, up to day ``through``, and return the ledger of all days.
 
-    A day is loaded once, so ``through`` should be the last day whose arrivals are complete. Any
-    number of days is caught up in one merge. The ledger is written first, and the last loaded day
-    is recorded together with the merged rows, so a stop in between only repeats the same work.
+    Progress is kept per arrival, in a journal of keys and versions, so a day may be loaded in any
+    number of parts. The ledger is worked out again from the first day that has new arrivals. The
+    journal is written last, so a stop at any point only repeats the same work.
     """
-    table = warehouse.table(entity)
-    ledger = Table(warehouse.spark, f"{warehouse.path}/{entity.table}_daily_loads")
-    loaded_through = table.notes().get("loaded_through")
+    spark, prefix = warehouse.spark, f"{warehouse.path}/{entity.table}"
+    ledger = Table(spark, f"{prefix}_daily_loads")
+    journal = Table(spark, f"{prefix}_loaded_arrivals", "load_month")
 
-    load_date = F.col("arrived_at").cast("date")
-    arrivals, earlier_days = records, []
+    arrivals = records.withColumn("load_date", F.col("arrived_at").cast("date"))
+    arrivals = arrivals.withColumn("load_month", month_label(F.col("load_date")))
     if through:
-        arrivals = arrivals.where(load_date <= through)
-    if loaded_through:
-        arrivals = arrivals.where(load_date > date.fromisoformat(loaded_through))
-        earlier_days.append(ledger.read().where(F.col("load_date") <= loaded_through))
-
-    new_days = materialize(daily_ledger(entity, arrivals, table.read() if table.exists() else None))
-    ledger.replace(stack([*earlier_days, new_days]))
-    (last_day,) = new_days.agg(F.max("load_date")).first()
-    if last_day:
-        warehouse.upsert(entity, arrivals, loaded_through=last_day.isoformat())
+        arrivals = arrivals.where(F.col("load_date") <= through)
+    columns = [entity.key, "export_date", "row_id", "load_date", "load_month"]
+
+    if journal.exists():
+        loaded = journal.read()
+        arrivals = materialize(_not_yet_loaded(arrivals, loaded))
+        (first_day,) = arrivals.agg(F.min("load_date")).first()
+        if first_day is None:
+            return ledger.read()
+        is_settled = F.col("load_date") < first_day
+        reopened = stack([loaded.where(~is_settled), arrivals.select(*columns)])
+        new_days = daily_outcomes(entity, reopened, earlier=loaded.where(is_settled))
+        days = stack([ledger.read().where(is_settled), new_days])
+    else:
+        days = daily_outcomes(entity, arrivals)
+
+    warehouse.upsert(entity, arrivals)
+    # The ledger has one row per day, which bounds this window.
+    ledger.replace(
+        days.withColumn("rows_after", F.sum("inserted").over(Window.orderBy("load_date")))
+    )
+    journal.append(arrivals.select(*columns))
     return ledger.read()
 
 
-def daily_ledger(entity: Entity, arrivals: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Per day of arrival: how many rows were inserted, replaced one, were stale or superseded.
+def daily_outcomes(
+    entity: Entity, arrivals: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Per ``load_date``: how many rows were inserted, replaced one, were stale or superseded.
 
-    A day's highest version of a key is compared with the highest of all earlier days and of the
-    ``stored`` table; the day's other versions are superseded. Rows without a key are all inserted.
+    A day's highest version of a key is compared with the highest of all days before it, ``earlier``
+    arrivals included; the day's other versions are superseded. Rows without a key are all inserted.
     """
-    key = F.col(entity.key)
-    version = F.struct(F.col("export_date").cast("timestamp_ntz").alias("export_date"), "row_id")
-    daily = arrivals.groupBy(key, F.col("arrived_at").cast("date").alias("load_date")).agg(
-        F.count("*").alias("received"), F.max(version).alias("version")
-    )
-    rows_before = 0
-    if stored is not None:
-        versions = stored.select(key, version.alias("version"))
+    key, version = F.col(entity.key), F.max(F.struct("export_date", "row_id")).alias("version")
+    daily = arrivals.groupBy(key, "load_date").agg(F.count("*").alias("received"), version)
+    if earlier is not None:
         keys = arrivals.select(key).distinct()
-        # Stored versions have no load_date, which sorts them before every day.
-        daily = stack([daily, HotKeys(stored, entity.key).join(versions, keys, "left_semi")])
-        rows_before = stored.count()
+        known = HotKeys(earlier, entity.key).join(earlier, keys, "left_semi")
+        # These versions have no load_date, which sorts them before every day.
+        daily = stack([daily, known.groupBy(key).agg(version)])
 
-    # A key has one row per day at most, and the ledger one in all, which bounds both windows.
+    # A key has one row per day at most, which bounds this window.
     by_day = Window.partitionBy(key).orderBy("load_date")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    compared = daily.withColumn("best_before", F.max("version").over(earlier))
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    compared = daily.withColumn("best_before", F.max("version").over(days_before))
     received, best_before = F.col("received"), F.col("best_before")
     is_newer = F.col("version") > best_before
-    days = (
+    return (
         compared.dropna(subset="load_date")
         .groupBy("load_date")
         .agg(
@@ -79,5 +89,14 @@ def daily_ledger(entity: Entity, arrivals: DataFrame, stored: DataFrame | None =
             total(F.when(key.isNotNull(), received - 1)).alias("superseded"),
         )
     )
-    growth = F.sum("inserted").over(Window.orderBy("load_date"))
-    return days.withColumn("rows_after", rows_before + growth)
+
+
+def _not_yet_loaded(arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Only the days whose checksum differs from the journal's are compared row by row."""
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("load_date").agg(F.bit_xor(F.xxhash64("row_id")).alias("checksum"))
+
+    days = [day for day, _ in checksums(arrivals).subtract(checksums(loaded)).collect()]
+    has_changed = F.col("load_date").isin(days)
+    return arrivals.where(has_changed).join(loaded.where(has_changed), "row_id", "left_anti")

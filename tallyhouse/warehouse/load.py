@@ -1,16 +1,18 @@
 """Load processed batches into the warehouse, each exactly once."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES, ENTITY_NAMES, Entity
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.quality.gate import enforce, with_breaches
+from tallyhouse.quality.limits import QualityLimits
 from tallyhouse.sinks.merges import replace_groups
+from tallyhouse.sinks.tables import Table
 from tallyhouse.warehouse.processed import BATCH, ProcessedArea, absent_from
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize, run_concurrently
@@ -18,69 +20,114 @@ from tallyhouse.workspace import materialize, run_concurrently
 log = logging.getLogger(__name__)
 
 
-def load_processed(processed: ProcessedArea, warehouse: Warehouse, strict: bool = False) -> None:
-    """Load the catalogued batches that the history lacks, then rebuild the sales summary.
+def check_pending(processed: ProcessedArea, warehouse: Warehouse, limits: QualityLimits) -> None:
+    """Hold the batches not loaded yet against the limits: warn, or raise ``QualityError``."""
+    measures = processed.measures.read()
+    if warehouse.history.exists():
+        pending = absent_from(warehouse.history, processed.catalogue.read())
+        measures = measures.join(pending, BATCH, "left_semi")
+    enforce(with_breaches(measures, limits), "source_file", limits)
 
-    Only the export days of those batches are read. Batches of unknown entities are skipped.
+
+def load_processed(
+    processed: ProcessedArea,
+    warehouse: Warehouse,
+    strict: bool = False,
+    held: DataFrame | None = None,
+) -> None:
+    """Load the files whose batches differ from the history, then rebuild the sales summary.
+
+    A corrected file replaces all that it held before, so the tables are those of a fresh load. Only
+    the export days of the loaded files are read, unless one of them is such a correction. Batches
+    of unknown entities are skipped, as are the files listed in ``held``.
     """
-    is_first_load = not warehouse.history.exists()
-    staged = processed.catalogue.read()
-    pending = staged if is_first_load else materialize(absent_from(warehouse.history, staged))
+    takes_all = held is None and not warehouse.history.exists()
+    pending = processed.catalogue.read()
+    files = pending.select("source_file").distinct()
+    if not takes_all:
+        files = materialize(_without(_changed_files(processed, warehouse), held))
+        pending = materialize(pending.join(files, "source_file", "left_semi"))
 
     is_known = F.col("entity").isin(ENTITY_NAMES)
-    skipped, example = pending.where(~is_known).agg(F.count("*"), F.min("entity")).first()
-    if skipped:
-        log.warning("Skipping %d batches of unknown entities, such as %s", skipped, example)
-
-    def rows_of(entity: Entity) -> DataFrame:
-        if is_first_load:
-            return processed.read(entity)
-        batches = pending.where(F.col("entity") == entity.name)
-        days = batches.select(F.explode(F.col("export_days").cast("array<string>"))).distinct()
-        rows = processed.read(entity, {None, *(day for (day,) in days.collect())})
-        hot = HotKeys(batches, "source_file", weight="records")
-        return hot.join(rows, batches.select("source_file"), "left_semi")
-
-    load_batches(warehouse, pending.where(is_known), rows_of, strict)
+    if unknown := pending.where(~is_known).first():
+        log.warning("Skipping the batches of unknown entities, such as %s", unknown.entity)
+
+    def load(entity: Entity) -> None:
+        rows = all_versions = processed.read(entity)
+        if not takes_all:
+            batches = pending.where(F.col("entity") == entity.name)
+            days = batches.select(F.explode(F.col("export_days").cast("array<string>"))).distinct()
+            rows = processed.read(entity, {None, *(day for (day,) in days.collect())})
+            hot = HotKeys(batches, "source_file", weight="records")
+            rows = hot.join(rows, batches.select("source_file"), "left_semi")
+        rivals = _without(all_versions, held).where(~_fails(strict))
+        _set_aside(warehouse, entity, rows.where(_fails(strict)), files)
+        warehouse.replace_files(entity, files, rows.where(~_fails(strict)), rivals)
+
+    run_concurrently(warehouse.spark, [partial(load, entity) for entity in ENTITIES])
+    # Last, so that a load that stops earlier is repeated in full, which changes nothing twice.
+    record_batches(warehouse, pending.where(is_known), files)
     warehouse.rebuild_sales_summary()
 
 
-def load_batches(
-    warehouse: Warehouse,
-    batches: DataFrame,
-    rows_of: Callable[[Entity], DataFrame],
-    strict: bool = False,
+def record_batches(
+    warehouse: Warehouse, batches: DataFrame, files: DataFrame | None = None
 ) -> None:
-    """Upsert the processed rows of some catalogue entries, and enter these in the history.
-
-    Rows that cannot be ranked are set aside and the rest load; with ``strict``, so are rows that
-    the strict schema refuses. The history is written last. A load that stops earlier is repeated
-    in full by the next run, and repeating an upsert changes nothing.
-    """
-    fails = F.col("defect").isNotNull() if strict else F.col("export_day").isNull()
-
-    def load(entity: Entity) -> DataFrame:
-        rows = rows_of(entity)
-        set_aside = warehouse.quarantine(f"failed_{entity.name}")
-        own_batches = batches.where(F.col("entity") == entity.name)
-        replace_groups(set_aside, rows.where(fails), ["source_file"], own_batches)
-        warehouse.upsert_processed(entity, rows.where(~fails))
-        return set_aside.read().select(F.lit(entity.name).alias("entity"), "source_file")
-
-    failed = stack(run_concurrently(warehouse.spark, [partial(load, one) for one in ENTITIES]))
-    failures = F.coalesce("count", F.lit(0))
-    warehouse.record_loads(
-        batches.join(failed.groupBy(*BATCH).count(), BATCH, "left").select(
-            *BATCH,
-            (F.col("records") - failures).alias("records_loaded"),
-            failures.alias("records_failed"),
-            F.when(failures == 0, "success").otherwise("partial").alias("status"),
-            "fingerprint",
-        )
+    """Enter catalogue entries in the history, with how many of their rows were set aside."""
+    set_aside = {entity.name: _failed_rows(warehouse, entity) for entity in ENTITIES}
+    failed = [
+        table.read().select(F.lit(name).alias("entity"), "source_file")
+        for name, table in set_aside.items()
+        if table.folders()
+    ]
+    failures = F.lit(0).cast("bigint")
+    if failed:
+        batches = batches.join(stack(failed).groupBy(*BATCH).count(), BATCH, "left")
+        failures = F.zeroifnull("count")
+    entries = batches.select(
+        *BATCH,
+        (F.col("records") - failures).alias("records_loaded"),
+        failures.alias("records_failed"),
+        F.when(failures == 0, "success").otherwise("partial").alias("status"),
+        "fingerprint",
     )
+    warehouse.record_loads(entries, files)
 
 
 def history_with_survivors(warehouse: Warehouse) -> DataFrame:
     """The load history, with how many records of each batch are still in the warehouse."""
     current = stack(warehouse.current_per_file(entity) for entity in ENTITIES)
     return warehouse.history.read().join(current, BATCH, "left").fillna({"records_current": 0})
+
+
+def _changed_files(processed: ProcessedArea, warehouse: Warehouse) -> DataFrame:
+    """The processed files that have a batch the history lacks, or have lost one that it lists."""
+    staged = processed.catalogue.read()
+    if not warehouse.history.exists():
+        return staged.select("source_file").distinct()
+    known = staged.select("source_file")
+    if processed.seen_files.exists():
+        known = known.union(processed.seen_files.read().select("file_name"))
+    lost = absent_from(processed.catalogue, warehouse.history.read())
+    new = absent_from(warehouse.history, staged.where(F.col("entity").isin(ENTITY_NAMES)))
+    changed = [new, lost.join(known, "source_file", "left_semi")]
+    return stack(batches.select("source_file") for batches in changed).distinct()
+
+
+def _without(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    return rows if files is None else HotKeys(rows, "source_file").join(rows, files, "left_anti")
+
+
+def _fails(strict: bool) -> Column:
+    """Rows that cannot be ranked fail; with ``strict``, so do all others that have a defect."""
+    return F.col("defect").isNotNull() if strict else F.col("export_day").isNull()
+
+
+def _failed_rows(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.quarantine(f"failed_{entity.name}")
+
+
+def _set_aside(warehouse: Warehouse, entity: Entity, failing: DataFrame, files: DataFrame) -> None:
+    table = _failed_rows(warehouse, entity)
+    if table.folders() or not failing.isEmpty():
+        replace_groups(table, failing, ["source_file"], files)

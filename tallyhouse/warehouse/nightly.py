@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.quality.limits import QualityLimits
 from tallyhouse.reports.operations import (
     COMPLETED,
     FAILED,
@@ -18,7 +19,7 @@ from tallyhouse.reports.operations import (
     run_summaries,
 )
 from tallyhouse.sinks.folders import Folder
-from tallyhouse.warehouse.load import load_processed
+from tallyhouse.warehouse.load import check_pending, load_processed
 from tallyhouse.warehouse.processed import ProcessedArea
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.transform import transform_exports, unseen_files
@@ -72,8 +73,9 @@ def run_nightly(
 ) -> DataFrame:
     """Transform and load the export files that are new, and return the warehouse's table counts.
 
-    The run stops at a failed step. Either way it leaves a JSON report under ``run_reports`` in the
-    warehouse, and running it again finishes the work without loading anything twice.
+    The run stops at a failed step, such as the quality gate when that is set to fail on a breach.
+    Either way it leaves a JSON report under ``run_reports`` in the warehouse, and running it again
+    finishes the work without loading anything twice.
     """
     spark = files.sparkSession
     processed, warehouse = ProcessedArea(spark, processed_dir), Warehouse(spark, warehouse_dir)
@@ -86,6 +88,8 @@ def run_nightly(
         else:
             with steps.step("transform"):
                 transform_exports(new_files, processed)
+        with steps.step("quality_gate"):
+            check_pending(processed, warehouse, QualityLimits.from_session(spark))
         with steps.step("load"):
             load_processed(processed, warehouse, strict)
             counts = warehouse.table_counts()

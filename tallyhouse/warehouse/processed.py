@@ -10,6 +10,7 @@ from tallyhouse.entities import Entity
 from tallyhouse.operators.enrichment import is_loadable, with_all_fields
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.quality.gate import measure_batches
 from tallyhouse.sinks.merges import replace_groups
 from tallyhouse.sinks.tables import Partitions, Table
 from tallyhouse.warehouse.records import processed_rows
@@ -29,6 +30,7 @@ class ProcessedArea:
         self.spark = spark
         self.path = str(path)
         self.catalogue = Table(spark, f"{path}/catalogue")
+        self.measures = Table(spark, f"{path}/quality_measures")
         self.other_entities = Table(spark, f"{path}/other_entities", "export_day", ["entity"])
         self.seen_files = Table(spark, f"{path}/seen_files")
         self.unreadable_files = Table(spark, f"{path}/unreadable_files")
@@ -47,15 +49,22 @@ class ProcessedArea:
 
     def stage(self, records: Mapping[Entity, DataFrame]) -> None:
         """Write and catalogue those batches of landed rows that are new or have changed."""
+        records = {entity: with_all_fields(entity, rows) for entity, rows in records.items()}
         if self.catalogue.exists():
             records = {entity: self._unstaged(entity, rows) for entity, rows in records.items()}
-        described = stack(entity_batches(entity, rows) for entity, rows in records.items())
-        writes = [partial(self.write, entity, rows, rows) for entity, rows in records.items()]
-        batches, *_ = run_concurrently(self.spark, [partial(materialize, described), *writes])
+        batches, *_ = run_concurrently(
+            self.spark,
+            [
+                lambda: materialize(describe_batches(records)),
+                lambda: replace_groups(self.measures, measure_batches(records), BATCH),
+                *[partial(self.write, entity, rows, rows) for entity, rows in records.items()],
+            ],
+        )
         replace_groups(self.catalogue, batches, BATCH)
 
     def _unstaged(self, entity: Entity, records: DataFrame) -> DataFrame:
-        files = absent_from(self.catalogue, entity_batches(entity, records)).select("source_file")
+        batches = describe_batches({entity: records})
+        files = absent_from(self.catalogue, batches).select("source_file")
         unstaged = HotKeys(records, "source_file").join(records, files, "left_semi")
         return unstaged.select(*records.columns)
 
@@ -65,21 +74,27 @@ def absent_from(table: Table, batches: DataFrame) -> DataFrame:
     return batches.join(table.read(), [*BATCH, "fingerprint"], "left_anti")
 
 
-def entity_batches(entity: Entity, records: DataFrame) -> DataFrame:
-    """The catalogue entries for an entity's raw records."""
-    labelled = with_all_fields(entity, records).withColumn("entity", F.lit(entity.name))
-    return describe_batches(labelled, is_loadable(entity))
-
-
-def describe_batches(records: DataFrame, counted: Column) -> DataFrame:
+def describe_batches(
+    records: Mapping[Entity, DataFrame], others: DataFrame | None = None
+) -> DataFrame:
     """Per ``entity`` and ``source_file``: its export days, record count and a content fingerprint.
 
     The fingerprint lets the loader tell a corrected file from one that it has already loaded.
+    ``others`` are records of unknown entities, which name theirs in a column.
     """
-    day = F.col("export_date").cast("date").alias("day")
-    days = records.groupBy(*BATCH, day).agg(
-        F.count_if(counted).alias("records"),
-        F.bit_xor(F.xxhash64(*records.columns)).alias("fingerprint"),
+
+    def outline(rows: DataFrame, entity: Column, counts: Column) -> DataFrame:
+        day = F.col("export_date").cast("date")
+        outlined = rows.select(entity, "source_file", day, counts, F.xxhash64(*rows.columns))
+        return outlined.toDF(*BATCH, "day", "counts", "hash")
+
+    outlines = [outline(rows, F.lit(e.name), is_loadable(e, rows)) for e, rows in records.items()]
+    if others is not None:
+        outlines.append(outline(others, F.col("entity"), F.lit(True)))
+    days = (
+        stack(outlines)
+        .groupBy(*BATCH, "day")
+        .agg(F.count_if("counts").alias("records"), F.bit_xor("hash").alias("fingerprint"))
     )
     return days.groupBy(*BATCH).agg(
         F.collect_list("day").alias("export_days"),

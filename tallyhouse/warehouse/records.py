@@ -1,9 +1,10 @@
 """The shape of a record on its way into the warehouse, and once it is there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import DEALS, FEEDBACK, STOCK, Entity
+from tallyhouse.functions import json_values as J
 from tallyhouse.functions.dates import month_label, whole_seconds
 from tallyhouse.operators.enrichment import enrich, with_all_fields
 from tallyhouse.operators.versions import Versioning
@@ -18,6 +19,9 @@ LINEAGE = {
     "record_no": "bigint",
 }
 
+# What an export document held beside a record's fields, as JSON. Landed rows have neither.
+AS_DELIVERED = {"misfits": "string", "extra_fields": "string"}
+
 BUSINESS_COLUMNS = {
     DEALS: (
         *[name for name in DEALS.fields if name != "last_modified"],
@@ -52,26 +56,34 @@ def versioning(entity: Entity) -> Versioning:
     return Versioning(entity.key, tuple(LINEAGE))
 
 
+def measure(entity: Entity) -> Column:
+    """A stored row's amount, rating or quantity, even if that number did not fit its column."""
+    delivered = J.member(F.parse_json("misfits"), entity.measure)
+    return F.coalesce(entity.measure, F.when(J.is_number(delivered), delivered.try_cast("double")))
+
+
 def with_lineage(entity: Entity, records: DataFrame) -> DataFrame:
-    """Raw records as exactly the lineage columns and the entity's fields."""
+    """Raw records as exactly the lineage columns, ``AS_DELIVERED`` and the entity's fields."""
     lineage = {
         name: (F.col(name) if name in records.columns else F.lit(None)).cast(kind)
-        for name, kind in LINEAGE.items()
+        for name, kind in (LINEAGE | AS_DELIVERED).items()
     }
-    return with_all_fields(entity, records).withColumns(lineage).select(*LINEAGE, *entity.fields)
+    return with_all_fields(entity, records).withColumns(lineage).select(*lineage, *entity.fields)
 
 
 def processed_rows(entity: Entity, records: DataFrame) -> DataFrame:
     """Enriched records with full lineage, their ``export_day`` and their first ``defect``, if any.
 
     The defect is ``no_version`` for a record that cannot be ranked against other versions, else the
-    reason why the strict schema would refuse it. It is judged here, while the raw text is at hand.
+    reason why the strict schema would refuse it, else ``misfit`` if a value had another type. It is
+    judged here, while the raw text is at hand.
     Records without a version have no export day, so they can be found without reading the others.
     """
     unranked = F.col("export_date").isNull() | F.coalesce("row_id", "record_no").isNull()
+    refusal = F.coalesce(refusal_reason(entity), F.when(F.isnotnull("misfits"), "misfit"))
     marks = {
         "export_day": F.when(~unranked, F.col("export_date").cast("date")),
-        "defect": F.when(unranked, "no_version").otherwise(refusal_reason(entity)),
+        "defect": F.when(unranked, "no_version").otherwise(refusal),
     }
     return enrich(entity, with_lineage(entity, records).withColumns(marks))
 
@@ -85,6 +97,7 @@ def stored_rows(entity: Entity, enriched: DataFrame) -> DataFrame:
     return enriched.select(
         *business,
         *LINEAGE,
+        "misfits",
         month_label(F.col("export_date")).alias("export_month"),
         F.localtimestamp().alias("loaded_at"),
     )

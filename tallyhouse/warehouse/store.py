@@ -8,12 +8,13 @@ from tallyhouse.functions.dates import this_month
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.enrichment import enrich
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.reports.deals import monthly_deals, sales_summary
 from tallyhouse.reports.feedback import customer_satisfaction
 from tallyhouse.sinks.folders import Folder
 from tallyhouse.sinks.merges import merge_newest, replace_groups
-from tallyhouse.sinks.tables import Table
-from tallyhouse.warehouse.records import stored_rows, versioning, with_lineage
+from tallyhouse.sinks.tables import PLACE, Table
+from tallyhouse.warehouse.records import measure, stored_rows, versioning, with_lineage
 from tallyhouse.workspace import materialize
 
 # Partitions by month confine a nightly load to the months in which records still change. Files are
@@ -30,6 +31,7 @@ VIEWS = {
 }
 
 _SHEET_PREFIX = "sheet_"
+_TABLE_ORDER = [entity.table for entity in ENTITIES]
 
 
 def create_view(name: str, rows: DataFrame) -> DataFrame:
@@ -72,10 +74,30 @@ class Warehouse:
         versions = versioning(entity)
         merge_newest(self.table(entity), stored_rows(entity, versions.newest(processed)), versions)
 
-    def record_loads(self, batches: DataFrame) -> None:
-        """Add batches to the history; one that was loaded before keeps only its newest entry."""
+    def replace_files(
+        self, entity: Entity, files: DataFrame, processed: DataFrame, all_versions: DataFrame
+    ) -> None:
+        """Upsert the ``processed`` rows of some files, and withdraw whatever these held before.
+
+        Each key that loses its row is decided again among ``all_versions``, in the same step.
+        """
+        table, versions = self.table(entity), versioning(entity)
+        if table.folders():
+            columns = [entity.key, "source_file", *PLACE, *table.partitioning]
+            stored = table.read(places=True).select(*columns)
+            withdrawn = materialize(HotKeys(stored, "source_file").join(stored, files, "left_semi"))
+            if not withdrawn.isEmpty():
+                keys = withdrawn.select(entity.key).distinct()
+                rivals = HotKeys(all_versions, entity.key).join(all_versions, keys, "left_semi")
+                newest = versions.newest(processed.unionByName(rivals))
+                merge_newest(table, stored_rows(entity, newest), versions, withdrawn)
+                return
+        self.upsert_processed(entity, processed)
+
+    def record_loads(self, batches: DataFrame, files: DataFrame | None = None) -> None:
+        """Enter batches in the history, in place of all entries for their files or ``files``."""
         stamps = {"load_timestamp": F.localtimestamp(), "load_month": this_month()}
-        replace_groups(self.history, batches.withColumns(stamps), ["entity", "source_file"])
+        replace_groups(self.history, batches.withColumns(stamps), ["source_file"], files)
 
     def rebuild_sales_summary(self, deals: DataFrame | None = None) -> None:
         """Replace the summary with that of the deal table, or of other current deals."""
@@ -86,16 +108,23 @@ class Warehouse:
         """Per entity table and as ``total``: records ever loaded, rows now and a control total."""
         history = self.history.read()
 
-        def counts(entity: Entity) -> DataFrame:
-            loaded = history.where(F.col("entity") == entity.name).agg(total("records_loaded"))
-            now = self.read(entity).agg(
-                F.count("*").alias("row_count"),
-                total(entity.measure).cast("double").alias("control_total"),
+        def parts(entity: Entity) -> DataFrame:
+            now = self.read(entity).select(F.lit(1).alias("rows"), measure(entity).alias("measure"))
+            loaded = history.where(F.col("entity") == entity.name).select("records_loaded")
+            # The extra row gives an empty table its line too.
+            return stack([now, loaded, self.spark.range(1)]).withColumn("name", F.lit(entity.table))
+
+        tables = materialize(
+            stack(map(parts, ENTITIES))
+            .groupBy(F.col("name").alias("table_name"))
+            .agg(
+                total("records_loaded").alias("records_loaded"),
+                F.count("rows").alias("row_count"),
+                total("measure").alias("control_total"),
             )
-            name = F.lit(entity.table).alias("table_name")
-            return now.select(name, loaded.scalar().alias("records_loaded"), "*")
-
-        tables = materialize(stack(map(counts, ENTITIES)))
+            .coalesce(1)
+            .sortWithinPartitions(F.array_position(F.lit(_TABLE_ORDER), F.col("table_name")))
+        )
         sums = [F.sum(name).alias(name) for name in ("records_loaded", "row_count")]
         return stack([tables, tables.agg(F.lit("total").alias("table_name"), *sums)])
 

@@ -6,14 +6,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITY_NAMES, Entity
+from tallyhouse.entities import ENTITY_NAMES
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.reshape import stack
+from tallyhouse.quality.gate import measure_batches
 from tallyhouse.quality.transforms import publish_combined_report, transform_reports
 from tallyhouse.sinks.merges import replace_groups
+from tallyhouse.sinks.records import write_parquet
+from tallyhouse.sinks.runs import publishing
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources import exports
-from tallyhouse.warehouse.processed import ProcessedArea, describe_batches, entity_batches
-from tallyhouse.workspace import materialize, run_concurrently
+from tallyhouse.warehouse.processed import ProcessedArea, describe_batches
+from tallyhouse.workspace import materialize, run_concurrently, spill
 
 log = logging.getLogger(__name__)
 
@@ -21,38 +25,22 @@ log = logging.getLogger(__name__)
 def transform_exports(files: DataFrame, processed: ProcessedArea) -> DataFrame:
     """Process export files (``file_name``, ``arrived_at``, ``body``); returns the quality reports.
 
-    Unreadable files are quarantined, and unknown entities are written through as JSON. Processing
-    a file again replaces its own output and nothing else.
+    Unreadable files are quarantined, and unknown entities and fields are written through as JSON.
+    Processing a file again replaces its own output and nothing else.
     """
-    parsed = parse_once(files)
-    usable = parsed.where(F.col("data").isNotNull()).select(F.col("file_name").alias("source_file"))
-    records = records_by_entity(parsed)
-    others = _other_entities(parsed)
+    return _transform(_converted_once(files), processed)
 
-    def report() -> DataFrame:
-        reports = materialize(stack(transform_reports(*pair) for pair in records.items()))
-        publish_combined_report(reports, f"{processed.path}/quality_report")
-        return reports
 
-    def describe() -> DataFrame:
-        known = [entity_batches(*pair) for pair in records.items()]
-        return materialize(stack([*known, describe_batches(others, counted=F.lit(True))]))
+def transform_with_drift(files: DataFrame, processed: ProcessedArea) -> DataFrame:
+    """Like ``transform_exports``, but returns where the files depart from the declared schema.
 
-    reports, batches, *_ = run_concurrently(
-        processed.spark,
-        [
-            report,
-            describe,
-            *[partial(processed.write, entity, rows, usable) for entity, rows in records.items()],
-            partial(replace_groups, processed.other_entities, others, ["source_file"], usable),
-            partial(quarantine_unreadable, parsed, processed.unreadable_files),
-            partial(_warn_of_empty_entities, parsed),
-        ],
-    )
-    replace_groups(processed.catalogue, batches, ["source_file"], usable)
-    # Last, so that a run that stops anywhere above takes the same files again.
-    replace_groups(processed.seen_files, parsed.select("file_name", "arrived_at"), ["file_name"])
-    return reports
+    That list, and each value that does not fit its field, are published under ``schema_drift``.
+    """
+    converted = _converted_once(files)
+    _transform(converted, processed)
+    with publishing(processed.spark, f"{processed.path}/schema_drift") as run:
+        write_parquet(exports.misfit_values(converted), f"{run}/misfit_values")
+        return write_parquet(exports.schema_drift(converted), f"{run}/fields")
 
 
 def unseen_files(files: DataFrame, processed: ProcessedArea) -> DataFrame | None:
@@ -67,43 +55,68 @@ def unseen_files(files: DataFrame, processed: ProcessedArea) -> DataFrame | None
     return unseen.where(F.col("arrived_at") >= F.lit(earliest).cast("timestamp_ntz"))
 
 
-def parse_once(files: DataFrame) -> DataFrame:
-    """Parsed exports for several readers. The text is kept only where it will be stored as is."""
-    parsed = exports.parse_exports(files)
-    needs_text = F.col("problem").isNotNull() | _has_other_entities()
-    return materialize(parsed.withColumn("body", F.when(needs_text, F.col("body"))))
-
+def quarantine_unreadable(converted: DataFrame, quarantine: Table) -> None:
+    """Store unreadable files with their reason; a readable redelivery releases a file."""
+    replace_groups(quarantine, exports.unreadable_files(converted), ["file_name"], converted)
 
-def records_by_entity(parsed: DataFrame) -> dict[Entity, DataFrame]:
-    """The raw records of each known entity, converted to their schema once for several readers."""
-    records = exports.entity_records(parsed)
-    jobs = [partial(materialize, rows) for rows in records.values()]
-    return dict(zip(records, run_concurrently(parsed.sparkSession, jobs)))
 
+def _converted_once(files: DataFrame) -> DataFrame:
+    return spill(exports.convert_exports(exports.parse_exports(files)))
 
-def quarantine_unreadable(parsed: DataFrame, quarantine: Table) -> None:
-    """Store unreadable files with their reason; a readable redelivery releases a file."""
-    replace_groups(quarantine, exports.unreadable_files(parsed), ["file_name"], parsed)
 
+def _transform(converted: DataFrame, processed: ProcessedArea) -> DataFrame:
+    names = converted.select(F.col("file_name").alias("source_file"))
+    longest = _look_over(converted)
+    records = exports.entity_records(converted, longest)
+    others = exports.other_records(converted).drop("field_names")
+    others = others.withColumn("export_day", F.col("export_date").cast("date"))
 
-def _has_other_entities() -> Column:
-    return F.size(F.array_except(F.map_keys("data"), F.lit(ENTITY_NAMES))) > 0
+    def report() -> DataFrame:
+        reports = materialize(stack(transform_reports(*pair) for pair in records.items()))
+        publish_combined_report(reports, f"{processed.path}/quality_report")
+        return reports
 
+    def replace_files(table: Table, rows: DataFrame) -> None:
+        replace_groups(table, rows, ["source_file"], names)
 
-def _other_entities(parsed: DataFrame) -> DataFrame:
-    records = exports.raw_records(parsed.where(_has_other_entities()))
-    return records.where(~F.col("entity").isin(ENTITY_NAMES)).select(
-        "entity",
-        F.col("file_name").alias("source_file"),
-        "export_date",
-        F.col("export_date").cast("date").alias("export_day"),
-        "record_no",
-        "record",
+    reports, batches, *_ = run_concurrently(
+        processed.spark,
+        [
+            report,
+            lambda: materialize(describe_batches(records, others)),
+            *[partial(processed.write, entity, rows, names) for entity, rows in records.items()],
+            lambda: replace_files(processed.measures, measure_batches(records, longest)),
+            partial(replace_files, processed.other_entities, others),
+            partial(quarantine_unreadable, converted, processed.unreadable_files),
+        ],
     )
+    replace_files(processed.catalogue, batches)
+    # Last, so that a run that stops anywhere above takes the same files again.
+    replace_groups(processed.seen_files, converted.select("file_name", "arrived_at"), ["file_name"])
+    return reports
 
 
-def _warn_of_empty_entities(parsed: DataFrame) -> None:
-    empty = exports.entity_sizes(parsed).where(F.col("records") == 0)
-    count, example = empty.agg(F.count("*"), F.min(F.struct("entity", "source_file"))).first()
-    if count:
-        log.warning("Not writing %d entities without records, such as %s of %s", count, *example)
+def _look_over(converted: DataFrame) -> int:
+    """Warn of empty entities and of records beyond the schema; returns the longest array's size."""
+
+    def records_with(column: str) -> Column:
+        lists = [F.coalesce(F.col(name)[column], F.array()) for name in ENTITY_NAMES]
+        count = F.size(F.array_compact(F.concat(*lists)))
+        return F.struct(total(count), F.min(F.when(count > 0, F.col("file_name"))))
+
+    empty = F.map_keys(F.map_filter("sizes", lambda _, size: size == 0))
+    example = F.when(F.array_size(empty) > 0, F.struct(F.array_min(empty), "file_name"))
+    longest, n_empty, example, extras, misfits = converted.agg(
+        F.max(F.array_max(F.map_values("sizes"))),
+        total(F.array_size(empty)),
+        F.min(example),
+        records_with("extra_fields"),
+        records_with("misfits"),
+    ).first()
+    if n_empty:
+        log.warning("Not writing %d entities without records, such as %s of %s", n_empty, *example)
+    if extras[0]:
+        log.warning("Keeping undeclared fields of %d records as extra_fields, as in %s", *extras)
+    if misfits[0]:
+        log.warning("Keeping ill-typed values of %d records as misfits, as in %s", *misfits)
+    return longest or 0
