@@ -229,25 +229,145 @@ def sales_csv_analysis(data_dir):
     )
 
 
+def flat_records(name, body):
+    """A CSV or JSON file's records, each as pairs of name and value."""
+    if name.endswith(".csv") and body:
+        header, *lines = [line for line in csv.reader(io.StringIO(body, "")) if line] or [[]]
+        return [zip(header, line + [None] * len(header)) for line in lines]
+    objects = only(parse_as_written(body), list) if name.endswith(".json") else None
+    if objects and all(isinstance(one, dict) for one in objects):
+        if not any(isinstance(value, (dict, list)) for one in objects for value in one.values()):
+            return [one.items() for one in objects]
+    return []
+
+
 def flat_file_etl(data_dir):
     rows = []
     for file in read_landed(data_dir, "drop_files"):
-        name, body, records = file["file_name"], file["body"], []
-        if name.endswith(".csv") and body:
-            header, *lines = [line for line in csv.reader(io.StringIO(body, "")) if line] or [[]]
-            records = [zip(header, line + [None] * len(header)) for line in lines]
-        elif name.endswith(".json"):
-            objects = only(parse_as_written(body), list) or []
-            if all(isinstance(one, dict) for one in objects) and not any(
-                isinstance(value, (dict, list)) for one in objects for value in one.values()
-            ):
-                records = [one.items() for one in objects]
-        for number, record in enumerate(records, 1):
+        name = file["file_name"]
+        for number, record in enumerate(flat_records(name, file["body"]), 1):
             for field, text in {k.lower().strip(): scalar_text(v) for k, v in record}.items():
                 rows.append((name, number, field, None if text in ("", "null", "None") else text))
     return as_rows("data_source record_no field value", rows)
 
 
+def iqr_outliers(values):
+    values = [float(value) for value in values if value is not None]
+    if len(values) < 2:
+        return 0
+    q1, _, q3 = statistics.quantiles(values, n=4, method="inclusive")
+    return sum(not q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1) for value in values)
+
+
+def scored(rows, outliers):
+    """Missing cells, repeated rows, their percent and the score of some rows of equal length."""
+    missing, repeats = sum(row.count(None) for row in rows), len(rows) - len(set(rows))
+    missing_pct = Fraction(100 * missing, len(rows) * len(rows[0]) or 1)
+    repeats_pct = round(Fraction(100 * repeats, len(rows)), 2)
+    lost = min(20, missing_pct) + min(15, repeats_pct) + min(10, Fraction(outliers, 10))
+    return missing, repeats, repeats_pct, float(round(100 - lost, 1))
+
+
+def value_class(text):
+    if text is None:
+        return "null"
+    if re.fullmatch(DECIMAL, text):
+        return "float" if "." in text else "integer"
+    return "boolean" if text.lower() in ("true", "false") else "date" if moment(text) else "string"
+
+
+def inbox_inspection_run(data_dir):
+    reports = []
+    for file in read_landed(data_dir, "drop_files"):
+        name = file["file_name"]
+        nulls = ("", "null", "NULL", "None") if name.endswith(".csv") else ()
+        records = [
+            {key: None if value in nulls else scalar_text(value) for key, value in record}
+            for record in flat_records(name, file["body"])
+        ]
+        if not records:
+            reports.append((name, False, *[None] * 7))
+            continue
+        columns = {key: [one.get(key) for one in records] for key in sorted(set().union(*records))}
+        classes = {key: set(map(value_class, values)) for key, values in columns.items()}
+        numeric = [
+            k for k, found in classes.items() if set() < found - {"null"} <= {"integer", "float"}
+        ]
+        mixed = [key for key, found in classes.items() if len(found) > 2]
+        outliers = sum(iqr_outliers(columns[key]) for key in numeric)
+        missing, repeats, _, score = scored([tuple(map(r.get, columns)) for r in records], outliers)
+        reports.append(
+            (name, True, len(records), numeric, mixed, missing, repeats, outliers, score)
+        )
+    names = "file_name loaded total_rows numeric_columns mixed_columns missing_cells duplicate_rows"
+    return as_rows(f"{names} outliers quality_score", reports)
+
+
+def breaches(entity, batch):
+    rows = [tuple(None if r[name] != r[name] else r[name] for name in entity.fields) for r in batch]
+    columns = dict(zip(entity.fields, zip(*rows)))
+    numeric = [name for name, kind in entity.fields.items() if kind in ("int", "double")]
+    outliers = sum(iqr_outliers(columns[name]) for name in numeric)
+    _, _, repeats_pct, score = scored(rows, outliers)
+    required = columns.keys() - {"notes", "comment", "response_days"}
+    found = {
+        "duplicates": repeats_pct > 5,
+        "missing": any(5 * columns[name].count(None) > len(rows) for name in required),
+        "outliers": outliers > 50,
+        "score": score < 80,
+    }
+    return [name for name, is_breached in found.items() if is_breached]
+
+
+def gated_warehouse_run(data_dir):
+    landed = {entity: read_landed(data_dir, entity.landing_table) for entity in ENTITIES}
+    judged = {
+        (file, entity): breaches(entity, batch)
+        for entity, rows in landed.items()
+        for (file,), batch in grouped(rows, "source_file").items()
+    }
+    held, stored = {file for (file, _), found in judged.items() if found}, {}
+    for entity, rows in landed.items():
+        for row in sorted(rows, key=lambda row: (row["export_date"], row["row_id"])):
+            is_empty = all(row[name] is None or row[name] != row[name] for name in entity.fields)
+            if row["source_file"] not in held and not (entity is DEALS and is_empty):
+                key = row["row_id"] if row[entity.key] is None else row[entity.key]
+                stored[entity, key] = row["source_file"], entity
+    current = Counter(stored.values())
+    rows = [(f, e.name, found, f not in held, current[f, e]) for (f, e), found in judged.items()]
+    return as_rows("source_file entity breaches loaded records_current", rows)
+
+
+def fits(field, kind, value):
+    is_number = type(value) in (int, float)
+    if field.endswith("_date") or field.startswith("last_"):
+        return moment(value) is not None
+    if field == "response_days":
+        return is_number or bool(re.fullmatch(DECIMAL, only(value, str) or ""))
+    if kind == "int":
+        return is_number and -(2**31) <= value < 2**31 and value == int(value)
+    return is_number if kind == "double" else type(value) is {"string": str, "boolean": bool}[kind]
+
+
+def export_schema_drift(data_dir):
+    schemas, found = {entity.name: entity.fields for entity in ENTITIES}, Counter()
+    for name, exported, document in usable_exports(data_dir):
+        for entity, elements in document["data"].items():
+            declared = schemas.get(entity, {})
+            for record in (one for one in only(elements, list) or [] if isinstance(one, dict)):
+                filled = [field for field in declared if record.get(field) is not None]
+                drifts = {
+                    "extra": record.keys() - declared.keys(),
+                    "absent": declared.keys() - record.keys(),
+                    "misfit": [f for f in filled if not fits(f, declared[f], record[f])],
+                }
+                found.update(
+                    (name, entity, f, drift, exported) for drift in drifts for f in drifts[drift]
+                )
+    rows = [(*key, affected) for key, affected in found.items()]
+    return as_rows("file_name entity field drift export_date affected", rows)
+
+
 def answers(data_dir, request, paging=None):
     """Per fetch, the first successful response to each request, with its records and link."""
     fetches = defaultdict(dict)
@@ -504,6 +624,9 @@ EXPECTED = {
         list_merged_items,
         list_sync_run,
         iterative_outlier_trim,
+        inbox_inspection_run,
+        gated_warehouse_run,
+        export_schema_drift,
     )
 }
 

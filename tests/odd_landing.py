@@ -60,6 +60,8 @@ def write_odd_landing(folder: Path, seed: int = 7) -> str:
         *(api_responses, site_payloads, sync_records, run_log),
     ):
         tables[build.__name__] = list(build(rng))
+    # Made up to be no workbooks at all.
+    tables["workbook_files"] = [("null.xlsx", ARRIVAL, None), ("text.xlsx", ARRIVAL, b"PK")]
     for name, rows in tables.items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -37,6 +37,7 @@ LANDED_COLUMNS = {
     },
     "export_files": "file_name string, arrived_at timestamp, body string",
     "drop_files": "file_name string, arrived_at timestamp, body string",
+    "workbook_files": "file_name string, arrived_at timestamp, content binary",
     "transaction_csv": "file_name string, line_no bigint, line_text string",
     "staff_rows": "file_name string, name string, age double, salary bigint, department string, "
     "join_date string",
@@ -93,6 +94,14 @@ def tuples_of(result, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def count_jobs(spark, action) -> int:
+    """The number of Spark jobs that an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
 def json_lines(folder: str) -> list[dict]:
     parts = sorted(Path(folder).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]

@@ -14,7 +14,7 @@ from tallyhouse.plans import feeds
 from tallyhouse.sinks.runs import latest_run
 from tallyhouse.warehouse.store import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, frame, json_lines, rows_of, tuples_of
+from tests.support import count_jobs, assert_same_rows, frame, json_lines, rows_of, tuples_of
 
 NOW = datetime(2024, 1, 1)
 
@@ -73,6 +73,25 @@ class TestWorkbooks:
         plan = warehouse.sheet_table("q3_plan").read()
         assert tuples_of(plan, "item", "cost") == [(None, 5.0), ("x", None)]
 
+    def test_many_tables_of_one_layout_need_no_more_jobs_than_two(self, spark, warehouse):
+        def jobs(n_names: int) -> int:
+            rows = [
+                row for n in range(40) for row in sheet(f"b{n}", f"s{n % n_names}", ["a"], ["1"])
+            ]
+            return count_jobs(
+                spark, lambda: load_workbooks(frame(spark, "sheet_rows", rows), warehouse)
+            )
+
+        few = jobs(2)
+        assert jobs(40) <= few + 5
+        assert [warehouse.sheet_table(name).read().count() for name in ("s1", "s39")] == [21, 1]
+
+    def test_too_many_columns_are_an_error_before_any_load(self, spark, warehouse, configure):
+        configure("spark.tallyhouse.maxSheetColumns", 3)
+        with pytest.raises(ValueError, match="maxSheetColumns"):
+            load_workbooks(frame(spark, "sheet_rows", self.FIRST), warehouse)
+        assert warehouse.tables() == {}
+
     def test_one_target_table_can_be_replaced_or_protected(self, spark, warehouse):
         rows = frame(spark, "sheet_rows", self.FIRST)
         for _ in range(2):
@@ -131,7 +150,7 @@ def test_failed_fetches_name_the_missing_page(spark, tmp_path, max_pages, sizes,
     run = latest_run(spark, str(tmp_path))
     failed = json_lines(f"{run}/failed_fetches")
     assert {fetch["fetch_id"]: fetch["missing_page"] for fetch in failed} == missing
-    assert Path(run, "records", "endpoint=posts").is_dir()
+    assert len(list(Path(run, "records").glob("folder=posts-*"))) == 1
 
 
 def test_only_complete_cursor_walks_are_written(spark, tmp_path):

@@ -10,11 +10,12 @@ from tallyhouse.cli import main
 from tallyhouse.sinks.runs import latest_run
 from tallyhouse.sources import files
 from tallyhouse.sources.tabular import sheet_rows_of
+from tallyhouse.warehouse.processed import ProcessedArea
 from tests.support import json_lines, tuples_of
 
 SHEET_XML = """<worksheet xmlns="urn:main"><sheetData>
     <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>
-        <c r="C1" t="inlineStr"><is><t>Hired</t></is></c></row>
+        <c r="C1" t="inlineStr"><is><t>Hired</t></is></c><c r="E1" s="3"/></row>
     <row r="2"><c r="A2" t="str"><f>"A"</f><v>Ann</v></c><c r="B2"><v>1.5E-5</v></c>
         <c r="C2" s="1"><v>45306</v></c></row>
     <row r="4"><c r="B4" s="3"><v>70</v></c><c r="C4" s="2"><v>45306.5</v></c></row>
@@ -25,9 +26,11 @@ SHEET_XML = """<worksheet xmlns="urn:main"><sheetData>
 def write_workbook(path: Path, sheet_xml: str = SHEET_XML) -> None:
     parts = {
         "xl/workbook.xml": '<workbook xmlns="urn:main" xmlns:r="urn:links">'
-        '<sheets><sheet name="Staff" r:id="r1"/></sheets></workbook>',
+        '<sheets><sheet name="Staff" r:id="r1"/><sheet name="Lost" r:id="r2"/></sheets>'
+        '</workbook>',
         "xl/_rels/workbook.xml.rels": "<Relationships>"
-        '<Relationship Id="r1" Target="/xl/worksheets/s.xml"/></Relationships>',
+        '<Relationship Id="r1" Target="/xl/worksheets/s.xml"/>'
+        '<Relationship Id="r2" Target="worksheets/absent.xml"/></Relationships>',
         "xl/sharedStrings.xml": "<sst><si><r><t>Full </t></r><r><t>Name</t></r></si>"
         "<si><t>Pay_x0009_</t></si></sst>",
         "xl/styles.xml": '<styleSheet><numFmts><numFmt numFmtId="164" formatCode="d.m.yy h:mm"/>'
@@ -84,16 +87,75 @@ def test_workbooks_are_decoded_and_damaged_ones_left_out(spark, inbox):
         ("good.xlsx", "Staff", 1, ["Full Name", "Pay\t", "Hired"]),
         ("good.xlsx", "Staff", 2, ["Ann", "0.000015", "2024-01-15"]),
         ("good.xlsx", "Staff", 4, [None, "70", "2024-01-15T12:00:00"]),
-        ("good.xlsx", "Staff", 5, ["true", None]),
+        ("good.xlsx", "Staff", 5, ["true"]),
+    ]
+    assert tuples_of(damaged, "workbook", "sheet") == [
+        ("cut.xlsx", "Lost"),
+        ("cut.xlsx", "Staff"),
+        ("good.xlsx", "Lost"),
+        ("text.xlsx", None),
     ]
-    assert tuples_of(damaged, "workbook") == [("cut.xlsx",), ("text.xlsx",)]
 
 
-def test_a_workbook_is_checked_loaded_and_queried(cli, inbox, tmp_path):
+def test_a_workbook_is_checked_loaded_and_queried(spark, cli, inbox, tmp_path):
     write_workbook(inbox / "staff.xlsx")
     assert "|warn|" in cli("check", inbox / "staff.xlsx", tmp_path / "report")
     assert "|staff|9|" in cli("workbooks", inbox, tmp_path / "wh")
     assert "|70.0|" in cli("sql", tmp_path / "wh", "SELECT max(pay) FROM sheet_staff")
+    (damaged,) = json_lines(latest_run(spark, f"{tmp_path}/wh/damaged_workbooks") + "/damaged")
+    assert damaged["sheet"] == "Lost" and "absent.xml" in damaged["error"]
+
+    saving = "--output-dir", tmp_path / "saved", "--format", "json"
+    cli("sql", tmp_path / "wh", "SELECT explode(sequence(1, 50)) FROM sheet_staff", *saving)
+    assert len(json_lines(latest_run(spark, f"{tmp_path}/saved") + "/result")) == 150
+
+
+def test_the_gate_guards_workbook_and_batch_loads(cli, inbox, tmp_path, configure):
+    configure("spark.tallyhouse.quality.failOnBreach", "true")
+    write_workbook(tmp_path / "staff.xlsx")
+    cli("workbooks", tmp_path / "staff.xlsx", tmp_path / "wh", status=1)
+    write_export(inbox, day=1, amount=10)
+    cli("transform", inbox, tmp_path / "processed")
+    cli("load", tmp_path / "processed", tmp_path / "wh", status=1)
+    assert not list((tmp_path / "wh").rglob("_listings"))
+
+
+def test_an_inbox_of_unknown_files_gets_a_report_each(spark, cli, inbox, tmp_path):
+    write_workbook(inbox / "staff.xlsx")
+    (inbox / "mixed.csv").write_text(f"a,b\n1,{10**40}\nx,2\n2024-01-01,3\n")
+    (inbox / "empty.csv").touch()
+    cli("inbox", inbox, tmp_path / "reports")
+    found = json_lines(latest_run(spark, f"{tmp_path}/reports") + "/reports")
+    reports = {report["file_name"]: report for report in found}
+    assert {name for name in reports if reports[name]["load_error"]} == {
+        "empty.csv", "staff.xlsx/Lost"
+    }
+    assert reports["staff.xlsx/Staff"]["column_types"]["Hired"] == "date"
+    assert reports["mixed.csv"]["issues"][-1]["issue"] == "mixed_types"
+
+    assert "mixes3kinds" in cli("check", inbox / "mixed.csv", tmp_path / "single")
+    (single,) = json_lines(latest_run(spark, f"{tmp_path}/single") + "/reports")
+    assert single["numeric_summary"][0]["max_value"] == 1e40
+
+
+def test_files_that_spark_passes_over_are_quarantined(spark, cli, inbox, tmp_path):
+    write_export(inbox, day=1, amount=10)
+    (inbox / "e.json").touch()
+    (inbox / "_a.json").write_text("{}")
+    cli("transform", inbox, tmp_path / "processed")
+    quarantined = ProcessedArea(spark, tmp_path / "processed").unreadable_files.read()
+    assert tuples_of(quarantined, "file_name", "reason") == [
+        ("_a.json", "hidden file name"),
+        ("e.json", "empty file"),
+    ]
+
+
+def test_every_uploaded_workbook_is_decoded_or_reported(spark, sample_dir):
+    uploads = spark.read.parquet(f"{sample_dir}/workbook_files.parquet")
+    rows, damaged = sheet_rows_of(uploads)
+    names = rows.select("workbook").union(damaged.select("workbook")).distinct()
+    assert names.count() >= 0.95 * uploads.count() > 4 * damaged.count() > 0
+    assert rows.where("size(cells) > 0 AND try_element_at(cells, -1) IS NULL").isEmpty()
 
 
 def test_one_file_step_by_step_then_the_folder_nightly(cli, inbox, tmp_path):

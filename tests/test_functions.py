@@ -111,5 +111,5 @@ def test_quoting_numbers_leaves_strings_alone(spark):
     [('{"a": 1, "a": 2}', '{"a":2}'), (" 7\n", "7"), ("404 Not Found", None), ("1, 2", None)],
 )
 def test_a_document_is_exactly_one_json_value(spark, body, parsed):
-    rows = with_document(frame(spark, "body string", [(body,)]), F.col("body"))
+    rows = with_document(frame(spark, "body string", [(body,)]), F.col("body"), "body")
     assert rows.select(F.to_json("document")).first()[0] == parsed

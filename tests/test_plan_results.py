@@ -88,6 +88,6 @@ class TestOnEmptyTables:
         assert len(runs[plan].result()) == ROWS_WITHOUT_INPUT.get(plan, 0)
 
 
-def test_only_sketches_and_models_lack_an_exact_result():
-    others = set(PLANS) - set(EXACT_PLANS)
+def test_only_sketches_models_and_binary_decoding_lack_an_exact_result():
+    others = set(PLANS) - {*EXACT_PLANS, "workbook_binary_read"}
     assert all(p.startswith("approx_") or p.endswith(("_model", "_forecast")) for p in others)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.versions import Versioning
 from tallyhouse.sinks import merges
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.retention import unused_folders
 from tallyhouse.sinks.runs import latest_run, publishing
 from tallyhouse.sinks.tables import Table, partition_of
 from tallyhouse.workspace import shared_folder
@@ -54,6 +55,31 @@ def test_inserts_add_folders_until_a_partition_is_compacted(spark, table, monkey
     assert table.read(["01"]).count() == 4
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_few_replaced_rows_are_only_marked_until_compaction(
+    spark, tmp_path, monkeypatch, partition_by
+):
+    monkeypatch.setattr(merges, "MAX_FOLDERS_PER_PARTITION", 5)
+    table = Table(spark, str(tmp_path), partition_by)
+    rows = {key: (key, 1, "01" if key < "k" else None) for key in "abcdefghijklmnopqrst"}
+    merges.upsert(table, frame(spark, COLUMNS, list(rows.values())), VERSIONS)
+    first_folders = set(table.folders())
+
+    def change(merge, *batch: tuple) -> None:
+        merge(frame(spark, COLUMNS, list(batch)))
+        rows.update((row[0], row) for row in batch)
+        assert tuples_of(table.read()) == sorted(rows.values())
+
+    change(lambda batch: merges.upsert(table, batch, VERSIONS), ("a", 2, None), ("t", 2, "01"))
+    change(
+        lambda batch: merges.replace_groups(table, batch, ["key"]), ("a", 0, "01"), ("b", 0, None)
+    )
+    assert first_folders < set(table.folders())
+    change(lambda batch: merges.upsert(table, batch, VERSIONS), ("c", 3, "01"))
+    assert len(table.folders()) == len(first_folders)
+
+
 def test_a_failed_write_leaves_the_previous_rows(spark, table):
     before = tuples_of(table.read())
     failing = table.read().withColumn("version", F.raise_error("stopped").cast("int"))
@@ -67,7 +93,7 @@ def test_a_frame_keeps_its_rows_when_the_table_is_replaced(table):
     table.replace(earlier.limit(0))
     assert (earlier.count(), table.read().count()) == (5, 0)
     assert table.read().dtypes == earlier.dtypes
-    assert table.unused_folders() == [f"{table.path}/{folder}" for folder in folders]
+    assert unused_folders(table) == [f"{table.path}/{folder}" for folder in folders]
 
 
 @pytest.mark.usefixtures("either_join")

@@ -1,15 +1,20 @@
 """Streams give the batch result for any split and order of their input, and across restarts."""
 
+import json
 import random
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.entities import STOCK
 from tallyhouse.plans.catalog import PLANS
 from tallyhouse.settings import MAX_FILES_PER_BATCH
 from tallyhouse.sources.landing import stream_table
+from tallyhouse.streaming import low_stock
 from tallyhouse.streaming.low_stock import LowStockAlerts
 from tallyhouse.streaming.run_alerts import RunAlerts
 from tallyhouse.warehouse.store import Warehouse
@@ -92,6 +97,7 @@ def test_each_finished_run_gets_one_notice(spark, run_in_pieces):
     runs = tuples_of(job.runs(), "run_id", "outcome")
     finished = [run for run in runs if run[1] in ("COMPLETED", "FAILED")]
     assert finished and tuples_of(job.notices.read(), "run_id", "outcome") == finished
+    assert not Path(job.path, "_stream_checkpoint", "state").exists()
 
 
 def test_late_counts_move_and_split_an_alert_that_spans_months(spark, tmp_path, land):
@@ -109,3 +115,37 @@ def test_late_counts_move_and_split_an_alert_that_spans_months(spark, tmp_path,
     assert alerts_after(3, month=4, quantity=50) == [(2, 4), (6, None)]
     assert alerts_after(4, month=7, quantity=50) == [(2, 4), (6, 7)]
     assert alerts_after(5, month=1, quantity=10) == [(1, 4), (6, 7)]
+
+
+def test_a_late_count_recomputes_only_its_own_item(spark, tmp_path, land, monkeypatch):
+    job, replayed, scan = LowStockAlerts(spark, tmp_path / "output"), [], low_stock.scan_repeatedly
+
+    def counting_scan(counts, *rest):
+        replayed.append(counts.count())
+        return scan(counts, *rest)
+
+    monkeypatch.setattr(low_stock, "scan_repeatedly", counting_scan)
+    low = {"quantity": 1, "reorder_point": 10}
+    counts = [landed(n, day=9, item_id=f"i{n}", **low) for n in range(30)]
+    for rows in (counts, [landed(99, day=1, item_id="i0", **low)]):
+        land(STOCK.landing_table, rows)
+        job.catch_up(stream_table(spark, str(tmp_path), STOCK.landing_table))
+    assert replayed == [30, 2]
+    assert tuples_of(job.alerts.read().groupBy(F.day("raised_on")).count()) == [(1, 1), (9, 29)]
+
+
+def test_a_breaching_file_is_held_and_the_stream_goes_on(spark, tmp_path, land, configure):
+    configure("spark.tallyhouse.quality.failOnBreach", "true")
+    whole = {name: "x" if kind == "string" else 1 for name, kind in STOCK.fields.items()}
+    contents = {
+        "good.json": {"inventory": [whole]}, "bad.json": {"inventory": [whole], "feedback": [{}]}
+    }
+    for name, data in contents.items():
+        land(
+            "export_files",
+            [(name, datetime(2024, 1, 1), json.dumps({"export_date": "2024-01-01", "data": data}))],
+        )
+    loaded = PLANS["stream_export_ingest"](spark, str(tmp_path), str(tmp_path / "output"))
+    assert tuples_of(loaded, "file_name") == [("good.json",)]
+    held = Warehouse(spark, tmp_path / "output").quarantine("held_files").read()
+    assert tuples_of(held, "file_name", "reasons") == [("bad.json", [("feedback", ["missing"])])]

@@ -2,24 +2,29 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.entities import DEALS, ENTITIES, FEEDBACK, STOCK
 from tallyhouse.plans import warehouse as plans
+from tallyhouse.quality.limits import QualityError, QualityLimits
 from tallyhouse.sinks.runs import latest_run
 from tallyhouse.sinks.tables import partition_of
 from tallyhouse.sources.landing import read_records
 from tallyhouse.warehouse.analysis import REPORTS, publish_analysis
+from tallyhouse.warehouse.gated import load_gated
 from tallyhouse.warehouse.incremental import load_new_days
 from tallyhouse.warehouse.load import load_processed
 from tallyhouse.warehouse.nightly import run_nightly
 from tallyhouse.warehouse.processed import ProcessedArea
 from tallyhouse.warehouse.records import BUSINESS_COLUMNS
 from tallyhouse.warehouse.store import VIEWS, Warehouse
-from tallyhouse.warehouse.transform import transform_exports
+from tallyhouse.warehouse.transform import transform_exports, transform_with_drift
 from tallyhouse.warehouse.validated import load_validated
 from tests.support import (
     assert_same_rows,
+    count_jobs,
     frame,
     json_lines,
     landed,
@@ -198,6 +203,139 @@ def test_daily_loads_resume_after_a_stop(spark, odd_dir, warehouse, fail_once):
     assert warehouse.read(STOCK).count() == max(day["rows_after"] for day in ledger)
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [("row_id <= 333", "row_id <= 334", "true"), ("row_id % 3 = 0", "row_id % 3 > 0")],
+    ids=["growing", "interleaved"],
+)
+def test_arrivals_may_be_split_anywhere_even_within_a_day(spark, odd_dir, warehouse, parts):
+    for part in parts:
+        ledger = load_new_days(STOCK, read_records(spark, odd_dir, STOCK).where(part), warehouse)
+    assert_same_rows(rows_of(ledger), stated_rows("incremental_daily_load", odd_dir))
+    stored = warehouse.read(STOCK).select("row_id", *BUSINESS_COLUMNS[STOCK])
+    assert_same_rows(rows_of(stored), stated_rows("upsert_inventory", odd_dir))
+
+
+def test_corrected_files_leave_the_warehouse_of_a_fresh_run(
+    spark, nightly, warehouse, tmp_path, fail_once
+):
+    earlier = export("old.json", 1, opportunities=[deal("gone", 7)])
+    wrong = [deal("bad", 1000), deal("gone", 8), deal("x", 1), deal(None, 100)]
+    stock = [{"item_id": "i", "quantity": 4}]
+    nightly(
+        [earlier, export("a.json", 2, opportunities=wrong), export("b.json", 2, inventory=stock)]
+    )
+
+    right = export("a.json", 2, arrived=21, opportunities=[deal("x", 2), deal(None, 100)])
+    corrected = [earlier, right, export("b.json", 2, arrived=21, inventory=[])]
+    fail_once("load_history")
+    with pytest.raises(OSError, match="stopped"):
+        nightly(corrected)
+    assert nightly(corrected)[1:3] == [("inventory", 0, 0, 0.0), ("opportunities", 3, 3, 109.0)]
+
+    fresh = Warehouse(spark, tmp_path / "fresh")
+    run_nightly(frame(spark, "export_files", corrected), tmp_path / "fresh-processed", fresh.path)
+    for name, table in fresh.tables().items():
+        stamps = "loaded_at", "load_timestamp", "generated_at"
+        found = warehouse.tables()[name].read().drop(*stamps)
+        assert tuples_of(found) == tuples_of(table.read().drop(*stamps))
+
+
+def test_one_day_writes_about_its_own_rows(spark, sample_dir, warehouse):
+    def rows_on_disk() -> int:
+        files = Path(warehouse.table(DEALS).path).glob("write=*/*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    records = read_records(spark, sample_dir, DEALS)
+    is_last_day = F.col("export_date") == records.agg(F.max("export_date")).first()[0]
+    warehouse.upsert(DEALS, records.where(~is_last_day))
+    before, day = rows_on_disk(), records.where(is_last_day)
+    warehouse.upsert(DEALS, day)
+    assert warehouse.read(DEALS).count() < rows_on_disk() <= before + day.count()
+
+
+def test_values_that_do_not_fit_are_kept_as_delivered(spark, nightly, processed, warehouse, caplog):
+    stock = [{"quantity": 2.9, "colour": "red"}, {"quantity": 3_000_000_000}, {"quantity": 4.0}]
+    deals = [{"opportunity_id": "a", "amount": True}, {"amount": "n/a"}]
+    counts = nightly(
+        [export("a.json", 1, opportunities=deals, inventory=stock, feedback=[{"rating": 4.5}])]
+    )
+    assert counts[:3] == [
+        ("customer_feedback", 1, 1, 4.5),
+        ("inventory", 3, 3, 3_000_000_006.9),
+        ("opportunities", 2, 2, 0.0),
+    ]
+    assert tuples_of(processed.read(STOCK), "quantity", "misfits", "extra_fields") == [
+        (None, '{"quantity":2.9}', '{"colour":"red"}'),
+        (None, '{"quantity":3000000000}', None),
+        (4, None, None),
+    ]
+    assert tuples_of(processed.read(DEALS), "amount", "defect") == [
+        (None, "misfit"), (None, "missing_key")
+    ]
+    assert "undeclared fields of 1 records" in caplog.text
+    reports = json_lines(latest_run(spark, f"{processed.path}/quality_report") + "/reports")
+    assert {report["export_date"] for report in reports} == {"2024-01-01T23:00:00.000000"}
+
+
+def test_drift_lists_each_misfit_value(spark, processed):
+    files = [export("a.json", 1, feedback=[{"rating": "five", "responded": 1, "comment": None}])]
+    transform_with_drift(frame(spark, "export_files", files), processed)
+    values = spark.read.parquet(
+        latest_run(spark, f"{processed.path}/schema_drift") + "/misfit_values"
+    )
+    assert tuples_of(values) == [
+        ("a.json", "feedback", 1, "rating", '"five"'),
+        ("a.json", "feedback", 1, "responded", "1"),
+    ]
+
+
+def test_a_breach_stops_the_nightly_run_only_if_so_set(nightly, warehouse, configure, caplog):
+    configure("spark.tallyhouse.quality.failOnBreach", "true")
+    with pytest.raises(QualityError, match="a.json: missing"):
+        nightly(FILES)
+    assert warehouse.tables() == {}
+    (report,) = run_reports(warehouse)
+    assert [step["step"] for step in report["steps"] if step["status"] == "FAILED"] == [
+        "quality_gate", "run"
+    ]
+
+    configure("spark.tallyhouse.quality.failOnBreach", "false")
+    assert nightly(FILES) == COUNTS
+    assert "4 batches breach a limit" in caplog.text
+
+
+def test_a_breach_in_one_entity_holds_back_its_whole_file(spark, processed, warehouse):
+    whole = dict.fromkeys(
+        ("feedback_id", "customer", "feedback_type", "submitted_date", "source"), "x"
+    )
+    forms = [landed(day, day, rating=day, responded=False, comment="", **whole) for day in (1, 2)]
+    records = {
+        FEEDBACK: frame(spark, FEEDBACK.landing_table, forms),
+        STOCK: frame(spark, STOCK.landing_table, [landed(1, 2, item_id="i")]),
+    }
+    for _ in range(2):
+        assert tuples_of(
+            load_gated(records, processed, warehouse, QualityLimits(fail_on_breach=True))
+        ) == [
+            ("day1.json", "feedback", [], True, 1),
+            ("day2.json", "feedback", [], False, 0),
+            ("day2.json", "inventory", ["missing"], False, 0),
+        ]
+        assert tuples_of(warehouse.history.read(), "source_file") == [("day1.json",)]
+    reports = json_lines(latest_run(spark, f"{warehouse.path}/gate_reports") + "/files")
+    (stopped,) = (report for report in reports if not report["loaded"])
+    assert [step["status"] for step in stopped["steps"]] == ["COMPLETED", "FAILED", "SKIPPED"]
+    assert stopped["breaching_batches"][0]["breaches"] == ["missing"]
+
+    warned = load_gated(records, processed, warehouse, QualityLimits())
+    assert tuples_of(warned, "loaded", "records_current") == [(True, 0), (True, 1), (True, 1)]
+
+
+def test_a_first_nightly_run_needs_few_jobs(spark, nightly):
+    assert count_jobs(spark, lambda: nightly(FILES)) < 70
+
+
 def test_a_held_batch_replaces_nothing(spark, warehouse):
     whole = {"customer": "c", "feedback_type": "t", "rating": 5, "submitted_date": "2024-01-01"}
     whole.update(responded=True, response_days="1", source="s")
