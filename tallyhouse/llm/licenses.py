@@ -11,6 +11,7 @@ package's rules for other odd input apply.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +37,17 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: ``doc_id`` and its best match, if any reaches ``threshold``.
 
-    The match is ``license_id``, ``category``, ``dice`` and the matching ``passage``; ``licenses``
-    lists every licence found in the document.
+    The match is ``license_id``, ``category``, ``dice`` and the ``passage`` in lower case;
+    ``licenses`` lists every licence found in the document.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = docs.select(doc_key(), whole_text())
+    prepared = _prepared(docs.sparkSession, templates)
+    passages = _passages(rows, _cues(prepared, threshold))
     match = F.struct("dice", "template_size", "license_id", "category", "passage")
     found = stored(
-        _matches(_passages(rows), _prepared(docs.sparkSession, templates), threshold)
+        _matches(passages, prepared, threshold)
         .groupBy("doc_key", "passage")
         .agg(F.max(match).alias("match"), F.count("*").alias("weight"))
         .groupBy("doc_key")
@@ -65,83 +68,82 @@ def scan_licenses(
     )
 
 
-def normalised_words(text: Column) -> Column:
-    """Lower-case words and numbers, without punctuation, variable parts and variant spellings."""
+def _normalised(text: Column) -> Column:
+    """Lower-case text without variable parts and variant spellings."""
     text = F.regexp_replace(F.lower(text), _VARIABLE_PARTS, " ")
     for variant, usual in _SPELLINGS.items():
         text = F.regexp_replace(text, variant, usual)
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return text
 
 
-def _bigrams(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(
-        F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1]))
-    )
+def _bigrams(text: Column) -> Column:
+    """Each two words or numbers in a row, whatever punctuation stands between them."""
 
+    def of_words(words: Column) -> Column:
+        firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+        return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1]))
+
+    return let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), of_words)
 
-def _passages(rows: DataFrame) -> DataFrame:
-    cuts = [F.split("text", end) for end in _PASSAGE_ENDS]
-    passage = F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))).alias("passage")
-    return with_computed(
-        rows.select("doc_key", passage), "words", normalised_words(F.col("passage"))
-    )
+
+def _least_share(threshold: float) -> float:
+    """The share of either set that two sets have in common if they reach a Dice coefficient."""
+    return threshold / (2 - threshold) * (1 - 1e-9)
 
 
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    columns = [
-        F.lit([getattr(t, name) for t in templates]).alias(name) for name in Template._fields
-    ]
-    listed = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns)))
-    worded = listed.withColumn("words", normalised_words(F.col("text")))
-    return stored(
-        worded.select(
-            F.col("license_id").cast("string"),
-            F.col("category").cast("string"),
-            "words",
-            _bigrams(F.col("words")).alias("template_bigrams"),
-        )
+    schema = pa.schema(dict.fromkeys(Template._fields, pa.string()))
+    listed = spark.createDataFrame(pa.Table.from_pylist([t._asdict() for t in templates], schema))
+    bigrams = F.array_distinct(_bigrams(_normalised(F.col("text")))).alias("template_bigrams")
+    prepared = listed.select("license_id", "category", bigrams)
+    return stored(prepared.withColumn("template_size", F.size("template_bigrams")))
+
+
+def _cues(templates: DataFrame, threshold: float) -> list[str]:
+    """Bigrams of which every match has one: more of each template's than a match may lack.
+
+    The longest are taken, as they tend to be the rarest.
+    """
+    size = F.col("template_size")
+    by_length = F.transform("template_bigrams", lambda x: F.struct(-F.length(x), x.alias("cue")))
+    n_cues = (size - F.ceil(size * _least_share(threshold)) + 1).cast("int")
+    cues = templates.select(F.explode(F.slice(F.sort_array(by_length)["cue"], 1, n_cues)))
+    return sorted({cue for (cue,) in cues.collect()})
+
+
+def _passages(rows: DataFrame, cues: list[str]) -> DataFrame:
+    """The passages that hold a cue, with their ``bigrams``. Other documents are not even cut up."""
+
+    def has_cue(bigrams: Column) -> Column:
+        return F.exists(bigrams, lambda bigram: bigram.isin(cues))
+
+    whole = with_computed(rows, "whole", _normalised(F.col("text")))
+    cuts = F.concat(F.array("whole"), *(F.split("whole", end) for end in _PASSAGE_ENDS))
+    passages = whole.where(has_cue(_bigrams(F.col("whole")))).select(
+        "doc_key", F.explode(F.array_distinct(cuts)).alias("passage")
     )
+    bigrams = F.array_distinct(_bigrams(F.col("passage")))
+    return with_computed(passages, "bigrams", bigrams).where(has_cue(F.col("bigrams")))
 
 
 def _matches(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """Each passage with each template that it resembles enough.
 
-    A Dice coefficient of ``t`` needs the shared bigrams to be ``t / (2 - t)`` of either set at
-    least. That bounds the sizes of the templates that a passage is compared with, and rules out
-    passages with too few bigrams from any template at all. Neither step loses a match.
+    Only templates within the size bounds that the threshold implies are compared with it. To find
+    them by a join, each template is listed under every power of two that its bounds touch.
     """
-    least_share = threshold / (2 - threshold) * (1 - 1e-9)
-    known = templates.agg(
-        *(F.array_distinct(F.flatten(F.collect_list(c))) for c in ("words", "template_bigrams"))
-    )
-    known_words, known_bigrams = known.first()
-
-    words, size, template_size = F.col("words"), F.size("bigrams"), F.col("template_size")
-    is_known = F.transform(words, lambda word: word.isin(known_words))
-    has_known_pair = let(
-        is_known, lambda known: F.filter(known, lambda it, at: it & F.get(known, at + 1))
-    )
-    likely = with_computed(passages.where(F.size(has_known_pair) > 0), "bigrams", _bigrams(words))
-    n_known = F.size(F.filter("bigrams", lambda bigram: bigram.isin(known_bigrams)))
-    likely = likely.where(n_known >= size * least_share).drop("words")
 
     def size_class(n_bigrams: Column) -> Column:
         return F.floor(F.log2(n_bigrams))
 
-    classes = F.sequence(
-        size_class(template_size * least_share), size_class(template_size / least_share)
-    )
-    by_size = (
-        templates.drop("words")
-        .withColumn("template_size", F.size("template_bigrams"))
-        .withColumn("size_class", F.explode(classes))
-    )
-    candidates = likely.withColumn("size_class", size_class(size)).join(
-        as_lookup(by_size), "size_class"
-    )
-    within_bounds = size.between(template_size * least_share, template_size / least_share)
+    size, template_size = F.size("bigrams"), F.col("template_size")
+    bounds = template_size * _least_share(threshold), template_size / _least_share(threshold)
+    by_size = templates.withColumn("size_class", F.explode(F.sequence(*map(size_class, bounds))))
     dice = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")) / (size + template_size)
-    return candidates.where(within_bounds).withColumn("dice", dice).where(
-        F.col("dice") >= threshold
+    return (
+        passages.withColumn("size_class", size_class(size))
+        .join(as_lookup(by_size), "size_class")
+        .where(size.between(*bounds))
+        .withColumn("dice", dice)
+        .where(F.col("dice") >= threshold)
     )
