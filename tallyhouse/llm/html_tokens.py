@@ -29,6 +29,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses numbers of thousands of digits, and eight are enough to be beyond Unicode.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _LINE_BREAKS = {"br", "hr"}
 _LEAVES = {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "address", "figure", "figcaption",
@@ -111,7 +114,7 @@ class _PageReader:
         self._push(_Element("", 0, CONTAINER))
 
     def characters(self, raw: str) -> None:
-        text = unescape(raw)
+        text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self._text.append(text)
         if not self._in_link:
             self._weight += len(text.strip())

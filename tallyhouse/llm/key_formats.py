@@ -33,8 +33,11 @@ _SIGNATURE_BYTES = {
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), range(128, 1025)),
 }
 
-# How the keys that are known here begin: with a DER sequence, or with OpenSSH's magic.
-KEY_OPENINGS = (b"\x30", _OPENSSH_MAGIC)
+# How a key begins: as a DER sequence of a version or an algorithm, or with OpenSSH's magic.
+KEY_OPENING = re.compile(rb"(?s)\x30.{1,3}(?:\x02\x01[\x00\x01]|\x30.{1,2}\x06)|" + _OPENSSH_MAGIC)
+
+# Room for the largest keys in use, those of RSA with 16,384 bits.
+MAX_KEY_BYTES = 2**14
 
 
 class Key(NamedTuple):

@@ -186,7 +186,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_bullet_lines": lines_like(r"^\s*+[-*•‣◦▪]\s"),
         "n_ellipsis_lines": lines_like(r"(?s)^(?>.*\S)(?<=\.\.\.|…)"),
         "n_finished_lines": lines_like(r"""(?s)^(?>.*\S)(?<=[.!?…"'”»)。！？])"""),
-        "n_broken_chars": matches(r"[\x00-\x08\x0E-\x1F�]"),
+        "n_broken_chars": matches(r"[\x00-\x08\x0E-\x1F\ufffd]"),
         "n_placeholders": matches("(?i)lorem ipsum"),
         "n_abusive_words": matches(rf"(?i)(?<![^\s\p{{Punct}}])(?:{'|'.join(ABUSIVE_WORDS)})s?\b"),
     }

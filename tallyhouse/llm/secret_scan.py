@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_rows
 from tallyhouse.llm.corpus import texts, unwrapped, wrapped
-from tallyhouse.llm.key_formats import KEY_OPENINGS, decode_base64, is_signed_token, private_key
+from tallyhouse.llm.key_formats import (
+    KEY_OPENING,
+    MAX_KEY_BYTES,
+    decode_base64,
+    is_signed_token,
+    private_key,
+)
 from tallyhouse.workspace import ship_library
 
 PLACEHOLDER = "[SECRET]"
@@ -57,8 +63,9 @@ _PATTERNS = (
 )
 PATTERN_KINDS = tuple(pattern.kind for pattern in _PATTERNS)
 
-# A line break inside a key, be it real or escaped as in a JSON string.
-_LINE_BREAK = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+# A line break inside a key: real, escaped as in a JSON string, or collapsed into a space.
+_LINE_BREAK = r"(?:[ \t\r\n]|\\[rn])+"
+_MAX_WRAPPED_WIDTH = 128
 _ENCODINGS = (
     _Encoding(
         re.compile(r"(?:\\n|(?<![\w+/\\-]))([\w+/-]{40,})", re.ASCII),
@@ -75,6 +82,7 @@ _ENCODINGS = (
 )
 _TOKEN = re.compile(r"(e(?<![\w-]e)[wy][\w-]{10,})\.([\w-]*)\.([\w-]{40,})", re.ASCII)
 _PADDING = re.compile("={0,2}")
+_PRINTABLE = re.compile(rb"[\t-\r -~]*")
 
 # How a decoded text that may hold a secret begins: as PEM, as JSON or as a token.
 _TEXT_OPENINGS = (b"-----BEGIN", b'{"', b"{\n", b"{ ", b"{\r", b"eyJ")
@@ -115,36 +123,52 @@ def _confirmed(text: str, decodings: int) -> Iterator[Span]:
         if is_signed_token(*match.groups()):
             yield Span("signed_token", *match.span())
     for encoding in _ENCODINGS if decodings else ():
-        at = 0
-        while line := encoding.first_line.search(text, at):
-            span = _decoded_secret(text, line, encoding, decodings)
-            at = span.end if span else line.end()
-            if span:
-                yield span
-
-
-def _decoded_secret(text: str, line: re.Match, encoding: _Encoding, decodings: int) -> Span | None:
-    """The secret that begins with a run of digits, ending where its own structure says."""
-    if not encoding.decode(line[1][:40]).startswith(KEY_OPENINGS + _TEXT_OPENINGS):
-        return None
-    lines = [line]
-    while line := encoding.next_line.match(text, line.end()):
-        lines.append(line)
-    data = encoding.decode("".join(line[1] for line in lines))
-
-    if key := private_key(data):
-        kind, n_bytes = key
-    elif data.startswith(_TEXT_OPENINGS) and any(_confirmed(data.decode("latin-1"), decodings - 1)):
-        kind, n_bytes = "encoded_secret", len(re.match(rb"[\t-\r -~]*", data)[0])
-    else:
-        return None
-
-    n_digits = -(-8 * n_bytes // encoding.digit_bits)
-    for line in lines:
-        if n_digits <= len(line[1]):
-            break
-        n_digits -= len(line[1])
-    return Span(kind, lines[0].start(1), _PADDING.match(text, line.start(1) + n_digits).end())
+        yield from _decoded_secrets(text, encoding, decodings)
+
+
+def _decoded_secrets(text: str, encoding: _Encoding, decodings: int) -> Iterator[Span]:
+    """Only runs that open like a secret are decoded further, which keeps the time linear."""
+    at = searched = 0
+    while line := encoding.first_line.search(text, at):
+        at, opening, span = line.end(), encoding.decode(line[1][:40]), None
+        if KEY_OPENING.match(opening):
+            run = _Run(line, encoding, MAX_KEY_BYTES)
+            span = (key := private_key(run.data)) and run.span(*key)
+        elif opening.startswith(_TEXT_OPENINGS) and at > searched:
+            run = _Run(line, encoding, len(text))
+            inner = _PRINTABLE.match(run.data)[0].decode()
+            whole = run.span("encoded_secret", len(inner))
+            searched = run.lines[-1].end()
+            span = whole if any(_confirmed(inner, decodings - 1)) else None
+        if span:
+            at = span.end
+            yield span
+
+
+class _Run:
+    """Digits wrapped at one width, over as many lines as hold ``n_bytes``, and their bytes."""
+
+    def __init__(self, line: re.Match, encoding: _Encoding, n_bytes: int):
+        self._encoding, self.lines, width = encoding, [line], len(line[1])
+        n_lines = self._digits_for(n_bytes) / width if width <= _MAX_WRAPPED_WIDTH else 1
+        while len(self.lines) < n_lines and len(line[1]) == width:
+            if not (line := encoding.next_line.match(line.string, line.end())):
+                break
+            self.lines.append(line)
+        self.data = encoding.decode("".join(line[1] for line in self.lines))
+
+    def span(self, kind: str, n_bytes: int) -> Span:
+        """Where the first so many bytes stand in the text, with any padding after them."""
+        n_digits = self._digits_for(n_bytes)
+        for line in self.lines:
+            if n_digits <= len(line[1]):
+                break
+            n_digits -= len(line[1])
+        padding = _PADDING.match(line.string, line.start(1) + n_digits)
+        return Span(kind, self.lines[0].start(1), padding.end())
+
+    def _digits_for(self, n_bytes: int) -> int:
+        return -(-8 * n_bytes // self._encoding.digit_bits)
 
 
 def _redacted(text: str, placeholder: str) -> str | None:

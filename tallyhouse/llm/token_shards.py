@@ -46,7 +46,9 @@ def write_token_shards(
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(DocumentEncoder(tokenizer_path, end_id))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows can be stored in any order, so their origin may spread them over tasks.
+    rows = texts(docs).withColumn("origin", F.spark_partition_id())
+    ordered = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     shards = map_partitions(ordered, lambda run: _shards(run, encoder.value, shard_tokens), _SHARD)
     shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 

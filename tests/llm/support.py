@@ -16,9 +16,9 @@ ODD_TEXTS = [
     "one",
     "two words",
     "Tab\tform\ffeed\vand\r\nreturn \x00 nul \x1c\x1f separators",
-    "no break   em  　 wide\u0085 \nnext   line​ ﻿ ",
+    "no\u00a0break \u00a0 em\u2003 \u3000 wide\u0085 \nnext \u2028 line\u200b \ufeff ",
     "ÉCOLE École İstanbul ß ſ K",
-    "漢字とかな 😀 👩‍👩‍👧 é ٣٤ ½",
+    "漢字とかな 😀 👩\u200d👩\u200d👧 e\u0301 ٣٤ ½",
     "it's they'll I'M  'd 's' ... a.b,c 1.5,2",
     "a  <|endoftext|>\n\n <|endoftext|><|endoftext|>b <|endoftext",
     "x" * 5000,

@@ -14,7 +14,9 @@ from tallyhouse.llm.tokens import DocumentEncoder, load_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, ids_of
 from tests.support import frame, tuples_of
 
-PIECES = [*" \n\t\r.,'as1", " ", "\u0085", " ", "　", "\x1c", "é", "…", "<|endoftext|>"]
+PIECES = [
+    *" \n\t\r.,'as1", "\u00a0", "\u0085", "\u2003", "\u3000", "\x1c", "é", "…", "<|endoftext|>"
+]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=25).map("".join)
 
 

@@ -96,6 +96,7 @@ def test_text_that_all_articles_of_a_host_share_is_kept(spark):
         ),
         ("<form><div>menu</div><main><p>x</p></main></form>", "x"),
         pytest.param("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep", id="deep"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
     ],
 )
 def test_markup_is_read_as_a_browser_would(page, text):

@@ -35,7 +35,7 @@ BREAKERS = {
     "bullet_lines": "\n".join(f" • {prose(seed, 12)}" for seed in range(5)),
     "ellipsis_lines": f"{CLEAN}.. \n{prose(2, 9)}",
     "unfinished_lines": CLEAN[:-1],
-    "broken_encoding": CLEAN.replace("e", "�"),
+    "broken_encoding": CLEAN.replace("e", "\ufffd"),
     "placeholder_text": f"Lorem ipsum {CLEAN}",
     "abusive_words": f"Stupid idiots, {CLEAN}",
 }

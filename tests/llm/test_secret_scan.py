@@ -71,7 +71,7 @@ KEYS = {
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_is_confirmed_in_any_encoding_and_ends_with_its_structure(kind):
     key = KEYS[kind]
-    encodings = [wrapped(key, line_break) for line_break in ("", "\n", "\r\n  ", "\\n")]
+    encodings = [wrapped(key, line_break) for line_break in ("", " ", "\n", "\r\n  ", "\\n")]
     for encoded in (*encodings, key.hex(), key.hex().upper()):
         assert confirmed(f"😀 key:\n{encoded}\nface the next line") == [(kind, encoded)]
 
@@ -105,6 +105,11 @@ def test_damaged_keys_never_raise(key, at, damage):
     find_secrets(pem(key[:at] + damage + key[at + len(damage) :]))
 
 
+@pytest.mark.parametrize("line", [b"0" * 48, b'{"event": "opened", "by": "somebody at a desk."}'])
+def test_a_key_is_found_after_very_many_encoded_lines(line):
+    assert confirmed(f"{wrapped(line)}\n" * 50_000 + wrapped(RSA)) == [("rsa_key", wrapped(RSA))]
+
+
 PARTS = ["token", "PassWd", "api_Key", "ſecret", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f", "abc", "é😀"]
 
 
