@@ -55,6 +55,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the standard policy would keep if each rule in turn were switched off, or on."""
+    return quality_rules.ablations(quality_rules.build_ledger(_documents(spark, data_dir)))
+
+
 def token_shard_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

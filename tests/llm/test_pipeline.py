@@ -89,6 +89,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path, plan):
     assert stored(plan(spark, land(tmp_path, []))).collect() == []
 
 
+def test_no_rule_costs_anything_on_an_empty_table(spark, tmp_path):
+    outcomes = plans.rule_ablations(spark, land(tmp_path, []))
+    assert set(tuples_of(outcomes, "n_failed", "n_kept", "n_kept_switched")) == {(0, 0, 0)}
+
+
 def test_plans_report_checksums_of_their_operators_output(spark, tmp_path, library_ids):
     # The token is made up for the test.
     text = "é token: abcdef"
