@@ -15,6 +15,8 @@ SETTINGS = {
     ),
     # Tables have a folder per day, and one task for each costs far more than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Iterative jobs and micro-batches repeat more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

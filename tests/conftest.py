@@ -13,6 +13,8 @@ from tests.support import TINY_TASKS
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Without Hadoop's native library, each local file costs several spawned processes.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
