@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import map_rows
 from tallyhouse.llm.corpus import stored
-from tallyhouse.llm.html_tokens import ARTICLE, CONTAINER, END, TEXT, read_page
+from tallyhouse.llm.html_tokens import ARTICLE, CONTAINER, END, TEXT, Page, read_page
 from tallyhouse.operators.skew import HotKeys
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -114,11 +114,10 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
         )
     )
     is_main = F.col("holds_most") & (F.col("kind") >= CONTAINER)
+    has_one_order = F.size(F.collect_set(F.struct("token", "rank"))) == F.max("rank") + 1
     classes = tokens.groupBy("host", "class_id").agg(
         F.every("is_valid").alias("is_valid"),
-        (
-            F.size(F.collect_set(F.struct("token", "rank"))) == F.max("rank") + 1
-        ).alias("has_one_order"),
+        has_one_order.alias("has_one_order"),
         F.sort_array(F.collect_set("parent")).alias("parents"),
         F.collect_set(F.when(is_main, F.col("token"))).alias("main"),
         F.collect_set(F.struct("token", "kind", "rank")).alias("tokens"),
@@ -136,14 +135,7 @@ def main_text(html: str, fixed: Collection[int], main: Collection[int], main_sha
     by_template = [span for span in containers[1:] if page.keys[span.start] in main]
     by_page = [span for span in containers if span.weight > main_share * spans[0].weight]
     region = (by_template or by_page or spans[:1])[-1]
-
-    articles = [span for span in spans if page.kinds[span.start] == ARTICLE]
-    around = [span for span in articles if span.start <= region.start < span.end]
-    inside = [span for span in articles if region.start < span.start < region.end]
-    if around:
-        declared = around[-1:]
-    else:
-        declared = inside if 4 * sum(span.weight for span in inside) >= region.weight else []
+    declared = _declared_articles(page, spans, region)
     positions = {at for span in declared or [region] for at in range(span.start, span.end)}
 
     def is_slot(at: int) -> bool:
@@ -154,6 +146,16 @@ def main_text(html: str, fixed: Collection[int], main: Collection[int], main_sha
     return "\n".join(text for at, text in page.blocks.items() if is_slot(at))
 
 
+def _declared_articles(page: Page, spans: list[_Span], region: _Span) -> list[_Span]:
+    """The declared article around a region or the headline, else those that fill the region."""
+    articles = [span for span in spans if page.kinds[span.start] == ARTICLE]
+    for anchor in (region.start, page.headline or 0):
+        if around := [span for span in articles if span.start <= anchor < span.end]:
+            return around[-1:]
+    inside = [span for span in articles if region.start < span.start < region.end]
+    return inside if 4 * sum(span.weight for span in inside) >= region.weight else []
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     return pages.select(

@@ -94,6 +94,7 @@ def test_text_that_all_articles_of_a_host_share_is_kept(spark):
             "</div><section id=comments><article>a longer comment</article></section></article>z",
             "T\nlong text\nl\nm",
         ),
+        ("<div>a long unlabelled advert</div><article><h1>T</h1>x</article>", "T\nx"),
         ("<form><div>menu</div><main><p>x</p></main></form>", "x"),
         pytest.param("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep", id="deep"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
