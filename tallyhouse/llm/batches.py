@@ -17,14 +17,17 @@ Columns = Iterable
 
 
 def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Give ``function`` each partition as small batches, and gather the columns that it yields."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(piece for batch in batches for piece in _slices(batch)):
+        for columns in function(part for batch in batches for part in slices(batch, slice_bytes)):
             if arrays := [pa.array(column, field.type) for column, field in zip(columns, layout)]:
                 yield pa.record_batch(arrays, schema=layout)
 
@@ -32,10 +35,13 @@ def map_partitions(
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each small batch into columns."""
-    return map_partitions(rows, lambda batches: map(function, batches), schema)
+    return map_partitions(rows, lambda batches: map(function, batches), schema, slice_bytes)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -62,9 +68,10 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
-        yield from _slices(batch.slice(0, batch.num_rows // 2))
-        yield from _slices(batch.slice(batch.num_rows // 2))
+def slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of at most ``max_bytes``, or of one row."""
+    if batch.num_rows > 1 and batch.nbytes > max_bytes:
+        yield from slices(batch.slice(0, batch.num_rows // 2), max_bytes)
+        yield from slices(batch.slice(batch.num_rows // 2), max_bytes)
     elif batch.num_rows:
         yield batch

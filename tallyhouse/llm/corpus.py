@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.settings import using_settings
+from tallyhouse.operators.skew import HotKeys
+from tallyhouse.settings import MAX_GROUP_ROWS, using_settings
 from tallyhouse.workspace import spill
 
 # A word is a run of anything but ASCII white space.
@@ -66,6 +67,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def hot_groups(groups: DataFrame, key: str, size: str) -> HotKeys:
+    """The hot keys by a table that has one row per key with its size, so a filter finds them."""
+    limit = MAX_GROUP_ROWS.of(groups.sparkSession)
+    return HotKeys(groups.where(F.col(size) > limit), key, weight=size)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that it took to compute them."""
     with using_settings(rows.sparkSession, _RELEASE_SHUFFLES):

@@ -1,8 +1,9 @@
-"""Remove repeated and nearly repeated lines across a corpus, in DataFrame operations only.
+"""Remove repeated and nearly repeated lines across a corpus.
 
 Lines are split at ``\\n`` and compared as they are. Two lines are linked if they are equal, or if
 they share a MinHash band and their character shingles pass the exact Jaccard test. Of each
 connected component one line stays: the first, by ``doc_id`` (null first) and then line number.
+With the default ``MinHash`` all of it is DataFrame operations; ``ArrayMinHash`` is cheaper.
 
 Lines without a word always stay, so null and empty texts are unchanged. Rows that are equal in
 ``doc_id`` and ``text`` count as one document and get the same result; different texts under one id
@@ -12,7 +13,7 @@ are ordered by their hash. The package's rules for other odd input apply.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import has_word, let, stored, unwrapped, wrapped
+from tallyhouse.llm.corpus import has_word, hot_groups, let, stored, unwrapped, wrapped
 from tallyhouse.llm.minhash import MinHash, shared_buckets, similar_components
 from tallyhouse.llm.union_find import with_root
 from tallyhouse.operators.skew import HotKeys
@@ -49,7 +50,7 @@ def _with_removals(docs: DataFrame, minhash: MinHash) -> DataFrame:
     rows = wrapped(docs)
     lines = _lines(rows)
     keepers = _keepers(lines, minhash)
-    judged = HotKeys(keepers, "node", weight="copies").salted_join(
+    judged = hot_groups(keepers, "node", "copies").salted_join(
         lines.drop("string"), keepers.hint("shuffle_hash"), on=["node", "check"]
     )
     removal = F.struct(
@@ -62,7 +63,7 @@ def _with_removals(docs: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy("place.doc_key")
         .agg(F.sort_array(F.collect_set(removal)).alias("removed"), F.count("*").alias("weight"))
     )
-    hot = HotKeys(removals, "doc_key", weight="weight")
+    hot = hot_groups(removals, "doc_key", "weight")
     return hot.salted_join(rows, removals.drop("weight").hint("shuffle_hash"), "left")
 
 
@@ -83,8 +84,7 @@ def _check(line: Column) -> Column:
 
 def _keepers(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """For each distinct line that may be a duplicate, the place of the line that stays."""
-    distinct = lines.groupBy("node").agg(F.min("string").alias("string"))
-    banded = shared_buckets(distinct, minhash)
+    banded = shared_buckets(lines, minhash)
     counted = lines.groupBy("node").agg(
         F.min(F.struct("place", "string")).alias("first"), F.count("*").alias("copies")
     )

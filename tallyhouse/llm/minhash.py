@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import let, stored
+from tallyhouse.llm.corpus import hot_groups, let, stored
 from tallyhouse.llm.union_find import merged, union_find, with_root
 from tallyhouse.operators.skew import HotKeys
 
@@ -17,7 +17,7 @@ _CHARACTER_BYTES = 4
 _SHINGLES_PER_ROW = 32
 
 # The 64-bit words of a parity bitmap, and how fast the pivots per bucket grow from round to round.
-_BITMAP_WORDS = 32
+BITMAP_WORDS = 32
 _PIVOT_GROWTH = 64
 
 
@@ -28,7 +28,7 @@ class MinHash:
     Attributes:
         shingle_chars: Characters per shingle. A shorter string is its own only shingle.
         threshold: The least Jaccard similarity of two shingle sets.
-        bands, rows: A pair of similarity ``s`` is compared with probability
+        bands, rows: A pair of similarity ``s`` is compared with a probability of about
             ``1 - (1 - s**rows) ** bands``: by default 98.5% at 0.8, and 99.98% at 0.9.
     """
 
@@ -38,8 +38,9 @@ class MinHash:
     rows: int = 4
 
     def buckets(self, strings: DataFrame) -> DataFrame:
-        """For each ``node`` and its ``string``, the array ``buckets`` with one hash per band."""
-        encoded = strings.select(
+        """Each distinct ``node`` of some strings, with ``buckets``: one hash per band."""
+        distinct = strings.groupBy("node").agg(F.min("string").alias("string"))
+        encoded = distinct.select(
             "node",
             F.encode("string", "UTF-32").alias("characters"),
             self._last_shingle(F.length("string") * _CHARACTER_BYTES).alias("last"),
@@ -62,38 +63,60 @@ class MinHash:
         ]
         return hashed.groupBy("node").agg(F.array(*bands).alias("buckets"))
 
-    def jaccard(self, left: Column, right: Column) -> Column:
-        """The similarity of two strings over all of their shingles, each held as a 64-bit hash."""
-
-        def of_both(hashes: Column) -> Column:
-            shared = F.size(F.array_intersect(hashes["left"], hashes["right"]))
-            return shared / F.size(F.array_union(hashes["left"], hashes["right"]))
-
-        both = F.struct(self._hashes(left).alias("left"), self._hashes(right).alias("right"))
-        return let(both, of_both)
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``left_string`` and ``right_string`` are similar, without those two."""
+        sides = F.col("left_string"), F.col("right_string")
+        return pairs.where(self._is_similar(*sides)).drop(*sides)
 
     def bitmaps(self, strings: DataFrame) -> DataFrame:
         """For each ``node``, the ``size`` of its shingle set and the set's parity ``bitmap``."""
         hashes = F.array_distinct(self._hashes(F.col("string")))
         bits = strings.select("node", F.explode(hashes).alias("hash")).selectExpr(
             "node",
-            f"pmod(shiftright(hash, 6), {_BITMAP_WORDS}) AS word",
+            f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word",
             "shiftleft(1L, int(hash & 63)) AS bit",
         )
-        words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(_BITMAP_WORDS)]
-        return bits.groupBy("node").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
+        words = bits.groupBy("node", "word").agg(
+            F.bit_xor("bit").alias("bits"), F.count("*").alias("n")
+        )
+        sets = words.groupBy("node").agg(
+            F.sum("n").alias("size"),
+            F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+        )
+        numbers = F.sequence(F.lit(0), F.lit(BITMAP_WORDS - 1))
+        bitmap = F.transform(numbers, lambda word: F.zeroifnull(F.col("words")[word]))
+        return sets.select("node", "size", bitmap.alias("bitmap"))
 
     def may_be_similar(self, left: str, right: str) -> Column:
         """False only if two structs of ``size`` and ``bitmap`` prove their sets too different.
 
         Each bit in which parity bitmaps differ stands for at least one unshared shingle.
         """
-        counts = (
-            f"bit_count({left}.bitmap[{w}] ^ {right}.bitmap[{w}])" for w in range(_BITMAP_WORDS)
+        left, right = F.col(left), F.col(right)
+        counts = F.zip_with(
+            left["bitmap"], right["bitmap"], lambda a, b: F.bit_count(a.bitwiseXOR(b))
         )
         allowed_share = (1 - self.threshold) / (1 + self.threshold)
-        allowed = F.ceil((F.col(left)["size"] + F.col(right)["size"]) * allowed_share)
-        return F.expr(" + ".join(counts)) <= allowed
+        allowed = F.ceil((left["size"] + right["size"]) * allowed_share)
+        return F.aggregate(counts, F.lit(0), lambda total, count: total + count) <= allowed
+
+    def _is_similar(self, left: Column, right: Column) -> Column:
+        """The exact Jaccard test over all shingles of two strings, each held as a 64-bit hash."""
+
+        def of_both(hashes: Column) -> Column:
+            sides = hashes["left"], hashes["right"]
+
+            def by_union(union: Column) -> Column:
+                def reaches(left: Column, right: Column) -> Column:
+                    return (F.size(left) + F.size(right) - union) / union >= self.threshold
+
+                # Counting repeated shingles too can only overrate a pair, and is much cheaper.
+                return reaches(*sides) & reaches(*map(F.array_distinct, sides))
+
+            return let(F.size(F.array_union(*sides)), by_union)
+
+        both = F.struct(self._hashes(left).alias("left"), self._hashes(right).alias("right"))
+        return let(both, of_both)
 
     @property
     def _shingle_bytes(self) -> int:
@@ -114,11 +137,11 @@ class MinHash:
 
 
 def shared_buckets(strings: DataFrame, minhash: MinHash) -> DataFrame:
-    """Of distinct strings, each ``node`` that shares band buckets, with those ``buckets``."""
+    """Each ``node`` whose ``string`` shares band buckets with another, with those ``buckets``."""
     signed = stored(minhash.buckets(strings))
     members = signed.select(F.explode("buckets").alias("bucket"), "node")
     shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1))
-    hot = HotKeys(shared, "bucket", weight="count")
+    hot = hot_groups(shared, "bucket", "count")
     sharing = hot.salted_join(members, shared.hint("shuffle_hash"), "left_semi")
     return stored(sharing.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
 
@@ -135,7 +158,7 @@ def similar_components(strings: DataFrame, minhash: MinHash) -> DataFrame:
     members = strings.select(F.explode("buckets").alias("bucket"), "node", "copies")
     centre = F.max(F.struct("copies", "node"))["node"].alias("centre")
     centres = stored(members.groupBy("bucket").agg(centre, F.count("*").alias("n_members")))
-    hot = HotKeys(centres, "bucket", weight="n_members")
+    hot = hot_groups(centres, "bucket", "n_members")
     members = hot.salted_join(members.drop("copies"), centres.hint("shuffle_hash"))
     members = stored(members.where(F.col("node") != F.col("centre")))
 
@@ -143,18 +166,17 @@ def similar_components(strings: DataFrame, minhash: MinHash) -> DataFrame:
     forest = union_find(_verified(stored(pairs.distinct()), strings, minhash))
 
     members, bitmaps, n_pivots = members.where(F.col("n_members") > 2), None, _PIVOT_GROWTH
-    while True:
+    while not members.isEmpty():
         rooted = with_root(members.select("bucket", "node"), forest, "node", "root", minhash.bands)
         members = _unsettled(rooted, hot, n_pivots)
-        if members.isEmpty():
-            return forest
         if bitmaps is None:
             bitmaps = stored(minhash.bitmaps(strings.join(members, "node", "left_semi")))
         pairs = _pivot_pairs(members.join(bitmaps, "node"), hot, minhash)
-        forest = merged(
-            forest, _verified(pairs, strings, minhash).select("left_root", "right_root")
-        )
-        members, n_pivots = members.where(~F.col("is_pivot")), n_pivots * _PIVOT_GROWTH
+        links = _verified(pairs, strings, minhash)
+        forest = merged(forest, links.select("left_root", "right_root"))
+        members = members.where(~F.col("is_pivot") & (F.col("n_outside") > n_pivots))
+        n_pivots *= _PIVOT_GROWTH
+    return forest
 
 
 def _min_hash(number: int) -> Column:
@@ -184,7 +206,7 @@ def _unsettled(members: DataFrame, hot: HotKeys, n_pivots: int) -> DataFrame:
     contested = hot.salted_join(members, buckets.where(F.col("n_outside") > 0))
     lot = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
     is_pivot = (F.col("root") != F.col("largest")) & (lot * F.col("n_outside") < n_pivots)
-    return stored(contested.select("bucket", "node", "root", is_pivot.alias("is_pivot")))
+    return stored(contested.withColumn("is_pivot", is_pivot).drop("largest"))
 
 
 def _pivot_pairs(members: DataFrame, hot: HotKeys, minhash: MinHash) -> DataFrame:
@@ -208,5 +230,4 @@ def _verified(pairs: DataFrame, strings: DataFrame, minhash: MinHash) -> DataFra
     for side in ("left", "right"):
         lookup = strings.select(F.col("node").alias(side), F.col("string").alias(f"{side}_string"))
         compared = HotKeys(pairs, side).salted_join(compared, lookup)
-    similarity = minhash.jaccard(F.col("left_string"), F.col("right_string"))
-    return compared.where(similarity >= minhash.threshold).select(*pairs.columns)
+    return minhash.similar(compared)

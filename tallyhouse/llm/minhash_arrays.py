@@ -1,0 +1,102 @@
+"""The per-character steps of MinHash in numpy, where they take a fraction of the CPU time."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tallyhouse.llm.batches import Columns, map_batches
+from tallyhouse.llm.minhash import BITMAP_WORDS, MinHash
+
+# Slices this small keep all arrays in the processor's cache.
+_SLICE_BYTES = 2**17
+
+# Odd constants with well-mixed bits: the golden ratio, and a multiplier of SplitMix64.
+_BASE = 0x9E3779B97F4A7C15
+_MIXER = 0xBF58476D1CE4E5B9
+
+
+class ArrayMinHash(MinHash):
+    """Finds the same kind of matches with the same recall, but needs Python on the executors."""
+
+    def buckets(self, strings: DataFrame) -> DataFrame:
+        numbers = np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)
+        multipliers = _mixed(numbers * _BASE).astype(np.uint32) | 1
+
+        def sign(batch: pa.RecordBatch) -> Columns:
+            hashes, offsets = self._shingle_hashes(batch["string"])
+            hashes = hashes.astype(np.uint32)
+            minima = [np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in multipliers]
+            buckets = np.arange(self.bands, dtype=np.uint64)
+            for row in np.reshape(minima, (self.rows, self.bands, -1)):
+                buckets = _mixed(buckets * _BASE + row.T)
+            starts = np.arange(0, buckets.size + 1, self.bands)
+            return batch["node"], pa.ListArray.from_arrays(starts, buckets.ravel().view(np.int64))
+
+        rows, schema = strings.select("node", "string"), "node bigint, buckets array<bigint>"
+        return map_batches(rows, sign, schema, _SLICE_BYTES).distinct()
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        kept = pairs.drop("left_string", "right_string").schema
+
+        def verify(batch: pa.RecordBatch) -> Columns:
+            sets = zip(*(self._shingle_sets(batch[f"{side}_string"]) for side in ("left", "right")))
+            is_similar = [_jaccard(*pair) >= self.threshold for pair in sets]
+            return batch.select(kept.names).filter(is_similar).columns
+
+        return map_batches(pairs, verify, kept.toDDL(), _SLICE_BYTES)
+
+    def bitmaps(self, strings: DataFrame) -> DataFrame:
+        def bitmap(shingles: np.ndarray) -> np.ndarray:
+            n_bits = 64 * BITMAP_WORDS
+            counts = np.bincount((shingles % n_bits).astype(np.intp), minlength=n_bits)
+            return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+        def describe(batch: pa.RecordBatch) -> Columns:
+            sets = self._shingle_sets(batch["string"])
+            return batch["node"], [*map(len, sets)], [*map(bitmap, sets)]
+
+        schema = "node bigint, size bigint, bitmap array<bigint>"
+        return map_batches(strings.select("node", "string"), describe, schema, _SLICE_BYTES)
+
+    def _shingle_hashes(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of all shingles end to end, and the offsets between strings."""
+        width = self.shingle_chars
+        # No text holds a lone surrogate, so it can fill up the only shingle of a short string.
+        joined = ("\ud800" * width).join([*strings.to_numpy(zero_copy_only=False), ""])
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        hashes, covered = points[:-1].astype(np.uint64), 1
+        while covered < width:
+            # Each step hashes two neighbouring windows into one of up to twice the width.
+            step = min(covered, width - covered)
+            later, hashes = hashes[step:], hashes[:-step] * np.uint64(pow(_BASE, covered, 2**64))
+            hashes += later
+            covered += step
+
+        lengths = pc.utf8_length(strings).to_numpy()
+        counts = np.maximum(lengths - width + 1, 1)
+        runs = np.column_stack([counts, lengths + width - counts]).ravel()
+        is_shingle = np.repeat(np.arange(len(runs)) % 2 == 0, runs)[:-width]
+        return _mixed(hashes[is_shingle]), np.append(0, np.cumsum(counts))
+
+    def _shingle_sets(self, strings: pa.Array) -> list[np.ndarray]:
+        hashes, offsets = self._shingle_hashes(strings)
+        return [_distinct(hashes[start:end]) for start, end in zip(offsets, offsets[1:])]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _MIXER
+    values ^= values >> 32
+    return values
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return values[is_new]
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    union = len(_distinct(np.concatenate([left, right])))
+    return (len(left) + len(right) - union) / union

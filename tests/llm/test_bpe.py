@@ -32,7 +32,7 @@ def encoder() -> DocumentEncoder:
 
 def encoded(encoder: DocumentEncoder, texts: list[str]) -> list[list[int]]:
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    return [ids.tolist() for _, ids in encoder.documents(batches._slices(batch))]
+    return [ids.tolist() for _, ids in encoder.documents(batches.slices(batch, 20_000))]
 
 
 def merge_in_turn(word: str, merges: list[tuple]) -> list[str]:
@@ -80,7 +80,6 @@ def test_any_text_gets_the_ids_of_the_library_and_comes_back(codec, encoder, lib
 
 def test_a_cache_that_overflows_changes_no_id(monkeypatch, sample_texts, library_ids):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 20_000)
-    monkeypatch.setattr(batches, "SLICE_BYTES", 20_000)
     expected = [[*library_ids(text), 0] for text in sample_texts]
     assert encoded(DocumentEncoder(None, end_id=0), sample_texts) == expected
 
