@@ -53,7 +53,7 @@ def measure_batches(records: Mapping[Entity, DataFrame], longest: int | None = N
 
 def with_breaches(measures: DataFrame, limits: QualityLimits) -> DataFrame:
     """Add ``breaches``: the names of the limits that a batch exceeds, alphabetically."""
-    names = [F.when(~is_met, name) for name, is_met in sorted(_checks(limits).items())]
+    names = [F.when(~is_met, name) for name, is_met in sorted(_conditions(limits).items())]
     return measures.withColumn("breaches", F.array_compact(F.array(*names)))
 
 
@@ -85,12 +85,12 @@ def apply_gate(scores: DataFrame, batch: str, limits: QualityLimits) -> DataFram
     enforce(judged, batch, limits)
     return judged.select(
         batch,
-        *[is_met.alias(f"{name}_ok") for name, is_met in _checks(limits).items()],
+        *[is_met.alias(f"{name}_ok") for name, is_met in _conditions(limits).items()],
         F.when(has_breach(), "warn").otherwise("pass").alias("verdict"),
     )
 
 
-def _checks(limits: QualityLimits) -> dict[str, Column]:
+def _conditions(limits: QualityLimits) -> dict[str, Column]:
     return {
         "missing": F.col("most_missing") * 100 <= F.col("total_rows") * limits.max_missing_pct,
         "duplicates": F.col("duplicate_pct") <= limits.max_duplicate_pct,
