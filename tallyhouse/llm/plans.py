@@ -89,10 +89,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return with_checksum(pack_documents(_documents(spark, data_dir), SEQUENCE_END_ID)).drop("ids")
+    return with_crc(pack_documents(_documents(spark, data_dir), SEQUENCE_END_ID)).drop("ids")
 
 
-def with_checksum(pieces: DataFrame) -> DataFrame:
+def with_crc(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

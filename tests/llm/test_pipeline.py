@@ -94,7 +94,7 @@ def test_no_rule_costs_anything_on_an_empty_table(spark, tmp_path):
     assert set(tuples_of(outcomes, "n_failed", "n_kept", "n_kept_switched")) == {(0, 0, 0)}
 
 
-def test_plans_report_checksums_of_their_operators_output(spark, tmp_path, library_ids):
+def test_plans_report_digests_of_their_operators_output(spark, tmp_path, library_ids):
     # The token is made up for the test.
     text = "é token: abcdef"
     folder, ids = land(tmp_path, [(9, text), (4, None)]), library_ids(text)
