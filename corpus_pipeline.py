@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.line_dedup import remove_duplicate_lines
 from tallyhouse.llm.packing import pack_documents
-from tallyhouse.llm.plans import SEQUENCE_END_ID, with_checksum
+from tallyhouse.llm.plans import SEQUENCE_END_ID, with_crc
 from tallyhouse.llm.quality_rules import STANDARD, keep_accepted
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.simhash import SimHash, drop_near_duplicates
@@ -48,7 +48,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row's tokens into sequences of 2048; a null or empty text is just the end id."""
-    return with_checksum(pack_documents(docs, SEQUENCE_END_ID))
+    return with_crc(pack_documents(docs, SEQUENCE_END_ID))
 
 
 STAGES = [
