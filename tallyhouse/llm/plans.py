@@ -38,7 +38,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat or nearly repeat an earlier one.
 
-    Shingles are hashed in numpy here, which saves about a quarter of the job's CPU time.
+    Shingles are hashed in numpy here, which takes less CPU time than DataFrame operations.
     """
     return dedup_lines(_documents(spark, data_dir), ArrayMinHash())
 
