@@ -67,6 +67,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns in a step of their own, which the optimizer cannot fold into later ones.
+
+    Each is evaluated once, and what reads it is compiled even if it took a lambda to make.
+    """
+    named = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def hot_groups(groups: DataFrame, key: str, size: str) -> HotKeys:
     """The hot keys by a table that has one row per key with its size, so a filter finds them."""
     limit = MAX_GROUP_ROWS.of(groups.sparkSession)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import hot_groups, let, stored
+from tallyhouse.llm.corpus import hot_groups, let, stored, with_evaluated
 from tallyhouse.llm.union_find import merged, union_find, with_root
 from tallyhouse.operators.skew import HotKeys
 
@@ -64,14 +64,27 @@ class MinHash:
         return hashed.groupBy("node").agg(F.array(*bands).alias("buckets"))
 
     def similar(self, pairs: DataFrame) -> DataFrame:
-        """The rows whose ``left_string`` and ``right_string`` are similar, without those two."""
-        sides = F.col("left_string"), F.col("right_string")
-        return pairs.where(self._is_similar(*sides)).drop(*sides)
+        """The rows whose ``left_string`` and ``right_string`` are similar, without those two.
+
+        This is the exact Jaccard test over all shingles, each held as a 64-bit hash.
+        """
+        sides = {f"{s}_hashes": self._hashes(F.col(f"{s}_string")) for s in ("left", "right")}
+        hashed = with_evaluated(pairs, **sides)
+        united = with_evaluated(hashed, n_union=F.size(F.array_union(*sides)))
+
+        def reaches(left: Column | str, right: Column | str) -> Column:
+            n_union = F.col("n_union")
+            return (F.size(left) + F.size(right) - n_union) / n_union >= self.threshold
+
+        # Counting repeated shingles too can only overrate a pair, and is much cheaper.
+        matches = united.where(reaches(*sides) & reaches(*map(F.array_distinct, sides)))
+        return matches.select(pairs.drop("left_string", "right_string").columns)
 
     def bitmaps(self, strings: DataFrame) -> DataFrame:
         """For each ``node``, the ``size`` of its shingle set and the set's parity ``bitmap``."""
-        hashes = F.array_distinct(self._hashes(F.col("string")))
-        bits = strings.select("node", F.explode(hashes).alias("hash")).selectExpr(
+        hashed = with_evaluated(strings, hashes=self._hashes(F.col("string")))
+        shingles = hashed.select("node", F.explode(F.array_distinct("hashes")).alias("hash"))
+        bits = shingles.selectExpr(
             "node",
             f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word",
             "shiftleft(1L, int(hash & 63)) AS bit",
@@ -100,24 +113,6 @@ class MinHash:
         allowed = F.ceil((left["size"] + right["size"]) * allowed_share)
         return F.aggregate(counts, F.lit(0), lambda total, count: total + count) <= allowed
 
-    def _is_similar(self, left: Column, right: Column) -> Column:
-        """The exact Jaccard test over all shingles of two strings, each held as a 64-bit hash."""
-
-        def of_both(hashes: Column) -> Column:
-            sides = hashes["left"], hashes["right"]
-
-            def by_union(union: Column) -> Column:
-                def reaches(left: Column, right: Column) -> Column:
-                    return (F.size(left) + F.size(right) - union) / union >= self.threshold
-
-                # Counting repeated shingles too can only overrate a pair, and is much cheaper.
-                return reaches(*sides) & reaches(*map(F.array_distinct, sides))
-
-            return let(F.size(F.array_union(*sides)), by_union)
-
-        both = F.struct(self._hashes(left).alias("left"), self._hashes(right).alias("right"))
-        return let(both, of_both)
-
     @property
     def _shingle_bytes(self) -> int:
         return self.shingle_chars * _CHARACTER_BYTES
