@@ -92,13 +92,10 @@ class MinHash:
         words = bits.groupBy("node", "word").agg(
             F.bit_xor("bit").alias("bits"), F.count("*").alias("n")
         )
-        sets = words.groupBy("node").agg(
-            F.sum("n").alias("size"),
-            F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+        bitmap = (F.max(F.when(F.col("word") == at, F.col("bits"))) for at in range(BITMAP_WORDS))
+        return words.groupBy("node").agg(
+            F.sum("n").alias("size"), F.array(*map(F.zeroifnull, bitmap)).alias("bitmap")
         )
-        numbers = F.sequence(F.lit(0), F.lit(BITMAP_WORDS - 1))
-        bitmap = F.transform(numbers, lambda word: F.zeroifnull(F.col("words")[word]))
-        return sets.select("node", "size", bitmap.alias("bitmap"))
 
     def may_be_similar(self, left: str, right: str) -> Column:
         """False only if two structs of ``size`` and ``bitmap`` prove their sets too different.
