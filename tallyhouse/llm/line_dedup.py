@@ -3,7 +3,7 @@
 Lines are split at ``\\n`` and compared as they are. Two lines are linked if they are equal, or if
 they share a MinHash band and their character shingles pass the exact Jaccard test. Of each
 connected component one line stays: the first, by ``doc_id`` (null first) and then line number.
-With the default ``MinHash`` all of it is DataFrame operations; ``ArrayMinHash`` is cheaper.
+All of it is DataFrame operations; no Python runs on the executors.
 
 Lines without a word always stay, so null and empty texts are unchanged. Rows that are equal in
 ``doc_id`` and ``text`` count as one document and get the same result; different texts under one id

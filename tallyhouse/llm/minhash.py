@@ -17,7 +17,7 @@ _CHARACTER_BYTES = 4
 _SHINGLES_PER_ROW = 32
 
 # The 64-bit words of a parity bitmap, and how fast the pivots per bucket grow from round to round.
-BITMAP_WORDS = 32
+_BITMAP_WORDS = 32
 _PIVOT_GROWTH = 64
 
 
@@ -86,13 +86,13 @@ class MinHash:
         shingles = hashed.select("node", F.explode(F.array_distinct("hashes")).alias("hash"))
         bits = shingles.selectExpr(
             "node",
-            f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word",
+            f"pmod(shiftright(hash, 6), {_BITMAP_WORDS}) AS word",
             "shiftleft(1L, int(hash & 63)) AS bit",
         )
         words = bits.groupBy("node", "word").agg(
             F.bit_xor("bit").alias("bits"), F.count("*").alias("n")
         )
-        bitmap = (F.max(F.when(F.col("word") == at, F.col("bits"))) for at in range(BITMAP_WORDS))
+        bitmap = (F.max(F.when(F.col("word") == at, F.col("bits"))) for at in range(_BITMAP_WORDS))
         return words.groupBy("node").agg(
             F.sum("n").alias("size"), F.array(*map(F.zeroifnull, bitmap)).alias("bitmap")
         )

@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import minhash
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.minhash import MinHash
-from tallyhouse.llm.minhash_arrays import ArrayMinHash
 from tests.llm.support import ODD_TEXTS, components, documents, prose
 from tests.support import frame, tuples_of
 
 
-@pytest.fixture(params=[MinHash, ArrayMinHash])
-def form(request) -> type[MinHash]:
-    return request.param
-
-
 def shingles(line: str) -> set[str]:
     return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
 
@@ -33,19 +27,19 @@ def edited(line: str, seed: int, n_edits: int) -> str:
     return "".join(characters)
 
 
-def buckets_of(spark, form, lines: list[str]) -> dict[str, set[int]]:
-    signed = form().buckets(frame(spark, "node bigint, string string", list(enumerate(lines))))
+def buckets_of(spark, lines: list[str]) -> dict[str, set[int]]:
+    signed = MinHash().buckets(frame(spark, "node bigint, string string", list(enumerate(lines))))
     return {lines[node]: set(buckets) for node, buckets in signed.collect()}
 
 
 def test_the_result_is_that_of_verifying_every_pair_of_every_bucket(
-    spark, form, monkeypatch, tiny_tasks
+    spark, monkeypatch, tiny_tasks
 ):
     monkeypatch.setattr(minhash, "_PIVOT_GROWTH", 7)
     lines = [edited(prose(seed % 2, 40), seed, seed % 6) for seed in range(120)]
     texts = ["\n".join(lines[at : at + 3]) for at in range(0, len(lines), 3)]
 
-    buckets = buckets_of(spark, form, sorted(set(lines)))
+    buckets = buckets_of(spark, sorted(set(lines)))
     candidates = (pair for pair in combinations(buckets, 2) if buckets[pair[0]] & buckets[pair[1]])
     groups = components(buckets, (pair for pair in candidates if jaccard(*pair) >= 0.8))
     first = {line: min(map(lines.index, group)) for line, group in groups.items()}
@@ -55,7 +49,7 @@ def test_the_result_is_that_of_verifying_every_pair_of_every_bucket(
         ) for at, line in enumerate(lines) if first[line] != at
     ]
 
-    result = dedup_lines(documents(spark, texts), form())
+    result = dedup_lines(documents(spark, texts), MinHash())
     assert 40 < len(expected) < 110
     assert tuples_of(result.select("doc_id", F.inline("removed"))) == expected
 
@@ -84,31 +78,31 @@ def test_odd_rows_keep_the_first_line_of_each_component(spark, assert_native):
     assert_native(result)
 
 
-def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark, form):
+def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark):
     pairs = [
         (line := prose(seed, 15 + seed % 60), edited(line, seed, 1 + seed % 4))
         for seed in range(1500)
     ]
     pairs = [pair for pair in pairs if 0.8 <= jaccard(*pair) < 0.86]
-    buckets = buckets_of(spark, form, [line for pair in pairs for line in pair])
+    buckets = buckets_of(spark, [line for pair in pairs for line in pair])
     assert len(pairs) > 200
     assert sum(bool(buckets[left] & buckets[right]) for left, right in pairs) >= 0.98 * len(pairs)
 
 
-def test_similarity_counts_characters_and_the_bitmap_test_never_denies_it(spark, form):
+def test_similarity_counts_characters_and_the_bitmap_test_never_denies_it(spark):
     lines = [text for text in ODD_TEXTS if text] + [
         edited(prose(1, 60), n, n % 9) for n in range(25)
     ]
     strings = frame(spark, "node bigint, string string", list(enumerate(lines)))
-    sets = form().bitmaps(strings).join(strings, "node").select(F.struct("*").alias("a"))
+    sets = MinHash().bitmaps(strings).join(strings, "node").select(F.struct("*").alias("a"))
     pairs = sets.crossJoin(sets.toDF("b")).select(
         F.col("a.node").alias("left"),
         F.col("b.node").alias("right"),
-        form().may_be_similar("a", "b").alias("passes"),
+        MinHash().may_be_similar("a", "b").alias("passes"),
         F.col("a.string").alias("left_string"),
         F.col("b.string").alias("right_string"),
     )
-    similar = set(tuples_of(form().similar(pairs), "left", "right"))
+    similar = set(tuples_of(MinHash().similar(pairs), "left", "right"))
     for left, right, passes in tuples_of(pairs, "left", "right", "passes"):
         similarity = jaccard(lines[left], lines[right])
         assert ((left, right) in similar) == (similarity >= 0.8)
@@ -117,14 +111,14 @@ def test_similarity_counts_characters_and_the_bitmap_test_never_denies_it(spark,
 
 
 @pytest.mark.parametrize(("threshold", "expected"), [(0.8, True), (0.8001, False)])
-def test_a_pair_exactly_at_the_threshold_is_similar(spark, form, threshold, expected):
+def test_a_pair_exactly_at_the_threshold_is_similar(spark, threshold, expected):
     columns = "id int, left_string string, right_string string"
     pair = frame(spark, columns, [(1, "😀bcdefghijk", "😀bcdefghijkl")])
-    assert form(threshold=threshold).similar(pair).count() == expected
+    assert MinHash(threshold=threshold).similar(pair).count() == expected
 
 
-def test_banding_is_as_good_for_very_short_lines(spark, form):
+def test_banding_is_as_good_for_very_short_lines(spark):
     pairs = [(prose(seed, 9)[:15], prose(seed, 9)[:17]) for seed in range(2000)]
-    buckets = buckets_of(spark, form, sorted({line for pair in pairs for line in pair}))
+    buckets = buckets_of(spark, sorted({line for pair in pairs for line in pair}))
     assert jaccard(*pairs[0]) == 0.8
     assert sum(bool(buckets[left] & buckets[right]) for left, right in pairs) >= 0.975 * len(pairs)
