@@ -49,9 +49,12 @@ def _with_removals(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Wrapped documents with ``removed``, which is null where every line stays."""
     rows = wrapped(docs)
     lines = _lines(rows)
-    keepers = _keepers(lines, minhash)
-    judged = hot_groups(keepers, "node", "copies").salted_join(
-        lines.drop("string"), keepers.hint("shuffle_hash"), on=["node", "check"]
+    suspects = _suspects(stored(minhash.buckets(lines)))
+    hot_lines = hot_groups(suspects, "node", "copies")
+    occurrences = _occurrences(lines, suspects, hot_lines)
+    keepers = _keepers(occurrences, suspects, minhash)
+    judged = hot_lines.salted_join(
+        occurrences.drop("string"), keepers.hint("shuffle_hash"), on=["node", "check"]
     )
     removal = F.struct(
         "place.line_no",
@@ -68,44 +71,41 @@ def _with_removals(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Every line with a word. ``node`` and ``check`` together are a 128-bit digest of it."""
+    """Every line with a word: its hash ``node``, its ``place`` and the ``string`` itself."""
     lines = rows.select("doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "string"))
     return lines.where(has_word(F.col("string"))).select(
-        F.xxhash64("string").alias("node"),
-        _check(F.col("string")),
-        F.struct("doc_key", "line_no").alias("place"),
-        "string",
+        F.xxhash64("string").alias("node"), F.struct("doc_key", "line_no").alias("place"), "string"
     )
 
 
-def _check(line: Column) -> Column:
-    return F.xxhash64(F.lit("check"), line).alias("check")
+def _suspects(signed: DataFrame) -> DataFrame:
+    """The distinct lines that may be duplicates, with their ``copies`` and shared ``buckets``."""
+    repeated = signed.select("node", "copies").where(F.col("copies") > 1)
+    return stored(repeated.join(shared_buckets(signed), "node", "full").fillna(1, ["copies"]))
 
 
-def _keepers(lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each distinct line that may be a duplicate, the place of the line that stays."""
-    banded = shared_buckets(lines, minhash)
-    counted = lines.groupBy("node").agg(
-        F.min(F.struct("place", "string")).alias("first"), F.count("*").alias("copies")
-    )
-    is_banded = F.isnotnull("buckets")
-    suspects = stored(
-        counted.join(banded.hint("shuffle_hash"), "node", "left")
-        .where(is_banded | (F.col("copies") > 1))
-        .select(
-            "node",
-            _check(F.col("first.string")),
-            "first.place",
-            "copies",
-            "buckets",
-            F.when(is_banded, F.col("first.string")).alias("string"),
-        )
-    )
-    forest = similar_components(suspects, minhash)
-    grouped = with_root(suspects, forest, "node", "root", at_most=1)
+def _occurrences(lines: DataFrame, suspects: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each place of a suspect, with the string if that must be compared with others.
+
+    ``node`` and ``check`` together are a 128-bit digest of the line.
+    """
+    lookup = suspects.select("node", F.isnotnull("buckets").alias("is_banded"))
+    found = hot.salted_join(lines, lookup.hint("shuffle_hash"))
+    check = F.xxhash64(F.lit("check"), "string").alias("check")
+    string = F.when(F.col("is_banded"), F.col("string")).alias("string")
+    return stored(found.select("node", "place", check, string))
+
+
+def _keepers(occurrences: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each suspect, the place of the line that stays for its component."""
+    first = F.min(F.struct("place", "check", "string")).alias("first")
+    placed = occurrences.groupBy("node").agg(first).join(suspects, "node")
+    distinct = stored(placed.select("node", "first.*", "copies", "buckets"))
+    forest = similar_components(distinct.where(F.isnotnull("buckets")), minhash)
+    grouped = with_root(distinct, forest, "node", "root", at_most=1)
     firsts = grouped.groupBy("root").agg(F.min("place").alias("keeper"))
     keepers = HotKeys(forest, "root").salted_join(grouped, firsts)
-    return stored(keepers.select("node", "check", "copies", "keeper"))
+    return stored(keepers.select("node", "check", "keeper"))
 
 
 def _remaining_text() -> Column:

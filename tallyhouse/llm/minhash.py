@@ -38,10 +38,13 @@ class MinHash:
     rows: int = 4
 
     def buckets(self, strings: DataFrame) -> DataFrame:
-        """Each distinct ``node`` of some strings, with ``buckets``: one hash per band."""
-        distinct = strings.groupBy("node").agg(F.min("string").alias("string"))
+        """Each distinct ``node`` with its number of ``copies`` and ``buckets``, one per band."""
+        distinct = strings.groupBy("node").agg(
+            F.min("string").alias("string"), F.count("*").alias("copies")
+        )
         encoded = distinct.select(
             "node",
+            "copies",
             F.encode("string", "UTF-32").alias("characters"),
             self._last_shingle(F.length("string") * _CHARACTER_BYTES).alias("last"),
         )
@@ -49,6 +52,7 @@ class MinHash:
         # A string's last row repeats its last shingle, which changes no minimum.
         hashed = encoded.withColumn("start", F.explode(starts)).selectExpr(
             "node",
+            "copies",
             *(
                 f"xxhash64(substring(characters, least(start + {number * _CHARACTER_BYTES}, last), "
                 f"{self._shingle_bytes})) AS hash_{number}"
@@ -61,7 +65,7 @@ class MinHash:
             )
             for band in range(self.bands)
         ]
-        return hashed.groupBy("node").agg(F.array(*bands).alias("buckets"))
+        return hashed.groupBy("node", "copies").agg(F.array(*bands).alias("buckets"))
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``left_string`` and ``right_string`` are similar, without those two.
@@ -128,14 +132,13 @@ class MinHash:
         return let(F.encode(string, "UTF-32"), hashes)
 
 
-def shared_buckets(strings: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each ``node`` whose ``string`` shares band buckets with another, with those ``buckets``."""
-    signed = stored(minhash.buckets(strings))
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Each ``node`` of a stored table that shares ``buckets`` with another, with just those."""
     members = signed.select(F.explode("buckets").alias("bucket"), "node")
     shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1))
     hot = hot_groups(shared, "bucket", "count")
     sharing = hot.salted_join(members, shared.hint("shuffle_hash"), "left_semi")
-    return stored(sharing.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
+    return sharing.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 
 def similar_components(strings: DataFrame, minhash: MinHash) -> DataFrame:

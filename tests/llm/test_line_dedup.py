@@ -29,7 +29,7 @@ def edited(line: str, seed: int, n_edits: int) -> str:
 
 def buckets_of(spark, lines: list[str]) -> dict[str, set[int]]:
     signed = MinHash().buckets(frame(spark, "node bigint, string string", list(enumerate(lines))))
-    return {lines[node]: set(buckets) for node, buckets in signed.collect()}
+    return {lines[node]: set(buckets) for node, _, buckets in signed.collect()}
 
 
 def test_the_result_is_that_of_verifying_every_pair_of_every_bucket(
