@@ -117,6 +117,13 @@ def test_a_pair_exactly_at_the_threshold_is_similar(spark, threshold, expected):
     assert MinHash(threshold=threshold).similar(pair).count() == expected
 
 
+def test_repeated_shingles_count_once(spark):
+    columns = "id int, left_string string, right_string string"
+    rule = "=" * 900
+    pairs = [(1, rule, rule[:20]), (2, f"{rule} first part", f"{rule} other words")]
+    assert tuples_of(MinHash().similar(frame(spark, columns, pairs))) == [(1,)]
+
+
 def test_banding_is_as_good_for_very_short_lines(spark):
     pairs = [(prose(seed, 9)[:15], prose(seed, 9)[:17]) for seed in range(2000)]
     buckets = buckets_of(spark, sorted({line for pair in pairs for line in pair}))
