@@ -8,6 +8,9 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 4. The article is in the slots of the innermost template element that holds most of their text.
 
 Occurrence vectors are compared by an order-free digest, so no host's pages ever meet in one task.
+Every class includes markup, so a page's layout, the set of its elements, tells which classes occur
+on it. A page is given only those, however many layouts its host has. A layout that its host's other
+layouts leave with an invalid class, or without a main element, is deduced again from its own pages.
 Markup that names itself a menu, advert or comment is never extracted, and a declared ``article`` or
 ``main`` is kept whole but for fixed boxes in it. A page whose host has too few pages for a
 template, or that does not follow it, is judged on its own by step 4.
@@ -21,7 +24,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,8 +35,8 @@ from tallyhouse.operators.skew import HotKeys
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 _OUTLINE = (
-    "host string, page bigint, keys array<bigint>, kinds array<tinyint>, weights array<int>, "
-    "counts array<int>"
+    "host string, page bigint, layout bigint, keys array<bigint>, kinds array<tinyint>, "
+    "weights array<int>, counts array<int>"
 )
 _PLACEMENT = (
     "host string, class_id bigint, token bigint, kind tinyint, rank int, parent bigint, "
@@ -47,13 +50,10 @@ class Deduction:
 
     Attributes:
         min_pages: The different pages that a class must occur on.
-        min_support: The share of its host's pages that it must occur on. A template thus has at
-            most ``1 / min_support`` times the tokens of an average page.
         main_share: The share of slot text that the main element must hold; over a half.
     """
 
     min_pages: int = 3
-    min_support: float = 0.1
     main_share: float = 0.6
 
 
@@ -68,15 +68,22 @@ class _Span:
 
 def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
     """Each page's ``page_id``, ``url`` and ``text``: the article's blocks, one to a line."""
-    tokens = deduce_templates(pages, deduction)
-    templates = stored(
-        tokens.groupBy("host").agg(
-            F.collect_list(F.when(F.col("kind") == TEXT, F.col("token"))).alias("fixed"),
-            F.collect_list(F.when(F.col("is_main"), F.col("token"))).alias("main"),
-        )
-    )
-    rows = _with_host(pages)
-    matched = HotKeys(rows, "host").join(rows, templates, "left")
+    variants = _variants(pages)
+    layouts = HotKeys(variants, "layout", weight="copies")
+    templates = _templates(variants, layouts, deduction)
+    unsettled = stored(_unsettled(variants, layouts, templates))
+    if not unsettled.isEmpty():
+        own = _templates(unsettled, layouts, deduction)
+        templates = stored(templates.unionByName(own).groupBy("layout").agg(*_gathered()))
+
+    def with_layout(page_id, url, html, host) -> list[tuple]:
+        return [(page_id, url, html, _layout(host, read_page(html)))]
+
+    schema = "page_id bigint, url string, html string, layout bigint"
+    rows = map_rows(_with_host(pages), with_layout, schema)
+    # Pages without a layout match nothing, and must not all meet under one key.
+    rows = rows.withColumn("layout", F.coalesce("layout", F.xxhash64("page_id", "url")))
+    matched = layouts.join(rows, templates, "left")
 
     def extract(page_id, url, html, fixed, main) -> list[tuple]:
         return [(page_id, url, main_text(html, fixed or (), main or (), deduction.main_share))]
@@ -92,16 +99,50 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     tokens of other classes after which the class is nested, and ``is_main`` marks the elements that
     hold most of the slot text on their pages.
     """
-    known = _with_host(pages).where(F.col("host") != "").select("host", "html")
-    outline = F.struct("keys", "kinds", "weights", "counts")
+    variants = _variants(pages)
+    return _deduce(variants, HotKeys(variants, "layout"), deduction)
+
+
+def _templates(variants: DataFrame, layouts: HotKeys, deduction: Deduction) -> DataFrame:
+    """Each layout's ``fixed`` texts and ``main`` elements, and the ``n_elements`` they come with."""
+    classes = _deduce(variants, layouts, deduction).groupBy("host", "class_id").agg(
+        F.collect_list(F.when(F.col("kind") == TEXT, F.col("token"))).alias("fixed"),
+        F.collect_list(F.when(F.col("is_main"), F.col("token"))).alias("main"),
+        F.count_if(F.col("kind") == END).alias("n_elements"),
+    )
+    return _per_layout(variants, classes, *_gathered(), F.sum("n_elements").alias("n_elements"))
+
+
+def _gathered() -> list[Column]:
+    return [F.flatten(F.collect_list(name)).alias(name) for name in ("fixed", "main")]
+
+
+def _unsettled(variants: DataFrame, layouts: HotKeys, templates: DataFrame) -> DataFrame:
+    """The variants whose template is incomplete, with each layout as a host of its own."""
+    # The page itself always counts as a main element.
+    anchored = templates.where(F.size("main") > 1).select("layout", "n_elements")
+    return (
+        layouts.join(variants, anchored, "left")
+        .where(F.zeroifnull("n_elements") < F.size(_end_tags()))
+        .withColumn("host", F.col("layout").cast("string"))
+        .drop("n_elements")
+    )
+
+
+def _deduce(variants: DataFrame, layouts: HotKeys, deduction: Deduction) -> DataFrame:
+    outline = F.struct("keys", "kinds", "weights", "counts", "layout")
     outlines = stored(
-        map_rows(known, _outline, _OUTLINE)
-        .groupBy("host", "page")
+        variants.groupBy("host", "page")
         .agg(F.min(outline).alias("outline"))
         .select("host", "page", "outline.*")
     )
-    hosts = HotKeys(outlines, "host")
-    matched = hosts.join(outlines, _equivalence_classes(outlines, hosts, deduction))
+    best_first = F.sort_array(
+        F.collect_list(F.struct("support", F.size("tokens"), "tokens")), asc=False
+    )
+    candidates = _per_layout(
+        variants, _equivalence_classes(outlines, deduction), best_first["tokens"].alias("classes")
+    )
+    matched = layouts.join(outlines, candidates)
     arguments = matched.select("host", "keys", "kinds", "weights", "classes")
 
     holds_most = F.sum("weight") > deduction.main_share * F.sum("page_weight")
@@ -166,6 +207,43 @@ def _with_host(pages: DataFrame) -> DataFrame:
     )
 
 
+def _variants(pages: DataFrame) -> DataFrame:
+    """An outline for each text in each layout, with the number of its ``copies``."""
+    known = _with_host(pages).where(F.col("host") != "").select("host", "html")
+    outline = F.struct("keys", "kinds", "weights", "counts")
+    return stored(
+        map_rows(known, _outline, _OUTLINE)
+        .groupBy("host", "page", "layout")
+        .agg(F.min(outline).alias("outline"), F.count("*").alias("copies"))
+        .select("host", "page", "layout", "copies", "outline.*")
+    )
+
+
+def _layout(host: str, page: Page) -> int | None:
+    """A digest of a page's host and its different end tags, if it has a host and any text."""
+    ends = sorted({key for key, kind in zip(page.keys, page.kinds) if kind == END})
+    return xxh64_intdigest(f"{host} {ends}".encode()) >> 1 if host and page.blocks else None
+
+
+def _end_tags() -> Column:
+    """Only end tags have negative keys, so a class's id, its least token, is one of them."""
+    return F.array_distinct(F.filter("keys", lambda key: key < 0))
+
+
+def _per_layout(variants: DataFrame, classes: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the classes that occur in each layout."""
+    element = F.struct("host", "class_id").alias("element")
+    elements = stored(
+        variants.groupBy("host", "layout")
+        .agg(F.first(_end_tags()).alias("ends"))
+        .withColumn("class_id", F.explode("ends"))
+        .select("layout", element)
+    )
+    by_element = stored(classes.select(element, "*").drop("host", "class_id"))
+    present = HotKeys(elements, "element").join(elements, by_element)
+    return stored(present.groupBy("layout").agg(*aggregates))
+
+
 def _outline(host: str, html: str) -> Iterator[tuple]:
     """A page without its text. A token's count stands at its first position, 0 at the others."""
     page = read_page(html)
@@ -173,11 +251,11 @@ def _outline(host: str, html: str) -> Iterator[tuple]:
         identity = xxh64_intdigest("\n".join(page.blocks.values()).encode()) >> 1
         totals = Counter(page.keys)
         counts = [totals.pop(key, 0) for key in page.keys]
-        yield host, identity, page.keys, page.kinds, page.weights, counts
+        yield host, identity, _layout(host, page), page.keys, page.kinds, page.weights, counts
 
 
-def _equivalence_classes(outlines: DataFrame, hosts: HotKeys, deduction: Deduction) -> DataFrame:
-    """Each host's frequent ``classes`` that include markup, the best supported first."""
+def _equivalence_classes(outlines: DataFrame, deduction: Deduction) -> DataFrame:
+    """The frequent classes that include markup, each with its ``support`` and ``tokens``."""
     occurrences = outlines.select("host", "page", F.inline(F.arrays_zip("keys", "kinds", "counts")))
     tokens = (
         occurrences.where(F.col("counts") > 0)
@@ -189,17 +267,12 @@ def _equivalence_classes(outlines: DataFrame, hosts: HotKeys, deduction: Deducti
         )
         .where(F.col("support") >= deduction.min_pages)
     )
-    sized = hosts.join(tokens, outlines.groupBy("host").count())
-    classes = (
-        sized.where(F.col("support") >= deduction.min_support * F.col("count"))
-        .groupBy("host", "vector", "support")
+    return (
+        tokens.groupBy("host", "vector", "support")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"), F.max("kind").alias("kind"))
         .where(F.col("kind") != TEXT)
+        .select("host", F.col("tokens")[0].alias("class_id"), "support", "tokens")
     )
-    ranked = F.sort_array(
-        F.collect_list(F.struct("support", F.size("tokens"), "tokens")), asc=False
-    )
-    return classes.groupBy("host").agg(ranked["tokens"].alias("classes"))
 
 
 def _placements(

@@ -51,6 +51,18 @@ def test_sibling_pages_reveal_the_article_where_one_page_cannot(spark, request,
     assert on_its_own(unlabelled_page(1)) != "\n".join(article(1))
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_a_rare_layout_keeps_its_template_on_a_large_host(spark, request, hot_keys):
+    if hot_keys:
+        request.getfixturevalue("tiny_tasks")
+    pages = {unlabelled_page(seed): "\n".join(article(seed)) for seed in range(1, 13)}
+    for n in range(228):
+        layout, text = "x" * (1 + n % 20 if n < 60 else 30), prose(5000 + n, 9)
+        pages[f"<div class={layout}><p>{text}</div><p>{prose(len(layout), 50)}"] = text
+    extracted = extract_main_text(site(spark, list(pages)))
+    assert tuples_of(extracted, "page_id", "text") == list(enumerate(pages.values(), 1))
+
+
 def test_a_repeated_class_is_nested_in_a_gap_of_the_page_frame(spark):
     pages = [f"<div><h2>{n}</h2>{f'<p>{prose(n, 9)}</p>' * n}</div>Imprint" for n in (2, 3, 4)]
     tokens = deduce_templates(site(spark, pages)).collect()
