@@ -5,7 +5,8 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 1. Tokens that occur equally often on each page of a host form an equivalence class.
 2. A frequent class is valid if its tokens keep one order, and nest with the other classes.
 3. The valid classes, each inside a gap of another, are the template. What they leave are the slots.
-4. The article is in the slots of the innermost template element that holds most of their text.
+4. The innermost template element that holds most of the slot text anchors the article, which is all
+   slots of the smallest element around that anchor, its sibling sections and its headline.
 
 Occurrence vectors are compared by an order-free digest, so no host's pages ever meet in one task.
 Every class includes markup, so a page's layout, the set of its elements, tells which classes occur
@@ -169,24 +170,58 @@ def _deduce(variants: DataFrame, layouts: HotKeys, deduction: Deduction) -> Data
 
 
 def main_text(html: str, fixed: Collection[int], main: Collection[int], main_share: float) -> str:
-    """The slots of a page's main element, given its template's fixed texts and main elements."""
+    """The slots of a page's article, given its template's fixed texts and main elements."""
     page, fixed = read_page(html), set(fixed)
     spans, holders = _spans(page.keys, page.kinds, page.weights, fixed)
     containers = [span for span in spans if page.kinds[span.start] >= CONTAINER and span.weight]
     by_template = [span for span in containers[1:] if page.keys[span.start] in main]
     by_page = [span for span in containers if span.weight > main_share * spans[0].weight]
-    region = (by_template or by_page or spans[:1])[-1]
-    declared = _declared_articles(page, spans, region)
-    positions = {at for span in declared or [region] for at in range(span.start, span.end)}
+    anchor = (by_template or by_page or spans[:1])[-1]
+    declared = _declared_articles(page, spans, anchor)
+    regions = declared or [_undeclared_article(page, spans, anchor, fixed)]
+    positions = {at for span in regions for at in range(span.start, span.end)}
 
     def is_slot(at: int) -> bool:
         if page.keys[at] in fixed:
             return bool(declared) and at in positions and page.kinds[holders[at]] != CONTAINER
-        return at == page.headline or at in positions and bool(declared or page.weights[at])
+        return at == page.headline or at in positions
 
     return "\n".join(text for at, text in page.blocks.items() if is_slot(at))
 
 
+def _undeclared_article(page: Page, spans: list[_Span], anchor: _Span, fixed: set[int]) -> _Span:
+    """The smallest element around an anchor, its sibling sections and its headline.
+
+    Where no headline shows the article's start, the text next to the anchor is part of it.
+    """
+    slots = [at for at in page.blocks if page.keys[at] not in fixed]
+    worded = [at for at in slots if page.weights[at] or at == page.headline]
+    opening = next((at for at in worded if at > anchor.start), anchor.start)
+    titles = [at for at in worded if at in page.headings and (at <= opening or at == page.headline)]
+    headline = min(titles, key=page.headings.get, default=None)
+    alike = Counter(page.keys[span.start] for span in spans if span.weight)
+
+    region = anchor
+    for outer in reversed([span for span in spans if span.start < anchor.start < span.end]):
+        if headline is None:
+            has_start = region.weight > anchor.weight
+        else:
+            has_start = region.start < headline < region.end
+        if outer.weight == region.weight and (has_start or headline is None):
+            # A mere wrapper adds no text, but may itself be one of several sections.
+            if outer.start in page.sections or alike[page.keys[outer.start]] > 1:
+                region = outer
+        elif not has_start or region.start in page.sections or alike[page.keys[region.start]] > 1:
+            region = outer
+        else:
+            break
+    if region is not spans[0] or not worded:
+        return region
+    # On a bare page, boxes of nothing but links above all other text are its menu.
+    boxes = (span.end for span in spans if page.kinds[span.start] == CONTAINER)
+    return _Span(max((end for end in boxes if end < worded[0]), default=0), region.end)
+
+
 def _declared_articles(page: Page, spans: list[_Span], region: _Span) -> list[_Span]:
     """The declared article around a region or the headline, else those that fill the region."""
     articles = [span for span in spans if page.kinds[span.start] == ARTICLE]

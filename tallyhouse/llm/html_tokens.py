@@ -33,6 +33,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _LINE_BREAKS = {"br", "hr"}
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _LEAVES = {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "address", "figure", "figcaption",
     "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th", "details", "summary",
@@ -72,6 +73,8 @@ class Page:
         weights: For text outside menus, adverts and the like, its characters outside links.
         blocks: The text of those tokens, by position.
         headline: The position of the first such text inside an ``h1``.
+        headings: The level of each such text inside an ``h1`` to ``h6``, by position.
+        sections: The positions at which a ``section`` starts.
     """
 
     keys: list[int] = field(default_factory=list)
@@ -79,6 +82,8 @@ class Page:
     weights: list[int] = field(default_factory=list)
     blocks: dict[int, str] = field(default_factory=dict)
     headline: int | None = None
+    headings: dict[int, int] = field(default_factory=dict)
+    sections: set[int] = field(default_factory=set)
 
 
 class _Element(NamedTuple):
@@ -151,10 +156,14 @@ class _PageReader:
                 page.blocks[len(page.keys)] = text
                 if holder.name == "h1" and page.headline is None:
                     page.headline = len(page.keys)
+                if holder.name in _HEADING_LEVELS:
+                    page.headings[len(page.keys)] = _HEADING_LEVELS[holder.name]
             self._add(_key(f">{text}", holder), TEXT, 0 if holder.is_furniture else self._weight)
         self._text, self._weight = [], 0
 
     def _push(self, element: _Element) -> None:
+        if element.name == "section":
+            self._page.sections.add(len(self._page.keys))
         self._open.append(element)
         self._n_open[element.name] += 1
         self._add(element.key, element.kind, 0)

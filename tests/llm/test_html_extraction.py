@@ -63,6 +63,34 @@ def test_a_rare_layout_keeps_its_template_on_a_large_host(spark, request, hot_ke
     assert tuples_of(extracted, "page_id", "text") == list(enumerate(pages.values(), 1))
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_the_lead_and_links_of_an_undeclared_article_are_kept(spark, heading):
+    form = """<div class=top><h1>Site</h1></div><div class=side>{0}</div><div class=post>
+        <{h}>{1}</{h}><div class=lead>{2}</div><div class=body><p>{3}<p><a href=x>{4}</a></div>
+        <div class=end>{5}</div><div class=box>Tell your friends</div></div>"""
+    sizes = list(enumerate((5, 4, 25, 150, 3, 9)))
+    texts = [[prose(10 * n + at, size) for at, size in sizes] for n in range(4)]
+    extracted = extract_main_text(site(spark, [form.format(*x, h=heading) for x in texts]))
+    assert tuples_of(extracted, "page_id", "text") == [
+        (n, "\n".join(blocks[1:])) for n, blocks in enumerate(texts, 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    "form",
+    [
+        "<div><h1>{}</h1><section>{}</section><section>{}</section></div>",
+        "<section class=a><div><h1>{}</h1>{}</div></section><section class=b>{}</section>",
+        "<div class=part><h2>{}</h2>{}</div><div class=part>{}</div>",
+        "<div><div class=a>{}</div><div class=b>{}</div><div class=c>{}</div></div>",
+        "<div class=a><a href=/>Home</a></div><h1>{}</h1><div>{}</div><p><a href=x>{}</a>",
+    ],
+)
+def test_a_long_section_does_not_displace_its_siblings(form):
+    blocks = prose(1, 4), prose(2, 70), prose(3, 25)
+    assert on_its_own(form.format(*blocks)) == "\n".join(blocks)
+
+
 def test_a_repeated_class_is_nested_in_a_gap_of_the_page_frame(spark):
     pages = [f"<div><h2>{n}</h2>{f'<p>{prose(n, 9)}</p>' * n}</div>Imprint" for n in (2, 3, 4)]
     tokens = deduce_templates(site(spark, pages)).collect()
