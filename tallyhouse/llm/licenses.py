@@ -4,18 +4,24 @@ A licence may be a whole document or a notice inside one, so the whole text and
 paragraphs, lines and sentences is a passage of its own. Passages and templates are normalised alike
 and compared as sets of word bigrams: ``dice = 2 * shared / (size + template_size)``.
 
+A licence may also span paragraphs or be part of a sentence, so each template is compared with every
+window of as many words as it has, too. A window must share something with the template that tells
+its licence from the others, and gives way to a better window that covers most of it.
+
 A passage counts for its best template only. Ties go to the longer template and then to the licence
 whose identifier sorts last. A text of fewer than two words, null included, has no licence. The
 package's rules for other odd input apply.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import doc_key, let, stored, whole_text
+from tallyhouse.llm.corpus import doc_key, let, stored, whole_text, with_evaluated
 from tallyhouse.llm.license_templates import TEMPLATES, Template
 from tallyhouse.operators.reshape import with_computed
 from tallyhouse.operators.skew import HotKeys, as_lookup
@@ -24,9 +30,8 @@ from tallyhouse.operators.skew import HotKeys, as_lookup
 _PASSAGE_ENDS = (r"\n[ \t\r#*/;%-]*+\n", r"\n", r"\n|[.!?]\s")
 
 # What varies between copies of one licence: web addresses, and the holder after a copyright year.
-_VARIABLE_PARTS = (
-    r"https?://\S++|(?:copyright|©)[ ©]*+(?:\(c\) *+)?\d{4}[^\n.]*?(?=all rights|[\n.]|$)"
-)
+_ADDRESS = r"https?://\S++"
+_HOLDER = r"(?:copyright|©)[ ©]*(?:\(c\) *)?\d{{4}}[^\n.]*?(?=all rights|[\n.]|${})"
 
 # Variant spellings, as patterns, and what they are read as.
 _SPELLINGS = {"licenc": "licens", r"\bv\.? ?(?=\d)": "version "}
@@ -43,13 +48,25 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = docs.select(doc_key(), whole_text())
-    prepared = _prepared(docs.sparkSession, templates)
-    passages = _passages(rows, _cues(prepared, threshold))
-    match = F.struct("dice", "template_size", "license_id", "category", "passage")
-    found = stored(
-        _matches(passages, prepared, threshold)
+    prepared = _prepared(docs.sparkSession, templates, threshold)
+    cues = sorted({cue for (cue,) in prepared.select(F.explode("cues")).collect()})
+    whole = with_computed(rows, "whole", _normalised(F.col("text"), templates))
+    cued = stored(whole.where(_has_cue(_bigrams(F.col("whole")), cues)).select("doc_key", "whole"))
+    match = F.struct("dice", "template_size", "license_id", "category", "is_unit", "passage")
+    of_passages = (
+        _matches(_passages(cued, cues), prepared, threshold)
+        .withColumn("is_unit", F.lit(True))
         .groupBy("doc_key", "passage")
         .agg(F.max(match).alias("match"), F.count("*").alias("weight"))
+        .drop("passage")
+    )
+    of_windows = (
+        _best_windows(_window_matches(cued, prepared, threshold))
+        .withColumn("is_unit", F.lit(False))
+        .select("doc_key", match.alias("match"), "weight")
+    )
+    found = stored(
+        of_passages.unionByName(of_windows)
         .groupBy("doc_key")
         .agg(
             F.max("match").alias("best"),
@@ -68,9 +85,18 @@ def scan_licenses(
     )
 
 
-def _normalised(text: Column) -> Column:
+def _variable_parts(templates: Sequence[Template]) -> str:
+    """A pattern for addresses and copyright holders. A holder ends before any licence wording."""
+    wording = {"licen[cs]"}
+    for template in templates:
+        text = re.sub(_HOLDER.format(""), " ", template.text.lower())
+        wording.update(map(r"\W+".join, pairwise(re.findall(r"[^\W_]+", text))))
+    return _ADDRESS + "|" + _HOLDER.format(rf"|\b(?:{'|'.join(sorted(wording))})")
+
+
+def _normalised(text: Column, templates: Sequence[Template]) -> Column:
     """Lower-case text without variable parts and variant spellings."""
-    text = F.regexp_replace(F.lower(text), _VARIABLE_PARTS, " ")
+    text = F.regexp_replace(F.lower(text), _variable_parts(templates), " ")
     for variant, usual in _SPELLINGS.items():
         text = F.regexp_replace(text, variant, usual)
     return text
@@ -91,39 +117,144 @@ def _least_share(threshold: float) -> float:
     return threshold / (2 - threshold) * (1 - 1e-9)
 
 
-def _prepared(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _prepared(spark: SparkSession, templates: Sequence[Template], threshold: float) -> DataFrame:
     schema = pa.schema(dict.fromkeys(Template._fields, pa.string()))
     listed = spark.createDataFrame(pa.Table.from_pylist([t._asdict() for t in templates], schema))
-    bigrams = F.array_distinct(_bigrams(_normalised(F.col("text")))).alias("template_bigrams")
-    prepared = listed.select("license_id", "category", bigrams)
-    return stored(prepared.withColumn("template_size", F.size("template_bigrams")))
+    bigrams = _bigrams(_normalised(F.col("text"), templates))
+    prepared = with_computed(listed, "bigrams", bigrams).select(
+        "license_id",
+        "category",
+        F.array_distinct("bigrams").alias("template_bigrams"),
+        F.size("bigrams").alias("width"),
+    )
+    sized = prepared.withColumn("template_size", F.size("template_bigrams"))
+    return stored(sized.withColumn("cues", _cues(threshold)))
 
 
-def _cues(templates: DataFrame, threshold: float) -> list[str]:
-    """Bigrams of which every match has one: more of each template's than a match may lack.
+def _cues(threshold: float) -> Column:
+    """Bigrams of which every match has one: more of a template's than a match may lack.
 
     The longest are taken, as they tend to be the rarest.
     """
     size = F.col("template_size")
     by_length = F.transform("template_bigrams", lambda x: F.struct(-F.length(x), x.alias("cue")))
     n_cues = (size - F.ceil(size * _least_share(threshold)) + 1).cast("int")
-    cues = templates.select(F.explode(F.slice(F.sort_array(by_length)["cue"], 1, n_cues)))
-    return sorted({cue for (cue,) in cues.collect()})
+    return F.slice(F.sort_array(by_length)["cue"], 1, n_cues)
 
 
-def _passages(rows: DataFrame, cues: list[str]) -> DataFrame:
-    """The passages that hold a cue, with their ``bigrams``. Other documents are not even cut up."""
+def _has_cue(bigrams: Column, cues: list[str]) -> Column:
+    return F.exists(bigrams, lambda bigram: bigram.isin(cues))
 
-    def has_cue(bigrams: Column) -> Column:
-        return F.exists(bigrams, lambda bigram: bigram.isin(cues))
 
-    whole = with_computed(rows, "whole", _normalised(F.col("text")))
+def _passages(cued: DataFrame, cues: list[str]) -> DataFrame:
+    """The passages that hold a cue, with their ``bigrams``."""
     cuts = F.concat(F.array("whole"), *(F.split("whole", end) for end in _PASSAGE_ENDS))
-    passages = whole.where(has_cue(_bigrams(F.col("whole")))).select(
-        "doc_key", F.explode(F.array_distinct(cuts)).alias("passage")
-    )
+    passages = cued.select("doc_key", F.explode(F.array_distinct(cuts)).alias("passage"))
     bigrams = F.array_distinct(_bigrams(F.col("passage")))
-    return with_computed(passages, "bigrams", bigrams).where(has_cue(F.col("bigrams")))
+    return with_computed(passages, "bigrams", bigrams).where(_has_cue(F.col("bigrams"), cues))
+
+
+def _window_matches(cued: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """Each template with the windows of its ``width`` that resemble it, each from its ``start``."""
+    at, offset, width = F.col("at"), F.col("offset"), F.col("width")
+
+    def n_shared(bigrams: Column) -> Column:
+        return F.size(F.array_intersect(bigrams, "template_bigrams"))
+
+    by_cue = _with_marks(templates, threshold).withColumn("cue", F.explode("cues"))
+    candidates = (
+        _surroundings(cued, templates)
+        .join(as_lookup(by_cue), "cue")
+        .where(n_shared(F.col("near")) >= F.col("template_size") * _least_share(threshold))
+    )
+
+    # A window is reached from the first of its template's cues only, so it is scored once.
+    before = F.reverse(F.slice("near", 1, at - offset))
+    gap = F.array_position(before, F.get(F.array_intersect(before, "cues"), 0)).cast("int")
+    first = F.greatest(offset, at - F.least(width, gap) + 1)
+    last = F.least(at, offset + F.size("near") - width)
+    starts = F.explode(F.when(first <= last, F.sequence(first, last)))
+    windows = with_evaluated(
+        candidates.withColumn("start", starts),
+        window=F.slice("near", F.col("start") - offset + 1, width),
+    )
+
+    window = F.col("window")
+    dice = 2 * n_shared(window) / (F.size(F.array_distinct(window)) + F.col("template_size"))
+    seconds = F.transform(window, lambda bigram: F.substring_index(bigram, " ", -1))
+    return (
+        windows.withColumn("dice", dice)
+        .where(F.col("dice") >= threshold)
+        .where(F.forall("marks", lambda marks: F.arrays_overlap(marks, window)))
+        .withColumn("passage", F.concat_ws(" ", F.substring_index(window[0], " ", 1), seconds))
+    )
+
+
+def _with_marks(templates: DataFrame, threshold: float) -> DataFrame:
+    """Add ``marks``: for each like wording of another licence, the bigrams that only this one has.
+
+    Without them, "distributed under the terms of the" and any word would pass for a licence.
+    """
+    by_cue = templates.withColumn("bigram", F.explode("cues"))
+    rivals = templates.select(
+        F.col("license_id").alias("rival_id"),
+        F.col("template_bigrams").alias("rival"),
+        F.explode("template_bigrams").alias("bigram"),
+    )
+    marks, size = F.array_except("template_bigrams", "rival"), F.col("template_size")
+    is_like = (F.size(marks) > 0) & (size - F.size(marks) >= size * _least_share(threshold))
+    is_rival = is_like & (F.col("rival_id") != F.col("license_id"))
+    return stored(
+        by_cue.join(rivals, "bigram")
+        .groupBy(*templates.columns)
+        .agg(F.collect_set(F.when(is_rival, marks)).alias("marks"))
+    )
+
+
+def _surroundings(cued: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each ``cue``, ``at`` its position, with the bigrams ``near`` it from an ``offset`` on.
+
+    They reach as far as the cue's widest template, so no text is copied whole for each of its cues.
+    """
+    widths = templates.select(F.explode("cues").alias("cue"), "width")
+    reaches = dict(widths.groupBy("cue").max("width").collect())
+    reach_of = F.create_map(*(F.lit(x) for pair in reaches.items() for x in pair))
+
+    def of_bigrams(bigrams: Column) -> Column:
+        def around(cue: Column, at: Column) -> Column:
+            reach = reach_of.cast("map<string, int>")[cue]
+            offset = F.greatest(at - reach + 1, F.lit(0))
+            near = F.slice(bigrams, offset + 1, at + reach - offset)
+            fields = cue.alias("cue"), at.alias("at"), offset.alias("offset"), near.alias("near")
+            return F.when(cue.isin(list(reaches)), F.struct(*fields))
+
+        return F.array_compact(F.transform(bigrams, around))
+
+    return cued.select("doc_key", F.inline(let(_bigrams(F.col("whole")), of_bigrams)))
+
+
+def _best_windows(matches: DataFrame) -> DataFrame:
+    """The matching windows, taken best first, but for those mostly inside one that is taken."""
+    fields = "dice", "template_size", "license_id", "category", "passage", "start", "width"
+
+    def take(taken: Column, window: Column) -> Column:
+        def covers(other: Column) -> Column:
+            end = F.least(window["start"] + window["width"], other["start"] + other["width"])
+            return 2 * (end - F.greatest(window["start"], other["start"])) > window["width"]
+
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(F.array(window), taken))
+
+    ranked = (
+        matches.groupBy("doc_key", *fields)
+        .count()
+        .groupBy("doc_key")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias("windows"),
+            F.max("count").alias("weight"),
+        )
+    )
+    best = F.aggregate("windows", F.slice("windows", 1, 0), take)
+    return ranked.select("doc_key", "weight", F.inline(best))
 
 
 def _matches(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:

@@ -20,6 +20,13 @@ def dice(left: set, right: set) -> float:
     return 2 * len(left & right) / (len(left) + len(right))
 
 
+def best_dice(text: str, template: str) -> float:
+    """The best score of a whole text and of each of its windows of the template's length."""
+    words, width = text.split(), len(template.split())
+    windows = (" ".join(words[at : at + width]) for at in range(len(words) - width + 1))
+    return max(dice(bigrams(part), bigrams(template)) for part in (text, *windows))
+
+
 def test_every_template_is_recognised_as_a_comment_in_a_longer_file(spark, assert_native):
     def source_file(licence: str) -> str:
         comment = textwrap.indent(textwrap.fill(" ".join(licence.upper().split()), 70), " * ")
@@ -41,9 +48,7 @@ def test_pruning_loses_no_match_that_comparing_with_every_template_finds(spark,
         ]
         texts.append(" ".join(kept * draw.randint(1, 2) + prose(-seed, seed % 9)[:-1].split()))
 
-    scores = [
-        max((dice(bigrams(x), bigrams(t.text)), t.license_id) for t in templates) for x in texts
-    ]
+    scores = [max((best_dice(x, t.text), t.license_id) for t in templates) for x in texts]
     expected = [
         (at, *(best if best[0] >= threshold else (None, None))) for at, best in enumerate(scores)
     ]
@@ -72,6 +77,30 @@ def test_notices_are_found_anywhere_and_odd_rows_have_none(spark):
     ]
 
 
+def test_every_template_is_recognised_across_paragraphs_and_inside_a_sentence(spark):
+    def buried(licence: str) -> str:
+        paragraphs = "\n\n".join(textwrap.wrap(" ".join(licence.split()), 200))
+        return f"{prose(1, 50)[:-1]} {paragraphs.rstrip('.')} {prose(2, 400)}"
+
+    found = scan_licenses(documents(spark, [buried(template.text) for template in TEMPLATES]))
+    expected = [(at, [template.license_id], 1.0) for at, template in enumerate(TEMPLATES)]
+    assert tuples_of(found, "doc_id", "licenses", "dice") == expected
+
+
+def test_a_notice_is_found_among_other_words_if_it_names_its_licence(spark):
+    notices = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Foo, released under the MIT License.": ["MIT"],
+        "© 2020 Foo, licenced under the ISC licence and released under CC BY-NC 4.0 too": [
+            "CC-BY-NC-4.0",
+            "ISC",
+        ],
+        "Her money was then distributed under the terms of the will that she had left.": [],
+    }
+    found = scan_licenses(documents(spark, notices))
+    assert tuples_of(found, "doc_id", "licenses") == list(enumerate(notices.values()))
+
+
 def test_a_tie_goes_to_the_licence_that_sorts_last(spark):
     twins = [Template(name, "permissive", "use it as you like") for name in "bca"]
     assert scan_licenses(documents(spark, ["Use it as you like!"]), twins).first().licenses == ["c"]
