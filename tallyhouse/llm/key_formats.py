@@ -32,6 +32,7 @@ _SIGNATURE_BYTES = {
     "EdDSA": [64, 114],
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), range(128, 1025)),
 }
+MAX_SIGNATURE_DIGITS = -(-4 * max(map(max, _SIGNATURE_BYTES.values())) // 3)
 
 # How a key begins: as a DER sequence of a version or an algorithm, or with OpenSSH's magic.
 KEY_OPENING = re.compile(rb"(?s)\x30.{1,3}(?:\x02\x01[\x00\x01]|\x30.{1,2}\x06)|" + _OPENSSH_MAGIC)

@@ -3,7 +3,7 @@
 Three kinds are known by their look alone: the value in an ``assign``-ment to a password or the
 like, an ``access`` key id, and a long run of ``hex`` digits. Other base64 and hex runs are only
 candidates. They are decoded, and reported if their structure confirms a private key or a signed
-token, or a text that itself holds one.
+token, or a text that itself holds one. A run is read whole, whatever its line widths and its opening.
 
 Spans count code points and exclude their end. They are ordered by start, and then by kind in the
 order above; spans of different kinds may overlap. A null or empty text has none. The package's
@@ -11,7 +11,10 @@ rules for other odd input apply.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +26,7 @@ from tallyhouse.llm.corpus import texts, unwrapped, wrapped
 from tallyhouse.llm.key_formats import (
     KEY_OPENING,
     MAX_KEY_BYTES,
+    MAX_SIGNATURE_DIGITS,
     decode_base64,
     is_signed_token,
     private_key,
@@ -47,11 +51,11 @@ class _Pattern(NamedTuple):
 
 
 class _Encoding(NamedTuple):
-    """A way to write bytes: how a long run of digits starts, and goes on in the next line."""
+    """A way to write bytes: a run of digits, of which each ``group`` makes whole bytes."""
 
-    first_line: re.Pattern
-    next_line: re.Pattern
+    run: re.Pattern
     digit_bits: int
+    group: int
     decode: Callable[[str], bytes]
 
 
@@ -65,27 +69,35 @@ PATTERN_KINDS = tuple(pattern.kind for pattern in _PATTERNS)
 
 # A line break inside a key: real, escaped as in a JSON string, or collapsed into a space.
 _LINE_BREAK = r"(?:[ \t\r\n]|\\[rn])+"
-_MAX_WRAPPED_WIDTH = 128
+_LINE = re.compile(rf"(?:{_LINE_BREAK})?([\w+/-]+)", re.ASCII)
+
+# No key or token is written in fewer characters.
+_LEAST_LENGTH = 40
 _ENCODINGS = (
     _Encoding(
-        re.compile(r"(?:\\n|(?<![\w+/\\-]))([\w+/-]{40,})", re.ASCII),
-        re.compile(rf"{_LINE_BREAK}(?!-----)([\w+/-]+)", re.ASCII),
+        re.compile(rf"[\w+/-](?<!\\[rn])[\w+/-]*(?:{_LINE_BREAK}(?!-----)[\w+/-]+)*", re.ASCII),
         6,
+        4,
         lambda digits: decode_base64(digits[:-1] if len(digits) % 4 == 1 else digits),
     ),
     _Encoding(
-        re.compile(r"([0-9A-Fa-f]{60,})"),
-        re.compile(rf"{_LINE_BREAK}([0-9A-Fa-f]+)"),
+        re.compile(
+            rf"[0-9A-Fa-f](?:[0-9A-Fa-f \t\r\n]|\\[rn]){{{_LEAST_LENGTH},}}(?<=[0-9A-Fa-f])"
+        ),
         4,
+        2,
         lambda digits: bytes.fromhex(digits[: len(digits) // 2 * 2]),
     ),
 )
 _TOKEN = re.compile(r"(e(?<![\w-]e)[wy][\w-]{10,})\.([\w-]*)\.([\w-]{40,})", re.ASCII)
+_DOTTED = re.compile(r"(?<![\w-])(?=([\w-]{12,})\.([\w-]*)\.([\w-]{40,}))", re.ASCII)
 _PADDING = re.compile("={0,2}")
-_PRINTABLE = re.compile(rb"[\t-\r -~]*")
+_PRINTABLE = re.compile(rb"[\t-\r -~][\t-\r -~]{%d,}" % (_LEAST_LENGTH - 1))
 
-# How a decoded text that may hold a secret begins: as PEM, as JSON or as a token.
-_TEXT_OPENINGS = (b"-----BEGIN", b'{"', b"{\n", b"{ ", b"{\r", b"eyJ")
+# UTF-8 text, whose first and last characters may be cut by the ends of an encoded line.
+_TEXT_LINE = re.compile(
+    rb"[\x80-\xbf]{0,3}(?:[\t-\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3})+[\xc2-\xf4]?"
+)
 _MAX_DECODINGS = 3
 
 
@@ -127,48 +139,119 @@ def _confirmed(text: str, decodings: int) -> Iterator[Span]:
 
 
 def _decoded_secrets(text: str, encoding: _Encoding, decodings: int) -> Iterator[Span]:
-    """Only runs that open like a secret are decoded further, which keeps the time linear."""
-    at = searched = 0
-    while line := encoding.first_line.search(text, at):
-        at, opening, span = line.end(), encoding.decode(line[1][:40]), None
-        if KEY_OPENING.match(opening):
-            run = _Run(line, encoding, MAX_KEY_BYTES)
-            span = (key := private_key(run.data)) and run.span(*key)
-        elif opening.startswith(_TEXT_OPENINGS) and at > searched:
-            run = _Run(line, encoding, len(text))
-            inner = _PRINTABLE.match(run.data)[0].decode()
-            whole = run.span("encoded_secret", len(inner))
-            searched = run.lines[-1].end()
-            span = whole if any(_confirmed(inner, decodings - 1)) else None
-        if span:
-            at = span.end
-            yield span
-
-
-class _Run:
-    """Digits wrapped at one width, over as many lines as hold ``n_bytes``, and their bytes."""
-
-    def __init__(self, line: re.Match, encoding: _Encoding, n_bytes: int):
-        self._encoding, self.lines, width = encoding, [line], len(line[1])
-        n_lines = self._digits_for(n_bytes) / width if width <= _MAX_WRAPPED_WIDTH else 1
-        while len(self.lines) < n_lines and len(line[1]) == width:
-            if not (line := encoding.next_line.match(line.string, line.end())):
+    """Words before a secret join its run, so each run is decoded once for each place in a group."""
+    for run in encoding.run.finditer(text):
+        if run.end() - run.start() < _LEAST_LENGTH:
+            continue
+        digits = "".join(run[0].replace("\\n", " ").replace("\\r", " ").split())
+        for shift in range(encoding.group):
+            data = encoding.decode(digits[shift:])
+            if KEY_OPENING.search(data) or _PRINTABLE.search(data):
+                decoded = _Decoded(run, encoding, shift, data)
+                yield from decoded.private_keys()
+                yield from decoded.texts_with_secrets(decodings - 1)
+
+
+class _Decoded:
+    """The bytes of a run without its first ``shift`` digits, and where they stand in the text."""
+
+    def __init__(self, run: re.Match, encoding: _Encoding, shift: int, data: bytes):
+        self._encoding, self._data = encoding, data
+        self._lines = list(_LINE.finditer(run.string, *run.span()))
+        self._widths = [len(line[1]) for line in self._lines]
+        self._starts = list(accumulate(self._widths, initial=-shift))
+
+    def private_keys(self) -> Iterator[Span]:
+        at = 0
+        while opening := KEY_OPENING.search(self._data, at):
+            start = opening.start()
+            key = private_key(self._data[start : start + MAX_KEY_BYTES])
+            at = start + (key.n_bytes if key else 1)
+            if key:
+                yield self._span(key.kind, *self._digits(start, at))
+
+    def texts_with_secrets(self, decodings: int) -> Iterator[Span]:
+        """The lines that hold a secret as text, and those around them that encode that text."""
+        blocks: list[tuple[int, int]] = []
+        for start, end in sorted(self._inner_secrets(decodings)):
+            first, last = map(self._line_of, self._digits(start, end))
+            covered = blocks[-1][1] if blocks else -1
+            if last > covered:
+                goes_on = first <= covered
+                first = blocks.pop()[0] if goes_on else self._first_line(first, covered + 1)
+                blocks.append((first, self._last_line(last)))
+        for first, last in blocks:
+            digits = max(self._starts[first], 0), self._starts[last + 1] - 1
+            yield self._span("encoded_secret", *digits)
+
+    def _inner_secrets(self, decodings: int) -> Iterator[tuple[int, int]]:
+        for stretch in _PRINTABLE.finditer(self._data):
+            text, at = stretch[0].decode(), stretch.start()
+            yield from ((at + span.start, at + span.end) for span in _confirmed(text, decodings))
+            for match in _DOTTED.finditer(text):
+                yield from self._tokens_at_line_ends(match, at)
+
+    def _tokens_at_line_ends(self, match: re.Match, at: int) -> Iterator[tuple[int, int]]:
+        """The lines next to an encoded token may decode to letters that seem to be part of it."""
+
+        def cuts(start: int, end: int) -> list[int]:
+            within = slice(bisect_right(self._cuts, at + start), bisect_left(self._cuts, at + end))
+            return [cut - at for cut in self._cuts[within]]
+
+        text, (left, dot), (signature, right) = match.string, match.span(1), match.span(3)
+        right = min(right, signature + MAX_SIGNATURE_DIGITS + 1)
+        for start in (left, *cuts(max(left, dot - MAX_KEY_BYTES), dot)):
+            if text.startswith(("ew", "ey"), start):
+                for end in (*cuts(signature, right), right):
+                    if is_signed_token(text[start:dot], match[2], text[signature:end]):
+                        yield at + start, at + end
+
+    @cached_property
+    def _cuts(self) -> list[int]:
+        """The byte at which each line starts, and the last one ends."""
+        return [max(start, 0) * self._encoding.digit_bits // 8 for start in self._starts]
+
+    def _first_line(self, first: int, lowest: int) -> int:
+        for number in range(first - 1, lowest - 1, -1):
+            if not self._is_encoded(number):
                 break
-            self.lines.append(line)
-        self.data = encoding.decode("".join(line[1] for line in self.lines))
-
-    def span(self, kind: str, n_bytes: int) -> Span:
-        """Where the first so many bytes stand in the text, with any padding after them."""
-        n_digits = self._digits_for(n_bytes)
-        for line in self.lines:
-            if n_digits <= len(line[1]):
-                break
-            n_digits -= len(line[1])
-        padding = _PADDING.match(line.string, line.start(1) + n_digits)
-        return Span(kind, self.lines[0].start(1), padding.end())
+            if self._starts[number] % self._encoding.group == 0:
+                first = number
+        return first
 
-    def _digits_for(self, n_bytes: int) -> int:
-        return -(-8 * n_bytes // self._encoding.digit_bits)
+    def _last_line(self, last: int) -> int:
+        for number in range(last + 1, len(self._lines)):
+            if not self._is_encoded(number):
+                break
+            line = self._lines[number]
+            is_wrapped = number > 1 and self._widths[number - 1] == self._widths[number - 2]
+            is_whole = self._starts[number + 1] % self._encoding.group == 0
+            is_long = self._widths[number] >= _LEAST_LENGTH
+            if is_wrapped or is_whole or is_long or line.string.startswith("=", line.end()):
+                last = number
+        return last
+
+    def _is_encoded(self, number: int) -> bool:
+        """Tells a line of digits from a word that merely stands next to them."""
+        is_text = _TEXT_LINE.fullmatch(self._data, self._cuts[number], self._cuts[number + 1])
+        return self._widths[number] >= _LEAST_LENGTH or bool(is_text)
+
+    def _digits(self, start: int, end: int) -> tuple[int, int]:
+        """The first and the last digit of some bytes."""
+        return 8 * start // self._encoding.digit_bits, (8 * end - 1) // self._encoding.digit_bits
+
+    def _line_of(self, digit: int) -> int:
+        return bisect_right(self._starts, digit) - 1
+
+    def _span(self, kind: str, first: int, last: int) -> Span:
+        """Where some digits stand in the text, with any padding after them."""
+
+        def position(digit: int) -> int:
+            number = self._line_of(digit)
+            return self._lines[number].start(1) + digit - self._starts[number]
+
+        padding = _PADDING.match(self._lines[0].string, position(last) + 1)
+        return Span(kind, position(first), padding.end())
 
 
 def _redacted(text: str, placeholder: str) -> str | None:

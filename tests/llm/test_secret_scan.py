@@ -99,6 +99,31 @@ def test_signed_tokens_and_encoded_texts_that_hold_secrets_are_confirmed():
         assert confirmed(f"tls.key: {outer} end") == [("encoded_secret", outer)]
 
 
+def rewrapped(digits: str, first: int, width: int) -> str:
+    return "\n".join([digits[:first], *re.findall(f"[^=]{{1,{width}}}=*", digits[first:])])
+
+
+@pytest.mark.parametrize(("first", "width"), [(44, 64), (7, 64), (150, 150), (16, 16), (50, 41)])
+@pytest.mark.parametrize("before", ["", "key: ", "here it is ", "this is the blob\n", "a "])
+def test_a_secret_is_found_whatever_its_line_widths_and_opening(first, width, before):
+    signed = token({"typ": "JWT", "alg": "ES256"}, 64)
+    holders = (
+        json.dumps({"name": "Zoë Müller", "private_key": pem(RSA)}, ensure_ascii=False),
+        f"DEBUG=1\nSESSION={signed}\nPORT=80\n",
+        signed,
+    )
+    cases = [("rsa_key", wrapped(RSA, "")), ("rsa_key", RSA.hex())]
+    cases += [("encoded_secret", wrapped(holder.encode(), "")) for holder in holders]
+    for kind, digits in cases:
+        encoded = rewrapped(digits, first, width)
+        assert confirmed(f"{before}{encoded}\nface the next line") == [(kind, encoded)]
+
+
+def test_a_secret_is_found_after_bytes_that_are_no_text():
+    encoded = wrapped(bytes(range(256)) + pem(RSA).encode())
+    assert confirmed(f"archive: {encoded}.") == [("encoded_secret", encoded)]
+
+
 @settings(deadline=None, database=None)
 @given(st.sampled_from(list(KEYS.values())), st.integers(0, 60), st.binary(max_size=4))
 def test_damaged_keys_never_raise(key, at, damage):
