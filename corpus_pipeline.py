@@ -14,15 +14,15 @@ from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.line_dedup import remove_duplicate_lines
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.plans import SEQUENCE_END_ID, with_crc
-from tallyhouse.llm.quality_rules import STANDARD, keep_accepted
+from tallyhouse.llm.quality_rules import MULTILINGUAL, keep_accepted
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.simhash import SimHash, drop_near_duplicates
 from tallyhouse.sources.landing import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, null and empty texts too. Rows are judged singly."""
-    return keep_accepted(docs, STANDARD)
+    """Drop what the multilingual policy rejects, null and empty texts too, row by row."""
+    return keep_accepted(docs, MULTILINGUAL)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

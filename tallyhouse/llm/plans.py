@@ -45,9 +45,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ledger entry, with the verdicts of the minimal and the standard policy."""
+    """Each document's ledger entry, with the minimal and the multilingual policy's verdicts."""
     ledger = stored(quality_rules.build_ledger(_documents(spark, data_dir)))
-    judged = quality_rules.verdicts(ledger).withColumn(
+    judged = quality_rules.verdicts(ledger, quality_rules.MULTILINGUAL).withColumn(
         "base_failed", ~quality_rules.MINIMAL.keeps()
     )
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -8,8 +8,11 @@ A null or empty text measures zero throughout and fails ``too_few_words`` alone.
 equals its limit passes. The package's rules for other odd input apply.
 """
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,27 @@ ABUSIVE_WORDS = (
     "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "worthless",
 )
 
+# Further insults by language. A text may mix languages, so it is held against all of them.
+INSULTS = {
+    "en": (
+        "arsehole", "buffoon", "clown", "dickhead", "dimwit", "douchebag", "halfwit", "jackass",
+        "lowlife", "motherfucker", "nitwit", "shithead", "slut", "trash", "twat", "wanker", "whore",
+    ),
+    "de": (
+        "abschaum", "arschloch", "dreckskerl", "dummkopf", "ekelhaft", "erbärmlich", "hurensohn",
+        "idioten", "mistkerl", "schlampe", "schwachkopf", "trottel", "versager", "vollidiot",
+        "wichser",
+    ),
+    "es": (
+        "asquerosa", "asqueroso", "cabrón", "cretino", "escoria", "estúpida", "estúpido",
+        "gilipollas", "idiota", "imbécil", "patético", "payaso", "pendejo", "puta",
+    ),
+    "fr": (
+        "abruti", "bouffon", "connard", "connasse", "crétin", "débile", "dégueulasse", "enculé",
+        "enfoiré", "idiote", "imbécile", "minable", "salaud", "salope",
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -56,15 +80,25 @@ RULES = (
     Rule(13, "broken_encoding", "100 * n_broken_chars > word_chars"),
     Rule(14, "placeholder_text", "n_placeholders > 0"),
     Rule(15, "abusive_words", "n_abusive_words >= 2 AND 500 * n_abusive_words > n_words"),
+    Rule(
+        16,
+        "insults",
+        "n_insults > 0 AND n_insults + n_abusive_words >= 2"
+        " AND 500 * (n_insults + n_abusive_words) > n_words",
+    ),
 )
 
 
 @dataclass(frozen=True)
 class Policy:
-    """The rules that reject a document. A published version never changes."""
+    """The rules that reject a document. A published version never changes.
+
+    ``insults`` are the words that the rule of that name counts beside ``ABUSIVE_WORDS``.
+    """
 
     version: int
     rules: frozenset[str]
+    insults: frozenset[str] = frozenset().union(*INSULTS.values())
 
     def __post_init__(self):
         if unknown := self.rules - {rule.name for rule in RULES}:
@@ -72,7 +106,7 @@ class Policy:
 
     def extended(self, *rules: str) -> "Policy":
         """The next version, which enforces some more rules."""
-        return Policy(self.version + 1, self.rules.union(rules))
+        return Policy(self.version + 1, self.rules.union(rules), self.insults)
 
     def failures(self) -> Column:
         """Those of a ledger row's failure bits that this policy enforces."""
@@ -99,11 +133,15 @@ STANDARD = MINIMAL.extended(
     "abusive_words",
 )
 STRICT = STANDARD.extended("too_many_words", "unfinished_lines")
+MULTILINGUAL = Policy(4, STANDARD.rules | {"insults"})
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, every measurement and ``failure_bits``. No shuffle."""
-    return _with_entry(texts(docs)).select("doc_id", "entry.*")
+def build_ledger(docs: DataFrame, insults: Collection[str] = MULTILINGUAL.insults) -> DataFrame:
+    """One row per document: ``doc_id``, every measurement and ``failure_bits``. No shuffle.
+
+    A policy with ``insults`` of its own needs a ledger that was built with them.
+    """
+    return _with_entry(texts(docs), insults).select("doc_id", "entry.*")
 
 
 def verdicts(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -147,17 +185,21 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def keep_accepted(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The documents that a policy keeps, each judged by its ledger entry as it is read."""
-    judged = _with_entry(wrapped(docs)).select("*", "entry.failure_bits")
+    judged = _with_entry(wrapped(docs), policy.insults).select("*", "entry.failure_bits")
     return unwrapped(judged.where(policy.keeps()))
 
 
-def _with_entry(rows: DataFrame) -> DataFrame:
+def _with_entry(rows: DataFrame, insults: Collection[str]) -> DataFrame:
     """Add ``entry``, a struct of the measurements of ``text`` and their failure bits."""
     text = F.col("text")
+    # One cheap search spares most texts both counts of insults.
+    any_insult = rf"(?<![a-z])(?iu:(?:{_any_of({*ABUSIVE_WORDS, *insults})})s?)(?![a-z])"
     split = F.struct(
-        words_of(text).alias("words"), F.filter(F.split(text, "\n"), has_word).alias("lines")
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), has_word).alias("lines"),
+        text.rlike(any_insult).alias("may_insult"),
     )
-    counts = let(split, lambda parts: _measurements(text, parts["words"], parts["lines"]))
+    counts = let(split, lambda parts: _measurements(text, parts, insults))
     measured = with_computed(rows, "counts", counts).select(*rows.columns, "counts.*")
     failures = [F.shiftleft(F.expr(rule.fails_if).cast("bigint"), rule.bit) for rule in RULES]
     bits = reduce(lambda left, right: left.bitwiseOR(right), failures).alias("failure_bits")
@@ -165,13 +207,28 @@ def _with_entry(rows: DataFrame) -> DataFrame:
     return measured.select(*rows.columns, entry.alias("entry"))
 
 
-def _measurements(text: Column, words: Column, lines: Column) -> Column:
+def _any_of(words: Collection[str]) -> str:
+    """A pattern for some words, grouped by first letter so that few are tried at each place."""
+    groups = (
+        f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
+        for initial, group in groupby(sorted(filter(None, words)), lambda word: word[0])
+    )
+    return "|".join(groups) or "(?!)"
+
+
+def _measurements(text: Column, parts: Column, insults: Collection[str]) -> Column:
+    words, lines = parts["words"], parts["lines"]
+
     def matches(pattern: str) -> Column:
         return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
 
+    def insults_like(pattern: str) -> Column:
+        return F.when(parts["may_insult"], matches(pattern)).otherwise(0)
+
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
+    further = _any_of({word.lower() for word in insults}.difference(ABUSIVE_WORDS))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -188,7 +245,12 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_finished_lines": lines_like(r"""(?s)^(?>.*\S)(?<=[.!?…"'”»)。！？])"""),
         "n_broken_chars": matches(r"[\x00-\x08\x0E-\x1F\ufffd]"),
         "n_placeholders": matches("(?i)lorem ipsum"),
-        "n_abusive_words": matches(rf"(?i)(?<![^\s\p{{Punct}}])(?:{'|'.join(ABUSIVE_WORDS)})s?\b"),
+        "n_abusive_words": insults_like(
+            rf"(?i)(?<![^\s\p{{Punct}}])(?:{'|'.join(ABUSIVE_WORDS)})s?\b"
+        ),
+        "n_insults": insults_like(
+            rf"(?iu)(?<![^\s\p{{Punct}}¡¿«„“‘’])(?:{further})s?(?![\p{{L}}\d])"
+        ),
     }
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.quality_rules import (
     MINIMAL,
+    MULTILINGUAL,
     RULES,
     STANDARD,
     STRICT,
     Policy,
     ablations,
     build_ledger,
+    keep_accepted,
     verdicts,
 )
 from tests.llm.support import ODD_TEXTS, documents, prose, words
 from tests.support import tuples_of
 
 CLEAN = prose(1, 60)
+EVERY_RULE = MULTILINGUAL.extended(*STRICT.rules)
 
 # One text that breaks each rule, made up for the test.
 BREAKERS = {
@@ -38,6 +41,7 @@ BREAKERS = {
     "broken_encoding": CLEAN.replace("e", "\ufffd"),
     "placeholder_text": f"Lorem ipsum {CLEAN}",
     "abusive_words": f"Stupid idiots, {CLEAN}",
+    "insults": f"Stupid clown, {CLEAN}",
 }
 
 
@@ -67,7 +71,7 @@ def test_measurements_equal_a_plain_count(spark, sample_texts, assert_native):
 
 
 def test_each_rule_fails_its_own_text_only(spark):
-    judged = verdicts(build_ledger(documents(spark, [*BREAKERS.values(), CLEAN])), STRICT)
+    judged = verdicts(build_ledger(documents(spark, [*BREAKERS.values(), CLEAN])), EVERY_RULE)
     assert list(BREAKERS) == [rule.name for rule in RULES]
     assert [row[1:] for row in tuples_of(judged, "doc_id", "kept", "failed_rules")] == [
         *((False, [name]) for name in BREAKERS),
@@ -87,7 +91,8 @@ def test_limits_pass_and_empty_texts_fail_once(spark):
 @pytest.mark.parametrize("policy", [MINIMAL, STANDARD])
 def test_ablations_equal_judging_again_with_one_rule_switched(spark, sample_texts, policy):
     ledger = stored(build_ledger(documents(spark, sample_texts)))
-    failed = [(set(row.failed_rules), row.n_words) for row in verdicts(ledger, STRICT).collect()]
+    judged = verdicts(ledger, EVERY_RULE).collect()
+    failed = [(set(row.failed_rules), row.n_words) for row in judged]
     outcomes = ablations(ledger, policy).collect()
     assert len(outcomes) == len(RULES)
     for row in outcomes:
@@ -105,6 +110,16 @@ def test_the_standard_policy_agrees_with_the_labels(spark, sample_dir):
     assert kept[0] < 0.02 and kept[1] > 0.95
 
 
+def test_further_insults_reject_a_text_only_under_a_policy_that_lists_them(spark):
+    # These insults are made up for the test.
+    openings = ["Trash clown", "CRÉTIN, enfoiré", "Trottel, Dummkopf", "¡Estúpido payaso!"]
+    openings += ["One clown", "Clowning, trashed", "Zorp, zorps"]
+    docs = documents(spark, [f"{opening} {CLEAN}" for opening in openings])
+    own = Policy(5, MULTILINGUAL.rules, frozenset({"zorp"}))
+    for policy, kept in (STANDARD, range(7)), (MULTILINGUAL, range(4, 7)), (own, range(6)):
+        assert tuples_of(keep_accepted(docs, policy), "doc_id") == [(n,) for n in kept]
+
+
 def test_a_policy_cannot_name_an_unknown_rule():
     with pytest.raises(ValueError, match="typo"):
         Policy(9, frozenset({"typo"}))
