@@ -105,7 +105,7 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
 
 
 def _templates(variants: DataFrame, layouts: HotKeys, deduction: Deduction) -> DataFrame:
-    """Each layout's ``fixed`` texts and ``main`` elements, and the ``n_elements`` they come with."""
+    """Each layout's ``fixed`` texts and ``main`` elements, and its template's ``n_elements``."""
     classes = _deduce(variants, layouts, deduction).groupBy("host", "class_id").agg(
         F.collect_list(F.when(F.col("kind") == TEXT, F.col("token"))).alias("fixed"),
         F.collect_list(F.when(F.col("is_main"), F.col("token"))).alias("main"),

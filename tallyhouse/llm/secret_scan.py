@@ -3,7 +3,7 @@
 Three kinds are known by their look alone: the value in an ``assign``-ment to a password or the
 like, an ``access`` key id, and a long run of ``hex`` digits. Other base64 and hex runs are only
 candidates. They are decoded, and reported if their structure confirms a private key or a signed
-token, or a text that itself holds one. A run is read whole, whatever its line widths and its opening.
+token, or a text that itself holds one. A run is read whole, whatever its line widths and opening.
 
 Spans count code points and exclude their end. They are ordered by start, and then by kind in the
 order above; spans of different kinds may overlap. A null or empty text has none. The package's
