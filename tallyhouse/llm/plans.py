@@ -108,7 +108,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     plain = of_kind(*PATTERN_KINDS)
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"),

@@ -101,10 +101,15 @@ _TEXT_LINE = re.compile(
 _MAX_DECODINGS = 3
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
-    """Each document's ``doc_id`` and its ``spans``, each a ``kind``, ``start`` and ``end``."""
+def scan_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
+    """Each document's ``doc_id`` and its ``spans``, each a ``kind``, ``start`` and ``end``.
+
+    An ``assign`` span is the value to hide, or with ``whole_matches`` the assignment from its name.
+    """
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    return map_rows(texts(docs), lambda doc_id, text: [(doc_id, find_secrets(text))], schema)
+    return map_rows(
+        texts(docs), lambda doc_id, text: [(doc_id, find_secrets(text, whole_matches))], schema
+    )
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -119,10 +124,10 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return unwrapped(rows, F.col("redacted"))
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Span]:
     """The secrets in one text."""
     by_look = [
-        Span(pattern.kind, *match.span("value"))
+        Span(pattern.kind, *match.span(0 if whole_matches else "value"))
         for pattern in _PATTERNS
         for match in pattern.regex.finditer(text)
         if len(match["value"]) >= pattern.min_length

@@ -114,6 +114,21 @@ def test_plans_report_digests_of_their_operators_output(spark, tmp_path, library
     )
     digests = sha256(packed()), sha256(text.encode())
     assert tuples_of(plans.bpe_round_trip(spark, folder))[1] == (9, n, *digests)
-    spans = sha256(b"assign:9:15"), "assign:9:15"
+    spans = sha256(b"assign:2:15"), "assign:2:15"
     assert tuples_of(plans.document_secrets(spark, folder))[1] == (9, 1, 0, 0, *spans, 0)
     assert tuples_of(plans.near_duplicate_groups(spark, folder))[0] == (4, "0" * 16, 4, 1)
+
+
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (f'😀 "API_key" : "{"ab" * 12}"', (1, 0, 1), "assign:3:39,hex:15:39"),
+        (f"passwd=short mySecret=AKIA{'X' * 16}", (1, 1, 0), "assign:15:42,access:22:42"),
+        (f"{'0' * 23}apikey=qwerty", (1, 0, 1), "hex:0:24,assign:23:36"),
+        (None, (0, 0, 0), ""),
+    ]
+    folder = land(tmp_path, [(at, text) for at, (text, _, _) in enumerate(cases)])
+    assert tuples_of(plans.document_secrets(spark, folder)) == [
+        (at, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+        for at, (_, counts, spans) in enumerate(cases)
+    ]
