@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.skew import as_lookup
+from tallyhouse.workspace import materialize
+
+# The bits in one of Spark's bitmaps.
+_BLOCK_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -31,3 +36,19 @@ class Versioning:
     def newest(self, rows: DataFrame) -> DataFrame:
         """The newest row of each key, plus every row without a key."""
         return first_per_group(rows, self.identity(), [F.desc(name) for name in self.order])
+
+    def newest_in_place(self, rows: DataFrame, file: str, row_no: str) -> DataFrame:
+        """Like ``newest``, for stored rows that each have their own ``row_no`` in a ``file``.
+
+        Only keys and versions are shuffled. The winners come back as one bit per row, which filters
+        a second scan; whole rows move only if even those bits are too many to broadcast.
+        """
+        block = F.struct(file, F.floor(F.col(row_no) / _BLOCK_ROWS).alias("number"))
+        bit = (F.col(row_no) % _BLOCK_ROWS).cast("int")
+        winners = self.newest(rows).select(block.alias("_block"), bit.alias("_bit"))
+        bits = F.substring(F.bitmap_construct_agg("_bit"), 1, F.shiftright(F.max("_bit"), 3) + 1)
+        marks = winners.repartition("_block").groupBy("_block").agg(bits.alias("_bits"))
+
+        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10)
+        is_marked = (block == F.col("_block")) & (F.getbit(byte.cast("int"), bit % 8) == 1)
+        return rows.join(as_lookup(materialize(marks)), is_marked, "left_semi")

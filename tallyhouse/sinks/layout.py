@@ -13,10 +13,10 @@ def arranged_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     Rebalancing goes by bytes. It would hand all of a small write to one task, although its time
     goes into opening one file per folder. Such a write is spread over the cores instead.
     """
-    if folders and _estimated_bytes(rows) < _SMALL_WRITE_BYTES:
+    if folders and estimated_bytes(rows) < _SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
     return rows.hint("rebalance", *folders)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,7 +12,7 @@ from tallyhouse.operators.skew import HotKeys
 from tallyhouse.quality.gate import enforce, with_breaches
 from tallyhouse.quality.limits import QualityLimits
 from tallyhouse.sinks.merges import replace_groups
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.tables import PLACE, Table
 from tallyhouse.warehouse.processed import BATCH, ProcessedArea, absent_from
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.workspace import materialize, run_concurrently
@@ -53,15 +53,15 @@ def load_processed(
         log.warning("Skipping the batches of unknown entities, such as %s", unknown.entity)
 
     def load(entity: Entity) -> None:
-        rows = all_versions = processed.read(entity)
+        rows = all_versions = processed.read(entity, places=True)
         if not takes_all:
             batches = pending.where(F.col("entity") == entity.name)
             days = batches.select(F.explode(F.col("export_days").cast("array<string>"))).distinct()
-            rows = processed.read(entity, {None, *(day for (day,) in days.collect())})
+            rows = processed.read(entity, {None, *(day for (day,) in days.collect())}, places=True)
             hot = HotKeys(batches, "source_file", weight="records")
             rows = hot.join(rows, batches.select("source_file"), "left_semi")
         rivals = _without(all_versions, held).where(~_fails(strict))
-        _set_aside(warehouse, entity, rows.where(_fails(strict)), files)
+        _set_aside(warehouse, entity, rows.where(_fails(strict)).drop(*PLACE), files)
         warehouse.replace_files(entity, files, rows.where(~_fails(strict)), rivals)
 
     run_concurrently(warehouse.spark, [partial(load, entity) for entity in ENTITIES])

@@ -38,10 +38,14 @@ class ProcessedArea:
     def table(self, entity: Entity) -> Table:
         return Table(self.spark, f"{self.path}/{entity.name}", "export_day")
 
-    def read(self, entity: Entity, days: Partitions | None = None) -> DataFrame:
+    def read(
+        self, entity: Entity, days: Partitions | None = None, places: bool = False
+    ) -> DataFrame:
         """An entity's processed rows of all or some export days; none if it was never staged."""
         table = self.table(entity)
-        return table.read(days) if table.exists() else processed_rows(entity, self.spark.range(0))
+        if not table.exists():
+            return processed_rows(entity, self.spark.range(0))
+        return table.read(days, places)
 
     def write(self, entity: Entity, records: DataFrame, files: DataFrame) -> None:
         """Enrich raw records and put them in place of whatever ``files`` had contributed before."""

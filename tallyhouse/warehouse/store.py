@@ -11,7 +11,9 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.reports.deals import monthly_deals, sales_summary
 from tallyhouse.reports.feedback import customer_satisfaction
+from tallyhouse.settings import MAX_BROADCAST_BYTES
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.layout import estimated_bytes
 from tallyhouse.sinks.merges import merge_newest, replace_groups
 from tallyhouse.sinks.tables import PLACE, Table
 from tallyhouse.warehouse.records import measure, stored_rows, versioning, with_lineage
@@ -70,9 +72,17 @@ class Warehouse:
         merge_newest(self.table(entity), stored_rows(entity, newest), versions, **notes)
 
     def upsert_processed(self, entity: Entity, processed: DataFrame) -> None:
-        """Like ``upsert``, for rows that are already enriched."""
+        """Like ``upsert``, for rows that are already enriched.
+
+        If they are many and come with their places, superseded versions are left where they lie.
+        """
         versions = versioning(entity)
-        merge_newest(self.table(entity), stored_rows(entity, versions.newest(processed)), versions)
+        has_places = set(PLACE) <= set(processed.columns)
+        if has_places and estimated_bytes(processed) > MAX_BROADCAST_BYTES.of(self.spark):
+            newest = versions.newest_in_place(processed, *PLACE)
+        else:
+            newest = versions.newest(processed)
+        merge_newest(self.table(entity), stored_rows(entity, newest), versions)
 
     def replace_files(
         self, entity: Entity, files: DataFrame, processed: DataFrame, all_versions: DataFrame

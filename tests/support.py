@@ -1,7 +1,10 @@
 """Build small inputs and compare results."""
 
+import io
 import json
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -102,6 +105,14 @@ def count_jobs(spark, action) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def shuffled_columns(result) -> set[str]:
+    """The names of the columns that pass through any shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def json_lines(folder: str) -> list[dict]:
     parts = sorted(Path(folder).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import DEALS, ENTITIES, FEEDBACK, STOCK
 from tallyhouse.plans import warehouse as plans
 from tallyhouse.quality.limits import QualityError, QualityLimits
+from tallyhouse.settings import MAX_BROADCAST_BYTES
 from tallyhouse.sinks.runs import latest_run
-from tallyhouse.sinks.tables import partition_of
+from tallyhouse.sinks.tables import Table, partition_of
 from tallyhouse.sources.landing import read_records
 from tallyhouse.warehouse.analysis import REPORTS, publish_analysis
 from tallyhouse.warehouse.gated import load_gated
@@ -29,6 +30,7 @@ from tests.support import (
     json_lines,
     landed,
     rows_of,
+    shuffled_columns,
     stated_rows,
     tuples_of,
 )
@@ -378,3 +380,26 @@ class TestLoadedWarehouse:
     def test_sql_over_a_sheet_table_with_a_parameter(self, loaded):
         statement = "SELECT DISTINCT _source_sheet FROM sheet_employees WHERE _source_sheet <> :no"
         assert tuples_of(loaded.sql(statement, no="Employees")) == [("EMPLOYEES",)]
+
+
+@pytest.mark.parametrize("limit", [50_000, 0])
+def test_a_large_load_picks_versions_without_shuffling_whole_rows(
+    spark, processed, warehouse, configure, monkeypatch, limit
+):
+    configure(MAX_BROADCAST_BYTES.name, limit)
+    written, write = {}, Table.write
+    monkeypatch.setattr(
+        Table, "write", lambda table, rows: write(table, written.setdefault(table.path, rows))
+    )
+    rows = [
+        landed(n, day=1 + (n % 11 == 0), item_id=f"i{n // 3}" if n % 7 else None, sku=f"s{n}")
+        for n in range(40_000)
+    ]
+    processed.stage({STOCK: frame(spark, STOCK.landing_table, rows + rows[:50])})
+    load_processed(processed, warehouse)
+
+    in_order = sorted(rows, key=lambda row: (row["export_date"], row["row_id"]))
+    newest = {row["item_id"] or row["row_id"]: (row["row_id"], row["sku"]) for row in in_order}
+    assert tuples_of(warehouse.read(STOCK), "row_id", "sku") == sorted(newest.values())
+    if limit:
+        assert "sku" not in shuffled_columns(written[warehouse.table(STOCK).path])
