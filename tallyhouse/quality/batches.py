@@ -11,7 +11,6 @@ from tallyhouse.operators.cleaning import numeric_columns, text_columns
 from tallyhouse.operators.reshape import cells
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.quality import columns
-from tallyhouse.workspace import materialize
 
 # The most points that each kind of flaw can take from a score of 100.
 MAX_DEDUCTIONS = {"missing": 20, "duplicates": 15, "outliers": 10}
@@ -33,12 +32,9 @@ def score_batches(
 
     ``missing`` lists the nulls per field, and ``numeric_summary`` describes each numeric field.
     """
-    counted = _count_rows(rows, batch, fields)
-    if hot is None:
-        counted = materialize(counted)
-        hot = HotKeys(counted, batch, weight="total_rows")
-    numbers = cells(rows, [batch], numeric_columns(rows, fields), "double")
-    summary = columns.numeric_summary(numbers, [batch], hot)
+    hot = hot or HotKeys(rows, batch)
+    counted = _count_rows(rows, batch, fields, hot)
+    summary = columns.field_summary(rows, [batch], numeric_columns(rows, fields), hot)
     return with_score(with_list(counted, summary, batch, "numeric_summary"))
 
 
@@ -135,18 +131,40 @@ def issues(mixed_types: bool = False) -> Column:
     )
 
 
-def _count_rows(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame:
-    distinct = rows.groupBy(batch, *map(named, fields)).agg(F.count("*").alias("_copies"))
+def _count_rows(rows: DataFrame, batch: str, fields: Sequence[str], hot: HotKeys) -> DataFrame:
     copies = F.col("_copies")
     missing = [
         F.struct(
             F.lit(name).alias("column_name"),
-            total(F.when(named(name).isNull(), copies)).alias("cells"),
+            total(F.when(F.col("_nulls")[index], copies)).alias("cells"),
         )
-        for name in fields
+        for index, name in enumerate(fields)
     ]
-    return distinct.groupBy(batch).agg(
-        F.sum(copies).alias("total_rows"),
-        F.sum(copies - 1).alias("duplicate_rows"),
-        F.array(*missing).alias("missing"),
+
+    def counted(outlines: DataFrame) -> DataFrame:
+        distinct = outlines.groupBy(batch, *outlines.columns[1:]).agg(F.count("*").alias("_copies"))
+        return distinct.groupBy(batch).agg(
+            F.sum(copies).alias("total_rows"),
+            F.sum(copies - 1).alias("duplicate_rows"),
+            F.array(*missing).alias("missing"),
+        )
+
+    # A batch that fits one task is shuffled once for both groupings.
+    return hot.route(
+        _outlines(rows, batch, fields), lambda fitting: counted(fitting.repartition(batch)), counted
+    )
+
+
+def _outlines(rows: DataFrame, batch: str, fields: Sequence[str]) -> DataFrame:
+    """Narrow stand-ins for rows: which fields are null, and a 128-bit digest of text and numbers.
+
+    Other fields stay as they are, since Spark's hash overlooks the nulls inside nested values.
+    """
+    digested = [*text_columns(rows, fields), *numeric_columns(rows, fields)]
+    others = [name for name in fields if name not in digested]
+    return rows.select(
+        batch,
+        F.array(*[named(name).isNull() for name in fields]).alias("_nulls"),
+        *[named(name).alias(f"_other_{index}") for index, name in enumerate(others)],
+        *[F.xxhash64(F.lit(half), *map(named, digested)).alias(f"_hash_{half}") for half in (0, 1)],
     )

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.functions.text import named
 from tallyhouse.functions.value_types import is_mixed, types_present, value_type
+from tallyhouse.operators import reshape
 from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
 from tallyhouse.operators.ranking import top_lists
 from tallyhouse.operators.skew import HotKeys
@@ -77,14 +79,7 @@ def numeric_summary(cells: DataFrame, by: Sequence[str], hot: HotKeys) -> DataFr
         also = [*statistics, F.collect_list(value).alias("values")]
         all_fit = HotKeys(groups, *by, at_most=0)
         found = exact_quantiles(groups, column, "value", QUARTILES, also=also, hot=all_fit)
-        outliers = {
-            "outliers_iqr": F.size(F.filter("values", lambda x: beyond_fences(x, q1, q3))),
-            "outliers_zscore": F.size(
-                F.filter("values", lambda x: beyond_deviations(x, mean, std))
-            ),
-        }
-        counts = {name: count.cast("bigint") for name, count in outliers.items()}
-        return found.withColumns(counts).drop("values")
+        return _with_outliers(found)
 
     def in_two_passes(groups: DataFrame) -> DataFrame:
         found = exact_quantiles(groups, column, "value", QUARTILES, also=statistics, hot=hot)
@@ -94,6 +89,32 @@ def numeric_summary(cells: DataFrame, by: Sequence[str], hot: HotKeys) -> DataFr
     return hot.route(cells, in_one_pass, in_two_passes)
 
 
+def field_summary(
+    rows: DataFrame, by: Sequence[str], fields: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """The ``numeric_summary`` of some fields, which only oversized groups need in long form."""
+
+    def described(name: str) -> Column:
+        value = named(name).cast("double")
+        quartiles = F.percentile(value, list(QUARTILES.values()))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            *basic_statistics(value),
+            F.collect_list(value).alias("values"),
+            *[F.get(quartiles, index).alias(quartile) for index, quartile in enumerate(QUARTILES)],
+        )
+
+    def by_row(groups: DataFrame) -> DataFrame:
+        summaries = F.array(*map(described, fields)).alias("_summaries")
+        found = groups.repartition(*by).groupBy(*by).agg(summaries)
+        return _with_outliers(found.select(*by, F.inline("_summaries")))
+
+    def by_cell(groups: DataFrame) -> DataFrame:
+        return numeric_summary(reshape.cells(groups, by, fields, "double"), by, hot)
+
+    return hot.route(rows, by_row, by_cell) if fields else by_cell(rows)
+
+
 def text_summary(cells: DataFrame, by: Sequence[str], position: str | None = None) -> DataFrame:
     """Per column: all and missing cells, distinct values, their kinds, and the most frequent ones.
 
@@ -120,3 +141,14 @@ def text_summary(cells: DataFrame, by: Sequence[str], position: str | None = Non
     )
     lists = {name: F.coalesce(name, F.array()) for name in ("top_values", "top_counts")}
     return sizes.join(top, column, "left").withColumns(lists)
+
+
+def _with_outliers(summary: DataFrame) -> DataFrame:
+    """Replace each column's list of ``values`` with its number of outliers by each rule."""
+    q1, q3, mean, std = map(F.col, ("q1", "q3", "mean", "std"))
+    outliers = {
+        "outliers_iqr": F.size(F.filter("values", lambda x: beyond_fences(x, q1, q3))),
+        "outliers_zscore": F.size(F.filter("values", lambda x: beyond_deviations(x, mean, std))),
+    }
+    counts = {name: count.cast("bigint") for name, count in outliers.items()}
+    return summary.withColumns(counts).drop("values")

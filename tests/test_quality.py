@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import DEALS, ENTITIES
 from tallyhouse.plans import cleaning, quality, warehouse
 from tallyhouse.quality import sketches
+from tallyhouse.quality.batches import score_batches
 from tallyhouse.quality.file_check import check_file
+from tallyhouse.quality.gate import measure_batches
 from tallyhouse.quality.limits import QualityError
 from tallyhouse.quality.subjects import Subject
 from tallyhouse.quality.trimming import trim_outliers
+from tallyhouse.settings import MAX_GROUP_ROWS
 from tallyhouse.sinks.runs import latest_run
 from tallyhouse.sources.landing import read_records
-from tests.support import frame, json_lines, read_landed, tuples_of
+from tests.support import frame, json_lines, landed, read_landed, shuffled_columns, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -170,3 +173,30 @@ class TestSketches:
         found = dict(sketches.frequent_values(subject).select("value", "approx_count").collect())
         expected = {"": self.ROWS / 3, "frequent": self.ROWS / 90}
         assert found == pytest.approx(expected, abs=0.001 * self.ROWS)
+
+
+def test_batches_are_measured_without_shuffling_their_text(spark):
+    rows = [landed(n, name="Pilot", notes=f"Call {n % 3}", amount=1.0) for n in range(4)]
+    measures = measure_batches({DEALS: frame(spark, DEALS.landing_table, rows)})
+    assert shuffled_columns(measures) & {"name", "notes", "amount"} == {"amount"}
+    assert tuples_of(measures, "total_rows", "duplicate_pct") == [(4, 25)]
+
+
+@pytest.mark.parametrize("max_group_rows", [100, 3])
+def test_rows_repeat_only_if_every_field_does(spark, configure, max_group_rows):
+    configure(MAX_GROUP_ROWS.name, max_group_rows)
+    rows = [
+        ("one", "x", None, 0.0, [1]),
+        ("one", "x", None, -0.0, [1]),
+        ("one", None, "x", 0.0, [1]),
+        ("one", "x", None, 0.0, [1, None]),
+        ("one", "x", "", None, None),
+        ("one", "", "x", None, None),
+        ("two", "x", None, 0.0, [1]),
+    ]
+    table = spark.createDataFrame(rows, "file string, a string, b string, c double, d array<int>")
+    scores = score_batches(table, "file", list("abcd"))
+    assert tuples_of(scores, "file", "total_rows", "duplicate_rows", "missing.cells") == [
+        ("one", 6, 1, [1, 3, 2, 2]),
+        ("two", 1, 0, [0, 1, 0, 0]),
+    ]
