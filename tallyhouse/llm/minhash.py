@@ -3,7 +3,7 @@
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import hot_groups, let, stored, with_evaluated
@@ -20,6 +20,9 @@ _SHINGLES_PER_ROW = 32
 _BITMAP_WORDS = 32
 _PIVOT_GROWTH = 64
 
+# One node in this many is enough to tell which buckets are too large for one task.
+_NODES_PER_PROBE = 64
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -135,9 +138,18 @@ class MinHash:
 def shared_buckets(signed: DataFrame) -> DataFrame:
     """Each ``node`` of a stored table that shares ``buckets`` with another, with just those."""
     members = signed.select(F.explode("buckets").alias("bucket"), "node")
-    shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1))
-    hot = hot_groups(shared, "bucket", "count")
-    sharing = hot.salted_join(members, shared.hint("shuffle_hash"), "left_semi")
+    probes = members.where(F.col("node") % _NODES_PER_PROBE == 0)
+    hot = HotKeys(probes.withColumn("weight", F.lit(_NODES_PER_PROBE)), "bucket", weight="weight")
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+        return counted.where(F.col("count") > 1).drop("count")
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        shared = rows.groupBy("bucket").count().where(F.col("count") > 1)
+        return hot.salted_join(rows, shared.hint("shuffle_hash"), "left_semi")
+
+    sharing = hot.route(members, in_one_shuffle, by_join)
     return sharing.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 

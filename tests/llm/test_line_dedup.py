@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import minhash
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.minhash import MinHash
+from tallyhouse.settings import MAX_GROUP_ROWS
 from tests.llm.support import ODD_TEXTS, components, documents, prose
 from tests.support import frame, tuples_of
 
@@ -129,3 +130,26 @@ def test_banding_is_as_good_for_very_short_lines(spark):
     buckets = buckets_of(spark, sorted({line for pair in pairs for line in pair}))
     assert jaccard(*pairs[0]) == 0.8
     assert sum(bool(buckets[left] & buckets[right]) for left, right in pairs) >= 0.975 * len(pairs)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_common_openings_and_endings_count_in_full(spark, threshold):
+    line = prose(1, 12)
+    lines = ["", "a", "ab" * 4, "ab" * 9, "ab" * 9 + "é", line, line * 2, line[9:], line[:-9]]
+    lines += [edited(line, seed, 1 + seed % 2) for seed in range(12)]
+    pairs = [(at, *pair) for at, pair in enumerate(product(lines, lines))]
+    rows = frame(spark, "id int, left_string string, right_string string", pairs)
+    expected = [(at,) for at, left, right in pairs if jaccard(left, right) >= threshold]
+    assert tuples_of(MinHash(threshold=threshold).similar(rows)) == expected
+
+
+@pytest.mark.parametrize("max_group_rows", [100_000, 100])
+def test_only_oversized_buckets_are_counted_by_a_join(spark, configure, capsys, max_group_rows):
+    configure(MAX_GROUP_ROWS.name, max_group_rows)
+    rows = [(node, [-1 if node < 300 else node, 1000 + node // 2]) for node in range(401)]
+    shared = minhash.shared_buckets(spark.createDataFrame(rows, "node long, buckets array<long>"))
+    shared.explain()
+    assert ("Join" in capsys.readouterr().out) == (max_group_rows == 100)
+    assert tuples_of(shared.select("node", F.sort_array("buckets"))) == [
+        (node, buckets if node < 300 else buckets[1:]) for node, buckets in rows[:400]
+    ]
